@@ -1,0 +1,15 @@
+"""Reading the two tables that are configuration rather than data: the calendar and the rules."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+
+from termwise.errors import SourceError
+
+
+def settings_rows(table: DataFrame, name: str, most: int) -> list[Row]:
+    """All rows of a configuration table, refusing one that is too long to be configuration."""
+    rows = table.take(most + 1)
+    if len(rows) > most:
+        raise SourceError(f"source table {name} has more than {most} rows")
+    return rows
