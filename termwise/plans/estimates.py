@@ -89,25 +89,19 @@ def approx_heavy_registration_keys(
     Such a student is usually a placeholder account. One pass keeps a frequent-items sketch of each
     kind. At the default `share`, everything from 0.4% is reported and nothing below 0.2%.
     """
-    items = {"student": F.col("pidm"), "course": course_name()}
-    tracked, most = F.lit(TRACKED_ITEMS), F.lit(min(math.ceil(2 / share), TRACKED_ITEMS))
-
-    def sketch(kind: str) -> Column:
-        return F.call_function("approx_top_k_accumulate", items[kind], tracked).alias(kind)
-
-    def heaviest(kind: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(kind), tracked)
-        counts = F.call_function("approx_top_k_estimate", merged, most)
-        return counts.cast("array<struct<item: string, registrations: bigint>>").alias(kind)
-
+    items = Records(spark, source, config).registrations().select(
+        F.col("pidm").cast("string").alias("student"), course_name().alias("course")
+    )
+    sketch = F.expr(f"approx_top_k_accumulate(item, {TRACKED_ITEMS})")
+    most = min(math.ceil(2 / share), TRACKED_ITEMS)
+    heaviest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {most})")
     return (
-        Records(spark, source, config)
-        .registrations()
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.count("*").alias("total"), *map(sketch, items))
-        .agg(F.sum("total").alias("total"), *map(heaviest, items))
-        .unpivot("total", list(items), "kind", "counts")
-        .select("kind", "total", F.inline("counts"))
-        .where(F.isnotnull("item") & (F.col("registrations") >= F.col("total") * share))
-        .drop("total")
+        items.unpivot([], items.columns, "kind", "item")
+        .groupBy("kind", F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.count("*").alias("total"), sketch.alias("sketch"))
+        .groupBy("kind")
+        .agg(F.sum("total").alias("total"), heaviest.alias("heaviest"))
+        .select("kind", "total", F.inline("heaviest"))
+        .where(F.isnotnull("item") & (F.col("count") >= F.col("total") * share))
+        .selectExpr("kind", "item", "count as registrations")
     )

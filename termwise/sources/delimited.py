@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Spark's defaults trim values, escape quotes with a backslash and guess the line ending, each of
-# which alters some text. An empty field is a null and a quoted empty field is empty text.
+# Spark's defaults trim values, escape quotes with a backslash, guess the line ending and drop NUL
+# characters beside quotes, each of which alters some text. An empty field is a null.
 _LOSSLESS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

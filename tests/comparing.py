@@ -1,6 +1,7 @@
 """Comparing results as bags of rows."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -56,3 +57,25 @@ def _same(ours, theirs):
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
     return ours == theirs
+
+
+def groups_of(links):
+    """The sets of things that pairs connect, found the slow and obvious way."""
+    group = {}
+    for a, b in links:
+        joined = frozenset({a, b, *group.get(a, ()), *group.get(b, ())})
+        group.update(dict.fromkeys(joined, joined))
+    return set(group.values())
+
+
+@contextmanager
+def settings_of(spark, settings):
+    """Session settings that hold for one block only."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

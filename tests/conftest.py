@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from termwise.session import build_session
+from termwise.sources.files import Location
+from tests.building import Stopped, write_source
+from tests.messy import messy_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +38,47 @@ def data_dir():
 @pytest.fixture(scope="session")
 def sample(data_dir):
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large(data_dir):
+    return str(data_dir / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A source in which every table, the calendar and rules included, has no rows."""
+    return write_source(tmp_path_factory.mktemp("empty"), termcodes=[], advisor_rules=[])
+
+
+@pytest.fixture
+def source(tmp_path_factory):
+    """Makes a new source folder from rows given by table name."""
+    return lambda **tables: write_source(tmp_path_factory.mktemp("source"), **tables)
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Makes the next commit whose path contains a text fail, after its files have been written."""
+
+    def arm(text):
+        touch, remaining = Location.touch, [text]
+
+        def touch_or_stop(location):
+            if remaining and text in str(location):
+                raise Stopped(remaining.pop())
+            touch(location)
+
+        monkeypatch.setattr(Location, "touch", touch_or_stop)
+
+    return arm
