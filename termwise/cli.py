@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--input", required=True, help="folder of the source tables, or catalog:DATABASE")
     add("--output", help="folder in which to store the result, or in which a job keeps its tables")
     add("--year", type=int, default=defaults.year, help="academic year (default: %(default)s)")
-    add("--floor", type=int, default=defaults.cohort_floor, help="cohort floor (default: %(default)s)")
+    add("--floor", type=int, default=defaults.cohort_floor, help="term code (default: %(default)s)")
     add("--as-of", type=date.fromisoformat, default=defaults.as_of, help="date (default: today)")
     add("--corrected", action="store_true", help="repair the report's misspellings and band gaps")
     add("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")

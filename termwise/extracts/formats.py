@@ -19,7 +19,9 @@ from termwise.sources.records import Records
 LOAD_STATUSES = {"Full-time": 12, "Three-quarter time": 9, "Half-time": 6, "Less than half": 0}
 
 
-def billing_lines(spark: SparkSession, source: str, config: ReportConfig = WINTER_2021) -> DataFrame:
+def billing_lines(
+    spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
+) -> DataFrame:
     """Every enrollment's billed hours, and the full-time equivalent that they amount to."""
     return Records(spark, source, config).enrollments().select(
         F.col("pidm").alias("student"),
@@ -29,7 +31,9 @@ def billing_lines(spark: SparkSession, source: str, config: ReportConfig = WINTE
     )
 
 
-def load_statuses(spark: SparkSession, source: str, config: ReportConfig = WINTER_2021) -> DataFrame:
+def load_statuses(
+    spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
+) -> DataFrame:
     """Every enrollment's status for financial aid; null for missing or negative hours."""
     status = first_match((F.col("hours") >= least, name) for name, least in LOAD_STATUSES.items())
     enrollments = Records(spark, source, config).enrollments()

@@ -59,7 +59,9 @@ def projected_aid_years(
     )
 
 
-def alumni_emails(spark: SparkSession, source: str, config: ReportConfig = WINTER_2021) -> DataFrame:
+def alumni_emails(
+    spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
+) -> DataFrame:
     """The email addresses of the students who hold a degree."""
     records = Records(spark, source, config)
     emails = records.students().select("pidm", "email").dropna().distinct()

@@ -55,7 +55,8 @@ def enrollments_needing_approval(
     """New students' enrollments that are not degree-seeking or are below the least hours."""
     irregular = (F.col("status") != codes.DEGREE_SEEKING) | (F.col("hours") < LEAST_HOURS)
     enrollments = Records(spark, source, config).enrollments(category=codes.NEW_STUDENT)
-    return enrollments.where(F.isnotnull("pidm") & irregular).select(*STUDENT_TERM, "status", "hours")
+    flagged = enrollments.where(F.isnotnull("pidm") & irregular)
+    return flagged.select(*STUDENT_TERM, "status", "hours")
 
 
 def transfer_enrollments(

@@ -70,7 +70,8 @@ def degree_audit_queue(
 
 def drop_ranking(spark: SparkSession, source: str, config: ReportConfig = WINTER_2021) -> DataFrame:
     """`drop_counts` numbered from the most drops down, ties going by student and then term."""
-    return number_rows(drop_counts(spark, source, config), [F.desc("drops"), *STUDENT_TERM], "place")
+    order = [F.desc("drops"), *STUDENT_TERM]
+    return number_rows(drop_counts(spark, source, config), order, "place")
 
 
 def current_term_headcount(
@@ -112,7 +113,8 @@ def regular_bookings_ahead(
 def _term_headcounts(records: Records, terms: TermList) -> DataFrame:
     enrollments = records.enrollments(term_code=terms.codes)
     counts = enrollments.groupBy("term_code").agg(F.count_distinct("pidm").alias("students"))
-    return records.read("termcodes", term_code=terms.codes).join(counts, "term_code", "left").select(
+    listed = records.read("termcodes", term_code=terms.codes)
+    return listed.join(counts, "term_code", "left").select(
         "term_desc",
         "term_code",
         "term_fa_proc_yr",

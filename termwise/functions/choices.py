@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -19,7 +19,19 @@ def first_match(rules: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
 
 def lookup(key: Column, values: Mapping[Any, Any]) -> Column:
     """The value that a small mapping has for `key`, or null."""
-    return first_match((key == known, value) for known, value in values.items())
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit([*values.values()])), key)
+
+
+def one_of(column: str, values: Sequence[str | int]) -> Column:
+    """A filter for one of the values that a scan can use. Numbers go to Spark in one call."""
+    if values and all(isinstance(value, int) for value in values):
+        return F.expr(f"`{column}` in ({_bigints(values)})")
+    return F.col(column).isin(*values)
+
+
+def is_listed(text: Column, values: Sequence[str]) -> Column:
+    """Like `isin`, in generated code that stays short enough to compile however long the list."""
+    return F.array_contains(F.lit(list(values)).cast("array<string>"), text)
 
 
 def nth(values: Column, position: Column) -> Column:
@@ -29,10 +41,13 @@ def nth(values: Column, position: Column) -> Column:
 
 def integer_array(values: Iterable[int | None]) -> Column:
     """A literal array of bigints, built in one call however long it is."""
-    listed = ", ".join("null" if value is None else f"{value:d}L" for value in values)
-    return F.expr(f"cast(array({listed}) as array<bigint>)")
+    return F.expr(f"cast(array({_bigints(values)}) as array<bigint>)")
 
 
 def clamped(value: Column, low: float, high: float, default: float) -> Column:
     """A value held within two bounds, or `default` if it is null."""
     return F.greatest(F.least(F.coalesce(value, F.lit(default)), F.lit(high)), F.lit(low))
+
+
+def _bigints(values: Iterable[int | None]) -> str:
+    return ", ".join("null" if value is None else f"{value:d}L" for value in values)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termwise import codes
 from termwise.config import CreditBand, ReportConfig
-from termwise.functions.choices import first_match, lookup
+from termwise.functions.choices import first_match, is_listed, lookup
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -24,9 +24,7 @@ def reported_gpa(gpa: Column) -> Column:
     return cut.cast("decimal(5,2)")
 
 
-def terms_needed(
-    credits: Column | str, config: ReportConfig, load: Column | None = None
-) -> Column:
+def terms_needed(credits: Column | str, config: ReportConfig, load: Column | None = None) -> Column:
     """Whole terms to a degree at `load` credits a term; zero or less once the credits are there."""
     missing = config.degree_credits - or_zero(credits)
     return F.ceil(missing / (config.credits_per_term if load is None else load)).cast("int")
@@ -39,7 +37,7 @@ def is_pathways() -> Column:
 
 def is_transfer(config: ReportConfig) -> Column:
     """Whether an enrollment has one of the transfer partnerships."""
-    return F.col("partnership").isin(*config.respelled(config.transfer_partnerships))
+    return is_listed(F.col("partnership"), config.respelled(config.transfer_partnerships))
 
 
 def is_new() -> Column:
@@ -50,7 +48,7 @@ def is_new() -> Column:
 def shown_partnership(partnership: Column, config: ReportConfig) -> Column:
     """The group that a partnership is reported under; one without a group stands for itself."""
     groups = (
-        (partnership.isin(*config.respelled(members)), group)
+        (is_listed(partnership, config.respelled(members)), group)
         for group, members in config.partnership_groups
     )
     return first_match(groups, partnership)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termwise.config import WINTER_2021, ReportConfig
 from termwise.operators.relational import stack
-from termwise.operators.roster import build_roster, require_no_conflicts, roster_rows
+from termwise.operators.roster import build_roster, require_no_conflicts
 from termwise.session import run_together
 from termwise.sources.delimited import read_delimited, write_delimited
 from termwise.sources.records import Records
@@ -107,7 +107,7 @@ def advisor_worklist_export(
 
     Each run is a complete delivery of its own, so no advisor or row lingers from an earlier one.
     """
-    worklists = roster_rows(Records(spark, source, config)).select(*WORKLIST_COLUMNS).distinct()
+    worklists = build_roster(Records(spark, source, config), list(WORKLIST_COLUMNS))
     deliveries = VersionedFolder(spark, output or new_folder(spark, "worklists"))
     deliveries.commit(lambda path: write_delimited(worklists, path, folder_per="career_advisor"))
     return read_worklists(spark, deliveries.path)

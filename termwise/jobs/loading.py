@@ -51,11 +51,11 @@ def source_table_load(
     pending = [name for name, table in stored.items() if redo or table.last_label() != extract]
     if pending:
         unknown = _unknown_students(records, pending)
-        loads = [
-            partial(stored[name].publish, _with_outcome(records, name, unknown), extract, ["outcome"])
-            for name in pending
-        ]
-        run_together(spark, loads)
+
+        def load(name: str) -> None:
+            stored[name].publish(_with_outcome(records, name, unknown), extract, ["outcome"])
+
+        run_together(spark, (partial(load, name) for name in pending))
 
     outcomes = (
         table.read().select(
@@ -100,9 +100,10 @@ def _unknown_students(records: Records, names: list[str]) -> DataFrame:
 
 def _with_outcome(records: Records, name: str, unknown: DataFrame) -> DataFrame:
     columns = schemas.stored_names(name)
-    checks = [(F.isnull(columns["pidm"]), "null_pidm"), (F.col("unknown"), "unknown_student")]
+    pidm = columns["pidm"]
+    checks = [(F.isnull(pidm), "null_pidm"), (F.col("unknown"), "unknown_student")]
     if term := columns.get("term_code"):
         checks.append((F.isnull(term), "null_term"))
         checks.append((~records.calendar.all.contains(term), "unknown_term"))
-    rows = records.table(name).join(unknown.toDF(columns["pidm"], "unknown"), columns["pidm"], "left")
+    rows = records.table(name).join(unknown.toDF(pidm, "unknown"), pidm, "left")
     return rows.select(*columns.values(), first_match(checks, LOADED).alias("outcome"))

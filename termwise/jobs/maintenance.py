@@ -83,7 +83,7 @@ def roster_incremental_refresh(
 ) -> DataFrame:
     """Take enrollment changes into the stored roster by rebuilding only the students they touch.
 
-    The first run stores the roster of the source as it stands. The rebuilt rows come from the merged
+    The first run stores the roster of the source as it stands. Rebuilt rows come from the merged
     enrollment table, not from the changes themselves, so a rerun or a replay writes the same rows.
     """
     records = Records(spark, source, config)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.config import WINTER_2021, ReportConfig
-from termwise.operators.history import STUDENT_TERM, term_order
+from termwise.operators.history import STUDENT_TERM
 from termwise.operators.students import registered_courses
 from termwise.sources.records import Records
 from termwise.sources.workspace import materialize
@@ -26,31 +26,16 @@ def course_recommendations(
     are ever compared pair by pair.
     """
     records = Records(spark, source, config)
-    history = (
-        registered_courses(records)
-        .where(F.col("term_code") < records.calendar.current_code)
-        .select(*STUDENT_TERM, "subject", "course_number", "course")
-        .distinct()
+    paths = materialize(_course_paths(records), "course-paths")
+    peer_lists = materialize(_peer_rankings(paths), "peer-rankings")
+    students = paths.selectExpr(
+        "pidm",
+        "field",
+        "element_at(stages, -1) as stage",
+        "array_distinct(flatten(courses)) as taken",
     )
-    field = F.mode("subject", deterministic=True)
-    furthest = F.max(F.struct("term_code", "course_number"))
-
-    earlier_terms = term_order().rangeBetween(Window.unboundedPreceding, -1)
-    followed = history.select(
-        field.over(Window.partitionBy("pidm")).alias("field"),
-        furthest.over(earlier_terms)["course_number"].alias("stage"),
-        "course",
-    )
-    peer_counts = followed.dropna().groupBy(*PEER_GROUP, "course").count()
-    peer_lists = materialize(peer_counts.groupBy(*PEER_GROUP).agg(_ranking()), "peer-courses")
-
-    students = history.groupBy("pidm").agg(
-        field.alias("field"),
-        furthest["course_number"].alias("stage"),
-        F.collect_set("course").alias("taken"),
-    )
-    students = materialize(students, "course-histories")
     overall = students.select(F.explode("taken").alias("course")).groupBy("course").count()
+    returning = records.enrollments(term_code=records.calendar.current).select("pidm").distinct()
 
     # A list can lose no more entries than the student has taken, so this much of it is enough.
     depth = F.size("taken") + places
@@ -60,7 +45,7 @@ def course_recommendations(
     )
     offered = F.slice(F.array_except(candidates, "taken"), 1, places)
     return (
-        students.join(records.enrollments(term_code=records.calendar.current), "pidm", "left_semi")
+        students.join(returning, "pidm")
         .join(peer_lists, PEER_GROUP, "left")
         .select("pidm", offered.alias("offered"))
         .select("pidm", F.posexplode("offered").alias("index", "course"))
@@ -68,6 +53,41 @@ def course_recommendations(
     )
 
 
+def _course_paths(records: Records) -> DataFrame:
+    """Per student: their `field`, and term by term the `stages` reached and the `courses` taken.
+
+    However many registrations an account has, this is at most the catalogue once for each term.
+    """
+    main_subject = F.mode("subject", deterministic=True)
+    path = F.sort_array(F.collect_list(F.struct("term_code", "stage", "courses")))
+    return (
+        registered_courses(records)
+        .where(F.col("term_code") < records.calendar.current_code)
+        .groupBy(*STUDENT_TERM)
+        .agg(
+            main_subject.alias("subject"),
+            F.max("course_number").alias("stage"),
+            F.collect_set("course").alias("courses"),
+        )
+        .groupBy("pidm")
+        .agg(main_subject.alias("field"), path.alias("path"))
+        .selectExpr("pidm", "field", "path.stage as stages", "path.courses")
+    )
+
+
+def _peer_rankings(paths: DataFrame) -> DataFrame:
+    """Per field and stage, the `ranking` of the courses that were taken in the following term."""
+    steps = F.arrays_zip("stages", F.slice("courses", 2, F.size("courses")))
+    return (
+        paths.select("field", F.inline(steps).alias("stage", "following"))
+        .withColumn("course", F.explode("following"))
+        .groupBy(*PEER_GROUP, "course")
+        .count()
+        .groupBy(*PEER_GROUP)
+        .agg(_ranking())
+    )
+
+
 def _ranking() -> Column:
     """A group's courses by falling `count`, then by name: at most the catalogue, once each."""
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("rarity"), "course")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise import codes
@@ -18,6 +18,8 @@ from termwise.sources.workspace import materialize, new_folder
 
 # Stand-ins for a missing GPA and course load, and the GPA below which risk climbs faster.
 TYPICAL_GPA, TYPICAL_HOURS, LOW_GPA = 3.0, 12.0, 2.5
+# The number of terms after which one more no longer lowers the risk.
+SETTLED_AFTER = 12
 
 
 def stop_out_risk_model(
@@ -31,18 +33,31 @@ def stop_out_risk_model(
 
     A logistic regression, so that risks are calibrated and coaches can be told what is behind them.
     `stopped_out` is what really happened, as far as the records go.
+
+    The predictors take few enough values for the fit to run on their distinct combinations, each
+    with its stop-out rate and weight. The history is thus read once, not once per iteration.
     """
     examples = stop_out_examples(Records(spark, source, config))
-    examples = materialize(examples.where(F.col("term_code") <= scored_term), "stop-out-examples")
-    examples = examples.withColumns(
-        {"features": feature_vector(_predictors()), "label": F.col("stopped_out").cast("double")}
+    predictors = _predictors()
+    term = F.col("term_code")
+    cells = (
+        examples.where(term <= scored_term)
+        .withColumns(predictors)
+        .groupBy(F.when(term == scored_term, F.col("pidm")).alias("pidm"), *predictors)
+        .agg(F.avg(F.col("stopped_out").cast("int")).alias("label"), F.count("*").alias("weight"))
     )
+    features = feature_vector({name: F.col(name) for name in predictors})
+    cells = materialize(cells, "stop-out-examples").withColumn("features", features)
+
     path = output or new_folder(spark, "stop-out-model")
     model = StoredModel(spark, path, GeneralizedLinearRegressionModel)
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
-    model.train(estimator, examples.where(F.col("term_code") < scored_term), rule="0.5")
-    scored = model.score(examples.where(F.col("term_code") == scored_term))
-    return scored.selectExpr("pidm", "stopped_out", "prediction as risk")
+    estimator = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-2
+    )
+    # Only the students to be scored have kept their keys.
+    model.train(estimator, cells.where("pidm is null"), rule="0.5")
+    scored = model.score(cells.where("pidm is not null"))
+    return scored.selectExpr("pidm", "label = 1 as stopped_out", "prediction as risk")
 
 
 def stop_out_examples(records: Records) -> DataFrame:
@@ -84,13 +99,12 @@ def stop_out_examples(records: Records) -> DataFrame:
 
 
 def _predictors() -> dict[str, Column]:
-    gpa = clamped(F.coalesce("term_gpa", "mean_gpa"), 0.0, 4.0, TYPICAL_GPA)
+    gpa = F.round(clamped(F.coalesce("term_gpa", "mean_gpa"), 0.0, 4.0, TYPICAL_GPA), 1)
     flags = ["new", "readmitted", "non_degree", "undergraduate", "pathways", "online"]
     return {
         "gpa": gpa,
         "gpa_shortfall": F.greatest(LOW_GPA - gpa, F.lit(0.0)),
-        "mean_gpa": clamped(F.col("mean_gpa"), 0.0, 4.0, TYPICAL_GPA),
-        "hours": clamped(F.col("hours"), 0.0, 20.0, TYPICAL_HOURS),
-        "log_terms_attended": F.log("terms_attended"),
+        "hours": F.round(clamped(F.col("hours"), 0.0, 20.0, TYPICAL_HOURS)),
+        "log_terms_attended": F.log(F.least("terms_attended", F.lit(SETTLED_AFTER))),
         **{name: F.col(name) for name in flags},
     }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.choices import integer_array
 from termwise.operators.numbering import number_rows
-from termwise.sources.settings import settings_rows
+from termwise.sources.bounded import bounded_rows
 from termwise.sources.workspace import materialize
 
 # Pools are patterns of matching rules, so their number follows the rules and not the students.
@@ -44,7 +44,7 @@ def balance(students: DataFrame) -> DataFrame:
     """
     students = materialize(students, "advisor-options")
     sizes = students.groupBy("home", "options").count().orderBy("home", "options")
-    pools = [Pool(*row) for row in settings_rows(sizes, "advisor_rules' match patterns", MAX_POOLS)]
+    pools = [Pool(*row) for row in bounded_rows(sizes, "patterns of matching rules", MAX_POOLS)]
     quotas = [share for shares in even_quotas(pools) for share in sorted(shares.items())]
 
     line = number_rows(students, ["home", "options", F.xxhash64("pidm")], "_place")

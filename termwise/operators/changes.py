@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise import codes
 from termwise.functions.choices import first_match
+from termwise.session import run_together
 from termwise.sources.calendar import TermCalendar
 from termwise.sources.records import Records
 from termwise.sources.schemas import stored_names
@@ -62,9 +65,15 @@ def affected_students(changes: DataFrame, calendar: TermCalendar) -> DataFrame:
 
 
 def narrowed_to(records: Records, students: DataFrame) -> Records:
-    """Records whose roster consists of exactly the given students' rows."""
-    narrowed = {}
-    for table in _NARROWED_TABLES:
+    """Records whose roster consists of exactly the given students' rows.
+
+    The narrowed tables are stored, so each full table is searched once however often it is used.
+    """
+
+    def narrow(table: str) -> tuple[str, DataFrame]:
         pidm = stored_names(table)["pidm"]
-        narrowed[table] = records.raw(table).join(students.toDF(pidm), pidm, "left_semi")
-    return records.replace(**narrowed)
+        theirs = records.raw(table).join(students.toDF(pidm), pidm, "left_semi")
+        return table, materialize(theirs, f"narrowed-{table}")
+
+    narrowed = run_together(records.spark, (partial(narrow, table) for table in _NARROWED_TABLES))
+    return records.replace(**dict(narrowed))

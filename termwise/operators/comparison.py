@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.choices import lookup
 from termwise.operators.relational import stack
+from termwise.sources.workspace import materialize
 
 # Where a row or value occurs, as bits that add up to "both".
 OLD, NEW, BOTH = 1, 2, 3
@@ -33,37 +34,47 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per key whose set of rows differs, saying how.
 
     `change_kind` is entered, left or changed. For the last, `changed_columns` lists the columns
-    whose set of values differs. A key's rows are never gathered in one place: rows, and then single
-    cells, are matched by grouping on them.
+    whose set of values differs. Nearly every key has at most two distinct rows, which are compared
+    directly. The others are matched cell by cell, so that no key's rows are gathered in one place.
     """
     columns = [name for name in old.columns if name != key]
-    sides, column = F.col("sides"), F.col("column")
+    sides = F.col("sides")
     rows = _sided(old, new).groupBy(key, *columns).agg(F.bit_or(sides).alias("sides"))
+    as_text = ", ".join(f"string(`{name}`)" for name in columns)
+    rows = materialize(rows, "compared-rows").selectExpr(key, "sides", f"array({as_text}) as cells")
 
-    as_text = F.expr(f"array({', '.join(f'string(`{name}`)' for name in columns)})")
-    values = (
-        rows.select(key, sides, F.posexplode(as_text).alias("column", "value"))
-        .groupBy(key, "column", "value")
-        .agg(
-            F.bit_or(sides).alias("sides"),
-            F.count_if(sides == OLD).alias("removed"),
-            F.count_if(sides == NEW).alias("added"),
-        )
-    )
-    # Every row has exactly one cell in the first column, so that column's counts are row counts.
-    keys = values.groupBy(key).agg(
+    keys = rows.groupBy(key).agg(
         F.bit_or(sides).alias("sides"),
-        F.sum(F.when(column == 0, F.col("removed"))).alias("rows_removed"),
-        F.sum(F.when(column == 0, F.col("added"))).alias("rows_added"),
-        F.sort_array(F.collect_set(F.when(sides != BOTH, column))).alias("differing"),
+        F.count_if(sides == OLD).alias("rows_removed"),
+        F.count_if(sides == NEW).alias("rows_added"),
+        F.zip_with(F.min("cells"), F.max("cells"), F.equal_null).alias("same_in_pair"),
+    )
+    crowded = materialize(rows.groupBy(key).count().where("count > 2"), "crowded-keys")
+    same = F.coalesce("same_in_all", "same_in_pair")
+    differing = F.zip_with(F.lit(columns), same, lambda name, is_same: F.when(~is_same, name))
+    return (
+        keys.where("rows_removed + rows_added > 0")
+        .join(_same_value_sets(rows.join(crowded, key, "left_semi"), key), key, "left")
+        .select(
+            key,
+            lookup(sides, {OLD: "left", NEW: "entered", BOTH: "changed"}).alias("change_kind"),
+            "rows_removed",
+            "rows_added",
+            F.when(sides == BOTH, F.array_join(differing, ",")).alias("changed_columns"),
+        )
     )
-    names = F.transform("differing", lambda index: F.get(F.lit(columns), index))
-    return keys.where("rows_removed + rows_added > 0").select(
-        key,
-        lookup(sides, {OLD: "left", NEW: "entered", BOTH: "changed"}).alias("change_kind"),
-        "rows_removed",
-        "rows_added",
-        F.when(sides == BOTH, F.array_join(names, ",")).alias("changed_columns"),
+
+
+def _same_value_sets(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, `same_in_all`: for each column, whether both sides have the same set of values."""
+    return (
+        rows.select(key, "sides", F.posexplode("cells").alias("column", "value"))
+        .groupBy(key, "column", "value")
+        .agg(F.bit_or("sides").alias("sides"))
+        .groupBy(key, "column")
+        .agg(F.bool_and(F.col("sides") == BOTH).alias("same"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("column", "same")))["same"].alias("same_in_all"))
     )
 
 

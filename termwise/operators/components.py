@@ -51,7 +51,7 @@ def _chunk_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame
     """`node` and `root` for the components within each chunk of edges."""
 
     def solve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        a, b, priority_a, priority_b = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        a, b, priority_a, priority_b = map(np.asarray, pa.Table.from_batches(batches).columns)
         # Nodes are indexed in order of priority, so the lowest index of a component is its root.
         _, first_seen, index = np.unique(
             np.concatenate([priority_a, priority_b]), return_index=True, return_inverse=True

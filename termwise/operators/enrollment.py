@@ -82,6 +82,11 @@ def cohort_terms(records: Records) -> DataFrame:
     return latest_terms(recent).where(is_cohort_term(records))
 
 
+def known_cohort_terms(records: Records) -> DataFrame:
+    """`latest_terms` of the students on the roster."""
+    return cohort_terms(records).join(known_students(records), "pidm")
+
+
 def recent_profiles(records: Records) -> DataFrame:
     """The distinct profiles that could be the latest of a cohort member."""
     return profiles(records.enrollments().where(is_recent(records))).distinct()
@@ -90,4 +95,4 @@ def recent_profiles(records: Records) -> DataFrame:
 def cohort_codes(records: Records, *columns: str) -> DataFrame:
     """`latest_codes` of the known students in the cohort."""
     latest = latest_codes(records.enrollments().where(is_recent(records)), *columns)
-    return latest.where(is_cohort_term(records)).join(known_students(records), "pidm", "left_semi")
+    return latest.where(is_cohort_term(records)).join(known_students(records), "pidm")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise import codes
+from termwise.config import ReportConfig
 from termwise.functions.choices import first_match
 from termwise.functions.standing import is_pathways, is_transfer, or_zero, terms_needed
 from termwise.functions.text import joined
@@ -57,8 +58,11 @@ def _current_bills(records: Records) -> DataFrame:
 
 
 def _reaching_degree(snapshots: DataFrame, bills: DataFrame, records: Records) -> DataFrame:
-    paired = snapshots.join(bills, "pidm").withColumn("estimated_credits", F.expr("credits + hours"))
-    return paired.where(F.col("estimated_credits") >= records.config.degree_credits)
+    return (
+        snapshots.join(bills, "pidm")
+        .withColumn("estimated_credits", F.expr("credits + hours"))
+        .where(F.col("estimated_credits") >= records.config.degree_credits)
+    )
 
 
 def graduation_evidence(records: Records) -> DataFrame:
@@ -94,32 +98,38 @@ def graduation_evidence(records: Records) -> DataFrame:
         )
     )
     label = F.when(F.col("candidates") > 1, codes.AMBIGUOUS).otherwise(F.col("answer.label"))
-    return strongest.select("pidm", "answer.lookup", "candidates", label.alias("recorded_graduation"))
+    return strongest.select(
+        "pidm", "answer.lookup", "candidates", label.alias("recorded_graduation")
+    )
 
 
-def projected_terms(credits: Column | str, records: Records) -> tuple[Column, Column]:
-    """The term in which the credits for a degree are reached: without, and with, summers.
+def with_projection(rows: DataFrame, records: Records) -> DataFrame:
+    """Add the `terms_needed` from raw `credits` to a degree, and the term in which they end.
 
-    The current term is the first one counted. Either is null if the calendar ends too soon, and
-    both are for a student who needs no more terms.
+    `regular_term` skips summers and `any_term` does not; the current term is the first one counted.
+    Either is null if the calendar ends too soon, and both are if no more terms are needed.
     """
-    needed = terms_needed(credits, records.config)
-    calendar = records.calendar
-    return calendar.regular_ahead.description_at(needed), calendar.ahead.description_at(needed)
+    calendar, needed = records.calendar, F.col("terms_needed")
+    return rows.withColumn("terms_needed", terms_needed("credits", records.config)).withColumns(
+        {
+            "regular_term": calendar.regular_ahead.description_at(needed),
+            "any_term": calendar.ahead.description_at(needed),
+        }
+    )
 
 
-def graduation_label(records: Records) -> Column:
-    """The label of a row with `recorded_graduation`, raw `partnership` and raw `credits`.
+def graduation_label(config: ReportConfig) -> Column:
+    """The label of a row with `recorded_graduation`, a projection and the raw `partnership`.
 
     What is on record outranks the projection. Pathways students are projected without summers,
     transfer students with them, and others not at all.
     """
-    regular_term, any_term = projected_terms("credits", records)
+    regular_term, any_term = F.col("regular_term"), F.col("any_term")
     projected = first_match(
         [
             (regular_term.isNull() | any_term.isNull(), codes.NOT_PROJECTED),
             (is_pathways(), F.concat(regular_term, F.lit(codes.ESTIMATED))),
-            (is_transfer(records.config), F.concat(any_term, F.lit(codes.ESTIMATED))),
+            (is_transfer(config), F.concat(any_term, F.lit(codes.ESTIMATED))),
         ],
         codes.MISSED,
     )

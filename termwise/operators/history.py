@@ -42,7 +42,7 @@ def with_opening_credits(
         stack(events.withColumn("_is_event", F.lit(True)), closing)
         .dropna(subset=[*key, "term_code"])
         .groupBy(*key, "term_code")
-        .agg(F.max("_is_event").alias("_is_event"), F.max("_closing").alias("_closing"), *aggregates)
+        .agg(*(F.max(name).alias(name) for name in ("_is_event", "_closing")), *aggregates)
     )
     earlier = term_order(key).rowsBetween(Window.unboundedPreceding, -1)
     snapshot_term = F.when(F.isnotnull("_closing"), F.col("term_code"))

@@ -15,7 +15,7 @@ from termwise.sources.records import Records
 
 
 def student_milestones(records: Records) -> DataFrame:
-    """One row per such known, degree-seeking student, with the array of their `milestones`.
+    """One row per such degree-seeking student, known or not, with the array of their `milestones`.
 
     Each pairing of a current enrollment with a standing gives a milestone, so conflicting rows can
     give a student several. The pairs are never formed: some pair reaches a degree if the most hours
@@ -36,7 +36,6 @@ def student_milestones(records: Records) -> DataFrame:
         ),
         undergraduate_credits(records).select("pidm", or_zero("credits").alias("credits")),
         members.selectExpr("pidm", "true as member"),
-        records.students().selectExpr("pidm", "true as known"),
     )
 
     degree = records.config.degree_credits
@@ -47,7 +46,7 @@ def student_milestones(records: Records) -> DataFrame:
         F.when(most >= degree, codes.GRADUATING_TERM),
         F.when(F.bool_or("unbilled") | (fewest < degree), codes.MID_PROGRAM),
     )
-    qualifies = F.expr("count(new) > 0 and count(known) > 0 and count(member) = 0")
+    qualifies = F.expr("count(new) > 0 and count(member) = 0")
     return (
         facts.groupBy("pidm")
         .agg(milestones.alias("milestones"), qualifies.alias("qualifies"))

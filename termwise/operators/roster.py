@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,32 +17,54 @@ from termwise.functions.standing import (
 )
 from termwise.functions.terms import season_and_year
 from termwise.functions.text import yes_no
-from termwise.operators.enrollment import cohort_codes, cohort_terms, is_recent, recent_profiles
-from termwise.operators.graduation import graduation_evidence, graduation_label
+from termwise.operators.enrollment import (
+    cohort_codes,
+    cohort_terms,
+    is_recent,
+    known_cohort_terms,
+    recent_profiles,
+)
+from termwise.operators.graduation import graduation_evidence, graduation_label, with_projection
 from termwise.operators.history import STUDENT_TERM
 from termwise.operators.milestones import student_milestones, transfer_milestone_label
 from termwise.operators.pathways import memberships
 from termwise.operators.students import career_course_takers, contacts, undergraduate_standings
 from termwise.sources.records import Records
 
+ROSTER_COLUMNS = (
+    *("pidm", "id", "first", "last", "name", "email"),
+    *("deg_level", "college", "program", "prog_desc", "major", "partnership", "coach"),
+    *("credits", "credit_band", "gpa", "recent_enrolled", "graduation", "campus", "school_year"),
+    *("transfer_ms", "career_advisor", "car_218", "stu_city", "zipcode", "stu_state"),
+)
+
+
+def build_roster(records: Records, columns: Sequence[str] = ROSTER_COLUMNS) -> DataFrame:
+    """The distinct rows of the roster, or of some of its columns along with `pidm`.
+
+    A student has several rows only where their records disagree. No rule looks at contact details,
+    so the two halves are made distinct apart and the full-width row is never shuffled.
+    """
+
+    def distinct(half: DataFrame) -> DataFrame:
+        return half.select(*(name for name in half.columns if name in columns)).distinct()
+
+    academic = academic_rows(records, cohort_terms(records))
+    return distinct(academic).join(distinct(contacts(records.students())), "pidm").select(*columns)
+
 
-def build_roster(records: Records) -> DataFrame:
-    """The roster. A student has several rows only where their records disagree."""
-    return roster_rows(records).distinct()
+def roster_labels(records: Records) -> DataFrame:
+    """`academic_rows` of the roster's students, for reports to which repeats make no difference."""
+    return academic_rows(records, known_cohort_terms(records))
 
 
-def roster_rows(records: Records) -> DataFrame:
-    """The roster before equal rows are merged, for reports to which repeats make no difference."""
+def academic_rows(records: Records, cohort: DataFrame) -> DataFrame:
+    """The roster without contact details and with repeats, for rows of `pidm` and latest term."""
     config = records.config
     level, partnership, credits = F.col("level_code"), F.col("partnership"), F.col("credits")
     credits_shown = shown_credits(level, credits)
-    return _cohort_facts(records).select(
+    return with_projection(_raw_values(records, cohort), records).select(
         "pidm",
-        "id",
-        "first",
-        "last",
-        "name",
-        "email",
         level.alias("deg_level"),
         "college",
         "program",
@@ -52,33 +76,28 @@ def roster_rows(records: Records) -> DataFrame:
         band_label(credits_shown, config).alias("credit_band"),
         "gpa",
         season_and_year(F.col("term_code")).alias("recent_enrolled"),
-        graduation_label(records).alias("graduation"),
+        graduation_label(config).alias("graduation"),
         "campus",
         school_year(level, partnership, F.col("year_code"), credits, config).alias("school_year"),
         transfer_milestone_label(config).alias("transfer_ms"),
         records.advisor_rules.advisor().alias("career_advisor"),
         yes_no(F.col("in_career_course")).alias("car_218"),
-        "stu_city",
-        "zipcode",
-        "stu_state",
     )
 
 
-def _cohort_facts(records: Records) -> DataFrame:
-    """The raw values behind every roster row.
+def _raw_values(records: Records, cohort: DataFrame) -> DataFrame:
+    """What the rules read, for every latest enrollment and standing of the cohort.
 
     Histories are first reduced to one row per student, so those joins share one partitioning and
     have no hot key. Enrollment profiles, of which one account can hold any number, come last and
     join on student and term: that join has a shuffle of its own, which Spark can split.
     """
     students = (
-        cohort_terms(records)
-        .join(memberships(records).where(is_recent(records)), STUDENT_TERM, "left")
+        cohort.join(memberships(records).where(is_recent(records)), STUDENT_TERM, "left")
         .join(graduation_evidence(records), "pidm", "left")
         .join(student_milestones(records), "pidm", "left")
         .join(career_course_takers(records), "pidm", "left")
         .join(undergraduate_standings(records).distinct(), "pidm", "left")
-        .join(contacts(records.students()), "pidm")
     )
     return recent_profiles(records).join(students, STUDENT_TERM)
 

@@ -13,7 +13,7 @@ from termwise.sources.records import Records, Wanted
 
 
 def contacts(students: DataFrame) -> DataFrame:
-    """The distinct identity and contact rows; a student with two addresses has two."""
+    """Identity and contact details as the roster shows them."""
     return students.select(
         "pidm",
         "id",
@@ -24,7 +24,7 @@ def contacts(students: DataFrame) -> DataFrame:
         F.col("city").alias("stu_city"),
         short_zip("zip").alias("zipcode"),
         F.col("state").alias("stu_state"),
-    ).distinct()
+    )
 
 
 def undergraduate_standings(records: Records) -> DataFrame:

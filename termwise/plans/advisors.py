@@ -10,7 +10,7 @@ from termwise.config import WINTER_2021, ReportConfig
 from termwise.functions.choices import first_match
 from termwise.operators.balancing import balance
 from termwise.operators.enrollment import REPORT_NAMES, cohort_codes, latest_codes
-from termwise.operators.roster import roster_rows
+from termwise.operators.roster import roster_labels
 from termwise.sources.advisor_rules import ROUTING_COLUMNS
 from termwise.sources.records import Records
 
@@ -64,7 +64,7 @@ def advisor_caseload(
         "in_career_course": F.col("car_218") == codes.YES,
     }
     by_coach = (
-        roster_rows(records)
+        roster_labels(records)
         .groupBy("career_advisor", "coach", "pidm")
         .agg(*(F.bool_or(condition).alias(name) for name, condition in counted.items()))
         .groupBy("career_advisor", "coach")
@@ -103,10 +103,11 @@ def roster_audit_sample(
         .where(F.col("offset") < sample_size)
     )
     in_bucket = F.row_number().over(Window.partitionBy(*bucket).orderBy("digest", "pidm"))
+    draw_no = F.col("offset") + in_bucket
     # At most 4096 buckets for each advisor, and the rules that name advisors are limited in number.
     return (
         students.join(F.broadcast(drawn_buckets), bucket)
-        .select("career_advisor", "pidm", (F.col("offset") + in_bucket).alias("draw_no"), "caseload")
+        .select("career_advisor", "pidm", draw_no.alias("draw_no"), "caseload")
         .where(F.col("draw_no") <= sample_size)
     )
 
@@ -140,9 +141,10 @@ def advisor_load_balancing(
         F.expr("sort_array(array_distinct(array_compact(cast(matching as array<int>))))")
     )
     names, home, assigned = F.lit(advisors), F.col("home"), F.col("assigned")
+    action = first_match([(home.isNull(), "placed"), (home == assigned, "kept")], "moved")
     return balance(students.select("pidm", "home", options.alias("options"))).select(
         "pidm",
         F.coalesce(F.get(names, home), F.lit(codes.UNASSIGNED)).alias("routed_advisor"),
         F.get(names, assigned).alias("career_advisor"),
-        first_match([(home.isNull(), "placed"), (home == assigned, "kept")], "moved").alias("action"),
+        action.alias("action"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from termwise.functions.choices import first_match
 from termwise.functions.standing import is_pathways, or_zero
 from termwise.operators.history import STUDENT_TERM, keyed, snapshot_entry
 from termwise.operators.relational import stack
+from termwise.session import run_together
 from termwise.sources.records import Records
+from termwise.sources.workspace import materialize
 
 EXPECTED_KEYS = {
     "student_table": ["pidm"],
@@ -25,22 +29,27 @@ EXPECTED_KEYS = {
 def source_key_audit(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:
-    """Keys that should be unique but are not. One version means harmless copies; more conflict."""
+    """Keys that should be unique but are not. One version means harmless copies; more conflict.
+
+    Repeats are found from the key columns alone, and only their rows are then compared whole.
+    """
     records = Records(spark, source, config)
-    repeated = (
-        _repeated_keys(records.read(table), key).withColumn("table_name", F.lit(table))
-        for table, key in EXPECTED_KEYS.items()
-    )
+    audits = (partial(_repeated_keys, records.read(table), table) for table in EXPECTED_KEYS)
     columns = ["table_name", "pidm", "level_code", "term_code", "row_count", "versions"]
-    return stack(*repeated).select(*columns)
+    return stack(*run_together(spark, audits, len(EXPECTED_KEYS))).select(*columns)
 
 
-def _repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    versions = rows.dropna(subset=key).groupBy(*rows.columns).count()
-    counts = versions.groupBy(*key).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("versions")
+def _repeated_keys(rows: DataFrame, table: str) -> DataFrame:
+    key = EXPECTED_KEYS[table]
+    repeated = rows.dropna(subset=key).groupBy(*key).count().where("count > 1")
+    return (
+        rows.join(materialize(repeated, "repeated-keys"), key, "left_semi")
+        .groupBy(*rows.columns)
+        .count()
+        .groupBy(*key)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+        .withColumn("table_name", F.lit(table))
     )
-    return counts.where("row_count > 1")
 
 
 def credit_reconciliation(
@@ -76,7 +85,8 @@ def credit_reconciliation(
             (difference != 0, "differs"),
         ]
     )
-    return sides.withColumns({"difference": difference, "finding": finding}).dropna(subset="finding")
+    findings = sides.withColumns({"difference": difference, "finding": finding})
+    return findings.dropna(subset="finding")
 
 
 def billed_hours_reconciliation(

@@ -12,8 +12,7 @@ from termwise.functions.terms import season_and_year
 from termwise.operators.enrollment import (
     REPORT_NAMES,
     bachelor_enrollments,
-    cohort_terms,
-    known_students,
+    known_cohort_terms,
     latest_codes,
     latest_profiles,
     latest_terms,
@@ -60,15 +59,15 @@ def active_cohort(
     There is no upper bound, so a term booked ahead counts as the student's latest.
     """
     records = Records(spark, source, config)
-    students = cohort_terms(records).join(known_students(records), "pidm")
-    return recent_profiles(records).join(students, STUDENT_TERM).withColumnsRenamed(REPORT_NAMES)
+    cohort = recent_profiles(records).join(known_cohort_terms(records), STUDENT_TERM)
+    return cohort.withColumnsRenamed(REPORT_NAMES)
 
 
 def student_contact(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:
     """Every student's identity and contact details, with a display name and a short ZIP."""
-    return contacts(Records(spark, source, config).students())
+    return contacts(Records(spark, source, config).students()).distinct()
 
 
 def term_label(spark: SparkSession, source: str, config: ReportConfig = WINTER_2021) -> DataFrame:

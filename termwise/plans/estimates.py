@@ -41,8 +41,8 @@ def approx_course_headcounts(
     """Estimated unduplicated students per course, per subject and overall, over all terms."""
     registrations = Records(spark, source, config).registrations(status=codes.REGISTERED)
     course = ["subject", "course_number"]
-    sketches = registrations.dropna(subset=["pidm", *course]).groupBy(*course).agg(_student_sketch())
-    return sketches.rollup(*course).agg(_merged_headcount())
+    by_course = registrations.dropna(subset=["pidm", *course]).groupBy(*course)
+    return by_course.agg(_student_sketch()).rollup(*course).agg(_merged_headcount())
 
 
 def approx_rolling_year_headcount(
@@ -94,7 +94,8 @@ def approx_heavy_registration_keys(
     )
     sketch = F.expr(f"approx_top_k_accumulate(item, {TRACKED_ITEMS})")
     most = min(math.ceil(2 / share), TRACKED_ITEMS)
-    heaviest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {most})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_ITEMS})"
+    heaviest = F.expr(f"approx_top_k_estimate({merged}, {most})")
     return (
         items.unpivot([], items.columns, "kind", "item")
         .groupBy("kind", F.spark_partition_id() % MERGE_GROUPS)

@@ -22,7 +22,7 @@ from termwise.operators.graduation import (
     on_track_pairs,
     open_applications,
     prior_snapshots,
-    projected_terms,
+    with_projection,
     year_awards,
 )
 from termwise.operators.history import STUDENT_TERM, keyed, snapshot_entry, with_opening_credits
@@ -61,14 +61,7 @@ def projected_term(
 ) -> DataFrame:
     """Each student's graduation term at the standard load, without and with summers."""
     records = Records(spark, source, config)
-    regular_term, any_term = projected_terms("credits", records)
-    return with_credits(known_students(records), records).select(
-        "pidm",
-        "credits",
-        terms_needed("credits", config).alias("terms_needed"),
-        regular_term.alias("regular_term"),
-        any_term.alias("any_term"),
-    )
+    return with_projection(with_credits(known_students(records), records), records)
 
 
 def graduation_status(
@@ -76,11 +69,10 @@ def graduation_status(
 ) -> DataFrame:
     """Each student's graduation term by the strongest evidence, from award down to projection."""
     records = Records(spark, source, config)
-    return (
-        with_credits(latest_codes(records.enrollments(), "partnership"), records)
-        .join(graduation_evidence(records), "pidm", "left")
-        .select("pidm", "partnership", "credits", graduation_label(records).alias("graduation"))
-    )
+    students = with_credits(latest_codes(records.enrollments(), "partnership"), records)
+    rows = with_projection(students.join(graduation_evidence(records), "pidm", "left"), records)
+    label = graduation_label(config).alias("graduation")
+    return rows.select("pidm", "partnership", "credits", label)
 
 
 def completers_without_application(

@@ -38,7 +38,7 @@ def duplicate_student_clusters(
 
 
 def _links(students: DataFrame) -> DataFrame:
-    """Link everyone who shares a detail to the lowest key that has it, rather than to each other."""
+    """Link everyone who shares a detail to the lowest key that has it, not to each other."""
     details = students.select(
         "pidm",
         comparable("email").alias("email"),

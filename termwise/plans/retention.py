@@ -27,8 +27,8 @@ def term_headcount_trend(
         .groupBy(*group)
         .agg(F.count("*").alias("students"), F.count_if("new").alias("new_students"))
     )
-    year_before = term_order(["level_code", "campus"]).rangeBetween(-codes.ONE_YEAR, -codes.ONE_YEAR)
-    prior = F.sum("students").over(year_before)
+    series = term_order(["level_code", "campus"])
+    prior = F.sum("students").over(series.rangeBetween(-codes.ONE_YEAR, -codes.ONE_YEAR))
     return counts.withColumns(
         {"prior_year_students": F.zeroifnull(prior), "growth": (F.col("students") - prior) / prior}
     )
@@ -135,13 +135,14 @@ def stop_out_students(
         F.max("credits").alias("credits"),
     )
     last_term, short = F.col("last_term"), config.degree_credits - F.col("credits")
+    away = calendar.regular.count_between(last_term + 1, calendar.current_code)
     return (
         students.where("known and (last_award is null or last_award < last_term)")
         .where(last_term < calendar.current_code)
         .select(
             "pidm",
             "last_term",
-            calendar.regular.count_between(last_term + 1, calendar.current_code).alias("terms_away"),
+            away.alias("terms_away"),
             "credits",
             F.when(short < 0, 0).otherwise(short).cast("decimal(10,3)").alias("credits_short"),
         )

@@ -15,8 +15,17 @@ from termwise.operators.changes import (
     narrowed_to,
 )
 from termwise.operators.comparison import changed_keys, one_sided_values
-from termwise.operators.roster import build_roster, lookup_conflicts, require_no_conflicts, roster_rows
+from termwise.operators.enrollment import cohort_terms
+from termwise.operators.roster import (
+    academic_rows,
+    build_roster,
+    lookup_conflicts,
+    require_no_conflicts,
+    roster_labels,
+)
+from termwise.operators.students import contacts
 from termwise.sources.records import Records
+from termwise.sources.workspace import materialize
 
 # The roster's labels that depend on the rules in the configuration.
 RULE_LABELS = (
@@ -27,6 +36,12 @@ RULE_LABELS = (
     "transfer_ms",
     "career_advisor",
 )
+# The forecast's counts, strongest evidence first, each with the label ending that it counts.
+COMPLETION_KINDS = {
+    "graduates": codes.GRADUATE,
+    "applicants": codes.APPLICANT,
+    "estimated": codes.ESTIMATED,
+}
 
 
 def student_roster(
@@ -58,14 +73,23 @@ def roster_change_report(
 ) -> DataFrame:
     """Who enters, leaves or changes on the roster once the pending enrollment changes apply.
 
-    Only students with a change can differ, so both rosters are built for them alone.
+    Only students with a change can differ, so both rosters are built for them alone. Contact
+    details are the same on both sides, and merely repeat each row once for every address.
     """
     records = Records(spark, source, config)
     changes = records.table("enrollment_changes")
     before = narrowed_to(records, affected_students(changes, records.calendar))
     deciding = deciding_changes(changes, records.calendar)
-    after = before.replace(enrollment_table=apply_changes(before.raw("enrollment_table"), deciding))
-    return changed_keys(roster_rows(before), roster_rows(after), "pidm")
+    changed = apply_changes(before.raw("enrollment_table"), deciding)
+    after = before.replace(enrollment_table=materialize(changed, "changed-enrollments"))
+    old, new = (academic_rows(side, cohort_terms(side)) for side in (before, after))
+    addresses = contacts(before.students()).distinct().groupBy("pidm").count()
+    return (
+        changed_keys(old, new, "pidm")
+        .join(addresses, "pidm")
+        .withColumns({name: F.expr(f"{name} * count") for name in ("rows_removed", "rows_added")})
+        .drop("count")
+    )
 
 
 def roster_rule_fix_impact(
@@ -79,8 +103,8 @@ def roster_rule_fix_impact(
     `proposed` is any other configuration of the report, by default `config.corrected()`.
     """
     records = Records(spark, source, config)
-    old = roster_rows(records)
-    new = roster_rows(records.replace(proposed or config.corrected()))
+    old = roster_labels(records)
+    new = roster_labels(records.replace(proposed or config.corrected()))
     return one_sided_values(old, new, "pidm", RULE_LABELS).withColumnRenamed("value", "label")
 
 
@@ -117,23 +141,22 @@ def graduation_forecast(
     Within a college a student counts once: at their earliest term, under its strongest evidence.
     """
     records = Records(spark, source, config)
-    kinds = {"graduates": codes.GRADUATE, "applicants": codes.APPLICANT, "estimated": codes.ESTIMATED}
     label = F.col("graduation")
-    endings = [(label.endswith(ending), ending) for ending in kinds.values()]
-    strength = first_match((ends, rank) for rank, (ends, _) in enumerate(endings))
+    endings = [(label.endswith(ending), ending) for ending in COMPLETION_KINDS.values()]
+    kind = first_match((ends, number) for number, (ends, _) in enumerate(endings))
     ending_length = first_match((ends, len(ending)) for ends, ending in endings)
     term = records.calendar.all.code_named(F.left(label, F.length(label) - ending_length))
+    completion = F.when(term.isNotNull(), F.struct(term.alias("term_code"), kind.alias("kind")))
 
     students = (
-        roster_rows(records)
+        roster_labels(records)
         .where(F.col("deg_level") == codes.UNDERGRADUATE)
-        .select("college", "pidm", F.struct(term.alias("term_code"), strength.alias("rank")).alias("at"))
         .groupBy("college", "pidm")
-        .agg(F.min(F.when(F.isnotnull("at.term_code"), F.col("at"))).alias("at"))
-        .where("at is not null")
-        .select("college", "at.*")
+        .agg(F.min(completion).alias("completion"))
+        .where("completion is not null")
+        .select("college", "completion.*")
     )
-    counts = (F.count_if(F.col("rank") == rank).alias(kind) for rank, kind in enumerate(kinds))
+    counts = (F.count_if(F.col("kind") == n).alias(name) for n, name in enumerate(COMPLETION_KINDS))
     so_far = Window.partitionBy("college").orderBy("term_code")
     return (
         students.groupBy("college", "term_code")

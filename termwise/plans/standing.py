@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from termwise import codes
 from termwise.config import WINTER_2021, ReportConfig
 from termwise.functions.standing import band_label, is_new, or_zero, school_year, shown_credits
-from termwise.operators.enrollment import bachelor_enrollments, current_undergraduates, latest_codes
+from termwise.operators.enrollment import (
+    bachelor_enrollments,
+    current_undergraduates,
+    known_students,
+    latest_codes,
+)
 from termwise.operators.history import STUDENT_TERM, with_opening_credits
 from termwise.operators.milestones import student_milestones, transfer_milestone_label
 from termwise.operators.pathways import memberships
@@ -60,7 +65,7 @@ def program_milestone(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:
     """Current bachelor's students outside Pathways: first term, mid-program or graduating."""
-    milestones = student_milestones(Records(spark, source, config))
+    milestones = _known_milestones(Records(spark, source, config))
     return milestones.select("pidm", F.explode("milestones").alias("milestone"))
 
 
@@ -71,11 +76,15 @@ def transfer_milestone(
     records = Records(spark, source, config)
     return (
         latest_codes(records.enrollments(), "partnership")
-        .join(student_milestones(records), "pidm", "left")
+        .join(_known_milestones(records), "pidm", "left")
         .select("pidm", "partnership", transfer_milestone_label(config).alias("transfer_ms"))
     )
 
 
+def _known_milestones(records: Records) -> DataFrame:
+    return student_milestones(records).join(known_students(records), "pidm")
+
+
 def milestone_history(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:

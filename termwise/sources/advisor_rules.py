@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from termwise import codes
 from termwise.config import ReportConfig
-from termwise.functions.choices import first_match
-from termwise.sources.settings import settings_rows
+from termwise.functions.choices import first_match, is_listed
+from termwise.sources.bounded import bounded_rows
 
 MAX_RULES = 500
 
@@ -44,11 +44,9 @@ class AdvisorRule:
     @cached_property
     def matches(self) -> Column:
         """True if all conditions hold. A null value meets no condition of either kind."""
-        conditions = [F.col(name).isin(*values) for name, values in self.required.items()]
-        conditions += [
-            F.isnotnull(name) & ~F.col(name).isin(*values) for name, values in self.excluded.items()
-        ]
-        return reduce(operator.and_, conditions, F.lit(True))
+        conditions = [is_listed(F.col(name), values) for name, values in self.required.items()]
+        conditions += [~is_listed(F.col(name), values) for name, values in self.excluded.items()]
+        return reduce(operator.and_, conditions) if conditions else F.lit(True)
 
 
 class AdvisorRules:
@@ -67,7 +65,7 @@ class AdvisorRules:
                 _conditions(row, _REQUIRED_BY, config),
                 _conditions(row, _EXCLUDED_BY, config),
             )
-            for row in settings_rows(table, "advisor_rules", MAX_RULES)
+            for row in bounded_rows(table, "advisor rules", MAX_RULES)
         )
 
     def winning_rule(self) -> Column:

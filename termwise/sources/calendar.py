@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.config import ReportConfig
-from termwise.functions.choices import integer_array, nth
-from termwise.sources.settings import settings_rows
+from termwise.functions.choices import integer_array, nth, one_of
+from termwise.sources.bounded import bounded_rows
 
 MAX_TERMS = 10_000
 _EPOCH = date(1970, 1, 1)
@@ -63,7 +63,7 @@ class TermList:
         )
 
     def contains(self, column: str = "term_code") -> Column:
-        return F.col(column).isin(self.codes)
+        return one_of(column, self.codes)
 
     def position(self, column: str = "term_code") -> Column:
         """A term's place in the list, from 1; null for a term that is not in it."""
@@ -118,7 +118,7 @@ class TermCalendar:
     @classmethod
     def read(cls, termcodes: DataFrame, config: ReportConfig) -> TermCalendar:
         columns = termcodes.select("term_code", "term_desc", "academic_year", "start_date")
-        return cls((Term(*row) for row in settings_rows(columns, "termcodes", MAX_TERMS)), config)
+        return cls((Term(*row) for row in bounded_rows(columns, "terms", MAX_TERMS)), config)
 
     @cached_property
     def current_code(self) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -33,13 +34,16 @@ class Location:
 
     def fingerprint(self) -> tuple[str, int, int] | None:
         """Path, size and time of the first data file here, or None if there is none."""
-        if not self.exists():
-            return None
-        root = self._files.makeQualified(self._path).toString()
-        found = self._files.listFiles(self._path, True)
-        while found.hasNext():
-            file = found.next()
-            path = file.getPath().toString()
-            if not any(part.startswith(("_", ".")) for part in path[len(root) :].split("/")):
-                return path, file.getLen(), file.getModificationTime()
+        return self._first_file(self._path) if self.exists() else None
+
+    def _first_file(self, path: JavaObject) -> tuple[str, int, int] | None:
+        entries = self._files.listStatusIterator(path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.getPath().getName().startswith(("_", ".")):
+                continue
+            if entry.isFile():
+                return entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+            if found := self._first_file(entry.getPath()):
+                return found
         return None

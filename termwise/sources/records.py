@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Mapping, Sequence
 from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termwise.config import WINTER_2021, ReportConfig
 from termwise.errors import SourceError
+from termwise.functions.choices import one_of
 from termwise.sources import schemas
 from termwise.sources.advisor_rules import AdvisorRules
 from termwise.sources.calendar import TermCalendar
@@ -40,12 +41,17 @@ class Records:
         self.spark = spark
         self.source = str(source).rstrip("/")
         self.config = config
-        self._opened = {name: _conformed(name, rows) for name, rows in (frames or {}).items()}
+        self._opened: dict[str, DataFrame] = {}
+        self._frames = _all_conformed(frames or {})
 
     def replace(self, config: ReportConfig | None = None, **frames: DataFrame) -> Records:
         """The same records under another configuration, or with some tables exchanged."""
-        other = Records(self.spark, self.source, config or self.config, frames)
-        other._opened = self._opened | other._opened
+        other = copy.copy(self)
+        other.config = config or self.config
+        other._frames = self._frames | _all_conformed(frames)
+        if config or frames.keys() & {"termcodes", "advisor_rules"}:
+            for resolved in ("calendar", "advisor_rules"):
+                vars(other).pop(resolved, None)
         return other
 
     @cached_property
@@ -98,6 +104,8 @@ class Records:
 
     def raw(self, table: str) -> DataFrame:
         """A table as stored, empty text included."""
+        if table in self._frames:
+            return self._frames[table]
         if table not in self._opened:
             self._opened[table] = self._open(table)
         return self._opened[table]
@@ -144,6 +152,10 @@ def _check_files(spark: SparkSession, table: str, path: str, fingerprint: tuple)
     schemas.check_schema(table, spark.read.parquet(path).schema)
 
 
+def _all_conformed(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {table: _conformed(table, rows) for table, rows in frames.items()}
+
+
 def _conformed(table: str, rows: DataFrame) -> DataFrame:
     schemas.check_schema(table, rows.schema)
     return rows.selectExpr(
@@ -154,9 +166,8 @@ def _conformed(table: str, rows: DataFrame) -> DataFrame:
 def _matching(table: str, rows: DataFrame, wanted: Mapping[str, Wanted]) -> DataFrame:
     stored = schemas.stored_names(table)
     for name, value in wanted.items():
-        column = F.col(stored[name])
-        several = isinstance(value, (list, tuple))
-        rows = rows.where(column.isin(*value) if several else column == F.lit(value))
+        values = value if isinstance(value, (list, tuple)) else [value]
+        rows = rows.where(one_of(stored[name], values))
     return rows
 
 

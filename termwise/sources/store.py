@@ -104,13 +104,24 @@ class StoredTable(VersionedFolder):
         self._schema = rows.schema
         return version
 
+    def compact(self) -> None:
+        """Fold the live versions into one, keeping the newest label."""
+        self.publish(self.read(), self.last_label())
+
     def read(self) -> DataFrame:
-        return self._read_full(self.live()[0])
+        return self._read(*self.live())
 
-    def _read_full(self, version: Version) -> DataFrame:
+    def _read(self, *versions: Version) -> DataFrame:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(version.path).schema
-        return self.spark.read.schema(self._schema).parquet(version.path)
+            self._schema = self.spark.read.parquet(versions[0].path).schema
+        return self.spark.read.schema(self._schema).parquet(*(each.path for each in versions))
+
+
+class GrowingTable(StoredTable):
+    """A stored table that gains rows batch by batch."""
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        self.commit(rows.write.parquet, label, CHANGES if self.exists() else FULL)
 
 
 class KeyedTable(StoredTable):
@@ -142,17 +153,16 @@ class KeyedTable(StoredTable):
             changes = stack(changes, cleared.select(*self.key, F.lit(True).alias("_cleared")))
         self.commit(changes.write.parquet, label, CHANGES)
         if len(self.live()) > self.max_changes:
-            self.publish(self.read(), label)
+            self.compact()
 
     def read(self) -> DataFrame:
         full, *later = self.live()
-        rows = self._read_full(full)
+        rows = self._read(full)
         if not later:
             return rows
         reader = self.spark.read.schema(StructType(list(rows.schema)).add("_cleared", "boolean"))
-        changes = stack(
-            *(reader.parquet(each.path).withColumn("_version", F.lit(each.number)) for each in later)
-        )
+        parts = [reader.parquet(v.path).withColumn("_version", F.lit(v.number)) for v in later]
+        changes = stack(*parts)
         newest = latest_rows(changes, self.key, "_version") if len(later) > 1 else changes
         replacements = newest.where("not _cleared").select(*rows.columns)
         return without_keys(rows, changes.select(*self.key)).unionByName(replacements)

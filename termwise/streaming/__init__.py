@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as source files arrive.
 
 Student records are corrected months after the fact and every correction has to count, so none of
-these jobs sets a watermark. Their state is one small row per key, kept off the heap in RocksDB.
+these jobs sets a watermark. Where a key's state is one small row, it is kept off the heap in
+RocksDB. Where it would grow with the rows themselves, the stored table is the state.
 """

@@ -42,7 +42,8 @@ def live_latest_enrollment(arriving: DataFrame, output: str) -> LiveTable:
 
     def merge(batch: DataFrame, _: int) -> None:
         if table.exists():
-            batch = batch.unionByName(table.read().join(batch, "pidm", "left_semi"))
+            named = batch.select("pidm").distinct()
+            batch = batch.unionByName(table.read().join(named, "pidm", "left_semi"))
         table.upsert(latest_rows(batch.distinct(), ["pidm"], "termcode"))
 
     return LiveTable(spark, output, rows.writeStream.foreachBatch(merge), table.read)
@@ -77,18 +78,20 @@ def live_headcount(
         totals.publish(_summed(_signed(seats.read(), 1)))
 
     def adjust(deciding: DataFrame, batch_id: int) -> None:
-        deciding.persist()
         taken = deciding.where(F.col("chg_op") != codes.DELETE).select(
             *STUDENT_TERM, "campus", or_zero("hours").alias("billed_hours")
         )
-        # Totals go first and carry the batch number. A replay therefore either finds them done, or
-        # still finds the seats as they were before the batch.
-        if totals.last_label() != str(batch_id):
-            vacated = seats.read().join(deciding, STUDENT_TERM, "left_semi")
-            adjusted = stack(totals.read(), _signed(vacated, -1), _signed(taken, 1))
-            totals.publish(_summed(adjusted), str(batch_id))
-        seats.upsert(taken, cleared=deciding)
-        deciding.unpersist()
+        deciding.persist()
+        try:
+            # Totals go first and carry the batch number. A replay therefore either finds them
+            # done, or still finds the seats as they were before the batch.
+            if totals.last_label() != str(batch_id):
+                vacated = seats.read().join(deciding, STUDENT_TERM, "left_semi")
+                adjusted = stack(totals.read(), _signed(vacated, -1), _signed(taken, 1))
+                totals.publish(_summed(adjusted), str(batch_id))
+            seats.upsert(taken, cleared=deciding)
+        finally:
+            deciding.unpersist()
 
     relevant = changes.select(*STUDENT_TERM, "chg_id", "chg_op", "campus", "hours")
     writer = deciding_changes(relevant, calendar, STUDENT_TERM).writeStream.outputMode("update")
@@ -96,7 +99,7 @@ def live_headcount(
 
 
 def _signed(seats: DataFrame, sign: int) -> DataFrame:
-    return seats.withColumns({"students": F.lit(sign), "billed_hours": sign * F.col("billed_hours")})
+    return seats.withColumns({"students": F.lit(sign), "billed_hours": sign * seats.billed_hours})
 
 
 def _summed(parts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +45,6 @@ class LiveTable:
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
-    def viewed_as(self, view: Callable[[DataFrame], DataFrame]) -> LiveTable:
-        """The same stream, with the stored rows passed through `view` when they are read."""
-        return replace(self, read=lambda: view(self.read()))
-
 
 def upserting(updates: DataFrame, output: str, key: Sequence[str]) -> LiveTable:
     """Store a streaming aggregate by writing, in each batch, just the keys that it changed.
@@ -57,8 +53,8 @@ def upserting(updates: DataFrame, output: str, key: Sequence[str]) -> LiveTable:
     """
     spark = updates.sparkSession
     table = KeyedTable(spark, f"{output}/table", key, updates.schema)
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return LiveTable(spark, output, writer, table.read)
+    writer = updates.writeStream.foreachBatch(lambda rows, _: table.upsert(rows))
+    return LiveTable(spark, output, writer.outputMode("update"), table.read)
 
 
 @contextmanager

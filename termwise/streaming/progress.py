@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termwise import codes
 from termwise.config import WINTER_2021, ReportConfig
+from termwise.functions.choices import first_match
 from termwise.operators.history import keyed
 from termwise.operators.relational import stack
 from termwise.sources.records import Records
@@ -43,7 +44,7 @@ def live_thresholds(snapshots: DataFrame, thresholds: Sequence[int], output: str
 def stream_open_applications(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021, output: str | None = None
 ) -> DataFrame:
-    """Match applications to graduate with awards as both arrive, and keep track of the open ones."""
+    """Match applications to graduate with awards as both arrive, and track the open ones."""
     records = Records(spark, source, config)
     applications, awards = records.stream("degree_apps"), records.stream("graduation_table")
     output = output or new_folder(spark, "application-status")
@@ -65,7 +66,7 @@ def live_applications(applications: DataFrame, awards: DataFrame, output: str) -
     awarded = F.array_min(
         F.filter("awards", lambda term: F.try_subtract(term, applied).between(0, codes.ONE_YEAR))
     )
-    status = F.when(awarded == applied, "on_time").when(awarded > applied, "delayed").otherwise("open")
+    status = first_match([(awarded == applied, "on_time"), (awarded > applied, "delayed")], "open")
     matched = (
         events.groupBy("pidm")
         .agg(F.collect_set("applied").alias("applied"), F.collect_set("awarded").alias("awards"))

@@ -11,8 +11,11 @@ from termwise.functions.choices import first_match
 from termwise.functions.standing import or_zero
 from termwise.functions.text import yes_no
 from termwise.operators.history import STUDENT_TERM, keyed
+from termwise.operators.relational import stack, without_keys
+from termwise.session import run_together
 from termwise.sources.calendar import TermCalendar
 from termwise.sources.records import Records
+from termwise.sources.store import GrowingTable
 from termwise.sources.workspace import new_folder
 from termwise.streaming.live import LiveTable, upserting
 
@@ -32,21 +35,48 @@ def stream_registration_ingest(
 
 
 def live_registrations(arriving: DataFrame, calendar: TermCalendar, output: str) -> LiveTable:
-    """Each distinct registration once, however far apart its copies arrive.
+    """Each distinct registration once, however far apart its copies arrive, with its `outcome`.
 
-    Good rows are appended to the folder of the outcome `stored`, and the others are quarantined in
-    the folder of their fault. The file sink commits them all together, once per batch.
+    Good rows are appended to one table and the others to a quarantine. A copy may come at any time,
+    so stream state would have to hold every row a second time. The tables serve as that memory
+    instead: a batch adds what they do not have yet, and a replayed batch therefore adds nothing.
     """
-    spark, path = arriving.sparkSession, f"{output}/table"
+    spark = arriving.sparkSession
     faults = [
         (F.isnull("pidm"), "null_pidm"),
         (F.isnull("term_code") | ~calendar.all.contains(), "bad_term"),
         (F.isnull("subject") | F.isnull("course_number"), "no_course"),
         (F.isnull("activity_ts"), "no_time"),
     ]
-    rows = arriving.dropDuplicates().withColumn("outcome", first_match(faults, STORED))
-    writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", path)
-    return LiveTable(spark, output, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+    rows = arriving.withColumn("outcome", first_match(faults, STORED))
+    stored = GrowingTable(spark, f"{output}/table", rows.schema)
+    quarantined = GrowingTable(spark, f"{output}/quarantine", rows.schema)
+
+    def store(good: DataFrame) -> None:
+        fresh = good.distinct()
+        if stored.exists():
+            fresh = without_keys(fresh, stored.read().where(_in_time_span(good)))
+        stored.append(fresh)
+
+    def quarantine(bad: DataFrame) -> None:
+        fresh = bad.distinct()
+        if quarantined.exists():
+            fresh = without_keys(fresh, quarantined.read())
+        quarantined.append(fresh)
+
+    def land(batch: DataFrame, _: int) -> None:
+        is_good = F.col("outcome") == STORED
+        good, bad = batch.where(is_good), batch.where(~is_good)
+        run_together(spark, [lambda: store(good), lambda: quarantine(bad)])
+
+    writer = rows.writeStream.foreachBatch(land)
+    return LiveTable(spark, output, writer, lambda: stack(stored.read(), quarantined.read()))
+
+
+def _in_time_span(rows: DataFrame) -> Column:
+    """A filter for the times that `rows` cover, by which Parquet skips all older batches."""
+    span = rows.selectExpr("string(min(activity_ts))", "string(max(activity_ts))").first()
+    return F.col("activity_ts").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
 
 
 def stream_course_flag(
@@ -91,10 +121,12 @@ def stream_registration_daily(
 
 
 def live_daily_activity(arriving: DataFrame, output: str) -> LiveTable:
+    """Counts per date and subject. The state is one row for each, whatever the volume."""
+    waitlisted = F.count_if(F.col("status") == codes.WAITLISTED)
     counts = (
         arriving.where("activity_ts is not null")
         .groupBy(F.to_date("activity_ts").alias("activity_date"), "subject")
-        .agg(*_activity_counts(), F.count_if(F.col("status") == codes.WAITLISTED).alias("waitlisted"))
+        .agg(*_activity_counts(), waitlisted.alias("waitlisted"))
     )
     return upserting(counts, output, ["activity_date", "subject"])
 
@@ -112,30 +144,35 @@ def live_sessions(
 ) -> LiveTable:
     """Sessions that end at a pause of more than `gap_minutes`.
 
-    The stream keeps one summary per student and slot of the day, a slot being as long as the gap.
-    Rows in one slot always share a session, so sessions are runs of slots and are put together on
-    reading. A late row only updates its slot, which may unite two sessions, and however busy an
-    account is, it has no more slots than the clock has.
+    Each batch stores one summary per student and slot of the day, a slot being as long as the gap.
+    Rows in one slot always share a session, so sessions are runs of summaries and are put together
+    on reading. A late row just adds a summary, which may unite two sessions, and however busy an
+    account is, a batch has no more summaries for it than the clock has slots.
     """
+    spark = arriving.sparkSession
+    summaries = GrowingTable(spark, f"{output}/table")
     slot = F.expr(f"(hour(activity_ts) * 60 + minute(activity_ts)) div {gap_minutes:d}")
-    slots = (
-        arriving.dropna(subset=["pidm", "activity_ts"])
-        .groupBy("pidm", F.to_date("activity_ts").alias("day"), slot.alias("slot"))
-        .agg(
-            F.min("activity_ts").alias("first_activity"),
-            F.max("activity_ts").alias("last_activity"),
-            *_activity_counts(),
-        )
-    )
-    live = upserting(slots, output, ["pidm", "day", "slot"])
-    return live.viewed_as(lambda stored: _joined_slots(stored, gap_minutes))
+
+    def summarize(batch: DataFrame, batch_id: int) -> None:
+        if summaries.last_label() != str(batch_id):
+            slots = batch.groupBy("pidm", F.to_date("activity_ts").alias("day"), slot.alias("slot"))
+            spans = slots.agg(
+                F.min("activity_ts").alias("first_activity"),
+                F.max("activity_ts").alias("last_activity"),
+                *_activity_counts(),
+            )
+            summaries.append(spans.drop("day", "slot"), str(batch_id))
+
+    writer = arriving.dropna(subset=["pidm", "activity_ts"]).writeStream.foreachBatch(summarize)
+    return LiveTable(spark, output, writer, lambda: _sessions(summaries.read(), gap_minutes))
 
 
-def _joined_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
+def _sessions(summaries: DataFrame, gap_minutes: int) -> DataFrame:
     in_order = Window.partitionBy("pidm").orderBy("first_activity")
-    open_until = F.lag("last_activity").over(in_order) + F.expr(f"interval {gap_minutes:d} minutes")
+    last_before = F.max("last_activity").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    open_until = last_before + F.expr(f"interval {gap_minutes:d} minutes")
     return (
-        slots.withColumn("after_pause", F.col("first_activity") > open_until)
+        summaries.withColumn("after_pause", F.col("first_activity") > open_until)
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy("pidm", "session")
         .agg(

@@ -1,7 +1,8 @@
 """Comparing results as bags of rows."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,6 +60,12 @@ def _same(ours, theirs):
     return ours == theirs
 
 
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def groups_of(links):
     """The sets of things that pairs connect, found the slow and obvious way."""
     group = {}
@@ -78,4 +85,7 @@ def settings_of(spark, settings):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -8,6 +8,9 @@ from termwise.sources.files import Location
 from tests.building import Stopped, write_source
 from tests.messy import messy_tables
 
+# Short runs on small tables gain more from compiling quickly than from peak speed.
+QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),

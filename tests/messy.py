@@ -18,7 +18,8 @@ CREDITS = [0, -3, 15, 44.9, 44.95, 45, 89.9, 89.95, 90, 134.9, 134.95, 135, 150,
 CREDITS += [167.999, 168, 170, 175, 179.999, 180, 180.001, 240]
 PARTNERSHIPS = ["Pathways"] * 3 + ["Non-Partnership", "Non-partnership", "NCE Partnerships"]
 PARTNERSHIPS += ["Day Time", "Helix Online", "Helix online", "University Online", "pathways"]
-TEXTS = ["Ann", "ann", " Ann ", "Zoë", "ZOË", "e\u0301", "\U0001d49c", "\uff21", " ", 'a,"b"\\\n\tc\r']
+TEXTS = ["Ann", "ann", " Ann ", "Zoë", "ZOË", "e\u0301", "\U0001d49c", "\uff21"]
+TEXTS += [" ", 'a,"b"\\\n\tc\r']
 
 
 def messy_tables(seed):
@@ -133,7 +134,8 @@ class _Picker:
 
     def registration(self):
         # Days on which a term starts, and the nights on which Chicago's clocks change.
-        day = self.random.choice(["2021-01-01", "2020-03-08", "2020-11-01", "2019-07-20", "2001-01-01"])
+        days = ["2021-01-01", "2020-03-08", "2020-11-01", "2019-07-20", "2001-01-01"]
+        day = self.random.choice(days)
         minutes = self.random.choice([-20, 0, 30, 60, 90, 110, 120, 135, 150, 181, 1439, 1440])
         offset = timedelta(minutes=minutes, microseconds=self.random.choice([0, 0, 0, 1]))
         return self.key() | dict(

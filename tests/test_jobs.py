@@ -106,7 +106,8 @@ def test_load_sets_bad_rows_aside_and_finishes_after_a_stop(spark, source, outpu
         source_table_load(spark, folder, output=output)
 
     assert_matches_sql(source_table_load(spark, folder, output=output), "source_table_load", folder)
-    assert all(len(StoredTable(spark, f"{output}/{name}").versions()) == 1 for name in STUDENT_TABLES)
+    for name in STUDENT_TABLES:
+        assert len(StoredTable(spark, f"{output}/{name}").versions()) == 1
     loaded = read_loaded(spark, output, "enrollment_table")
     assert loaded.dtypes == Records(spark, folder).raw("enrollment_table").dtypes
     assert rows_of(loaded, "enr_pidm", "enr_campus_code") == [(1, None), (1, None)]
@@ -121,7 +122,8 @@ def test_upsert_is_the_same_for_any_batches_in_any_order(spark, source, output):
     changes = list(tables["enrollment_changes"])
     random.Random(0).shuffle(changes)
     for batch in (changes[::3], changes[1::3], changes[::3], changes[2::3]):
-        merged = enrollment_upsert(spark, source(**tables | dict(enrollment_changes=batch)), output=output)
+        folder = source(**tables | dict(enrollment_changes=batch))
+        merged = enrollment_upsert(spark, folder, output=output)
     assert_matches_sql(merged, "enrollment_upsert", source(**tables))
 
 
@@ -139,8 +141,9 @@ def test_a_straggler_cannot_revive_a_deleted_key(spark, source, output, stop_at_
 
 
 def test_rejected_changes_are_quarantined_once_with_a_reason(spark, source, output):
-    bad = [change(1, "I", None), change(2, "I", 1, None), change(3, "U", 1, 202020), change(4, "i", 1)]
-    folder = source(enrollment_changes=[*bad, *bad, change(5, "", 1), change(6, "I", 1)])
+    bad = [change(1, "I", None), change(2, "I", 1, None), change(3, "U", 1, 202020)]
+    bad += [change(4, "i", 1), change(5, "", 1)]
+    folder = source(enrollment_changes=[*bad, *bad, change(6, "I", 1)])
     for _ in range(2):
         enrollment_upsert(spark, folder, output=output)
     assert_rows(
@@ -166,7 +169,7 @@ CHANGING = dict(
 )
 
 
-def test_refresh_in_batches_and_after_a_stop_equals_a_rebuild(spark, source, output, stop_at_commit):
+def test_refresh_in_batches_with_a_stop_equals_a_rebuild(spark, source, output, stop_at_commit):
     def refresh(changes):
         folder = source(**CHANGING | dict(enrollment_changes=changes))
         return roster_incremental_refresh(spark, folder, output=output)

@@ -26,7 +26,8 @@ def folder(request):
 
 def area_under_roc(outcomes, scores):
     ranks, positives = pd.Series(scores).rank(), outcomes.sum()
-    return (ranks[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
+    pairs_in_order = ranks[outcomes].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * (~outcomes).sum())
 
 
 @pytest.mark.parametrize(
@@ -96,8 +97,8 @@ def test_recommendations_are_new_and_beat_popularity(spark, folder):
         WHERE status = 'RE' AND pidm IS NOT NULL AND term_code <= {CURRENT} AND course IS NOT NULL
     """).fetchall():
         (taking if term == CURRENT else taken)[pidm].add(course)
-    enrolled = connection.sql(f"SELECT enr_pidm FROM enrollment_table WHERE enr_term_code = {CURRENT}")
-    students = {pidm for (pidm,) in enrolled.fetchall()} & taken.keys()
+    enrolled = connection.sql(f"FROM enrollment_table WHERE enr_term_code = {CURRENT}")
+    students = {pidm for (pidm,) in enrolled.select("enr_pidm").fetchall()} & taken.keys()
     popularity = Counter(course for courses in taken.values() for course in courses)
     popular = sorted(popularity, key=lambda course: (-popularity[course], course))
 
@@ -125,7 +126,8 @@ def test_recommendations_follow_peers_then_popularity_and_can_run_out(spark, sou
         registration(1, "SCI 100", 202090, status="DD"),
         registration(None, "HIS 100", 202090),
     ]
-    folder = source(registration_table=history, enrollment_table=[enrollment(n) for n in (2, 2, 5, 6)])
+    enrolled = [enrollment(pidm) for pidm in (2, 2, 5, 6)]
+    folder = source(registration_table=history, enrollment_table=enrolled)
     assert_rows(course_recommendations(spark, folder), [(2, 1, "ART 205"), (2, 2, "ENG 101")])
 
 

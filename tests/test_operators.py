@@ -48,7 +48,8 @@ def test_swapped_values_change_rows_but_no_column(spark):
     old = [(1, "a", "x"), (1, "b", "y"), (2, "a", None), (3, "a", "x"), (3, "a", "x")]
     new = [(1, "a", "y"), (1, "b", "x"), (2, "a", "null"), (3, "a", "x")]
     frames = (literal_frame(spark, rows, "key int, one string, two string") for rows in (old, new))
-    assert_rows(changed_keys(*frames, "key"), [(1, "changed", 2, 2, ""), (2, "changed", 1, 1, "two")])
+    expected = [(1, "changed", 2, 2, ""), (2, "changed", 1, 1, "two")]
+    assert_rows(changed_keys(*frames, "key"), expected)
 
 
 @pytest.mark.parametrize("strip_width", [1, 3, 100])
@@ -58,7 +59,7 @@ def test_pair_counts_do_not_depend_on_how_baskets_are_cut(spark, strip_width):
     baskets.append(set(range(40)))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     alone = Counter(item for _, item in rows)
-    together = Counter(pair for items in baskets for pair in itertools.combinations(sorted(items), 2))
+    together = Counter((a, b) for basket in baskets for a in basket for b in basket if a < b)
 
     frame = literal_frame(spark, rows + rows[:50], "basket int, item int")
     assert_rows(

@@ -1,16 +1,39 @@
 """Every query that has a plain SQL statement returns exactly what that statement does."""
 
+import re
+
 import pytest
 
 from termwise import plain_sql
 from termwise.catalog import all_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 STATED = [name for name in all_queries() if plain_sql.has_statement(name)]
+UNSTATED = [name for name in all_queries() if name not in STATED]
+# Stated queries that store or count something on the way, and so could trip over having no rows.
+STAGED = [
+    "roster_export",
+    "advisor_worklist_export",
+    "source_table_load",
+    "year_graduates",
+    "course_pairs",
+    "stream_registration_ingest",
+    "stream_enrollment_headcount",
+]
+
+# Joins without a key, Python called row by row, and windows that have an order but no partition.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 def test_query_matches_its_statement(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(all_queries()[name](spark, folder), name, folder)
+    result = all_queries()[name](spark, folder)
+    assert not re.search(UNSCALABLE, plan_of(result))
+    assert_matches_sql(result, name, folder)
+
+
+@pytest.mark.parametrize("name", STAGED + UNSTATED)
+def test_empty_tables_give_no_rows(spark, empty, name):
+    assert all_queries()[name](spark, empty).collect() == []

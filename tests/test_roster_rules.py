@@ -57,12 +57,16 @@ def in_pathways(year_code):
 PATHWAYS = dict(partnership="Pathways", graduation="Fall 2022 Estimated", transfer_ms=None)
 FRESHMAN = dict(credit_band="< 45", school_year="Freshman", graduation="Spring 2023 Estimated")
 SENIOR = dict(credit_band=">= 135", school_year="Senior")
+GRADUATE = dict(credits=None, credit_band=None, transfer_ms=None)
 
 # name: (records, the labels that differ from the usual ones in each expected row)
 CASES = {
     "usual": ({}, [dict(gpa=Decimal("3.14"), credits=Decimal(100))]),
     "gpa is cut, not rounded": (holding(100, gpa="3.999999999"), [dict(gpa=Decimal("3.99"))]),
-    "new student": (enrolled(dict(category="New")) | holding(30), [FRESHMAN | dict(transfer_ms=FIRST)]),
+    "new student": (
+        enrolled(dict(category="New")) | holding(30),
+        [FRESHMAN | dict(transfer_ms=FIRST)],
+    ),
     "no standing outruns the regular terms": (
         dict(gpa_table=[]),
         [FRESHMAN | dict(graduation="N/A", credits=Decimal(0), gpa=None)],
@@ -128,18 +132,21 @@ CASES = {
     ),
     "level GR": (
         enrolled(dict(level_code="GR")),
-        [dict(credits=None, credit_band=None, transfer_ms=None, career_advisor="Graduate/Alumni Advisor")],
+        [GRADUATE | dict(career_advisor="Graduate/Alumni Advisor")],
     ),
     "level GE": (
         enrolled(dict(level_code="GE")),
-        [dict(credit_band=None, school_year="Masters", transfer_ms=None)],
+        [GRADUATE | dict(school_year="Masters")],
     ),
     "listed transfer student": (dict(hp3_table=[dated(0, CURRENT)]), [dict(transfer_ms=None)]),
     "term booked ahead wins": (
         enrolled({}, dict(term=202130, partnership="Pathways")),
         [PATHWAYS | dict(recent_enrolled="Spring 2021", school_year=None)],
     ),
-    "term outside the calendar wins": (enrolled({}, dict(term=999999)), [dict(recent_enrolled=None)]),
+    "term outside the calendar wins": (
+        enrolled({}, dict(term=999999)),
+        [dict(recent_enrolled=None)],
+    ),
     "last enrolled below the floor": (enrolled(dict(term=202030)), []),
     "not a known student": (dict(student_table=[]), []),
     "exact copies": ({table: rows * 3 for table, rows in USUAL_RECORDS.items()}, [{}]),
@@ -147,14 +154,20 @@ CASES = {
         enrolled({}, dict(program="BS MGT")),
         [dict(program="BA OTHER"), dict(program="BS MGT", career_advisor="Business")],
     ),
-    "first rule wins": (enrolled(dict(program="BS MGT", campus="WH")), [dict(career_advisor="Business")]),
+    "first rule wins": (
+        enrolled(dict(program="BS MGT", campus="WH")),
+        [dict(career_advisor="Business")],
+    ),
     "campus not excluded": (enrolled(dict(program="BA CJ")), [dict(career_advisor="Social")]),
     "null campus fails an exclusion": (enrolled(dict(program="BA CJ", campus=None)), [{}]),
     "rule spelled otherwise": (
         enrolled(dict(partnership="Helix Online")),
         [dict(partnership="University Online")],
     ),
-    "no first name": (dict(student_table=[student(0, first="")]), [dict(name=" Test0", first=None)]),
+    "no first name": (
+        dict(student_table=[student(0, first="")]),
+        [dict(name=" Test0", first=None)],
+    ),
     "career course outlives a drop": (
         dict(registration_table=[registration(0), registration(0), registration(0, status="DD")]),
         [dict(car_218="Yes")],
@@ -174,12 +187,18 @@ CASES = {
         dict(graduation_table=[dated(0, 202090), dated(0, CURRENT)]),
         [dict(graduation="Ambiguous")],
     ),
-    "identical applications": (dict(degree_apps=[dated(0, 202130)] * 3), [dict(graduation="Ambiguous")]),
+    "identical applications": (
+        dict(degree_apps=[dated(0, 202130)] * 3),
+        [dict(graduation="Ambiguous")],
+    ),
     "repeated estimates": (
         enrolled({}, {}) | dict(gpa_term_table=[snapshot(0, 202090, 170)] * 2),
         [dict(graduation="Ambiguous")],
     ),
-    "both new and continuing": (enrolled({}, dict(category="New")), [dict(transfer_ms="Ambiguous")]),
+    "both new and continuing": (
+        enrolled({}, dict(category="New")),
+        [dict(transfer_ms="Ambiguous")],
+    ),
 }
 PIDM = {name: pidm for pidm, name in enumerate(CASES, 1)}
 
@@ -237,7 +256,9 @@ def test_corrected_rules(spark, cases):
 
 
 def test_degree_size_load_and_course_are_configuration(spark, cases):
-    config = replace(WINTER_2021, degree_credits=110, credits_per_term=5, career_course_number="0218")
+    config = replace(
+        WINTER_2021, degree_credits=110, credits_per_term=5, career_course_number="0218"
+    )
     roster = rows_by_case(student_roster(spark, cases, config))
     assert (roster["usual"][0].graduation, roster["usual"][0].transfer_ms) == (
         "Spring 2021 Estimated",

@@ -96,7 +96,8 @@ def test_empty_text_is_null_and_blank_text_is_not(spark, source):
 
 
 def test_a_table_partitioned_by_term_is_pruned_to_the_current_one(spark, source, tmp_path):
-    records = Records(spark, source(enrollment_table=[enrollment(1), enrollment(1, 202090, hours=3)]))
+    folder = source(enrollment_table=[enrollment(1), enrollment(1, 202090, hours=3)])
+    records = Records(spark, folder)
     records.raw("termcodes").write.parquet(f"{tmp_path}/termcodes.parquet")
     enrollments = records.raw("enrollment_table").write.partitionBy("enr_term_code")
     enrollments.parquet(f"{tmp_path}/enrollment_table.parquet")
@@ -125,7 +126,7 @@ def test_a_frame_can_stand_in_for_a_table(spark, source):
 def test_a_rule_table_the_size_of_data_is_refused(spark, source):
     rules = [dict(rule_no=number, advisor="A") for number in range(MAX_RULES + 1)]
     records = Records(spark, source(advisor_rules=rules))
-    with pytest.raises(SourceError, match=f"more than {MAX_RULES} rows"):
+    with pytest.raises(SourceError, match=f"more than {MAX_RULES} advisor rules"):
         records.advisor_rules.advisor()
 
 
@@ -135,7 +136,7 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077", "local-cluster[2,1,512]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://example:7077", "local-cluster[2,1,512]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(StoreError, match="spark.checkpoint.dir"):

@@ -46,7 +46,10 @@ def test_a_write_that_stops_is_never_seen(spark, output, stop_at_commit):
 
 @pytest.mark.parametrize(
     ("damage", "message"),
-    [(lambda rows: rows.limit(1), "wrote 2 rows"), (lambda rows: rows.drop("key"), "wrote columns")],
+    [
+        (lambda rows: rows.limit(1), "wrote 2 rows"),
+        (lambda rows: rows.drop("key"), "wrote columns"),
+    ],
 )
 def test_a_version_that_reads_back_wrong_is_not_published(spark, output, damage, message):
     table = StoredTable(spark, output)
@@ -70,8 +73,8 @@ def test_upserts_replace_whole_keys_with_or_without_folding(spark, output, max_c
 
 def test_any_text_survives_delimited_files(spark, output):
     # Made-up text: every short combination of the characters that CSV readers stumble over.
-    awkward = ['"', ",", "\\", "\n", "\r", "\t", " ", "#", "\0", "\ufeff", "\u2028", "\U0001f393", "N"]
-    texts = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(awkward, repeat=size)]
+    awkward = '",\\\n\r\t #\0\ufeff\u2028\U0001f393N'
+    texts = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(awkward, repeat=n)]
     texts += [None, "null", "NULL", "007", "x" * 100_000]
     owners = ["A/B", "a/b", "..", "Zoë", "#1", "x" * 400, None]
     rows = [

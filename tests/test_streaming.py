@@ -83,7 +83,8 @@ def test_an_award_settles_applications_that_come_before_or_after_it(spark, sourc
 def test_headcount_survives_a_stop_at_either_commit(
     spark, source, output, stop_at_commit, stopped_table
 ):
-    folder = source(enrollment_table=[enrollment(1), enrollment(1, hours=3), enrollment(2, campus="WH")])
+    enrolled = [enrollment(1), enrollment(1, hours=3), enrollment(2, campus="WH")]
+    folder = source(enrollment_table=enrolled)
     before = [(CURRENT, "CH", 1, 12), (CURRENT, "WH", 1, 12)]
     assert_rows(stream_enrollment_headcount(spark, folder, output=output), before)
 

@@ -94,7 +94,8 @@ def test_duplicate_students(spark, folder):
     links = []
     columns = "stu_pidm, stu_email, stu_first, stu_last, stu_zip"
     for pidm, *details in fetch(folder, f"SELECT {columns} FROM student_table"):
-        email, first, last, zip_code = ((text or "").strip(" ").translate(lower) for text in details)
+        compared = ((text or "").strip(" ").translate(lower) for text in details)
+        email, first, last, zip_code = compared
         links.append((pidm, email if "@" in email else pidm))
         if first and last and zip_code:
             links.append((pidm, (first, last, zip_code[:5])))
@@ -109,7 +110,8 @@ def test_graduation_odds(spark, folder):
         folder,
         f"""SELECT list(credits ORDER BY term),
                    EXISTS (FROM graduation_table WHERE deg_pidm = pidm),
-                   EXISTS (FROM enrollment_table WHERE enr_pidm = pidm AND enr_term_code >= {CURRENT})
+                   EXISTS (FROM enrollment_table
+                           WHERE enr_pidm = pidm AND enr_term_code >= {CURRENT})
             FROM (SELECT tgpa_pidm AS pidm, tgpa_term_code AS term,
                          max(tgpa_cumulative_hrs_earned) AS credits
                   FROM gpa_term_table WHERE tgpa_level_code = 'UG' GROUP BY ALL)
@@ -125,7 +127,8 @@ def test_graduation_odds(spark, folder):
     chance = defaultdict(float, graduated=1.0)
     for _ in range(5000):
         for step, targets in moves.items():
-            chance[step] = sum(n * chance[to] for to, n in targets.items()) / max(targets.total(), 1)
+            weighted = sum(count * chance[target] for target, count in targets.items())
+            chance[step] = weighted / max(targets.total(), 1)
     expected = [(step, targets.total(), chance[step]) for step, targets in moves.items()]
     assert_rows(graduation_odds(spark, folder), expected)
 
@@ -141,7 +144,8 @@ def test_graduation_odds_of_closed_loops_and_dead_ends_are_zero(spark, source):
         enrollment_table=[enrollment(1), enrollment(2), enrollment(4)],
         graduation_table=[dated(3, None)],
     )
-    assert_rows(graduation_odds(spark, folder), [(1, 1, 0.0), (3, 0, 0.0), (11, 2, 0.5), (12, 1, 1.0)])
+    expected = [(1, 1, 0.0), (3, 0, 0.0), (11, 2, 0.5), (12, 1, 1.0)]
+    assert_rows(graduation_odds(spark, folder), expected)
 
 
 def test_balanced_caseloads_respect_the_rules_and_cannot_be_evened_further(spark, folder):
@@ -161,7 +165,8 @@ def test_balanced_caseloads_respect_the_rules_and_cannot_be_evened_further(spark
     for pidm, routed, assigned, action in rows:
         assert assigned in (matching[pidm] or everyone)
         assert routed == (matching[pidm] or ["Unassigned"])[0]
-        assert action == ("placed" if not matching[pidm] else "kept" if routed == assigned else "moved")
+        if_routed = "kept" if routed == assigned else "moved"
+        assert action == (if_routed if matching[pidm] else "placed")
         can_pass_to[assigned].update(matching[pidm] or everyone)
     for via, advisor in itertools.product(everyone, everyone):
         if via in can_pass_to[advisor]:
