@@ -15,7 +15,12 @@ from termwise.session import build_session
 from termwise.sources.store import StoredTable
 
 # The options that only some jobs take, by the parameter that each one sets.
-_JOB_OPTIONS = {"strict": "--strict", "redo": "--redo", "dates": "--snapshot"}
+_JOB_OPTIONS = {
+    "strict": "--strict",
+    "redo": "--redo",
+    "score_only": "--score-only",
+    "dates": "--snapshot",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -78,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
     add("--strict", action="store_true", help="fail while any roster lookup is ambiguous")
     add("--redo", action="store_true", help="do again what an earlier run has finished")
+    add("--score-only", action="store_true", help="use the stored model instead of training one")
     add(
         "--snapshot",
         dest="dates",

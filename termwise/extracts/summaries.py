@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termwise import codes
 from termwise.config import WINTER_2021, ReportConfig
-from termwise.operators.graduation import open_applications, year_awards
+from termwise.operators.graduation import open_applications, reporting_awards
 from termwise.operators.history import STUDENT_TERM, keyed
 from termwise.operators.numbering import number_rows
 from termwise.sources.calendar import TermList
@@ -54,8 +54,7 @@ def commencement_list(
 ) -> DataFrame:
     """This year's graduates and the pending applicants, each student and term once."""
     records = Records(spark, source, config)
-    graduates = year_awards(records).select("pidm", "term_desc")
-    return graduates.unionByName(open_applications(records)).distinct()
+    return reporting_awards(records).unionByName(open_applications(records)).distinct()
 
 
 def degree_audit_queue(

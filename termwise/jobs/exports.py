@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 
 from termwise.config import WINTER_2021, ReportConfig
 from termwise.operators.relational import stack
-from termwise.operators.roster import build_roster, require_no_conflicts
+from termwise.operators.roster import ROSTER_TABLES, build_roster, require_no_conflicts
 from termwise.session import run_together
 from termwise.sources.delimited import read_delimited, write_delimited
 from termwise.sources.records import Records
-from termwise.sources.store import StoredTable, VersionedFolder, with_readback_check
+from termwise.sources.store import StoredTable, VersionedFolder, stamp_of, with_readback_check
 from termwise.sources.workspace import new_folder
 
 # The standing series of snapshots: each as-of date with its academic year.
@@ -75,20 +74,22 @@ def roster_snapshot_backfill(
     """Store a whole roster for each (as-of date, year), and return the labels that vary by date.
 
     Every date is published on its own, so a run that stopped keeps its finished dates and does only
-    the others. A date is replaced, leaving the rest alone, if its parameters changed or on `redo`.
+    the others. Running a date again replaces that snapshot alone, if the source or the parameters
+    have changed since or if `redo` is set.
     """
     records = Records(spark, source, config)
     output = output or new_folder(spark, "roster-snapshots")
     wanted = sorted(set(dates))
     if not wanted or len(dict(wanted)) < len(wanted):
         raise ValueError("give at least one as-of date, and only one year for each")
+    inputs = [records.state(table) for table in ROSTER_TABLES]
 
     def snapshot(as_of: date, year: int) -> DataFrame:
         dated = replace(config, as_of=as_of, year=year)
-        parameters = hashlib.sha256(repr(dated).encode()).hexdigest()[:16]
+        stamp = stamp_of(inputs, dated)
         table = snapshot_table(spark, output, as_of)
-        if redo or table.last_label() != parameters:
-            table.publish(build_roster(records.replace(dated)), parameters)
+        if redo or table.last_label() != stamp:
+            table.publish(build_roster(records.replace(dated)), stamp)
         return table.read().withColumn("as_of", F.lit(as_of.isoformat()).cast("date"))
 
     snapshots = stack(*run_together(spark, (partial(snapshot, *each) for each in wanted)))

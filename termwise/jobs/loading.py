@@ -14,7 +14,7 @@ from termwise.operators.relational import stack
 from termwise.session import run_together
 from termwise.sources import schemas
 from termwise.sources.records import Records
-from termwise.sources.store import StoredTable
+from termwise.sources.store import StoredTable, stamp_of
 from termwise.sources.workspace import materialize, new_folder
 
 LOADED = "loaded"
@@ -40,20 +40,21 @@ def source_table_load(
     """Store the source tables, set aside rows with missing or dangling keys, and count both.
 
     Each table is written in one pass, into a folder per outcome, and published on its own. A table
-    already loaded for the as-of date is kept unless `redo` is set, so a rerun finishes a stopped
+    already loaded from the same files is kept unless `redo` is set, so a rerun finishes a stopped
     load without doubling anything.
     """
     records = Records(spark, source, config)
     output = output or new_folder(spark, "source-load")
     stored = {name: _stored(spark, output, name) for name in STUDENT_TABLES}
-    extract = config.as_of.isoformat()
+    checked_against = records.state("student_table"), records.calendar.all.codes
+    stamps = {name: stamp_of(records.state(name), checked_against) for name in STUDENT_TABLES}
 
-    pending = [name for name, table in stored.items() if redo or table.last_label() != extract]
+    pending = [name for name in stored if redo or stored[name].last_label() != stamps[name]]
     if pending:
         unknown = _unknown_students(records, pending)
 
         def load(name: str) -> None:
-            stored[name].publish(_with_outcome(records, name, unknown), extract, ["outcome"])
+            stored[name].publish(_with_outcome(records, name, unknown), stamps[name], ["outcome"])
 
         run_together(spark, (partial(load, name) for name in pending))
 

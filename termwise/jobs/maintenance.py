@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +12,17 @@ from termwise import codes
 from termwise.config import WINTER_2021, ReportConfig
 from termwise.operators.changes import (
     ENROLLMENT_KEY,
-    affected_students,
+    changed_students,
     deciding_changes,
     narrowed_to,
     rejection,
 )
 from termwise.operators.history import STUDENT_TERM, keyed, versions
-from termwise.operators.roster import build_roster
+from termwise.operators.roster import ROSTER_TABLES, build_roster
 from termwise.session import run_together
 from termwise.sources.calendar import TermCalendar
 from termwise.sources.records import Records
-from termwise.sources.store import KeyedTable, StoredTable
+from termwise.sources.store import KeyedTable, StoredTable, stamp_of
 from termwise.sources.workspace import new_folder
 
 
@@ -39,28 +42,39 @@ class EnrollmentStore:
     def seed(self, enrollments: DataFrame) -> None:
         """Start from a copy of `enrollments`, unless the store has been started before."""
         if not self.rows.exists():
-            unchanged = ["bigint(null) as chg_id", "string(null) as chg_op"]
-            self.rows.publish(enrollments.selectExpr("*", *unchanged))
+            unchanged = ["bigint(null) as chg_id", "string(null) as chg_op", "0 as merge_no"]
+            self.rows.publish(enrollments.selectExpr("*", *unchanged), "0")
+
+    def merges(self) -> int:
+        """How many batches have been merged."""
+        return int(self.rows.last_label())
 
     def merge(self, changes: DataFrame, calendar: TermCalendar) -> None:
         """Apply a batch of changes, and quarantine those that are invalid with their `reason`."""
+        merge_no = self.merges() + 1
         applied = self.rows.read().where("chg_id is not null")
         positions = applied.selectExpr(*ENROLLMENT_KEY, "chg_id as applied_id")
         later = (
             deciding_changes(changes, calendar)
             .join(positions, ENROLLMENT_KEY, "left")
             .where("applied_id is null or chg_id > applied_id")
+            .withColumn("merge_no", F.lit(merge_no))
             .select(*applied.columns)
         )
         invalid = changes.withColumn("reason", rejection(calendar)).dropna(subset="reason")
-        run_together(
-            self.spark,
-            [lambda: self.rows.upsert(later), lambda: self.rejected.upsert(invalid.distinct())],
-        )
+        writes = [
+            lambda: self.rows.upsert(later, label=str(merge_no)),
+            lambda: self.rejected.upsert(invalid.distinct()),
+        ]
+        run_together(self.spark, writes)
+
+    def students_changed_after(self, merge_no: int) -> DataFrame:
+        """The `pidm` of everyone whose enrollments a later merge has touched."""
+        return changed_students(self.rows.read().where(F.col("merge_no") > merge_no))
 
     def read(self) -> DataFrame:
         live = self.rows.read().where(~F.col("chg_op").eqNullSafe(codes.DELETE))
-        return live.drop("chg_id", "chg_op")
+        return live.drop("chg_id", "chg_op", "merge_no")
 
 
 def enrollment_upsert(
@@ -83,28 +97,28 @@ def roster_incremental_refresh(
 ) -> DataFrame:
     """Take enrollment changes into the stored roster by rebuilding only the students they touch.
 
-    The first run stores the roster of the source as it stands. Rebuilt rows come from the merged
-    enrollment table, not from the changes themselves, so a rerun or a replay writes the same rows.
+    The first run stores the roster of the source as it stands. The roster notes the last merge that
+    it reflects, so a rerun after a stop catches up and a replay finds nothing to do. It is rebuilt
+    whole only if something else has changed: another table, the rules or the current term.
     """
     records = Records(spark, source, config)
     output = output or new_folder(spark, "live-roster")
     roster = KeyedTable(spark, f"{output}/roster", ["pidm"])
-    changes, calendar = records.table("enrollment_changes"), records.calendar
+    others = [records.state(table) for table in ROSTER_TABLES if table != "enrollment_table"]
+    basis = stamp_of(others, records.calendar.current, replace(config, as_of=date.min))
 
     def seed_roster() -> None:
         if not roster.exists():
-            roster.publish(build_roster(records))
-
-    _, store, affected = run_together(
-        spark,
-        [
-            seed_roster,
-            lambda: _merged_store(records, output),
-            lambda: affected_students(changes, calendar),
-        ],
-    )
-    changed = narrowed_to(records.replace(enrollment_table=store.read()), affected)
-    roster.upsert(build_roster(changed), cleared=affected)
+            roster.publish(build_roster(records), f"{basis}-0")
+
+    _, store = run_together(spark, [seed_roster, lambda: _merged_store(records, output)])
+    merged = records.replace(enrollment_table=store.read())
+    stored_basis, reflected = roster.last_label().split("-")
+    label = f"{basis}-{store.merges()}"
+    if stored_basis != basis:
+        roster.publish(build_roster(merged), label)
+    elif not (affected := store.students_changed_after(int(reflected))).isEmpty():
+        roster.upsert(build_roster(narrowed_to(merged, affected)), affected, label)
     return roster.read()
 
 

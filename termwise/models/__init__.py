@@ -1 +1,5 @@
-"""Models learned from students' histories with Spark's own machine-learning library."""
+"""Models learned from students' histories with Spark's own machine-learning library.
+
+A model that is trained is stored under `output` and scores from there. With `score_only`, the model
+that an earlier run stored is used as it is.
+"""

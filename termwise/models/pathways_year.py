@@ -23,6 +23,7 @@ def pathways_year_model(
     config: ReportConfig = WINTER_2021,
     output: str | None = None,
     held_out_from: int = 202090,
+    score_only: bool = False,
 ) -> DataFrame:
     """A predicted Pathways year for every member from `held_out_from` on, beside the known one.
 
@@ -49,7 +50,8 @@ def pathways_year_model(
     estimator = DecisionTreeClassifier(
         weightCol="count", maxDepth=len(codes.PATHWAYS_YEARS), minInfoGain=0.02, seed=0
     )
-    model.train(estimator, combinations, rule="years_since_entry")
+    if not score_only:
+        model.train(estimator, combinations, rule="years_since_entry")
 
     scored = model.score(examples.where(held_out).withColumn("features", features))
     predicted = year_code(F.col("prediction").cast("int"))

@@ -28,6 +28,7 @@ def stop_out_risk_model(
     config: ReportConfig = WINTER_2021,
     output: str | None = None,
     scored_term: int = 202090,
+    score_only: bool = False,
 ) -> DataFrame:
     """The risk that each student of `scored_term` stops out, learned from the terms before it.
 
@@ -55,7 +56,8 @@ def stop_out_risk_model(
         family="binomial", weightCol="weight", regParam=1e-3, tol=1e-2
     )
     # Only the students to be scored have kept their keys.
-    model.train(estimator, cells.where("pidm is null"), rule="0.5")
+    if not score_only:
+        model.train(estimator, cells.where("pidm is null"), rule="0.5")
     scored = model.score(cells.where("pidm is not null"))
     return scored.selectExpr("pidm", "label = 1 as stopped_out", "prediction as risk")
 

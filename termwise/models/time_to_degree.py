@@ -24,6 +24,7 @@ def terms_to_degree_model(
     config: ReportConfig = WINTER_2021,
     output: str | None = None,
     held_out_from: int = 202060,
+    score_only: bool = False,
 ) -> DataFrame:
     """Terms left to the degree, by the flat rule and by a model learned from earlier graduates.
 
@@ -39,7 +40,8 @@ def terms_to_degree_model(
     model = StoredModel(spark, path, GeneralizedLinearRegressionModel)
     held_out = F.col("award_term") >= held_out_from
     estimator = GeneralizedLinearRegression(family="gaussian", regParam=1e-3)
-    model.train(estimator, examples.where(~held_out), rule="rule_terms")
+    if not score_only:
+        model.train(estimator, examples.where(~held_out), rule="rule_terms")
     return model.score(examples.where(held_out)).selectExpr(
         *STUDENT_TERM, "actual_terms", "rule_terms", "greatest(prediction, 1) as predicted_terms"
     )

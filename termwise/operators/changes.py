@@ -58,10 +58,9 @@ def apply_changes(enrollments: DataFrame, deciding: DataFrame) -> DataFrame:
     return written.unionByName(enrollments.join(deciding, ENROLLMENT_KEY, "left_anti"))
 
 
-def affected_students(changes: DataFrame, calendar: TermCalendar) -> DataFrame:
-    """The `pidm` of everyone with an acceptable change."""
-    accepted = changes.where(rejection(calendar).isNull())
-    return materialize(accepted.selectExpr("enr_pidm as pidm").distinct(), "affected-students")
+def changed_students(changes: DataFrame) -> DataFrame:
+    """The distinct `pidm` of some changes, stored so that joins to them know how many they are."""
+    return materialize(changes.selectExpr("enr_pidm as pidm").distinct(), "changed-students")
 
 
 def narrowed_to(records: Records, students: DataFrame) -> Records:

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise import codes
 from termwise.config import ReportConfig
-from termwise.functions.choices import first_match
+from termwise.functions.choices import first_match, lookup
 from termwise.functions.standing import is_pathways, is_transfer, or_zero, terms_needed
 from termwise.functions.text import joined
 from termwise.operators.history import keyed
-from termwise.operators.relational import latest_rows, stack, top_ranked
+from termwise.operators.relational import stack
 from termwise.sources.records import Records
 
+# The lookups for a recorded graduation in order of precedence, each with the ending of its label.
+AWARD, APPLICATION, ON_TRACK = "award", "application", "on_track"
+LOOKUP_ENDINGS = {AWARD: codes.GRADUATE, APPLICATION: codes.APPLICANT, ON_TRACK: codes.ESTIMATED}
 
-def year_awards(records: Records) -> DataFrame:
-    """The degrees of the reporting terms: `grad_count` per `pidm` and `term_desc`."""
-    awards = records.awards(term_code=records.calendar.reporting.codes)
-    return awards.groupBy("pidm", "term_desc").agg(F.count("*").alias("grad_count"))
+
+def reporting_awards(records: Records) -> DataFrame:
+    """Every degree awarded in a reporting term."""
+    return records.awards(term_code=records.calendar.reporting.codes).select("pidm", "term_desc")
 
 
 def open_applications(records: Records) -> DataFrame:
@@ -34,35 +37,10 @@ def prior_snapshots(records: Records) -> DataFrame:
     return prior.select("pidm", "term_code", or_zero("credits").alias("credits"))
 
 
-def on_track_pairs(records: Records) -> DataFrame:
-    """Every pair of a last snapshot and a current enrollment that together reach a degree."""
-    last_snapshots = latest_rows(prior_snapshots(records), ["pidm"], "term_code")
-    return _reaching_degree(last_snapshots, _current_bills(records), records)
-
-
-def _on_track_pair_counts(records: Records) -> DataFrame:
-    """`on_track_pairs` with equal rows counted in `pairs` instead of multiplied out."""
-    snapshots = prior_snapshots(records).groupBy("pidm", "term_code", "credits")
-    bills = _current_bills(records).groupBy("pidm", "term_desc", "hours")
-    reaching = _reaching_degree(
-        top_ranked(snapshots.agg(F.count("*").alias("snapshots")), ["pidm"], "term_code"),
-        bills.agg(F.count("*").alias("bills")),
-        records,
-    )
-    return reaching.withColumn("pairs", F.expr("snapshots * bills"))
-
-
-def _current_bills(records: Records) -> DataFrame:
+def current_bills(records: Records) -> DataFrame:
+    """The current term's enrollments that have billed `hours`."""
     current = records.enrollments(term_code=records.calendar.current)
-    return current.select("pidm", "term_desc", "hours")
-
-
-def _reaching_degree(snapshots: DataFrame, bills: DataFrame, records: Records) -> DataFrame:
-    return (
-        snapshots.join(bills, "pidm")
-        .withColumn("estimated_credits", F.expr("credits + hours"))
-        .where(F.col("estimated_credits") >= records.config.degree_credits)
-    )
+    return current.where("hours is not null").select("pidm", "term_desc", "hours")
 
 
 def graduation_evidence(records: Records) -> DataFrame:
@@ -71,35 +49,52 @@ def graduation_evidence(records: Records) -> DataFrame:
     `lookup` is the first of those three that has anything on the student, `candidates` its number
     of answers, and `recorded_graduation` the label: ambiguous unless there is exactly one answer.
     """
-    lookups = (
-        ("award", year_awards(records), codes.GRADUATE, F.lit(1)),
-        ("application", open_applications(records), codes.APPLICANT, F.lit(1)),
-        ("on_track", _on_track_pair_counts(records), codes.ESTIMATED, F.col("pairs")),
-    )
-    answers = [
-        rows.select(
-            "pidm",
-            F.struct(
-                F.lit(precedence).alias("precedence"),
-                F.lit(name).alias("lookup"),
-                joined("term_desc", F.lit(ending)).alias("label"),
-            ).alias("answer"),
-            count.alias(name),
-        )
-        for precedence, (name, rows, ending, count) in enumerate(lookups)
-    ]
+    kind = F.col("lookup")
+    precedence = F.array_position(F.lit(list(LOOKUP_ENDINGS)), kind)
+    totals = (F.sum(F.when(kind == name, F.col("answers"))) for name in LOOKUP_ENDINGS)
     strongest = (
-        stack(*answers)
-        .where("pidm is not null")
+        _lookup_answers(records)
         .groupBy("pidm")
         .agg(
-            F.min("answer").alias("answer"),
-            F.coalesce(*(F.sum(name) for name, *_ in lookups)).alias("candidates"),
+            F.min_by(F.struct("lookup", "term_desc"), precedence).alias("best"),
+            F.coalesce(*totals).alias("candidates"),
         )
     )
-    label = F.when(F.col("candidates") > 1, codes.AMBIGUOUS).otherwise(F.col("answer.label"))
-    return strongest.select(
-        "pidm", "answer.lookup", "candidates", label.alias("recorded_graduation")
+    only_answer = joined("best.term_desc", lookup(F.col("best.lookup"), LOOKUP_ENDINGS))
+    label = F.when(F.col("candidates") > 1, codes.AMBIGUOUS).otherwise(only_answer)
+    return strongest.select("pidm", "best.lookup", "candidates", label.alias("recorded_graduation"))
+
+
+def _lookup_answers(records: Records) -> DataFrame:
+    """How many `answers` each `lookup` gives for a student and `term_desc`.
+
+    Awards of the same term are one answer, and every application is one. So is every pair of a
+    current bill and a last snapshot that together reach a degree. Those pairs are counted without
+    being formed: a bill is lined up among the snapshots at the credits that it needs, and a running
+    total then tells how many of them have at least that much.
+    """
+    needed = records.config.degree_credits - F.col("hours")
+    entries = stack(
+        reporting_awards(records).withColumn("lookup", F.lit(AWARD)),
+        open_applications(records).withColumn("lookup", F.lit(APPLICATION)),
+        current_bills(records).withColumns({"lookup": F.lit(ON_TRACK), "credits": needed}),
+        prior_snapshots(records).withColumnRenamed("term_code", "snapshot_term"),
+    )
+    most_first = Window.partitionBy("pidm").orderBy(F.desc("credits"))
+    whole_student = most_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sufficient = F.expr("sum(if(lookup is null, count, 0))").over(most_first)
+    kind, copies = F.col("lookup"), F.col("count")
+    answers = first_match(
+        [(kind == AWARD, 1), (kind == APPLICATION, copies), (kind == ON_TRACK, copies * sufficient)]
+    )
+    return (
+        entries.where("pidm is not null")
+        .groupBy("pidm", "lookup", "term_desc", "snapshot_term", "credits")
+        .count()
+        .withColumn("last_term", F.max("snapshot_term").over(whole_student))
+        .where("lookup is not null or snapshot_term = last_term")
+        .select("pidm", "lookup", "term_desc", answers.alias("answers"))
+        .where("answers > 0")
     )
 
 

@@ -58,13 +58,8 @@ def latest_values(
     Meant for code columns: the window sees one row per combination that a key has ever had.
     """
     last_seen = rows.groupBy(*key, *values).agg(F.max(order).alias(order))
-    return top_ranked(last_seen, key, order)
-
-
-def top_ranked(aggregated: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """Like `latest_rows`, without the join, for input already reduced to a few rows per key."""
     rank = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(order)))
-    return aggregated.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return last_seen.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def certainly_unlisted(

@@ -30,12 +30,36 @@ from termwise.operators.milestones import student_milestones, transfer_milestone
 from termwise.operators.pathways import memberships
 from termwise.operators.students import career_course_takers, contacts, undergraduate_standings
 from termwise.sources.records import Records
+from termwise.sources.schemas import TABLES
 
+ROSTER_TABLES = tuple(table for table in TABLES if table != "enrollment_changes")
 ROSTER_COLUMNS = (
-    *("pidm", "id", "first", "last", "name", "email"),
-    *("deg_level", "college", "program", "prog_desc", "major", "partnership", "coach"),
-    *("credits", "credit_band", "gpa", "recent_enrolled", "graduation", "campus", "school_year"),
-    *("transfer_ms", "career_advisor", "car_218", "stu_city", "zipcode", "stu_state"),
+    "pidm",
+    "id",
+    "first",
+    "last",
+    "name",
+    "email",
+    "deg_level",
+    "college",
+    "program",
+    "prog_desc",
+    "major",
+    "partnership",
+    "coach",
+    "credits",
+    "credit_band",
+    "gpa",
+    "recent_enrolled",
+    "graduation",
+    "campus",
+    "school_year",
+    "transfer_ms",
+    "career_advisor",
+    "car_218",
+    "stu_city",
+    "zipcode",
+    "stu_state",
 )
 
 

@@ -53,6 +53,20 @@ def advisor_rule_coverage(
     )
 
 
+def advisor_rule_gaps(
+    spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
+) -> DataFrame:
+    """The kinds of enrollment on the roster that no rule routes, with their headcounts."""
+    records = Records(spark, source, config)
+    return (
+        cohort_codes(records, *ROUTING_COLUMNS)
+        .groupBy(*ROUTING_COLUMNS)
+        .agg(F.count("*").alias("students"))
+        .where(records.advisor_rules.winning_rule().isNull())
+        .withColumnsRenamed(REPORT_NAMES)
+    )
+
+
 def advisor_caseload(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:

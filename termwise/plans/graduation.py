@@ -17,17 +17,17 @@ from termwise.operators.enrollment import (
     latest_codes,
 )
 from termwise.operators.graduation import (
+    current_bills,
     graduation_evidence,
     graduation_label,
-    on_track_pairs,
     open_applications,
     prior_snapshots,
+    reporting_awards,
     with_projection,
-    year_awards,
 )
 from termwise.operators.history import STUDENT_TERM, keyed, snapshot_entry, with_opening_credits
 from termwise.operators.numbering import number_rows
-from termwise.operators.relational import stack
+from termwise.operators.relational import latest_rows, stack
 from termwise.operators.students import undergraduate_credits, with_credits
 from termwise.sources.records import Records
 
@@ -43,16 +43,29 @@ def year_graduates(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:
     """The reporting year's degrees per student and term, numbered across all graduates."""
-    order = [F.asc_nulls_last("pidm"), F.asc_nulls_last("term_desc")]
-    return number_rows(year_awards(Records(spark, source, config)), order, "counter")
+    awards = reporting_awards(Records(spark, source, config))
+    counts = awards.groupBy("pidm", "term_desc").agg(F.count("*").alias("grad_count"))
+    return number_rows(counts, [F.asc_nulls_last("pidm"), F.asc_nulls_last("term_desc")], "counter")
 
 
 def on_track_completers(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:
-    """Students whose last credit snapshot plus the hours billed this term make a degree."""
-    return on_track_pairs(Records(spark, source, config)).selectExpr(
-        "pidm", "term_code as max_term", "estimated_credits", "term_desc as estimated_term"
+    """Students whose last credit snapshot plus the hours billed this term make a degree.
+
+    There is a row for every such snapshot and enrollment, so repeated records show as repeats.
+    """
+    records = Records(spark, source, config)
+    return (
+        latest_rows(prior_snapshots(records), ["pidm"], "term_code")
+        .join(current_bills(records), "pidm")
+        .selectExpr(
+            "pidm",
+            "term_code as max_term",
+            "credits + hours as estimated_credits",
+            "term_desc as estimated_term",
+        )
+        .where(F.col("estimated_credits") >= config.degree_credits)
     )
 
 

@@ -39,6 +39,19 @@ def pathways_year_derivation(
     return tenure.select(*STUDENT_TERM, year_code(F.col("years_since_entry")).alias("year_code"))
 
 
+def pathways_year_disagreements(
+    spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
+) -> DataFrame:
+    """The member terms whose year would change if the derived years replaced the supplied ones."""
+    supplied = Records(spark, source, config).pathways_years()
+    return (
+        pathways_year_derivation(spark, source, config)
+        .withColumnRenamed("year_code", "derived_year")
+        .join(supplied.withColumnRenamed("year_code", "supplied_year"), STUDENT_TERM, "left")
+        .where("derived_year is distinct from supplied_year")
+    )
+
+
 def non_member_enrollments(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:

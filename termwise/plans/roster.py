@@ -9,13 +9,15 @@ from termwise import codes
 from termwise.config import WINTER_2021, ReportConfig
 from termwise.functions.choices import first_match
 from termwise.operators.changes import (
-    affected_students,
     apply_changes,
+    changed_students,
     deciding_changes,
     narrowed_to,
 )
 from termwise.operators.comparison import changed_keys, one_sided_values
-from termwise.operators.enrollment import cohort_terms
+from termwise.operators.enrollment import cohort_terms, is_cohort_term
+from termwise.operators.history import STUDENT_TERM, keyed
+from termwise.operators.relational import stack
 from termwise.operators.roster import (
     academic_rows,
     build_roster,
@@ -55,6 +57,28 @@ def student_roster(
     return build_roster(Records(spark, source, config))
 
 
+def roster_exclusions(
+    spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
+) -> DataFrame:
+    """Why a person is not on the roster, for everyone in the student or the enrollment table."""
+    records = Records(spark, source, config)
+    people = stack(
+        records.students().selectExpr("pidm", "true as known"),
+        keyed(records.enrollments()).select(*STUDENT_TERM),
+    )
+    reasons = [
+        (F.isnull("known"), "unknown_student"),
+        (F.isnull("term_code"), "never_enrolled"),
+        (~is_cohort_term(records), "not_recently_enrolled"),
+    ]
+    return (
+        people.groupBy("pidm")
+        .agg(F.bool_or("known").alias("known"), F.max("term_code").alias("term_code"))
+        .select("pidm", F.col("term_code").alias("last_term"), first_match(reasons).alias("reason"))
+        .dropna(subset="reason")
+    )
+
+
 def roster_lookup_conflicts(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021, strict: bool = False
 ) -> DataFrame:
@@ -77,9 +101,8 @@ def roster_change_report(
     details are the same on both sides, and merely repeat each row once for every address.
     """
     records = Records(spark, source, config)
-    changes = records.table("enrollment_changes")
-    before = narrowed_to(records, affected_students(changes, records.calendar))
-    deciding = deciding_changes(changes, records.calendar)
+    deciding = deciding_changes(records.table("enrollment_changes"), records.calendar)
+    before = narrowed_to(records, changed_students(deciding))
     changed = apply_changes(before.raw("enrollment_table"), deciding)
     after = before.replace(enrollment_table=materialize(changed, "changed-enrollments"))
     old, new = (academic_rows(side, cohort_terms(side)) for side in (before, after))

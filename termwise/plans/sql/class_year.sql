@@ -12,4 +12,5 @@ LEFT JOIN ${level_standing} USING (pidm)
 LEFT JOIN ${credit_ranges} ON credits BETWEEN low AND high
 LEFT JOIN (VALUES ('Y1', 'Freshman'), ('Y2', 'Sophomore'), ('Y3', 'Junior'), ('Y4', 'Senior'),
                   ('Y5', 'Continuing Senior'), ('Y6', 'Continuing Senior'),
-                  ('Y7+', 'Continuing Senior')) AS classes(year_code, pathways_class) USING (year_code)
+                  ('Y7+', 'Continuing Senior')
+          ) AS classes(year_code, pathways_class) USING (year_code)

@@ -10,5 +10,6 @@ WITH students AS (
 )
 SELECT credit_load, term_code, count(*) AS students
 FROM (SELECT *, unnest([9, 12, 15, 18]) AS credit_load FROM students WHERE credits < 180) AS s
-LEFT JOIN positions AS p ON p.pathways = s.pathways AND counter = ceil((180 - credits) / credit_load)
+LEFT JOIN positions AS p
+       ON p.pathways = s.pathways AND counter = ceil((180 - credits) / credit_load)
 GROUP BY credit_load, term_code

@@ -1,5 +1,6 @@
 WITH attended AS (
-    SELECT pidm, term_code, term_no - lag(term_no) OVER (PARTITION BY pidm ORDER BY term_no) - 1 AS gap
+    SELECT pidm, term_code,
+           term_no - lag(term_no) OVER (PARTITION BY pidm ORDER BY term_no) - 1 AS gap
     FROM (SELECT DISTINCT pidm, term_code FROM ${enrollments} WHERE pidm IS NOT NULL)
     JOIN (SELECT term_code, row_number() OVER (ORDER BY term_code) AS term_no
           FROM ${regular_term_codes}) USING (term_code)

@@ -2,7 +2,8 @@ SELECT DISTINCT pidm, partnership, s.credits,
        coalesce(
            if(candidates > 1, 'Ambiguous', answer),
            if(regular_term || any_term IS NULL, 'N/A', NULL),
-           if(partnership = 'Pathways', regular_term, if(is_transfer, any_term, NULL)) || ' Estimated',
+           if(partnership = 'Pathways', regular_term, if(is_transfer, any_term, NULL))
+               || ' Estimated',
            'Missed'
        ) AS graduation
 FROM ${latest_enrollment}

@@ -6,7 +6,8 @@ WITH students AS (
       AND NOT EXISTS (FROM hp3_table WHERE hp3_pidm = pidm AND hp3_term_code = term_code)
     GROUP BY pidm, term_code
 )
-SELECT term_code, count(*) FILTER (kind = 1) AS first_term, count(*) FILTER (kind = 2) AS graduating,
+SELECT term_code, count(*) FILTER (kind = 1) AS first_term,
+       count(*) FILTER (kind = 2) AS graduating,
        count(*) FILTER (kind = 3) AS mid_program
 FROM students
 GROUP BY term_code

@@ -15,7 +15,8 @@ sided AS (
     GROUP BY pidm
 ), differing AS (
     SELECT DISTINCT pidm, column_name, list_position(json_keys(cells), column_name) AS column_no
-    FROM (SELECT *, unnest(json_keys(cells)) AS column_name FROM sided SEMI JOIN counts USING (pidm))
+    FROM (SELECT *, unnest(json_keys(cells)) AS column_name
+          FROM sided SEMI JOIN counts USING (pidm))
     QUALIFY count(DISTINCT side) OVER (PARTITION BY pidm, column_name, cells ->> column_name) = 1
 )
 SELECT pidm, change_kind, rows_removed, rows_added,

@@ -2,7 +2,8 @@ WITH keyed AS (
     SELECT 'student_table' AS table_name, stu_pidm AS pidm, NULL::VARCHAR AS level_code,
            NULL::BIGINT AS term_code,
            to_json([nullif(cell, '') FOR cell IN
-                    [stu_id, stu_first, stu_last, stu_email, stu_city, stu_zip, stu_state]]) AS whole
+                    [stu_id, stu_first, stu_last, stu_email, stu_city, stu_zip, stu_state]])
+               AS whole
     FROM student_table
     UNION ALL
     SELECT 'enrollment_table', pidm, NULL, term_code, to_json(e)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,7 +12,7 @@ class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -22,11 +24,15 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
-    def names(self) -> list[str]:
-        """The names of a folder's entries in order; none if there is no such folder."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def matches_last_first(self) -> Iterator[str]:
+        """The names that this path matches as a pattern, fetched only as far as they are used."""
+        matches = self._files.globStatus(self._path) or []
+        return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
+
+    def size(self) -> tuple[int, int]:
+        """The number of files here and below, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def touch(self) -> None:
         """Create an empty file, which readers see either whole or not at all."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import cached_property, lru_cache
 
@@ -123,6 +124,14 @@ class Records:
             rows = reader.schema(schemas.ddl(table)).parquet(path)
         return _cleaned(table, _matching(table, rows, wanted), rename=True)
 
+    def state(self, table: str) -> object:
+        """A value that changes when a table's files do, so that a job can tell what is stale."""
+        if table in self._frames or self.source.startswith(CATALOG_PREFIX):
+            # A table that does not say which files it has must be taken to have changed.
+            return sorted(self.raw(table).inputFiles()) or uuid.uuid4()
+        files = Location(self.spark, self._checked_path(table))
+        return files.fingerprint(), files.size()
+
     def _open(self, table: str) -> DataFrame:
         if self.source.startswith(CATALOG_PREFIX):
             return _conformed(table, self.spark.table(self._catalog_name(table)))

@@ -12,8 +12,9 @@ what a retention policy may remove. A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,23 +44,26 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
-        names = Location(self.spark, f"{self.path}/_commits").names()
-        return [self._version(name) for name in names if name[0].isdigit()]
+        return sorted(self._newest_first())
+
+    def newest(self) -> Version | None:
+        return next(self._newest_first(), None)
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self.newest() is not None
 
     def last_label(self) -> str | None:
         """The label of the newest version, which tells a restarted job how far it had come."""
-        versions = self.versions()
-        return versions[-1].label if versions else None
+        return newest.label if (newest := self.newest()) else None
 
     def live(self) -> list[Version]:
         """The newest full version and the changes committed after it."""
-        versions = self.versions()
-        if not versions:
-            raise StoreError(f"nothing has been published at {self.path}")
-        return versions[max(i for i, version in enumerate(versions) if version.kind == FULL) :]
+        needed = []
+        for version in self._newest_first():
+            needed.append(version)
+            if version.kind == FULL:
+                return needed[::-1]
+        raise StoreError(f"nothing has been published at {self.path}")
 
     def superseded(self) -> list[Version]:
         """The versions that no new reader will open."""
@@ -67,13 +71,17 @@ class VersionedFolder:
 
     def commit(self, write: Callable[[str], None], label: str = "", kind: str = FULL) -> Version:
         """Let `write` fill a new folder, and make that the newest version unless it raises."""
-        number = max((version.number for version in self.versions()), default=0) + 1
+        number = newest.number + 1 if (newest := self.newest()) else 1
         name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
         version = self._version(name)
         write(version.path)
         Location(self.spark, f"{self.path}/_commits/{name}").touch()
         return version
 
+    def _newest_first(self) -> Iterator[Version]:
+        markers = Location(self.spark, f"{self.path}/_commits/[0-9]*")
+        return map(self._version, markers.matches_last_first())
+
     def _version(self, name: str) -> Version:
         number, kind, _, label = name.split("-", 3)
         return Version(int(number), kind, label, f"{self.path}/{name}")
@@ -168,6 +176,11 @@ class KeyedTable(StoredTable):
         return without_keys(rows, changes.select(*self.key)).unionByName(replacements)
 
 
+def stamp_of(*inputs: object) -> str:
+    """A version label that is the same for the same inputs and parameters."""
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+
+
 def with_readback_check(rows: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], None]]:
     """`rows`, counted as they are written, and a check that what is read back agrees with them."""
     observation = Observation()

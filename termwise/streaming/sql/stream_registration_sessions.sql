@@ -8,6 +8,7 @@ WITH activity AS (
 SELECT pidm, min(activity_ts) AS first_activity, max(activity_ts) AS last_activity,
        count(*) AS row_count, count(*) FILTER (status = 'RE') AS registered,
        count(*) FILTER (status IN ('DD', 'WD')) AS dropped
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY pidm ORDER BY activity_ts) AS sitting
+FROM (SELECT *, count(*) FILTER (after_pause)
+                    OVER (PARTITION BY pidm ORDER BY activity_ts) AS sitting
       FROM activity)
 GROUP BY pidm, sitting

@@ -21,7 +21,7 @@ from termwise.jobs.loading import STUDENT_TABLES, read_loaded, read_quarantined,
 from termwise.jobs.maintenance import EnrollmentStore, enrollment_upsert, roster_incremental_refresh
 from termwise.plans.roster import roster_change_report
 from termwise.sources.store import StoredTable, VersionedFolder
-from tests.building import CURRENT, Stopped, change, dated, enrollment, standing, student
+from tests.building import CURRENT, Stopped, add_file, change, dated, enrollment, standing, student
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.messy import messy_tables
 
@@ -116,6 +116,9 @@ def test_load_sets_bad_rows_aside_and_finishes_after_a_stop(spark, source, outpu
         [(None, "null_pidm"), (9, "unknown_student"), (1, "null_term"), (1, "unknown_term")],
     )
 
+    add_file(folder, "student_table", [student(9)])
+    assert_matches_sql(source_table_load(spark, folder, output=output), "source_table_load", folder)
+
 
 def test_upsert_is_the_same_for_any_batches_in_any_order(spark, source, output):
     tables = messy_tables(seed=2)
@@ -169,17 +172,29 @@ CHANGING = dict(
 )
 
 
-def test_refresh_in_batches_with_a_stop_equals_a_rebuild(spark, source, output, stop_at_commit):
-    def refresh(changes):
-        folder = source(**CHANGING | dict(enrollment_changes=changes))
-        return roster_incremental_refresh(spark, folder, output=output)
-
+def test_refresh_rewrites_only_what_has_changed(spark, source, output, stop_at_commit):
     changes = CHANGING["enrollment_changes"]
-    refresh(changes[2:])
+    folder = source(**CHANGING | dict(enrollment_changes=changes[2:]))
+    stored = VersionedFolder(spark, f"{output}/roster")
+
+    def assert_refreshed():
+        refreshed = roster_incremental_refresh(spark, folder, output=output)
+        assert_matches_sql(refreshed, "roster_incremental_refresh", folder)
+
+    assert_refreshed()
+    add_file(folder, "enrollment_changes", changes[:2])
     stop_at_commit("/roster/")
     with pytest.raises(Stopped):
-        refresh(changes[:2])
-    assert_matches_sql(refresh(changes[:2]), "roster_incremental_refresh", source(**CHANGING))
+        roster_incremental_refresh(spark, folder, output=output)
+    assert_refreshed()
+    caught_up = stored.versions()
+    assert rows_of(spark.read.parquet(caught_up[-1].path).select("pidm").distinct()) == [(1,), (2,)]
+
+    assert_refreshed()
+    assert stored.versions() == caught_up
+
+    add_file(folder, "gpa_table", [standing(6)])
+    assert_refreshed()
 
 
 def test_change_report_tells_who_enters_leaves_and_changes(spark, source):

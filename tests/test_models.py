@@ -61,6 +61,19 @@ def test_stop_out_risk_is_calibrated_and_beats_gpa_alone(spark, folder, output):
     assert VersionedFolder(spark, output).exists()
 
 
+def test_a_stored_model_scores_other_records(spark, sample, source, output):
+    terms_to_degree_model(spark, sample, output=output)
+    folder = source(
+        enrollment_table=[enrollment(1, 202090, hours=15), enrollment(2, 202090, hours=5)],
+        gpa_term_table=[snapshot(1, 202090, 120), snapshot(2, 202090, 120)],
+        graduation_table=[dated(1, CURRENT), dated(2, CURRENT)],
+    )
+    scored = terms_to_degree_model(spark, folder, output=output, score_only=True)
+    predicted = dict(rows_of(scored, "pidm", "predicted_terms"))
+    assert predicted[2] > predicted[1] + 2
+    assert len(VersionedFolder(spark, output).versions()) == 1
+
+
 def test_terms_to_degree_beats_the_flat_rule(spark, folder):
     scored = terms_to_degree_model(spark, folder).toPandas()
     rule_error = (scored.rule_terms - scored.actual_terms).abs().mean()

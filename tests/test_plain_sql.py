@@ -1,6 +1,7 @@
 """Every query that has a plain SQL statement returns exactly what that statement does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,15 +26,34 @@ STAGED = [
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sample", "messy"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
+def check_query(spark, name, folder):
     result = all_queries()[name](spark, folder)
     assert not re.search(UNSCALABLE, plan_of(result))
     assert_matches_sql(result, name, folder)
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Runs the selected checks side by side, as a small query leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, tables): pool.submit(check_query, spark, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+def test_query_matches_its_statement(checks, tables, name):
+    checks[name, tables].result()
+
+
 @pytest.mark.parametrize("name", STAGED + UNSTATED)
 def test_empty_tables_give_no_rows(spark, empty, name):
     assert all_queries()[name](spark, empty).collect() == []

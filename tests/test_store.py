@@ -9,7 +9,7 @@ import pytest
 from termwise.errors import StoreError
 from termwise.operators.relational import literal_frame
 from termwise.sources.delimited import read_delimited, write_delimited
-from termwise.sources.store import KeyedTable, StoredTable, with_readback_check
+from termwise.sources.store import KeyedTable, StoredTable, VersionedFolder, with_readback_check
 from tests.building import Stopped
 from tests.comparing import assert_rows
 
@@ -33,6 +33,14 @@ def test_publishing_replaces_the_table_without_disturbing_a_reader(spark, output
     assert table.superseded() == [first]
 
 
+def test_the_newest_of_many_versions_is_found(spark, output):
+    folder = VersionedFolder(spark, output)
+    for number in range(1, 31):
+        folder.commit(lambda path: None, label=f"run-{number}")
+        assert folder.last_label() == f"run-{number}"
+    assert [version.number for version in folder.versions()] == list(range(1, 31))
+
+
 def test_a_write_that_stops_is_never_seen(spark, output, stop_at_commit):
     table = StoredTable(spark, output)
     table.publish(pairs(spark, ("a", 1)))
