@@ -11,26 +11,41 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these settings; speed on large or skewed tables does.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+# Results do not depend on any of these settings; speed on large or skewed tables does.
+STARTUP_SETTINGS = {
     # The roster alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM only interprets longer methods, which a long list of advisor rules could produce.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Recording the Python call site of every expression nearly doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# These yield to whatever the cluster or `spark-submit` has set.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # The JVM only interprets longer methods, which a long list of advisor rules could produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; the master is left to `spark-submit`."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
+    set_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings on which the session has made no choice yet, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def run_together(

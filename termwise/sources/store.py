@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termwise.errors import StoreError
-from termwise.operators.relational import latest_rows, stack, without_keys
+from termwise.operators.relational import latest_rows, stack, with_keys, without_keys
 from termwise.sources.files import Location
 
-FULL, CHANGES = "full", "changes"
+# A version holds the whole table, rows added to it, or new rows for some of its keys.
+FULL, ADDED, CHANGES = "full", "added", "changes"
 
 
 class Version(NamedTuple):
@@ -57,7 +58,7 @@ class VersionedFolder:
         return newest.label if (newest := self.newest()) else None
 
     def live(self) -> list[Version]:
-        """The newest full version and the changes committed after it."""
+        """The newest full version and those committed after it."""
         needed = []
         for version in self._newest_first():
             needed.append(version)
@@ -88,7 +89,7 @@ class VersionedFolder:
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table that is replaced as a whole."""
+    """A Parquet table that is replaced as a whole or appended to."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         super().__init__(spark, path)
@@ -112,12 +113,19 @@ class StoredTable(VersionedFolder):
         self._schema = rows.schema
         return version
 
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        self.commit(rows.write.parquet, label, ADDED if self.exists() else FULL)
+        self._schema = rows.schema
+
     def compact(self) -> None:
         """Fold the live versions into one, keeping the newest label."""
         self.publish(self.read(), self.last_label())
 
     def read(self) -> DataFrame:
-        return self._read(*self.live())
+        live = self.live()
+        if any(version.kind == CHANGES for version in live):
+            raise StoreError(f"{self.path} has upserts, so it must be read as a KeyedTable")
+        return self._read(*live)
 
     def _read(self, *versions: Version) -> DataFrame:
         if self._schema is None:
@@ -125,13 +133,6 @@ class StoredTable(VersionedFolder):
         return self.spark.read.schema(self._schema).parquet(*(each.path for each in versions))
 
 
-class GrowingTable(StoredTable):
-    """A stored table that gains rows batch by batch."""
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        self.commit(rows.write.parquet, label, CHANGES if self.exists() else FULL)
-
-
 class KeyedTable(StoredTable):
     """A stored table whose rows can be replaced key by key. A key may have several rows.
 
@@ -151,6 +152,12 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self.max_changes = max_changes
 
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows beside those that their keys already have."""
+        if self.exists():
+            rows = rows.unionByName(with_keys(self.read(), rows.select(*self.key).distinct()))
+        self.upsert(rows, label=label)
+
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, label: str = "") -> None:
         """Make `rows` the only rows of their keys; other keys in `cleared` are left with none."""
         if not self.exists():
@@ -173,7 +180,7 @@ class KeyedTable(StoredTable):
         changes = stack(*parts)
         newest = latest_rows(changes, self.key, "_version") if len(later) > 1 else changes
         replacements = newest.where("not _cleared").select(*rows.columns)
-        return without_keys(rows, changes.select(*self.key)).unionByName(replacements)
+        return without_keys(rows, changes.select(*self.key).distinct()).unionByName(replacements)
 
 
 def stamp_of(*inputs: object) -> str:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from termwise.session import is_single_machine, set_defaults
 from termwise.sources.store import KeyedTable
 
 # Used for a stream whose session has made no choice of its own.
@@ -37,8 +37,13 @@ class LiveTable:
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start the stream with a trigger such as `processingTime="1 minute"`."""
         writer = self.writer.option("checkpointLocation", f"{self.output}/checkpoint")
-        with _state_settings(self.spark):
+        # A stream copies its session's settings as it starts, so they are needed only until then.
+        borrowed = set_defaults(self.spark, STATE_SETTINGS | _state_partitions(self.spark))
+        try:
             return writer.trigger(**trigger).start()
+        finally:
+            for name in borrowed:
+                self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the table."""
@@ -57,14 +62,7 @@ def upserting(updates: DataFrame, output: str, key: Sequence[str]) -> LiveTable:
     return LiveTable(spark, output, writer.outputMode("update"), table.read)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies its session's settings when it starts, so they are needed only until then."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Adaptive execution cannot merge state partitions, so one machine gets one for each core."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_single_machine(spark) else {}

@@ -15,7 +15,7 @@ from termwise.operators.relational import stack, without_keys
 from termwise.session import run_together
 from termwise.sources.calendar import TermCalendar
 from termwise.sources.records import Records
-from termwise.sources.store import GrowingTable
+from termwise.sources.store import StoredTable
 from termwise.sources.workspace import new_folder
 from termwise.streaming.live import LiveTable, upserting
 
@@ -49,8 +49,8 @@ def live_registrations(arriving: DataFrame, calendar: TermCalendar, output: str)
         (F.isnull("activity_ts"), "no_time"),
     ]
     rows = arriving.withColumn("outcome", first_match(faults, STORED))
-    stored = GrowingTable(spark, f"{output}/table", rows.schema)
-    quarantined = GrowingTable(spark, f"{output}/quarantine", rows.schema)
+    stored = StoredTable(spark, f"{output}/table", rows.schema)
+    quarantined = StoredTable(spark, f"{output}/quarantine", rows.schema)
 
     def store(good: DataFrame) -> None:
         fresh = good.distinct()
@@ -150,7 +150,7 @@ def live_sessions(
     account is, a batch has no more summaries for it than the clock has slots.
     """
     spark = arriving.sparkSession
-    summaries = GrowingTable(spark, f"{output}/table")
+    summaries = StoredTable(spark, f"{output}/table")
     slot = F.expr(f"(hour(activity_ts) * 60 + minute(activity_ts)) div {gap_minutes:d}")
 
     def summarize(batch: DataFrame, batch_id: int) -> None:

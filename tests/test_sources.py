@@ -1,5 +1,6 @@
 """Reading the source tables, the calendar and the configuration."""
 
+import tempfile
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -136,8 +137,18 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://example:7077", "local-cluster[2,1,512]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://example:7077", "k8s://https://example"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(StoreError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("master", ["local[2]", "local-cluster[2,1,512]"])
+def test_a_single_machine_may_use_a_temporary_folder(master, tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    assert Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))).parent == tmp_path

@@ -2,6 +2,7 @@
 
 import itertools
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,23 @@ def test_upserts_replace_whole_keys_with_or_without_folding(spark, output, max_c
     assert len(table.live()) <= max_changes
 
 
+@pytest.mark.parametrize("kind", [StoredTable, partial(KeyedTable, key=["key"])])
+def test_appended_rows_and_the_last_label_survive_compaction(spark, output, kind):
+    table = kind(spark, output)
+    for batch in range(3):
+        table.append(pairs(spark, ("a", batch)), label=str(batch))
+    table.compact()
+    assert_rows(table.read(), [("a", 0), ("a", 1), ("a", 2)])
+    assert [version.label for version in table.live()] == ["2"]
+
+
+def test_an_upserted_table_cannot_be_read_without_its_key(spark, output):
+    for value in range(2):
+        KeyedTable(spark, output, ["key"]).upsert(pairs(spark, ("a", value)))
+    with pytest.raises(StoreError, match="KeyedTable"):
+        StoredTable(spark, output).read()
+
+
 def test_any_text_survives_delimited_files(spark, output):
     # Made-up text: every short combination of the characters that CSV readers stumble over.
     awkward = '",\\\n\r\t #\0\ufeff\u2028\U0001f393N'
