@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.config import WINTER_2021, ReportConfig
+from termwise.operators.conflicts import require_no_conflicts
 from termwise.operators.relational import stack
-from termwise.operators.roster import ROSTER_TABLES, build_roster, require_no_conflicts
+from termwise.operators.roster import ROSTER_TABLES, build_roster, dated_roster, undated_roster
 from termwise.session import run_together
 from termwise.sources.delimited import read_delimited, write_delimited
 from termwise.sources.records import Records
@@ -75,7 +76,8 @@ def roster_snapshot_backfill(
 
     Every date is published on its own, so a run that stopped keeps its finished dates and does only
     the others. Running a date again replaces that snapshot alone, if the source or the parameters
-    have changed since or if `redo` is set.
+    have changed since or if `redo` is set. The 23 columns that do not depend on the date are
+    computed once for all of them.
     """
     records = Records(spark, source, config)
     output = output or new_folder(spark, "roster-snapshots")
@@ -83,16 +85,24 @@ def roster_snapshot_backfill(
     if not wanted or len(dict(wanted)) < len(wanted):
         raise ValueError("give at least one as-of date, and only one year for each")
     inputs = [records.state(table) for table in ROSTER_TABLES]
+    configs = {as_of: replace(config, as_of=as_of, year=year) for as_of, year in wanted}
+    tables = {as_of: snapshot_table(spark, output, as_of) for as_of in configs}
 
-    def snapshot(as_of: date, year: int) -> DataFrame:
-        dated = replace(config, as_of=as_of, year=year)
-        stamp = stamp_of(inputs, dated)
-        table = snapshot_table(spark, output, as_of)
-        if redo or table.last_label() != stamp:
-            table.publish(build_roster(records.replace(dated)), stamp)
-        return table.read().withColumn("as_of", F.lit(as_of.isoformat()).cast("date"))
+    pending = [
+        records.replace(dated)
+        for as_of, dated in configs.items()
+        if redo or tables[as_of].last_label() != stamp_of(inputs, dated)
+    ]
+    if pending:
+        undated = undated_roster(pending)
 
-    snapshots = stack(*run_together(spark, (partial(snapshot, *each) for each in wanted)))
+        def publish(report: Records) -> None:
+            stamp = stamp_of(inputs, report.config)
+            tables[report.config.as_of].publish(dated_roster(undated, report), stamp)
+
+        run_together(spark, (partial(publish, report) for report in pending))
+
+    snapshots = stack(*(tables[as_of].read().withColumn("as_of", F.lit(as_of)) for as_of in tables))
     return snapshots.select("as_of", "pidm", "graduation", "transfer_ms", "car_218").distinct()
 
 

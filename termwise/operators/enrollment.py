@@ -57,13 +57,13 @@ def current_undergraduates(records: Records) -> DataFrame:
     return keyed(records.enrollments(term_code=current, level_code=codes.UNDERGRADUATE))
 
 
-def is_recent(records: Records) -> Column:
-    """Whether `term_code` is no older than the oldest term that puts a student in the cohort.
+def oldest_cohort_term(records: Records) -> int:
+    return min([records.config.cohort_floor, *records.calendar.reporting.codes])
+
 
-    Older rows cannot hold the latest term of a cohort member, so they need not be read.
-    """
-    oldest = min([records.config.cohort_floor, *records.calendar.reporting.codes])
-    return F.col("term_code") >= oldest
+def is_recent(records: Records) -> Column:
+    """Whether `term_code` could be a cohort member's latest term. Older rows need not be read."""
+    return F.col("term_code") >= oldest_cohort_term(records)
 
 
 def is_cohort_term(records: Records) -> Column:

@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwise.errors import RosterConflictError
-from termwise.functions.standing import (
-    band_label,
-    is_transfer,
-    school_year,
-    shown_credits,
-    shown_partnership,
-)
+from termwise.functions.standing import band_label, school_year, shown_credits, shown_partnership
 from termwise.functions.terms import season_and_year
 from termwise.functions.text import yes_no
 from termwise.operators.enrollment import (
-    cohort_codes,
+    REPORT_NAMES,
     cohort_terms,
+    is_cohort_term,
     is_recent,
     known_cohort_terms,
+    latest_terms,
+    oldest_cohort_term,
     recent_profiles,
 )
 from termwise.operators.graduation import graduation_evidence, graduation_label, with_projection
@@ -31,6 +29,7 @@ from termwise.operators.pathways import memberships
 from termwise.operators.students import career_course_takers, contacts, undergraduate_standings
 from termwise.sources.records import Records
 from termwise.sources.schemas import TABLES
+from termwise.sources.workspace import materialize
 
 ROSTER_TABLES = tuple(table for table in TABLES if table != "enrollment_changes")
 ROSTER_COLUMNS = (
@@ -66,15 +65,10 @@ ROSTER_COLUMNS = (
 def build_roster(records: Records, columns: Sequence[str] = ROSTER_COLUMNS) -> DataFrame:
     """The distinct rows of the roster, or of some of its columns along with `pidm`.
 
-    A student has several rows only where their records disagree. No rule looks at contact details,
-    so the two halves are made distinct apart and the full-width row is never shuffled.
+    A student has several rows only where their records disagree.
     """
-
-    def distinct(half: DataFrame) -> DataFrame:
-        return half.select(*(name for name in half.columns if name in columns)).distinct()
-
     academic = academic_rows(records, cohort_terms(records))
-    return distinct(academic).join(distinct(contacts(records.students())), "pidm").select(*columns)
+    return _with_contacts(_only(academic, columns), records, columns).select(*columns)
 
 
 def roster_labels(records: Records) -> DataFrame:
@@ -84,71 +78,87 @@ def roster_labels(records: Records) -> DataFrame:
 
 def academic_rows(records: Records, cohort: DataFrame) -> DataFrame:
     """The roster without contact details and with repeats, for rows of `pidm` and latest term."""
-    config = records.config
-    level, partnership, credits = F.col("level_code"), F.col("partnership"), F.col("credits")
-    credits_shown = shown_credits(level, credits)
-    return with_projection(_raw_values(records, cohort), records).select(
-        "pidm",
-        level.alias("deg_level"),
-        "college",
-        "program",
-        "prog_desc",
-        "major",
-        shown_partnership(partnership, config).alias("partnership"),
-        "coach",
-        credits_shown.alias("credits"),
-        band_label(credits_shown, config).alias("credit_band"),
-        "gpa",
-        season_and_year(F.col("term_code")).alias("recent_enrolled"),
-        graduation_label(config).alias("graduation"),
-        "campus",
-        school_year(level, partnership, F.col("year_code"), credits, config).alias("school_year"),
-        transfer_milestone_label(config).alias("transfer_ms"),
-        records.advisor_rules.advisor().alias("career_advisor"),
-        yes_no(F.col("in_career_course")).alias("car_218"),
-    )
+    rows = _with_undated_labels(_raw_values(records, cohort, _dated_facts(records)), records)
+    return _as_shown(_with_dated_labels(rows, records))
+
+
+def undated_roster(reports: Sequence[Records]) -> DataFrame:
+    """All that rosters differing only in as-of date and year have in common, stored once."""
+    floor = min(map(oldest_cohort_term, reports))
+    widest = reports[0].replace(replace(reports[0].config, cohort_floor=floor))
+    rows = _with_undated_labels(_raw_values(widest, cohort_terms(widest), []), widest)
+    return materialize(_with_contacts(rows, widest, ROSTER_COLUMNS), "undated-roster")
+
+
+def dated_roster(undated: DataFrame, records: Records) -> DataFrame:
+    """`build_roster(records)`, completed from an `undated_roster` that covers its cohort."""
+    rows = undated.where(is_cohort_term(records))
+    students = _with_all(latest_terms(rows), _dated_facts(records))
+    return _as_shown(_with_dated_labels(rows.join(students, STUDENT_TERM), records)).distinct()
+
+
+def _dated_facts(records: Records) -> list[DataFrame]:
+    """What depends on the current term or the reporting year, each with one row per student."""
+    return [
+        graduation_evidence(records),
+        student_milestones(records),
+        career_course_takers(records),
+    ]
 
 
-def _raw_values(records: Records, cohort: DataFrame) -> DataFrame:
+def _raw_values(records: Records, cohort: DataFrame, facts: list[DataFrame]) -> DataFrame:
     """What the rules read, for every latest enrollment and standing of the cohort.
 
     Histories are first reduced to one row per student, so those joins share one partitioning and
     have no hot key. Enrollment profiles, of which one account can hold any number, come last and
     join on student and term: that join has a shuffle of its own, which Spark can split.
     """
-    students = (
-        cohort.join(memberships(records).where(is_recent(records)), STUDENT_TERM, "left")
-        .join(graduation_evidence(records), "pidm", "left")
-        .join(student_milestones(records), "pidm", "left")
-        .join(career_course_takers(records), "pidm", "left")
-        .join(undergraduate_standings(records).distinct(), "pidm", "left")
-    )
+    students = cohort.join(memberships(records).where(is_recent(records)), STUDENT_TERM, "left")
+    students = _with_all(students, [*facts, undergraduate_standings(records).distinct()])
     return recent_profiles(records).join(students, STUDENT_TERM)
 
 
-def lookup_conflicts(records: Records) -> DataFrame:
-    """The roster's ambiguous answers: `pidm`, the `lookup` concerned and its `candidates`."""
-    cohort = (
-        cohort_codes(records, "partnership")
-        .groupBy("pidm")
-        .agg(F.bool_or(is_transfer(records.config)).alias("transfer"))
-    )
-    milestones = F.when(F.col("transfer"), F.size("milestones")).cast("bigint")
-    consulted = F.array(
-        F.struct("lookup", "candidates"),
-        F.struct(F.lit("milestone").alias("lookup"), milestones.alias("candidates")),
+def _with_undated_labels(rows: DataFrame, records: Records) -> DataFrame:
+    config = records.config
+    level, partnership, credits = F.col("level_code"), F.col("partnership"), F.col("credits")
+    credits_shown = shown_credits(level, credits)
+    return rows.withColumns(
+        {
+            "shown_partnership": shown_partnership(partnership, config),
+            "shown_credits": credits_shown,
+            "credit_band": band_label(credits_shown, config),
+            "recent_enrolled": season_and_year(F.col("term_code")),
+            "school_year": school_year(level, partnership, F.col("year_code"), credits, config),
+            "career_advisor": records.advisor_rules.advisor(),
+        }
     )
-    return (
-        cohort.join(graduation_evidence(records), "pidm", "left")
-        .join(student_milestones(records), "pidm", "left")
-        .select("pidm", F.inline(consulted))
-        .where("candidates > 1")
+
+
+def _with_dated_labels(rows: DataFrame, records: Records) -> DataFrame:
+    return with_projection(rows, records).withColumns(
+        {
+            "graduation": graduation_label(records.config),
+            "transfer_ms": transfer_milestone_label(records.config),
+            "car_218": yes_no(F.col("in_career_course")),
+        }
     )
 
 
-def require_no_conflicts(records: Records) -> None:
-    """Raise, naming a few students, if the roster would show any ambiguous answer."""
-    examples = lookup_conflicts(records).orderBy("pidm", "lookup").take(5)
-    if examples:
-        listed = ", ".join(f"{row.pidm} ({row.candidates} x {row.lookup})" for row in examples)
-        raise RosterConflictError(f"the roster has ambiguous lookups, among them students {listed}")
+def _as_shown(labelled: DataFrame) -> DataFrame:
+    """Every rule reads the raw partnership and credits; only now do the shown ones replace them."""
+    names = {"shown_partnership": "partnership", "shown_credits": "credits", **REPORT_NAMES}
+    return _only(labelled.drop("partnership", "credits").withColumnsRenamed(names), ROSTER_COLUMNS)
+
+
+def _with_contacts(academic: DataFrame, records: Records, columns: Sequence[str]) -> DataFrame:
+    """No rule reads contact details, so each half is made distinct alone, at half the width."""
+    return academic.distinct().join(_only(contacts(records.students()), columns).distinct(), "pidm")
+
+
+def _with_all(students: DataFrame, lookups: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, lookup: rows.join(lookup, "pidm", "left"), lookups, students)
+
+
+def _only(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    present = set(rows.columns)
+    return rows.select(*(name for name in columns if name in present))

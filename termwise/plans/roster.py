@@ -15,16 +15,11 @@ from termwise.operators.changes import (
     narrowed_to,
 )
 from termwise.operators.comparison import changed_keys, one_sided_values
+from termwise.operators.conflicts import lookup_conflicts, require_no_conflicts
 from termwise.operators.enrollment import cohort_terms, is_cohort_term
 from termwise.operators.history import STUDENT_TERM, keyed
 from termwise.operators.relational import stack
-from termwise.operators.roster import (
-    academic_rows,
-    build_roster,
-    lookup_conflicts,
-    require_no_conflicts,
-    roster_labels,
-)
+from termwise.operators.roster import academic_rows, build_roster, roster_labels
 from termwise.operators.students import contacts
 from termwise.sources.records import Records
 from termwise.sources.workspace import materialize
