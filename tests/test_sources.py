@@ -16,6 +16,7 @@ from termwise.plans.enrollment import current_billed_hours
 from termwise.sources.advisor_rules import MAX_RULES
 from termwise.sources.calendar import Term, TermCalendar
 from termwise.sources.workspace import materialize, shared_folder
+from termwise.streaming.enrollments import stream_latest_enrollment
 from tests.building import calendar, enrollment, student
 from tests.comparing import assert_rows, rows_of
 
@@ -115,6 +116,7 @@ def test_tables_can_come_from_the_catalog(spark, source):
     for table in ("termcodes", "enrollment_table"):
         records.raw(table).write.format("orc").saveAsTable(f"registrar.{table}")
     assert_rows(current_billed_hours(spark, "catalog:registrar"), [(7,)])
+    assert rows_of(stream_latest_enrollment(spark, "catalog:registrar"), "pidm") == [(1,)]
     with pytest.raises(SourceError, match="the catalog has no registrar.student_table"):
         Records(spark, "catalog:registrar").students()
 
