@@ -25,13 +25,13 @@ _NARROWED_TABLES = ("student_table", "enrollment_table", "gpa_table", "gpa_term_
 def rejection(calendar: TermCalendar, key: list[str] = ENROLLMENT_KEY) -> Column:
     """Why a change cannot be applied; null for one that can."""
     pidm, term = key
+    known_operation = F.col("chg_op").isin(codes.INSERT, codes.UPDATE, codes.DELETE)
     return first_match(
         [
             (F.isnull(pidm), "null_pidm"),
             (F.isnull(term), "null_term"),
             (~calendar.all.contains(term), "unknown_term"),
-            (~F.col("chg_op").isin(codes.INSERT, codes.UPDATE, codes.DELETE), "unknown_op"),
-            (F.isnull("chg_op"), "unknown_op"),
+            (~known_operation.eqNullSafe(True), "unknown_op"),
         ]
     )
 

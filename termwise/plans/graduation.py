@@ -149,7 +149,7 @@ def projection_backtest(
 ) -> DataFrame:
     """How well the projection, made in each of their terms, would have dated past graduations."""
     records = Records(spark, source, config)
-    terms, regular = records.calendar.all, records.calendar.regular
+    calendar, terms = records.calendar, records.calendar.all
     enrollments = bachelor_enrollments(records, term_code=terms.codes)
     student_terms = with_opening_credits(
         stack(
@@ -166,10 +166,10 @@ def projection_backtest(
         .where("pathways is not null and term_code <= award_term")
         .where(F.col("credits") < config.degree_credits)
     )
-    first, last = F.col("term_code"), F.col("award_term")
-    actual = F.when(F.col("pathways"), regular.count_between(first, last)).otherwise(
-        terms.count_between(first, last)
-    )
+    later_regular = calendar.regular_through("award_term") - calendar.regular_through()
+    regular_terms = later_regular + calendar.regular.contains().cast("int")
+    all_terms = terms.position("award_term") - terms.position() + 1
+    actual = F.when(F.col("pathways"), regular_terms).otherwise(all_terms)
     predicted = terms_needed("credits", config)
     return (
         cases.withColumns({"predicted_terms": predicted, "error": actual - predicted})

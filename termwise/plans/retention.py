@@ -135,7 +135,8 @@ def stop_out_students(
         F.max("credits").alias("credits"),
     )
     last_term, short = F.col("last_term"), config.degree_credits - F.col("credits")
-    away = calendar.regular.count_between(last_term + 1, calendar.current_code)
+    regular_so_far = len(set(calendar.regular.codes) & set(calendar.elapsed.codes))
+    away = regular_so_far - calendar.regular_through("last_term")
     return (
         students.where("known and (last_award is null or last_award < last_term)")
         .where(last_term < calendar.current_code)

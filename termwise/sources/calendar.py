@@ -8,6 +8,7 @@ that a handful of terms dominate.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cached_property
@@ -69,10 +70,6 @@ class TermList:
         """A term's place in the list, from 1; null for a term that is not in it."""
         return F.nullif(F.array_position(self.code_array, F.col(column)), F.lit(0)).cast("int")
 
-    def count_between(self, first: Column, last: Column) -> Column:
-        """How many listed terms lie from one code through another; neither has to be listed."""
-        return F.size(F.filter(self.code_array, lambda code: code.between(first, last)))
-
     def last_through(self, column: str = "term_code") -> Column:
         """The highest listed code at or below a code, or null."""
         return F.array_max(F.filter(self.code_array, lambda code: code <= F.col(column)))
@@ -124,6 +121,11 @@ class TermCalendar:
     def current_code(self) -> Column:
         return F.lit(self.current).cast("bigint")
 
+    def regular_through(self, column: str = "term_code") -> Column:
+        """How many regular terms there are up to and including a term of the calendar."""
+        counts = (bisect_right(self.regular.codes, code) for code in self.all.codes)
+        return nth(integer_array(counts), self.all.position(column)).cast("int")
+
     def current_on(self, day: Column) -> Column:
         """The term that was current on a day; null up to the first day of the first term."""
         started = F.zip_with(

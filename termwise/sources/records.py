@@ -67,9 +67,7 @@ class Records:
         return self.read("student_table", **wanted)
 
     def enrollments(self, **wanted: Wanted) -> DataFrame:
-        rows = self.read("enrollment_table", **wanted)
-        spellings = dict(self.config.partnership_spellings)
-        return rows.replace(spellings, subset="partnership") if spellings else rows
+        return self.read("enrollment_table", **wanted)
 
     def standings(self, **wanted: Wanted) -> DataFrame:
         """Overall credits and GPA, by student and level."""
@@ -97,7 +95,7 @@ class Records:
 
     def read(self, table: str, **wanted: Wanted) -> DataFrame:
         """A table under its working names."""
-        return _cleaned(table, _matching(table, self.raw(table), wanted), rename=True)
+        return self._prepared(table, self.raw(table), wanted)
 
     def table(self, table: str) -> DataFrame:
         """A table under its stored names."""
@@ -122,16 +120,25 @@ class Records:
                 # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
                 path = f"{self.source}/{{{table}.parquet}}"
             rows = reader.schema(schemas.ddl(table)).parquet(path)
-        return _cleaned(table, _matching(table, rows, wanted), rename=True)
+        return self._prepared(table, rows, wanted)
 
     def state(self, table: str) -> object:
         """A value that changes when a table's files do, so that a job can tell what is stale."""
-        if table in self._frames or self.source.startswith(CATALOG_PREFIX):
-            # A table that does not say which files it has must be taken to have changed.
+        # A frame, or a table that does not say which files it has, must be taken to have changed.
+        if table in self._frames:
+            return uuid.uuid4()
+        if self.source.startswith(CATALOG_PREFIX):
             return sorted(self.raw(table).inputFiles()) or uuid.uuid4()
         files = Location(self.spark, self._checked_path(table))
         return files.fingerprint(), files.size()
 
+    def _prepared(self, table: str, rows: DataFrame, wanted: Mapping[str, Wanted]) -> DataFrame:
+        rows = _cleaned(table, _matching(table, rows, wanted), rename=True)
+        spellings = dict(self.config.partnership_spellings)
+        if spellings and "partnership" in schemas.stored_names(table):
+            return rows.replace(spellings, subset="partnership")
+        return rows
+
     def _open(self, table: str) -> DataFrame:
         if self.source.startswith(CATALOG_PREFIX):
             return _conformed(table, self.spark.table(self._catalog_name(table)))

@@ -124,6 +124,8 @@ def test_tables_can_come_from_the_catalog(spark, source):
 def test_a_frame_can_stand_in_for_a_table(spark, source):
     listed = spark.sql("SELECT 5 AS hp3_pidm, 202110 AS hp3_term_code")
     assert_rows(Records(spark, source()).replace(hp3_table=listed).members(), [(5, 202110)])
+    listed.createOrReplaceGlobalTempView("hp3_table")
+    assert_rows(Records(spark, "catalog:global_temp").members(), [(5, 202110)])
 
 
 def test_a_rule_table_the_size_of_data_is_refused(spark, source):
