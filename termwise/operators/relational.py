@@ -58,8 +58,27 @@ def latest_values(
     Meant for code columns: the window sees one row per combination that a key has ever had.
     """
     last_seen = rows.groupBy(*key, *values).agg(F.max(order).alias(order))
+    return top_ranked(last_seen, key, order)
+
+
+def top_ranked(aggregated: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Like `latest_rows`, without the join, for input already reduced to a few rows per key."""
     rank = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(order)))
-    return last_seen.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return aggregated.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def counted(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct row once, with its number of copies in a column `name`."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def repeated(rows: DataFrame, name: str, block: int = 100_000) -> DataFrame:
+    """The reverse of `counted`. Copies are made in blocks that are dealt out over the tasks."""
+    starts = F.expr(f"explode(sequence(0, {name} - 1, {block:d}))")
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = rows.withColumn("_start", starts).repartition(tasks)
+    copies = F.expr(f"explode(sequence(1, least({name} - _start, {block:d})))")
+    return blocks.withColumn("_copy", copies).drop(name, "_start", "_copy")
 
 
 def certainly_unlisted(

@@ -27,7 +27,7 @@ from termwise.operators.graduation import (
 )
 from termwise.operators.history import STUDENT_TERM, keyed, snapshot_entry, with_opening_credits
 from termwise.operators.numbering import number_rows
-from termwise.operators.relational import latest_rows, stack
+from termwise.operators.relational import counted, repeated, stack, top_ranked
 from termwise.operators.students import undergraduate_credits, with_credits
 from termwise.sources.records import Records
 
@@ -53,20 +53,22 @@ def on_track_completers(
 ) -> DataFrame:
     """Students whose last credit snapshot plus the hours billed this term make a degree.
 
-    There is a row for every such snapshot and enrollment, so repeated records show as repeats.
+    There is a row for every such pair of a snapshot and an enrollment, so repeated records show as
+    repeats. Only distinct amounts are compared, and only qualifying pairs are multiplied out.
     """
     records = Records(spark, source, config)
-    return (
-        latest_rows(prior_snapshots(records), ["pidm"], "term_code")
-        .join(current_bills(records), "pidm")
+    pairs = (
+        top_ranked(counted(prior_snapshots(records), "snapshots"), ["pidm"], "term_code")
+        .join(counted(current_bills(records), "bills"), "pidm")
         .selectExpr(
             "pidm",
             "term_code as max_term",
             "credits + hours as estimated_credits",
             "term_desc as estimated_term",
+            "snapshots * bills as copies",
         )
-        .where(F.col("estimated_credits") >= config.degree_credits)
     )
+    return repeated(pairs.where(F.col("estimated_credits") >= config.degree_credits), "copies")
 
 
 def projected_term(

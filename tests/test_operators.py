@@ -14,7 +14,13 @@ from termwise.operators.comparison import changed_keys
 from termwise.operators.components import connected_components
 from termwise.operators.numbering import number_rows
 from termwise.operators.pairs import pair_counts
-from termwise.operators.relational import certainly_unlisted, latest_rows, literal_frame
+from termwise.operators.relational import (
+    certainly_unlisted,
+    counted,
+    latest_rows,
+    literal_frame,
+    repeated,
+)
 from tests.comparing import assert_rows, groups_of, settings_of
 
 
@@ -24,6 +30,12 @@ def test_latest_rows_keep_ties_and_copies(spark):
     assert_rows(latest_rows(frame, ["k"], "t"), rows)
 
 
+def test_counted_rows_can_be_repeated_back_across_block_edges(spark):
+    rows = [(copies,) for copies in (1, 2, 3, 4, 6, 7) for _ in range(copies)] + [(None,)] * 2
+    frame = counted(literal_frame(spark, rows, "value int"), "copies")
+    assert_rows(repeated(frame, "copies", block=3), rows)
+
+
 def test_not_in_treats_each_list_as_sql_does(spark):
     candidates = itertools.product([1, 2, None], ["empty", "plain", "has null"])
     lists = [(1, "plain"), (1, "has null"), (None, "has null"), (2, None)]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from termwise.plans.enrollment import latest_enrollment
+from termwise.plans.graduation import on_track_completers
 from termwise.plans.roster import roster_lookup_conflicts, student_roster
 from tests.building import (
     CURRENT,
@@ -69,3 +70,12 @@ def test_copies_in_every_table_are_counted_and_not_multiplied_out(spark, source)
     )
     assert rows_of(student_roster(spark, folder), "graduation") == [("Ambiguous",)]
     assert_rows(roster_lookup_conflicts(spark, folder), [(1, "on_track", copies**2)])
+
+
+def test_pairs_that_fall_short_of_a_degree_are_never_formed(spark, source):
+    copies = 100_000
+    folder = source(
+        enrollment_table=[enrollment(1, hours=5)] * copies + [enrollment(1, hours=15)] * 2,
+        gpa_term_table=[snapshot(1, 202090, 100)] * copies + [snapshot(1, 202090, 170)] * 3,
+    )
+    assert_rows(on_track_completers(spark, folder), [(1, 202090, 185, "Winter 2021")] * 6)
