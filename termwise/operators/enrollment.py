@@ -88,8 +88,8 @@ def known_cohort_terms(records: Records) -> DataFrame:
 
 
 def recent_profiles(records: Records) -> DataFrame:
-    """The distinct profiles that could be the latest of a cohort member."""
-    return profiles(records.enrollments().where(is_recent(records))).distinct()
+    """The profiles that could be the latest of a cohort member."""
+    return profiles(records.enrollments().where(is_recent(records)))
 
 
 def cohort_codes(records: Records, *columns: str) -> DataFrame:

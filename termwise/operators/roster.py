@@ -60,6 +60,7 @@ ROSTER_COLUMNS = (
     "zipcode",
     "stu_state",
 )
+_READ_BY_NO_RULE = ("college", "prog_desc", "major", "coach", "gpa")
 
 
 def build_roster(records: Records, columns: Sequence[str] = ROSTER_COLUMNS) -> DataFrame:
@@ -67,26 +68,29 @@ def build_roster(records: Records, columns: Sequence[str] = ROSTER_COLUMNS) -> D
 
     A student has several rows only where their records disagree.
     """
-    academic = academic_rows(records, cohort_terms(records))
-    return _with_contacts(_only(academic, columns), records, columns).select(*columns)
+    academic = academic_rows(records, cohort_terms(records), columns)
+    return _with_contacts(academic, records, columns).select(*columns)
 
 
-def roster_labels(records: Records) -> DataFrame:
-    """`academic_rows` of the roster's students, for reports to which repeats make no difference."""
-    return academic_rows(records, known_cohort_terms(records))
+def roster_labels(records: Records, *columns: str) -> DataFrame:
+    """`pidm` and some academic columns of the roster, for reports that repeats do not affect."""
+    return academic_rows(records, known_cohort_terms(records), ["pidm", *columns])
 
 
-def academic_rows(records: Records, cohort: DataFrame) -> DataFrame:
+def academic_rows(
+    records: Records, cohort: DataFrame, columns: Sequence[str] = ROSTER_COLUMNS
+) -> DataFrame:
     """The roster without contact details and with repeats, for rows of `pidm` and latest term."""
-    rows = _with_undated_labels(_raw_values(records, cohort, _dated_facts(records)), records)
-    return _as_shown(_with_dated_labels(rows, records))
+    unused = [name for name in _READ_BY_NO_RULE if name not in columns]
+    raw = _raw_values(records, cohort, _dated_facts(records), unused)
+    return _as_shown(_with_dated_labels(_with_undated_labels(raw, records), records), columns)
 
 
 def undated_roster(reports: Sequence[Records]) -> DataFrame:
     """All that rosters differing only in as-of date and year have in common, stored once."""
     floor = min(map(oldest_cohort_term, reports))
     widest = reports[0].replace(replace(reports[0].config, cohort_floor=floor))
-    rows = _with_undated_labels(_raw_values(widest, cohort_terms(widest), []), widest)
+    rows = _with_undated_labels(_raw_values(widest, cohort_terms(widest)), widest)
     return materialize(_with_contacts(rows, widest, ROSTER_COLUMNS), "undated-roster")
 
 
@@ -94,7 +98,8 @@ def dated_roster(undated: DataFrame, records: Records) -> DataFrame:
     """`build_roster(records)`, completed from an `undated_roster` that covers its cohort."""
     rows = undated.where(is_cohort_term(records))
     students = _with_all(latest_terms(rows), _dated_facts(records))
-    return _as_shown(_with_dated_labels(rows.join(students, STUDENT_TERM), records)).distinct()
+    labelled = _with_dated_labels(rows.join(students, STUDENT_TERM), records)
+    return _as_shown(labelled, ROSTER_COLUMNS).distinct()
 
 
 def _dated_facts(records: Records) -> list[DataFrame]:
@@ -106,7 +111,9 @@ def _dated_facts(records: Records) -> list[DataFrame]:
     ]
 
 
-def _raw_values(records: Records, cohort: DataFrame, facts: list[DataFrame]) -> DataFrame:
+def _raw_values(
+    records: Records, cohort: DataFrame, facts: Sequence[DataFrame] = (), unused: Sequence[str] = ()
+) -> DataFrame:
     """What the rules read, for every latest enrollment and standing of the cohort.
 
     Histories are first reduced to one row per student, so those joins share one partitioning and
@@ -114,8 +121,9 @@ def _raw_values(records: Records, cohort: DataFrame, facts: list[DataFrame]) ->
     join on student and term: that join has a shuffle of its own, which Spark can split.
     """
     students = cohort.join(memberships(records).where(is_recent(records)), STUDENT_TERM, "left")
-    students = _with_all(students, [*facts, undergraduate_standings(records).distinct()])
-    return recent_profiles(records).join(students, STUDENT_TERM)
+    standings = undergraduate_standings(records).drop(*unused).distinct()
+    profiles = recent_profiles(records).drop(*unused).distinct()
+    return profiles.join(_with_all(students, [*facts, standings]), STUDENT_TERM)
 
 
 def _with_undated_labels(rows: DataFrame, records: Records) -> DataFrame:
@@ -144,10 +152,10 @@ def _with_dated_labels(rows: DataFrame, records: Records) -> DataFrame:
     )
 
 
-def _as_shown(labelled: DataFrame) -> DataFrame:
+def _as_shown(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every rule reads the raw partnership and credits; only now do the shown ones replace them."""
     names = {"shown_partnership": "partnership", "shown_credits": "credits", **REPORT_NAMES}
-    return _only(labelled.drop("partnership", "credits").withColumnsRenamed(names), ROSTER_COLUMNS)
+    return _only(labelled.drop("partnership", "credits").withColumnsRenamed(names), columns)
 
 
 def _with_contacts(academic: DataFrame, records: Records, columns: Sequence[str]) -> DataFrame:

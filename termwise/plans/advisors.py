@@ -78,7 +78,7 @@ def advisor_caseload(
         "in_career_course": F.col("car_218") == codes.YES,
     }
     by_coach = (
-        roster_labels(records)
+        roster_labels(records, "career_advisor", "coach", "school_year", "graduation", "car_218")
         .groupBy("career_advisor", "coach", "pidm")
         .agg(*(F.bool_or(condition).alias(name) for name, condition in counted.items()))
         .groupBy("career_advisor", "coach")

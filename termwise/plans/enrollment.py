@@ -59,7 +59,7 @@ def active_cohort(
     There is no upper bound, so a term booked ahead counts as the student's latest.
     """
     records = Records(spark, source, config)
-    cohort = recent_profiles(records).join(known_cohort_terms(records), STUDENT_TERM)
+    cohort = recent_profiles(records).distinct().join(known_cohort_terms(records), STUDENT_TERM)
     return cohort.withColumnsRenamed(REPORT_NAMES)
 
 

@@ -121,8 +121,8 @@ def roster_rule_fix_impact(
     `proposed` is any other configuration of the report, by default `config.corrected()`.
     """
     records = Records(spark, source, config)
-    old = roster_labels(records)
-    new = roster_labels(records.replace(proposed or config.corrected()))
+    old = roster_labels(records, *RULE_LABELS)
+    new = roster_labels(records.replace(proposed or config.corrected()), *RULE_LABELS)
     return one_sided_values(old, new, "pidm", RULE_LABELS).withColumnRenamed("value", "label")
 
 
@@ -167,7 +167,7 @@ def graduation_forecast(
     completion = F.when(term.isNotNull(), F.struct(term.alias("term_code"), kind.alias("kind")))
 
     students = (
-        roster_labels(records)
+        roster_labels(records, "deg_level", "college", "graduation")
         .where(F.col("deg_level") == codes.UNDERGRADUATE)
         .groupBy("college", "pidm")
         .agg(F.min(completion).alias("completion"))

@@ -1,8 +1,7 @@
 """Comparing results as bags of rows."""
 
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -61,9 +60,9 @@ def _same(ours, theirs):
 
 
 def plan_of(frame):
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What `explain` prints, fetched without going through the output that threads share."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def groups_of(links):

@@ -26,6 +26,17 @@ STAGED = [
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
 
 
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT row_number() OVER (ORDER BY id) FROM range(9)",
+        "SELECT * FROM range(9) AS a JOIN range(9) AS b ON a.id < b.id",
+    ],
+)
+def test_unscalable_plans_are_recognized(spark, sql):
+    assert re.search(UNSCALABLE, plan_of(spark.sql(sql)))
+
+
 def check_query(spark, name, folder):
     result = all_queries()[name](spark, folder)
     assert not re.search(UNSCALABLE, plan_of(result))

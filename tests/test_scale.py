@@ -6,7 +6,7 @@ import pytest
 
 from termwise.plans.enrollment import latest_enrollment
 from termwise.plans.graduation import on_track_completers
-from termwise.plans.roster import roster_lookup_conflicts, student_roster
+from termwise.plans.roster import graduation_forecast, roster_lookup_conflicts, student_roster
 from tests.building import (
     CURRENT,
     add_file,
@@ -45,6 +45,13 @@ def test_the_rosters_filters_and_columns_reach_the_scans(spark, sample):
     assert "Python" not in plan
 
 
+def test_a_report_on_the_roster_reads_only_what_it_needs(spark, sample):
+    read = " ".join(re.findall("ReadSchema: .*", plan_of(graduation_forecast(spark, sample))))
+    assert "enr_college_code" in read
+    for column in ("enr_program_desc", "enr_advisor", "stu_email", "lgpa_overall_gpa", "reg_pidm"):
+        assert column not in read
+
+
 @pytest.mark.parametrize("query", [latest_enrollment, student_roster])
 def test_an_account_with_most_of_the_rows_is_split_over_tasks(spark, source, query):
     folder = source(student_table=[student(pidm) for pidm in range(100)])
