@@ -1,37 +1,44 @@
-"""Ordered rules and small fixed lookups as expressions."""
+"""Ordered rules and small fixed lookups as expressions.
+
+Lists of literals go to Spark as one SQL expression each. A call per value would noticeably slow
+the building of a plan as large as the roster's.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Value = str | int | None
+
 
 def first_match(rules: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """The value of the first (condition, value) whose condition is true; null is not true."""
-    chain = None
+    cases = None
     for condition, value in rules:
-        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
-    return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
+        cases = F.when(condition, value) if cases is None else cases.when(condition, value)
+    if cases is None:
+        return F.lit(otherwise)
+    return cases if otherwise is None else cases.otherwise(otherwise)
 
 
-def lookup(key: Column, values: Mapping[Any, Any]) -> Column:
-    """The value that a small mapping has for `key`, or null."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit([*values.values()])), key)
+def lookup(key: Column, values: Mapping[Value, Value]) -> Column:
+    """The value that a small mapping has for `key`, or null. Numbers come back as bigints."""
+    return F.try_element_at(F.expr(f"map({_literals(chain(*values.items()))})"), key)
 
 
-def one_of(column: str, values: Sequence[str | int]) -> Column:
-    """A filter for one of the values that a scan can use. Numbers go to Spark in one call."""
-    if values and all(isinstance(value, int) for value in values):
-        return F.expr(f"`{column}` in ({_bigints(values)})")
-    return F.col(column).isin(*values)
+def one_of(column: str, values: Sequence[Value]) -> Column:
+    """Whether a column holds one of the values, as a filter that a scan can use."""
+    return F.expr(f"`{column}` in ({_literals(values)})" if values else "false")
 
 
 def is_listed(text: Column, values: Sequence[str]) -> Column:
     """Like `isin`, in generated code that stays short enough to compile however long the list."""
-    return F.array_contains(F.lit(list(values)).cast("array<string>"), text)
+    return F.array_contains(text_array(values), text)
 
 
 def nth(values: Column, position: Column) -> Column:
@@ -40,8 +47,11 @@ def nth(values: Column, position: Column) -> Column:
 
 
 def integer_array(values: Iterable[int | None]) -> Column:
-    """A literal array of bigints, built in one call however long it is."""
-    return F.expr(f"cast(array({_bigints(values)}) as array<bigint>)")
+    return F.expr(f"cast(array({_literals(values)}) as array<bigint>)")
+
+
+def text_array(values: Iterable[str | None]) -> Column:
+    return F.expr(f"cast(array({_literals(values)}) as array<string>)")
 
 
 def clamped(value: Column, low: float, high: float, default: float) -> Column:
@@ -49,5 +59,12 @@ def clamped(value: Column, low: float, high: float, default: float) -> Column:
     return F.greatest(F.least(F.coalesce(value, F.lit(default)), F.lit(high)), F.lit(low))
 
 
-def _bigints(values: Iterable[int | None]) -> str:
-    return ", ".join("null" if value is None else f"{value:d}L" for value in values)
+def _literals(values: Iterable[Value]) -> str:
+    return ", ".join(map(_literal, values))
+
+
+def _literal(value: Value) -> str:
+    if isinstance(value, str):
+        # As bytes, text needs no quoting and is out of reach of Spark's variable substitution.
+        return f"string(x'{value.encode().hex()}')"
+    return "null" if value is None else f"{value:d}L"

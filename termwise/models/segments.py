@@ -37,7 +37,7 @@ def student_segments(
     mean_credits = [center[MEASURES.index("credits")] for center in model.clusterCenters()]
     in_order = sorted(range(len(mean_credits)), key=mean_credits.__getitem__)
     segment = lookup(F.col("prediction"), {cluster: n for n, cluster in enumerate(in_order, 1)})
-    return model.transform(points).select(*students.columns, segment.alias("segment"))
+    return model.transform(points).select(*students.columns, segment.cast("int").alias("segment"))
 
 
 def _measured_students(records: Records) -> DataFrame:

@@ -13,7 +13,6 @@ from termwise.functions.standing import band_label, school_year, shown_credits,
 from termwise.functions.terms import season_and_year
 from termwise.functions.text import yes_no
 from termwise.operators.enrollment import (
-    REPORT_NAMES,
     cohort_terms,
     is_cohort_term,
     is_recent,
@@ -61,6 +60,11 @@ ROSTER_COLUMNS = (
     "stu_state",
 )
 _READ_BY_NO_RULE = ("college", "prog_desc", "major", "coach", "gpa")
+_SHOWN_INSTEAD = {
+    "deg_level": "level_code",
+    "partnership": "shown_partnership",
+    "credits": "shown_credits",
+}
 
 
 def build_roster(records: Records, columns: Sequence[str] = ROSTER_COLUMNS) -> DataFrame:
@@ -154,19 +158,18 @@ def _with_dated_labels(rows: DataFrame, records: Records) -> DataFrame:
 
 def _as_shown(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every rule reads the raw partnership and credits; only now do the shown ones replace them."""
-    names = {"shown_partnership": "partnership", "shown_credits": "credits", **REPORT_NAMES}
-    return _only(labelled.drop("partnership", "credits").withColumnsRenamed(names), columns)
+    made_from = {name: name for name in labelled.columns} | _SHOWN_INSTEAD
+    return labelled.selectExpr(
+        *(f"`{made_from[name]}` as `{name}`" for name in columns if name in made_from)
+    )
 
 
 def _with_contacts(academic: DataFrame, records: Records, columns: Sequence[str]) -> DataFrame:
     """No rule reads contact details, so each half is made distinct alone, at half the width."""
-    return academic.distinct().join(_only(contacts(records.students()), columns).distinct(), "pidm")
+    details = contacts(records.students())
+    wanted = details.drop(*set(details.columns) - set(columns))
+    return academic.distinct().join(wanted.distinct(), "pidm")
 
 
 def _with_all(students: DataFrame, lookups: list[DataFrame]) -> DataFrame:
     return reduce(lambda rows, lookup: rows.join(lookup, "pidm", "left"), lookups, students)
-
-
-def _only(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    present = set(rows.columns)
-    return rows.select(*(name for name in columns if name in present))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.config import ReportConfig
-from termwise.functions.choices import integer_array, nth, one_of
+from termwise.functions.choices import integer_array, nth, one_of, text_array
 from termwise.sources.bounded import bounded_rows
 
 MAX_TERMS = 10_000
@@ -54,7 +54,7 @@ class TermList:
 
     @cached_property
     def _descriptions(self) -> Column:
-        return F.lit([term.description for term in self.terms]).cast("array<string>")
+        return text_array(term.description for term in self.terms)
 
     @cached_property
     def start_days(self) -> Column:

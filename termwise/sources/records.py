@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import copy
+import operator
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.config import WINTER_2021, ReportConfig
 from termwise.errors import SourceError
-from termwise.functions.choices import one_of
+from termwise.functions.choices import Value, one_of
 from termwise.sources import schemas
 from termwise.sources.advisor_rules import AdvisorRules
 from termwise.sources.calendar import TermCalendar
@@ -19,7 +20,7 @@ from termwise.sources.files import Location
 
 CATALOG_PREFIX = "catalog:"
 
-Wanted = str | int | None | Sequence[str | int]
+Wanted = Value | Sequence[Value]
 
 
 class Records:
@@ -111,7 +112,10 @@ class Records:
 
     def stream(self, table: str, files_per_batch: int = 1000, **wanted: Wanted) -> DataFrame:
         """A table's present and future files as a stream, under the working names."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        # By default, Spark silently skips a file dated a week before the newest that it has seen.
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        )
         if self.source.startswith(CATALOG_PREFIX):
             rows = _conformed(table, reader.table(self._catalog_name(table)))
         else:
@@ -181,10 +185,11 @@ def _conformed(table: str, rows: DataFrame) -> DataFrame:
 
 def _matching(table: str, rows: DataFrame, wanted: Mapping[str, Wanted]) -> DataFrame:
     stored = schemas.stored_names(table)
-    for name, value in wanted.items():
-        values = value if isinstance(value, (list, tuple)) else [value]
-        rows = rows.where(one_of(stored[name], values))
-    return rows
+    filters = [
+        one_of(stored[name], value if isinstance(value, (list, tuple)) else [value])
+        for name, value in wanted.items()
+    ]
+    return rows.where(reduce(operator.and_, filters)) if filters else rows
 
 
 def _cleaned(table: str, rows: DataFrame, rename: bool) -> DataFrame:

@@ -114,7 +114,9 @@ def add_file(folder, table, rows):
         columns[stored_name] = pa.array(values, ARROW_TYPES[type_])
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path / f"{uuid.uuid4().hex}.parquet")
+    file = path / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(pa.table(columns), file)
+    return file
 
 
 def write_source(folder, **tables):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termwise import WINTER_2021
 from termwise.catalog import all_queries
+from termwise.functions.choices import lookup
 from termwise.functions.standing import band_label, reported_gpa
 from termwise.functions.terms import season_and_year
 from termwise.functions.text import comparable, short_zip
@@ -47,6 +48,13 @@ def test_comparing_folds_only_plain_letters_and_outer_spaces(spark):
     assert_maps(spark, comparable, "string", folded)
 
 
+def test_any_text_works_as_a_literal(spark):
+    # Made-up values that would break or be rewritten if they were pasted into SQL as they are.
+    texts = ["", "O'Hare", 'say "hi"', "back\\slash\\", "${system:user.name}", "\0\n", "\U0001f393"]
+    reversed_texts = {text: text[::-1] for text in texts}
+    assert_maps(spark, lambda key: lookup(key, reversed_texts), "string", reversed_texts)
+
+
 def test_corrected_bands_fill_the_gaps_and_change_nothing_else(spark):
     credits = (F.col("id") / 1000).cast("decimal(9,3)")
     bands = [band_label(credits, config) for config in (WINTER_2021, WINTER_2021.corrected())]

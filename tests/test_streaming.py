@@ -1,5 +1,6 @@
 """Streams reach the same table however their rows arrive and wherever they are stopped."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -11,7 +12,11 @@ from termwise.catalog import all_queries
 from termwise.streaming.enrollments import stream_enrollment_headcount
 from termwise.streaming.live import STATE_SETTINGS
 from termwise.streaming.progress import stream_open_applications
-from termwise.streaming.registrations import live_daily_activity, stream_registration_sessions
+from termwise.streaming.registrations import (
+    live_daily_activity,
+    stream_registration_daily,
+    stream_registration_sessions,
+)
 from tests.building import CURRENT, add_file, change, dated, enrollment, registration
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.messy import messy_tables
@@ -95,6 +100,15 @@ def test_headcount_survives_a_stop_at_either_commit(
     assert_rows(stream_enrollment_headcount(spark, folder, output=output), [(CURRENT, "WH", 2, 17)])
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, source, output):
+    folder = source(registration_table=[registration(1)])
+    stream_registration_daily(spark, folder, output=output)
+    restored = add_file(folder, "registration_table", [registration(2)])
+    a_year_earlier = restored.stat().st_mtime - 365 * 24 * 3600
+    os.utime(restored, (a_year_earlier, a_year_earlier))
+    assert rows_of(stream_registration_daily(spark, folder, output=output), "row_count") == [(2,)]
+
+
 def test_a_running_stream_picks_up_new_files(spark, source, output):
     folder = source(registration_table=[registration(1)])
     live = live_daily_activity(Records(spark, folder).stream("registration_table"), output)
