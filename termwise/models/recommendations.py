@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termwise.config import WINTER_2021, ReportConfig
 from termwise.operators.history import STUDENT_TERM
+from termwise.operators.numbering import number_rows
 from termwise.operators.students import registered_courses
+from termwise.session import run_together
 from termwise.sources.records import Records
 from termwise.sources.workspace import materialize
 
@@ -27,29 +29,24 @@ def course_recommendations(
     """
     records = Records(spark, source, config)
     paths = materialize(_course_paths(records), "course-paths")
-    peer_lists = materialize(_peer_rankings(paths), "peer-rankings")
     students = paths.selectExpr(
         "pidm",
         "field",
         "element_at(stages, -1) as stage",
         "array_distinct(flatten(courses)) as taken",
     )
-    overall = students.select(F.explode("taken").alias("course")).groupBy("course").count()
     returning = records.enrollments(term_code=records.calendar.current).select("pidm").distinct()
-
-    # A list can lose no more entries than the student has taken, so this much of it is enough.
-    depth = F.size("taken") + places
-    candidates = F.concat(
-        F.slice(F.coalesce("ranking", F.array()), 1, depth),
-        F.slice(overall.agg(_ranking()).scalar(), 1, depth),
+    takers = students.select(F.explode("taken").alias("course")).groupBy("course").count()
+    offers, popular = run_together(
+        spark,
+        [
+            lambda: _peer_offers(students.join(returning, "pidm"), _peer_rankings(paths), places),
+            lambda: number_rows(takers, [F.desc("count"), "course"], "popularity"),
+        ],
     )
-    offered = F.slice(F.array_except(candidates, "taken"), 1, places)
-    return (
-        students.join(returning, "pidm")
-        .join(peer_lists, PEER_GROUP, "left")
-        .select("pidm", offered.alias("offered"))
-        .select("pidm", F.posexplode("offered").alias("index", "course"))
-        .selectExpr("pidm", "index + 1 as place", "course")
+    from_peers = offers.select("pidm", F.posexplode("offered").alias("index", "course"))
+    return from_peers.selectExpr("pidm", "index + 1 as place", "course").unionByName(
+        _popular_offers(offers, popular, places)
     )
 
 
@@ -78,17 +75,40 @@ def _course_paths(records: Records) -> DataFrame:
 def _peer_rankings(paths: DataFrame) -> DataFrame:
     """Per field and stage, the `ranking` of the courses that were taken in the following term."""
     steps = F.arrays_zip("stages", F.slice("courses", 2, F.size("courses")))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("rarity"), "course")))
     return (
         paths.select("field", F.inline(steps).alias("stage", "following"))
         .withColumn("course", F.explode("following"))
         .groupBy(*PEER_GROUP, "course")
         .count()
         .groupBy(*PEER_GROUP)
-        .agg(_ranking())
+        .agg(ranked["course"].alias("ranking"))
     )
 
 
-def _ranking() -> Column:
-    """A group's courses by falling `count`, then by name: at most the catalogue, once each."""
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("rarity"), "course")))
-    return ranked["course"].alias("ranking")
+def _peer_offers(students: DataFrame, rankings: DataFrame, places: int) -> DataFrame:
+    """Each student's `offered` courses and, if places stay open, what is `ruled_out` for them."""
+    # A ranking can lose no more entries than the student has taken, so this much of it is enough.
+    candidates = F.slice(F.coalesce("ranking", F.array()), 1, F.size("taken") + places)
+    ruled_out = F.when(F.size("offered") < places, F.concat("taken", "offered"))
+    offers = (
+        students.join(materialize(rankings, "peer-rankings"), PEER_GROUP, "left")
+        .withColumn("offered", F.slice(F.array_except(candidates, "taken"), 1, places))
+        .select("pidm", "offered", ruled_out.alias("ruled_out"))
+    )
+    return materialize(offers, "peer-offers")
+
+
+def _popular_offers(offers: DataFrame, popular: DataFrame, places: int) -> DataFrame:
+    """Fill the open places, looking just far enough down the popular courses to be sure to."""
+    depth = F.size("ruled_out") + places
+    in_order = Window.partitionBy("pidm").orderBy("popularity")
+    place = F.size("offered") + F.row_number().over(in_order)
+    return (
+        offers.where("ruled_out is not null")
+        .withColumn("popularity", F.explode(F.sequence(F.lit(1), depth)))
+        .join(popular, "popularity")
+        .where("not array_contains(ruled_out, course)")
+        .select("pidm", place.alias("place"), "course")
+        .where(F.col("place") <= places)
+    )

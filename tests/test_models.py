@@ -101,7 +101,8 @@ def test_segments_are_tight_and_numbered_by_credits(spark, folder):
     assert own.sum() <= 0.47 * (points**2).to_numpy().sum()
 
 
-def test_recommendations_are_new_and_beat_popularity(spark, folder):
+def checked_hits(spark, folder):
+    """Check the form of the suggestions, and count their hits and those of popularity alone."""
     connection = duck(folder)
     taken, taking = defaultdict(set), defaultdict(set)
     for pidm, term, course in connection.sql(f"""
@@ -126,9 +127,18 @@ def test_recommendations_are_new_and_beat_popularity(spark, folder):
         assert courses.keys() <= set(eligible)
         hits += not taking[pidm].isdisjoint(courses)
         popular_hits += not taking[pidm].isdisjoint(eligible[:5])
+    return hits, popular_hits
+
+
+def test_recommendations_are_new_and_beat_popularity(spark, folder):
+    hits, popular_hits = checked_hits(spark, folder)
     assert hits >= 1.5 * popular_hits
 
 
+def test_recommendations_are_new_on_dirty_records_too(spark, messy):
+    checked_hits(spark, messy)
+
+
 def test_recommendations_follow_peers_then_popularity_and_can_run_out(spark, source):
     history = [
         *(registration(pidm, "ART 101", 202030) for pidm in (1, 2, 5)),
