@@ -27,8 +27,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:32}{summary(query)}")
+        lines = (f"{name:32}{summary(query)}\n" for name, query in all_queries().items())
+        sys.stdout.write("".join(lines))
         return 0
 
     query = all_queries().get(arguments.name)

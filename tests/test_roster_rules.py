@@ -5,9 +5,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from termwise import WINTER_2021, ReportConfig
 from termwise.errors import RosterConflictError
+from termwise.extracts.lookups import applied_terms
 from termwise.plans.roster import roster_lookup_conflicts, student_roster
 from tests.building import (
     CURRENT,
@@ -244,6 +246,14 @@ def test_conflicts_are_the_ambiguous_students(spark, cases):
         roster_lookup_conflicts(spark, cases, strict=True)
 
 
+def test_a_strict_lookup_fails_only_for_a_student_who_is_looked_up(spark, cases, source):
+    with pytest.raises(SparkRuntimeException, match="has several applications"):
+        applied_terms(spark, cases, strict=True).collect()
+    applications = [dated(1, 202130), dated(2, 202130), dated(2, 202160)]
+    folder = source(student_table=[student(1)], degree_apps=applications)
+    assert_rows(applied_terms(spark, folder, strict=True), [(1, "Spring 2021")])
+
+
 def test_corrected_rules(spark, cases):
     roster = rows_by_case(student_roster(spark, cases, WINTER_2021.corrected()))
     assert roster["spring is no reporting term"][0].graduation == "Spring 2021 Graduate"
