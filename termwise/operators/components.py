@@ -14,24 +14,27 @@ from termwise.sources.workspace import materialize
 EDGES_PER_CHUNK = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK, edge_count: int | None = None
+) -> DataFrame:
     """`node` and `component` for every bigint in the two columns of `edges`.
 
     A component is named after one of its nodes. In each pass, every chunk of edges is solved on its
     own, which ties each of its nodes to a root. A node with different roots in different chunks
     links those roots, and these links are the next, smaller graph. A node of any degree leaves a
     chunk as one row, so hubs cause no skew. Roots are picked by a hash that changes with the pass,
-    so a chain shrinks by a steady share per pass even if its keys run in order.
+    so a chain shrinks by a steady share per pass even if its keys run in order. Given `edge_count`,
+    the first pass uses no more tasks than it can fill with a chunk, as the later ones do.
     """
     passes = []
     while True:
-        rooted = _chunk_roots(edges, len(passes), edges_per_chunk)
+        rooted = _chunk_roots(edges, len(passes), edges_per_chunk, edge_count)
         best_root = F.min_by("root", _priority("root", len(passes)))
         rooted = rooted.withColumn("component", best_root.over(Window.partitionBy("node")))
         rooted = materialize(rooted.distinct(), "components")
         passes.append(rooted.where("root = component").select("node", "component"))
         edges = rooted.where("root != component").select("root", "component")
-        if edges.isEmpty():
+        if not (edge_count := edges.count()):
             break
 
     labels = passes.pop()
@@ -47,7 +50,9 @@ def _priority(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
 
-def _chunk_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _chunk_roots(
+    edges: DataFrame, seed: int, edges_per_chunk: int, edge_count: int | None
+) -> DataFrame:
     """`node` and `root` for the components within each chunk of edges."""
 
     def solve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -77,7 +82,10 @@ def _chunk_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame
         if chunk:
             yield solve(chunk)
 
+    distinct = edges.toDF("a", "b").distinct()
+    if edge_count is not None:
+        distinct = distinct.coalesce(edge_count // edges_per_chunk + 1)
     # The sort gives a retried task the same chunks, and so the same roots, as its first attempt.
-    ordered = edges.toDF("a", "b").distinct().sortWithinPartitions("b", "a")
+    ordered = distinct.sortWithinPartitions("b", "a")
     prioritized = ordered.select("a", "b", _priority("a", seed), _priority("b", seed))
     return prioritized.mapInArrow(solve_chunks, "node bigint, root bigint")

@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from termwise.errors import StoreError
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
@@ -38,6 +40,18 @@ class Location:
         """Create an empty file, which readers see either whole or not at all."""
         self._files.create(self._path, False).close()
 
+    def write(self, content: bytes) -> None:
+        """Create a small file that does not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def rename(self, target: Location) -> None:
+        if not self._files.rename(self._path, target._path):
+            raise StoreError(f"cannot rename {self} to {target}")
+
     def fingerprint(self) -> tuple[str, int, int] | None:
         """Path, size and time of the first data file here, or None if there is none."""
         return self._first_file(self._path) if self.exists() else None
