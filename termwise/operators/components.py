@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.sources.workspace import materialize
+from termwise.tasks import Batches, map_batches
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -45,6 +44,17 @@ def connected_components(
     return labels
 
 
+def lowest_reachable(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that each reaches over the edges in two rows."""
+    root = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        ends = root[ends]
+    return root
+
+
 def _priority(node: str, seed: int) -> Column:
     """A shuffled order of the nodes. On a single bigint this hash is one-to-one, so none tie."""
     return F.xxhash64(F.lit(seed), node)
@@ -62,15 +72,9 @@ def _chunk_roots(
             np.concatenate([priority_a, priority_b]), return_index=True, return_inverse=True
         )
         nodes, ends = np.concatenate([a, b])[first_seen], index.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-            ends = root[ends]
-        return pa.record_batch([nodes, nodes[root]], names=["node", "root"])
-
-    def solve_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pa.record_batch({"node": nodes, "root": nodes[lowest_reachable(len(nodes), ends)]})
+
+    def solve_chunks(batches: Batches) -> Batches:
         chunk, size = [], 0
         for batch in batches:
             for start in range(0, len(batch), edges_per_chunk):
@@ -88,4 +92,4 @@ def _chunk_roots(
     # The sort gives a retried task the same chunks, and so the same roots, as its first attempt.
     ordered = distinct.sortWithinPartitions("b", "a")
     prioritized = ordered.select("a", "b", _priority("a", seed), _priority("b", seed))
-    return prioritized.mapInArrow(solve_chunks, "node bigint, root bigint")
+    return map_batches(prioritized, solve_chunks, "node bigint, root bigint")
