@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.llm.texts import Batches, Texts, Words, map_batches, per_text
+from termwise.llm.texts import Texts, Words, per_text
+from termwise.tasks import sum_arrays
 
 # Kinds of character whose share of a text is a statistic.
 CHARACTER_KINDS = {
@@ -122,22 +123,13 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
     """For each label, the sum over its rows of the outer product of (1, *statistics)."""
     width = len(STATISTICS) + 1
 
-    def partial_sums(batches: Batches) -> Batches:
-        sums = np.zeros((2, width, width))
-        for batch in batches:
-            points = np.insert(_matrix(batch["statistics"]), 0, 1, axis=1)
-            for label in (0, 1):
-                own = points[batch["label"].to_numpy() == label]
-                sums[label] += np.einsum("ij,ik->jk", own, own)
-        if sums.any():
-            yield pa.record_batch({"cell": np.arange(sums.size), "amount": sums.ravel()})
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        points = np.insert(_matrix(batch["statistics"]), 0, 1, axis=1)
+        classes = [points[batch["label"].to_numpy() == label] for label in (0, 1)]
+        return np.array([np.einsum("ij,ik->jk", own, own) for own in classes])
 
     labelled = examples.select("statistics", "label").where(F.col("label").isin(0, 1))
-    cells = map_batches(labelled, partial_sums, "cell long, amount double")
-    moments = np.zeros((2, width, width))
-    for cell, amount in cells.groupBy("cell").sum("amount").collect():
-        moments.flat[cell] = amount
-    return moments
+    return sum_arrays(labelled, tally, (2, width, width))
 
 
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

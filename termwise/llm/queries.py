@@ -8,9 +8,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm import decontamination, packing, quality, sharding, tokenizing
+from termwise.llm import (
+    decontamination,
+    packing,
+    pii,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    spans,
+    tokenizing,
+    warc,
+)
+from termwise.llm.pii_candidates import KINDS
 from termwise.llm.texts import utf8
-from termwise.sources.workspace import materialize
+from termwise.sources.workspace import materialize, new_folder
 
 SHARDS = 16
 SEQUENCE_TOKENS = 1024
@@ -26,6 +38,41 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages, and describe each capture as it is assembled from the archives."""
+    archives = new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    noted_id = F.regexp_extract(F.col("payload").cast("string"), r"page-id: (\S+)", 1)
+    records = warc.read_records(spark, archives).select(
+        "record_id",
+        "type",
+        "concurrent_to",
+        "refers_to",
+        F.when(F.col("type") == "metadata", noted_id.try_cast("long")).alias("page_id"),
+        F.length("payload").cast("long").alias("bytes"),
+        F.when(F.col("type") == "response", F.sha1("payload")).alias("digest"),
+    )
+    captures = warc.assemble_captures(records).selectExpr(
+        "get(metadata, 0).page_id as page_id",
+        "coalesce(original.bytes, response.bytes) as payload_bytes",
+        "coalesce(original.digest, response.digest) as payload_digest",
+        "response.type as record_type",
+        "coalesce(response.refers_to, response.record_id) as stored_as",
+        "size(requests) as n_requests",
+    )
+    captures = materialize(captures, "captures")
+    responses = captures.where("record_type = 'response'")
+    stored_pages = responses.groupBy("stored_as").agg(F.max("page_id").alias("stored_page"))
+    return captures.join(materialize(stored_pages, "responses"), "stored_as", "left").selectExpr(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "if(record_type = 'revisit', stored_page, null) as refers_to",
+        "n_requests",
+    )
+
+
 def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot, in shards of equal row counts and equal source mixture."""
     documents = read_table(spark, folder, "documents").select(
@@ -47,6 +94,24 @@ def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What goes from each document, and what stays, when every repeated 200 bytes are removed."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents).select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        spans.total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in a ten-word phrase of a benchmark item."""
     found = decontamination.find_contamination(
@@ -68,6 +133,26 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read_table(spark, folder, "documents"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: what the rules count, and all spans with the model's."""
+
+    def of_kind(found: str, kind: str) -> Column:
+        return F.filter(found, lambda span: span["kind"] == kind)
+
+    def listed(found: str) -> Column:
+        by_kind = F.concat(*(of_kind(found, kind) for kind in KINDS))
+        named = F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    found = pii.find_pii(read_table(spark, folder, "documents"), pii.default_model(spark))
+    return found.withColumn("base", F.filter("pii", lambda span: span["by_rule"])).select(
+        "doc_id",
+        *(F.size(of_kind("base", kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("pii").alias("spans"),
+    )
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context limit."""
     vocabulary = tokenizing.Vocabulary.load(COUNTING_TOKENIZER)

@@ -2,29 +2,19 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.sources.files import Location
-from termwise.sources.workspace import new_folder
+from termwise.tasks import supply_library
 
 SLICE_BYTES = 1 << 20
 
-Batches = Iterator[pa.RecordBatch]
-
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 @dataclass(frozen=True)
 class Texts:
@@ -125,24 +115,3 @@ def per_text(
         return pa.concat_arrays([compute(Texts.of(column[rows])) for rows in slices])
 
     return F.arrow_udf(over_slices, returns)(utf8(text))
-
-
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a function that uses this library."""
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors once, so they need not have it installed."""
-    package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'library')}.zip"
-    Location(spark, path).write(content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
