@@ -31,11 +31,6 @@ class Location:
         matches = self._files.globStatus(self._path) or []
         return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
-    def size(self) -> tuple[int, int]:
-        """The number of files here and below, and their bytes."""
-        summary = self._files.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
-
     def touch(self) -> None:
         """Create an empty file, which readers see either whole or not at all."""
         self._files.create(self._path, False).close()
@@ -48,22 +43,29 @@ class Location:
         finally:
             stream.close()
 
+    def read(self) -> bytes:
+        """The whole of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def rename(self, target: Location) -> None:
         if not self._files.rename(self._path, target._path):
             raise StoreError(f"cannot rename {self} to {target}")
 
-    def fingerprint(self) -> tuple[str, int, int] | None:
-        """Path, size and time of the first data file here, or None if there is none."""
-        return self._first_file(self._path) if self.exists() else None
+    def data_files(self) -> Iterator[tuple[str, int, int]]:
+        """Path, size and time of the data files here and below, fetched as far as they are used."""
+        return self._data_files(self._path) if self.exists() else iter(())
 
-    def _first_file(self, path: JavaObject) -> tuple[str, int, int] | None:
+    def _data_files(self, path: JavaObject) -> Iterator[tuple[str, int, int]]:
         entries = self._files.listStatusIterator(path)
         while entries.hasNext():
             entry = entries.next()
             if entry.getPath().getName().startswith(("_", ".")):
                 continue
             if entry.isFile():
-                return entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
-            if found := self._first_file(entry.getPath()):
-                return found
-        return None
+                yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+            else:
+                yield from self._data_files(entry.getPath())

@@ -6,9 +6,10 @@ import copy
 import operator
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import cached_property, lru_cache, reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from termwise.config import WINTER_2021, ReportConfig
 from termwise.errors import SourceError
@@ -17,6 +18,7 @@ from termwise.sources import schemas
 from termwise.sources.advisor_rules import AdvisorRules
 from termwise.sources.calendar import TermCalendar
 from termwise.sources.files import Location
+from termwise.sources.inventory import arrivals_checked, checked_state, digest_of
 
 CATALOG_PREFIX = "catalog:"
 
@@ -98,6 +100,10 @@ class Records:
         """A table under its working names."""
         return self._prepared(table, self.raw(table), wanted)
 
+    def read_where(self, table: str, as_stored: Column) -> DataFrame:
+        """`read`, for the rows that pass a test of their stored columns, which the scan can use."""
+        return self._prepared(table, self.raw(table).where(as_stored), {})
+
     def table(self, table: str) -> DataFrame:
         """A table under its stored names."""
         return _cleaned(table, self.raw(table), rename=False)
@@ -119,22 +125,28 @@ class Records:
         if self.source.startswith(CATALOG_PREFIX):
             rows = _conformed(table, reader.table(self._catalog_name(table)))
         else:
-            path = self._checked_path(table)
-            if not Location(self.spark, path).is_folder():
+            path, reader = self._checked_path(table), reader.schema(schemas.ddl(table))
+            if Location(self.spark, path).is_folder():
+                rows = reader.parquet(path).unionByName(arrivals_checked(self.spark, table, path))
+            else:
                 # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-                path = f"{self.source}/{{{table}.parquet}}"
-            rows = reader.schema(schemas.ddl(table)).parquet(path)
+                rows = reader.parquet(f"{self.source}/{{{table}.parquet}}")
         return self._prepared(table, rows, wanted)
 
     def state(self, table: str) -> object:
-        """A value that changes when a table's files do, so that a job can tell what is stale."""
+        """A value that changes when any file of a table does, so a job can tell what is stale."""
         # A frame, or a table that does not say which files it has, must be taken to have changed.
         if table in self._frames:
             return uuid.uuid4()
-        if self.source.startswith(CATALOG_PREFIX):
-            return sorted(self.raw(table).inputFiles()) or uuid.uuid4()
-        files = Location(self.spark, self._checked_path(table))
-        return files.fingerprint(), files.size()
+        if not self.source.startswith(CATALOG_PREFIX):
+            return checked_state(self.spark, table, self._path(table))
+        name = self._catalog_name(table)
+        self.spark.catalog.refreshTable(name)
+        described = (f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))
+        try:
+            return digest_of(self.spark.table(name).select(*described).distinct())
+        except AnalysisException:
+            return uuid.uuid4()
 
     def _prepared(self, table: str, rows: DataFrame, wanted: Mapping[str, Wanted]) -> DataFrame:
         rows = _cleaned(table, _matching(table, rows, wanted), rename=True)
@@ -154,22 +166,12 @@ class Records:
             raise SourceError(f"source table {table} is missing: the catalog has no {name}")
         return name
 
-    def _checked_path(self, table: str) -> str:
-        path = f"{self.source}/{table}.parquet"
-        fingerprint = Location(self.spark, path).fingerprint()
-        if fingerprint is None:
-            raise SourceError(f"source table {table} is missing: no data files at {path}")
-        _check_files(self.spark, table, path, fingerprint)
-        return path
-
-
-@lru_cache(maxsize=256)
-def _check_files(spark: SparkSession, table: str, path: str, fingerprint: tuple) -> None:
-    """Reading with a declared schema fills a missing column with nulls, so look at a footer first.
+    def _path(self, table: str) -> str:
+        return f"{self.source}/{table}.parquet"
 
-    That takes a Spark job, which is not repeated while the table's fingerprint stays the same.
-    """
-    schemas.check_schema(table, spark.read.parquet(path).schema)
+    def _checked_path(self, table: str) -> str:
+        checked_state(self.spark, table, self._path(table))
+        return self._path(table)
 
 
 def _all_conformed(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -140,14 +140,20 @@ def stored_names(table: str) -> dict[str, str]:
     return {field.name: field.stored_name for field in TABLES[table]}
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Name every declared column that `found` lacks or mistypes. Extra columns are fine."""
+def check_schema(table: str, found: StructType, file: str = "") -> None:
+    """Name every declared column that `found` lacks or mistypes. Extra columns are fine.
+
+    The schema of a single `file` need not have the columns that name its folders.
+    """
     types = {field.name.lower(): field.dataType.simpleString() for field in found}
     problems = []
     for column, declared, _ in TABLES[table]:
+        if f"/{column}=" in file.lower():
+            continue
         if column not in types:
             problems.append(f"column {column} is missing")
         elif types[column] not in (declared, *_ALSO_ACCEPTED.get(declared, ())):
             problems.append(f"column {column} is {types[column]}, expected {declared}")
     if problems:
-        raise SourceError(f"source table {table}: {'; '.join(problems)}")
+        place = f"{table}, file {file}" if file else table
+        raise SourceError(f"source table {place}: {'; '.join(problems)}")

@@ -114,9 +114,19 @@ def add_file(folder, table, rows):
         columns[stored_name] = pa.array(values, ARROW_TYPES[type_])
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    file = path / f"{uuid.uuid4().hex}.parquet"
-    pq.write_table(pa.table(columns), file)
-    return file
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.table(columns), path / "_arriving")
+    return (path / "_arriving").rename(path / f"{uuid.uuid4().hex}.parquet")
+
+
+def same_size_correction(file, old, new):
+    """Store a file uncompressed, and return a function that changes a text value within it."""
+    pq.write_table(pq.read_table(file), file, compression="none")
+    return lambda: file.write_bytes(file.read_bytes().replace(old.encode(), new.encode()))
+
+
+def drop_column(file, column):
+    pq.write_table(pq.read_table(file).drop_columns(column), file)
 
 
 def write_source(folder, **tables):

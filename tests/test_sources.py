@@ -3,6 +3,7 @@
 import tempfile
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +18,14 @@ from termwise.sources.advisor_rules import MAX_RULES
 from termwise.sources.calendar import Term, TermCalendar
 from termwise.sources.workspace import materialize, shared_folder
 from termwise.streaming.enrollments import stream_latest_enrollment
-from tests.building import calendar, enrollment, student
+from tests.building import (
+    add_file,
+    calendar,
+    drop_column,
+    enrollment,
+    same_size_correction,
+    student,
+)
 from tests.comparing import assert_rows, rows_of
 
 
@@ -84,6 +92,38 @@ def test_a_replaced_table_is_checked_again(spark, tmp_path):
         Records(spark, tmp_path).members()
 
 
+@pytest.mark.parametrize("faulty", range(3))
+def test_any_file_that_lacks_a_column_is_named(spark, source, faulty):
+    folder = source()
+    files = sorted(add_file(folder, "enrollment_table", [enrollment(pidm)]) for pidm in range(3))
+    assert Records(spark, folder).enrollments().count() == 3
+    drop_column(files[faulty], "enr_term_code")
+    for open_table in (Records.read, Records.stream):
+        with pytest.raises(SourceError, match=f"{files[faulty].name}: column enr_term_code is miss"):
+            open_table(Records(spark, folder), "enrollment_table")
+
+
+def test_a_mistyped_file_in_a_partition_folder_is_named(spark, tmp_path):
+    for name, pidms in [("hp3_term_code=202090/a", [1]), ("hp3_term_code=202110/b [1] 5%", ["2"])]:
+        file = tmp_path / "hp3_table.parquet" / name
+        file.parent.mkdir(parents=True)
+        pq.write_table(pa.table({"hp3_pidm": pidms}), file)
+    with pytest.raises(SourceError, match="202110/b.*: column hp3_pidm is string, expected bigint$"):
+        Records(spark, tmp_path).members()
+
+
+def test_a_catalog_tables_state_follows_each_of_its_files(spark, source):
+    folder = source()
+    correct = same_size_correction(add_file(folder, "student_table", [student(1)]), "Ada", "Eve")
+    spark.sql("CREATE DATABASE corrections")
+    spark.catalog.createTable("corrections.student_table", f"{folder}/student_table.parquet")
+    state = partial(Records(spark, "catalog:corrections").state, "student_table")
+    before = state()
+    assert state() == before
+    correct()
+    assert state() != before
+
+
 def test_narrower_numbers_and_extra_columns_are_accepted(spark, tmp_path):
     columns = {"note": ["x"], "hp3_term_code": pa.array([202110], pa.int32()), "hp3_pidm": [1]}
     pq.write_table(pa.table(columns), tmp_path / "hp3_table.parquet")
