@@ -82,6 +82,12 @@ class ReportConfig:
         spellings = dict(self.partnership_spellings)
         return tuple(spellings.get(name, name) for name in partnerships)
 
+    def as_written(self, partnerships: Iterable[str]) -> tuple[str, ...]:
+        """Every spelling in the source that is read as one of the partnerships of a rule."""
+        meant, spellings = self.respelled(partnerships), dict(self.partnership_spellings)
+        names = dict.fromkeys([*meant, *spellings])
+        return tuple(name for name in names if spellings.get(name, name) in meant)
+
     def corrected(self) -> ReportConfig:
         """The same report with its misspellings, band gaps and graduate level code repaired."""
         return replace(

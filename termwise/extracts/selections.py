@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from termwise import codes
 from termwise.config import WINTER_2021, ReportConfig
-from termwise.functions.standing import is_transfer
+from termwise.functions.choices import one_of
 from termwise.functions.terms import season_digits
 from termwise.operators.history import STUDENT_TERM, keyed
 from termwise.operators.relational import latest_rows
 from termwise.operators.students import career_registrations, undergraduate_standings
 from termwise.sources.records import Records
+from termwise.sources.schemas import stored_names
 
 # A load outside these billed hours needs an advisor's approval.
 LEAST_HOURS, MOST_HOURS = 6, 18
@@ -63,16 +64,19 @@ def transfer_enrollments(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:
     """Enrollments under one of the transfer partnerships."""
-    enrollments = Records(spark, source, config).enrollments()
-    return enrollments.where(is_transfer(config)).select(*STUDENT_TERM, "partnership")
+    transfer = config.as_written(config.transfer_partnerships)
+    enrollments = Records(spark, source, config).enrollments(partnership=transfer)
+    return enrollments.select(*STUDENT_TERM, "partnership")
 
 
 def non_transfer_enrollments(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:
     """Enrollments under some other partnership; a missing partnership is not known to be one."""
-    enrollments = Records(spark, source, config).enrollments()
-    return enrollments.where(~is_transfer(config)).select(*STUDENT_TERM, "partnership")
+    ruled_out = ["", *config.as_written(config.transfer_partnerships)]
+    other = ~one_of(stored_names("enrollment_table")["partnership"], ruled_out)
+    enrollments = Records(spark, source, config).read_where("enrollment_table", other)
+    return enrollments.select(*STUDENT_TERM, "partnership")
 
 
 def sophomore_standings(
@@ -88,8 +92,10 @@ def incomplete_enrollments(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:
     """Enrollments that lack a program, a coach or billed hours."""
-    enrollments = Records(spark, source, config).enrollments()
-    incomplete = enrollments.where(F.isnull("program") | F.isnull("coach") | F.isnull("hours"))
+    stored = stored_names("enrollment_table")
+    program, coach, hours = (F.col(stored[name]) for name in ("program", "coach", "hours"))
+    lacking = program.isNull() | (program == "") | coach.isNull() | (coach == "") | hours.isNull()
+    incomplete = Records(spark, source, config).read_where("enrollment_table", lacking)
     return incomplete.select(*STUDENT_TERM, "program", "coach", "hours")
 
 
@@ -116,7 +122,7 @@ def last_snapshots(
 ) -> DataFrame:
     """Each student's most recent credit snapshots at each level, keeping ties."""
     snapshots = keyed(Records(spark, source, config).snapshots()).drop("term_gpa")
-    return latest_rows(snapshots, ["pidm", "level_code"], "term_code")
+    return latest_rows(snapshots, ["pidm", "level_code"], "term_code", nullable=["level_code"])
 
 
 def latest_applications(

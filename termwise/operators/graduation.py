@@ -10,7 +10,7 @@ from termwise.config import ReportConfig
 from termwise.functions.choices import first_match, lookup
 from termwise.functions.standing import is_pathways, is_transfer, or_zero, terms_needed
 from termwise.functions.text import joined
-from termwise.operators.history import keyed
+from termwise.operators.history import STUDENT_TERM, keyed
 from termwise.operators.relational import stack
 from termwise.sources.records import Records
 
@@ -43,6 +43,18 @@ def current_bills(records: Records) -> DataFrame:
     return current.where("hours is not null").select("pidm", "term_desc", "hours")
 
 
+def billed_students_snapshots(records: Records) -> DataFrame:
+    """The prior snapshots that can count toward a degree: each billed student's last, with ties."""
+    snapshots = prior_snapshots(records)
+    billed = current_bills(records).selectExpr("pidm", "true as billed")
+    last_terms = (
+        stack(snapshots.drop("credits"), billed)
+        .groupBy("pidm")
+        .agg(F.max("term_code").alias("term_code"), F.max("billed").alias("billed"))
+    )
+    return snapshots.join(last_terms.where("billed"), STUDENT_TERM, "left_semi")
+
+
 def graduation_evidence(records: Records) -> DataFrame:
     """One row per student with an award this year, a pending application or enough credits.
 
@@ -78,7 +90,7 @@ def _lookup_answers(records: Records) -> DataFrame:
         reporting_awards(records).withColumn("lookup", F.lit(AWARD)),
         open_applications(records).withColumn("lookup", F.lit(APPLICATION)),
         current_bills(records).withColumns({"lookup": F.lit(ON_TRACK), "credits": needed}),
-        prior_snapshots(records).withColumnRenamed("term_code", "snapshot_term"),
+        billed_students_snapshots(records).withColumnRenamed("term_code", "snapshot_term"),
     )
     most_first = Window.partitionBy("pidm").orderBy(F.desc("credits"))
     whole_student = most_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
@@ -27,27 +26,31 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` on all of its columns, nulls being equal."""
-    return _filter_by_keys(rows, keys, "left_semi")
+    return _filter_by_keys(rows, keys, "left_semi", keys.columns)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `with_keys` leaves out."""
-    return _filter_by_keys(rows, keys, "left_anti")
+    return _filter_by_keys(rows, keys, "left_anti", keys.columns)
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    equal = (F.equal_null(name, f"_key_{name}") for name in keys.columns)
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, nullable: Sequence[str]) -> DataFrame:
+    equal = (f"`{name}` {'<=>' if name in nullable else '='} `_key_{name}`" for name in keys.columns)
     renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-    return rows.join(renamed, reduce(operator.and_, equal), how)
+    return rows.join(renamed, F.expr(" and ".join(equal)), how)
 
 
-def latest_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def latest_rows(
+    rows: DataFrame, key: Sequence[str], order: str, nullable: Sequence[str] = ()
+) -> DataFrame:
     """Every row at its key's highest `order`, ties and copies included.
 
     A ranking window would put all of a key's tied rows in one task. Here the maximum is a combined
-    aggregate, and the join back to it is one whose hot partitions Spark can split.
+    aggregate, and the join back to it is one whose hot partitions Spark can split. Null is a value
+    only in the `nullable` columns, as a null-safe key keeps a bucketed table from joining in place.
     """
-    return with_keys(rows, rows.groupBy(*key).agg(F.max(order).alias(order)))
+    highest = rows.groupBy(*key).agg(F.max(order).alias(order))
+    return _filter_by_keys(rows, highest, "left_semi", nullable)
 
 
 def latest_values(

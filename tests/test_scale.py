@@ -4,6 +4,13 @@ import re
 
 import pytest
 
+from termwise import WINTER_2021, Records
+from termwise.extracts.selections import (
+    incomplete_enrollments,
+    non_transfer_enrollments,
+    transfer_enrollments,
+)
+from termwise.functions.standing import is_transfer
 from termwise.plans.enrollment import latest_enrollment
 from termwise.plans.graduation import on_track_completers
 from termwise.plans.roster import graduation_forecast, roster_lookup_conflicts, student_roster
@@ -45,6 +52,32 @@ def test_the_rosters_filters_and_columns_reach_the_scans(spark, sample):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (transfer_enrollments, r"\[In\(enr_partnership_type, \[Day Time"),
+        (non_transfer_enrollments, r"Not\(In\(enr_partnership_type, \[,Day Time"),
+        (incomplete_enrollments, r"IsNull\(enr_program_code\),EqualTo\(enr_program_code,\)"),
+    ],
+)
+@pytest.mark.parametrize("config", [WINTER_2021, WINTER_2021.corrected()], ids=["as is", "corrected"])
+def test_text_filters_reach_the_scan_and_keep_their_rows(spark, messy, query, pushed, config):
+    result = query(spark, messy, config)
+    assert re.search(f"PushedFilters: .*{pushed}", plan_of(result))
+    after_cleaning = {
+        transfer_enrollments: is_transfer(config),
+        non_transfer_enrollments: ~is_transfer(config),
+        incomplete_enrollments: "program is null or coach is null or hours is null",
+    }
+    expected = Records(spark, messy, config).enrollments().where(after_cleaning[query])
+    assert_rows(result, expected.select(*result.columns).collect())
+
+
+def test_latest_enrollments_join_on_plain_keys(spark, sample):
+    with settings_of(spark, AS_IF_LARGE):
+        assert "coalesce(" not in plan_of(latest_enrollment(spark, sample))
+
+
 def test_a_report_on_the_roster_reads_only_what_it_needs(spark, sample):
     read = " ".join(re.findall("ReadSchema: .*", plan_of(graduation_forecast(spark, sample))))
     assert "enr_college_code" in read
