@@ -14,15 +14,18 @@ from termwise.operators.changes import (
     ENROLLMENT_KEY,
     changed_students,
     deciding_changes,
+    later_changes,
     narrowed_to,
     rejection,
+    with_applied_changes,
 )
 from termwise.operators.history import STUDENT_TERM, keyed, versions
 from termwise.operators.roster import ROSTER_TABLES, build_roster
 from termwise.session import run_together
 from termwise.sources.calendar import TermCalendar
+from termwise.sources.partitioned import KeyedTable, by_student
 from termwise.sources.records import Records
-from termwise.sources.store import KeyedTable, StoredTable, stamp_of
+from termwise.sources.store import StoredTable, stamp_of
 from termwise.sources.workspace import new_folder
 
 
@@ -31,42 +34,43 @@ class EnrollmentStore:
 
     A changed key remembers the log position that it reflects, and a deleted key stays as a marker
     that readers do not see. A change applies only if it is later than that, so neither a redelivery
-    nor a straggler can undo anything.
+    nor a straggler can undo anything. The table is partitioned by term, and a merge reads and
+    compacts only the terms that it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.rows = KeyedTable(spark, f"{path}/enrollments", ENROLLMENT_KEY)
+        self.rows = KeyedTable(spark, f"{path}/enrollments", ENROLLMENT_KEY, "enr_term_code")
         self.rejected = KeyedTable(spark, f"{path}/rejected_changes", ["chg_id"])
 
-    def seed(self, enrollments: DataFrame) -> None:
-        """Start from a copy of `enrollments`, unless the store has been started before."""
+    def seed(self, enrollments: DataFrame, stamp: str) -> None:
+        """Start from a copy of `enrollments`, unless the store already rests on the same `stamp`.
+
+        A store that rests on another copy is seeded afresh, and keeps the changes merged so far.
+        """
+        unchanged = ["bigint(null) as chg_id", "string(null) as chg_op", "0 as merge_no"]
+        rows = enrollments.selectExpr("*", *unchanged)
         if not self.rows.exists():
-            unchanged = ["bigint(null) as chg_id", "string(null) as chg_op", "0 as merge_no"]
-            self.rows.publish(enrollments.selectExpr("*", *unchanged), "0")
+            self.rows.publish(rows, f"{stamp}-0")
+        elif self._seed_stamp() != stamp:
+            self.rows.publish(with_applied_changes(rows, self.rows.read()), f"{stamp}-{self.merges()}")
 
     def merges(self) -> int:
         """How many batches have been merged."""
-        return int(self.rows.last_label())
+        return int(self.rows.last_label().rpartition("-")[2])
 
     def merge(self, changes: DataFrame, calendar: TermCalendar) -> None:
         """Apply a batch of changes, and quarantine those that are invalid with their `reason`."""
         merge_no = self.merges() + 1
-        applied = self.rows.read().where("chg_id is not null")
-        positions = applied.selectExpr(*ENROLLMENT_KEY, "chg_id as applied_id")
-        later = (
-            deciding_changes(changes, calendar)
-            .join(positions, ENROLLMENT_KEY, "left")
-            .where("applied_id is null or chg_id > applied_id")
-            .withColumn("merge_no", F.lit(merge_no))
-            .select(*applied.columns)
-        )
+
+        def apply() -> None:
+            stored = self.rows.read(self.rows.partitions_of(changes))
+            later = later_changes(deciding_changes(changes, calendar), stored)
+            later = later.withColumn("merge_no", F.lit(merge_no)).select(*stored.columns)
+            self.rows.upsert(later, label=f"{self._seed_stamp()}-{merge_no}")
+
         invalid = changes.withColumn("reason", rejection(calendar)).dropna(subset="reason")
-        writes = [
-            lambda: self.rows.upsert(later, label=str(merge_no)),
-            lambda: self.rejected.upsert(invalid.distinct()),
-        ]
-        run_together(self.spark, writes)
+        run_together(self.spark, [apply, lambda: self.rejected.upsert(invalid.distinct())])
 
     def students_changed_after(self, merge_no: int) -> DataFrame:
         """The `pidm` of everyone whose enrollments a later merge has touched."""
@@ -76,6 +80,9 @@ class EnrollmentStore:
         live = self.rows.read().where(~F.col("chg_op").eqNullSafe(codes.DELETE))
         return live.drop("chg_id", "chg_op", "merge_no")
 
+    def _seed_stamp(self) -> str:
+        return self.rows.last_label().rpartition("-")[0]
+
 
 def enrollment_upsert(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021, output: str | None = None
@@ -87,7 +94,7 @@ def enrollment_upsert(
 
 def _merged_store(records: Records, output: str) -> EnrollmentStore:
     store = EnrollmentStore(records.spark, output)
-    store.seed(records.table("enrollment_table"))
+    store.seed(records.table("enrollment_table"), stamp_of(records.state("enrollment_table")))
     store.merge(records.table("enrollment_changes"), records.calendar)
     return store
 
@@ -99,13 +106,13 @@ def roster_incremental_refresh(
 
     The first run stores the roster of the source as it stands. The roster notes the last merge that
     it reflects, so a rerun after a stop catches up and a replay finds nothing to do. It is rebuilt
-    whole only if something else has changed: another table, the rules or the current term.
+    whole only if something else has changed: a source table, the rules or the current term.
     """
     records = Records(spark, source, config)
     output = output or new_folder(spark, "live-roster")
-    roster = KeyedTable(spark, f"{output}/roster", ["pidm"])
-    others = [records.state(table) for table in ROSTER_TABLES if table != "enrollment_table"]
-    basis = stamp_of(others, records.calendar.current, replace(config, as_of=date.min))
+    roster = KeyedTable(spark, f"{output}/roster", ["pidm"], by_student())
+    sources = [records.state(table) for table in ROSTER_TABLES]
+    basis = stamp_of(sources, records.calendar.current, replace(config, as_of=date.min))
 
     def seed_roster() -> None:
         if not roster.exists():

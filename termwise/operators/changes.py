@@ -58,6 +58,23 @@ def apply_changes(enrollments: DataFrame, deciding: DataFrame) -> DataFrame:
     return written.unionByName(enrollments.join(deciding, ENROLLMENT_KEY, "left_anti"))
 
 
+def later_changes(
+    deciding: DataFrame, stored: DataFrame, key: list[str] = ENROLLMENT_KEY
+) -> DataFrame:
+    """The deciding changes that come after the `chg_id`, if any, that their stored key reflects."""
+    positions = stored.where("chg_id is not null").selectExpr(*key, "chg_id as applied_id")
+    later = deciding.join(positions, key, "left").where("applied_id is null or chg_id > applied_id")
+    return later.drop("applied_id")
+
+
+def with_applied_changes(
+    seed: DataFrame, stored: DataFrame, key: list[str] = ENROLLMENT_KEY
+) -> DataFrame:
+    """A new starting table, except for the stored keys that already reflect a `chg_id`."""
+    applied = stored.where("chg_id is not null")
+    return applied.unionByName(seed.join(applied, key, "left_anti"))
+
+
 def changed_students(changes: DataFrame) -> DataFrame:
     """The distinct `pidm` of some changes, stored so that joins to them know how many they are."""
     return materialize(changes.selectExpr("enr_pidm as pidm").distinct(), "changed-students")

@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termwise.errors import StoreError
-from termwise.operators.relational import latest_rows, stack, with_keys, without_keys
 from termwise.sources.files import Location
 
-# A version holds the whole table, rows added to it, or new rows for some of its keys.
-FULL, ADDED, CHANGES = "full", "added", "changes"
+# The kind of version that holds a whole table.
+FULL = "full"
 
 
 class Version(NamedTuple):
@@ -57,18 +56,19 @@ class VersionedFolder:
         """The label of the newest version, which tells a restarted job how far it had come."""
         return newest.label if (newest := self.newest()) else None
 
+    def published(self) -> Version:
+        """The newest version, which must exist."""
+        if (newest := self.newest()) is None:
+            raise StoreError(f"nothing has been published at {self.path}")
+        return newest
+
     def live(self) -> list[Version]:
-        """The newest full version and those committed after it."""
-        needed = []
-        for version in self._newest_first():
-            needed.append(version)
-            if version.kind == FULL:
-                return needed[::-1]
-        raise StoreError(f"nothing has been published at {self.path}")
+        """The versions that a new reader opens."""
+        return [self.published()]
 
     def superseded(self) -> list[Version]:
         """The versions that no new reader will open."""
-        return self.versions()[: -len(self.live())]
+        return sorted(set(self.versions()) - set(self.live()))
 
     def commit(self, write: Callable[[str], None], label: str = "", kind: str = FULL) -> Version:
         """Let `write` fill a new folder, and make that the newest version unless it raises."""
@@ -89,7 +89,7 @@ class VersionedFolder:
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table that is replaced as a whole or appended to."""
+    """A Parquet table that is replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         super().__init__(spark, path)
@@ -113,74 +113,22 @@ class StoredTable(VersionedFolder):
         self._schema = rows.schema
         return version
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        self.commit(rows.write.parquet, label, ADDED if self.exists() else FULL)
-        self._schema = rows.schema
-
-    def compact(self) -> None:
-        """Fold the live versions into one, keeping the newest label."""
-        self.publish(self.read(), self.last_label())
-
     def read(self) -> DataFrame:
-        live = self.live()
-        if any(version.kind == CHANGES for version in live):
-            raise StoreError(f"{self.path} has upserts, so it must be read as a KeyedTable")
-        return self._read(*live)
-
-    def _read(self, *versions: Version) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(versions[0].path).schema
-        return self.spark.read.schema(self._schema).parquet(*(each.path for each in versions))
+        version = self.published()
+        if version.kind != FULL:
+            raise StoreError(f"{self.path} must be read as a PartitionedTable or a KeyedTable")
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(version.path)
 
+    def show_as(self, name: str) -> None:
+        """Point a catalog view at the newest version, in one step, for readers without this code."""
+        view = ".".join(map(_quoted, name.split(".")))
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.{_quoted(self.published().path)}")
 
-class KeyedTable(StoredTable):
-    """A stored table whose rows can be replaced key by key. A key may have several rows.
 
-    An upsert writes only the keys it changes, and reading lays those over the last full version.
-    After `max_changes` upserts the two are folded into a new full version.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        schema: StructType | None = None,
-        max_changes: int = 16,
-    ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self.max_changes = max_changes
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows beside those that their keys already have."""
-        if self.exists():
-            rows = rows.unionByName(with_keys(self.read(), rows.select(*self.key).distinct()))
-        self.upsert(rows, label=label)
-
-    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, label: str = "") -> None:
-        """Make `rows` the only rows of their keys; other keys in `cleared` are left with none."""
-        if not self.exists():
-            self.publish(rows, label)
-            return
-        changes = rows.withColumn("_cleared", F.lit(False))
-        if cleared is not None:
-            changes = stack(changes, cleared.select(*self.key, F.lit(True).alias("_cleared")))
-        self.commit(changes.write.parquet, label, CHANGES)
-        if len(self.live()) > self.max_changes:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        full, *later = self.live()
-        rows = self._read(full)
-        if not later:
-            return rows
-        reader = self.spark.read.schema(StructType(list(rows.schema)).add("_cleared", "boolean"))
-        parts = [reader.parquet(v.path).withColumn("_version", F.lit(v.number)) for v in later]
-        changes = stack(*parts)
-        newest = latest_rows(changes, self.key, "_version") if len(later) > 1 else changes
-        replacements = newest.where("not _cleared").select(*rows.columns)
-        return without_keys(rows, changes.select(*self.key).distinct()).unionByName(replacements)
+def _quoted(name: str) -> str:
+    return "`{}`".format(name.replace("`", "``"))
 
 
 def stamp_of(*inputs: object) -> str:

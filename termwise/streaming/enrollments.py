@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from termwise import codes
 from termwise.config import WINTER_2021, ReportConfig
 from termwise.functions.standing import or_zero
-from termwise.operators.changes import deciding_changes
+from termwise.operators.changes import deciding_changes, later_changes, with_applied_changes
 from termwise.operators.enrollment import REPORT_NAMES, profiles
 from termwise.operators.history import STUDENT_TERM, keyed
-from termwise.operators.relational import latest_rows, stack
-from termwise.sources.calendar import TermCalendar
+from termwise.operators.relational import latest_rows
+from termwise.sources.partitioned import STUDENT_BUCKETS, KeyedTable, by_student
 from termwise.sources.records import Records
 from termwise.sources.schemas import CREDIT_TOTAL
-from termwise.sources.store import KeyedTable, StoredTable
+from termwise.sources.store import StoredTable, stamp_of
 from termwise.sources.workspace import new_folder
-from termwise.streaming.live import LiveTable
+from termwise.streaming.live import LiveTable, computed_once
 
 
 def stream_latest_enrollment(
@@ -29,22 +29,24 @@ def stream_latest_enrollment(
     return live_latest_enrollment(arriving, output).catch_up()
 
 
-def live_latest_enrollment(arriving: DataFrame, output: str) -> LiveTable:
+def live_latest_enrollment(
+    arriving: DataFrame, output: str, buckets: int = STUDENT_BUCKETS
+) -> LiveTable:
     """The distinct rows at each student's highest term.
 
     A student can have any number of tied rows, too many for one entry of stream state, so the
-    stored table is the state: each batch is merged with the stored rows of the students it names.
-    Merging the same batch twice changes nothing.
+    stored table is the state: each batch is merged with the stored rows of the students it names,
+    which are read from just their `buckets`. Merging the same batch twice changes nothing.
     """
     spark = arriving.sparkSession
     rows = profiles(arriving).withColumnsRenamed(REPORT_NAMES)
-    table = KeyedTable(spark, f"{output}/table", ["pidm"], rows.schema)
+    table = KeyedTable(spark, f"{output}/table", ["pidm"], by_student(buckets))
 
     def merge(batch: DataFrame, _: int) -> None:
-        if table.exists():
-            named = batch.select("pidm").distinct()
-            batch = batch.unionByName(table.read().join(named, "pidm", "left_semi"))
-        table.upsert(latest_rows(batch.distinct(), ["pidm"], "termcode"))
+        with computed_once(batch):
+            known = batch.unionByName(table.rows_of(batch)) if table.exists() else batch
+            with computed_once(known.distinct()) as merged:
+                table.upsert(latest_rows(merged, ["pidm"], "termcode"))
 
     return LiveTable(spark, output, rows.writeStream.foreachBatch(merge), table.read)
 
@@ -53,58 +55,55 @@ def stream_enrollment_headcount(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021, output: str | None = None
 ) -> DataFrame:
     """Live headcount and billed hours per term and campus, under inserts, updates and deletes."""
-    records = Records(spark, source, config)
-    changes = records.stream("enrollment_changes")
     output = output or new_folder(spark, "headcount")
-    return live_headcount(records.enrollments(), changes, records.calendar, output).catch_up()
+    return live_headcount(Records(spark, source, config), output).catch_up()
 
 
-def live_headcount(
-    enrollments: DataFrame, changes: DataFrame, calendar: TermCalendar, output: str
-) -> LiveTable:
-    """Totals that start from `enrollments` and follow a stream of `changes`.
+def live_headcount(records: Records, output: str) -> LiveTable:
+    """Totals that start from the enrollment table and follow the stream of its changes.
 
-    Stream state holds the deciding change of each student and term. A second stored table holds
-    the seats that each of those has been counted with, so a batch adjusts the totals by taking out
-    the old seats of the keys it touches and putting in the new ones.
+    A second stored table, partitioned by term, holds each student's seats and the position of the
+    change that they reflect. A batch applies its later changes there and adds up the terms that it
+    names again, so it reads no other term and can be replayed. If the enrollment table has changed
+    since the last start, the seats are seeded afresh and the changes so far stay in force.
     """
-    spark = changes.sparkSession
-    seats = KeyedTable(spark, f"{output}/seats", STUDENT_TERM)
+    spark, calendar = records.spark, records.calendar
+    seats = KeyedTable(spark, f"{output}/seats", STUDENT_TERM, "term_code")
     totals = StoredTable(spark, f"{output}/table")
-    if not seats.exists():
-        counted = keyed(enrollments).where(calendar.all.contains()).groupBy(*STUDENT_TERM, "campus")
-        seats.publish(counted.agg(F.max(or_zero("hours")).alias("billed_hours")))
-    if not totals.exists():
-        totals.publish(_summed(_signed(seats.read(), 1)))
-
-    def adjust(deciding: DataFrame, batch_id: int) -> None:
-        taken = deciding.where(F.col("chg_op") != codes.DELETE).select(
-            *STUDENT_TERM, "campus", or_zero("hours").alias("billed_hours")
+    seed = stamp_of(records.state("enrollment_table"), calendar.all.codes)
+    if seats.last_label() != seed:
+        enrolled = keyed(records.enrollments(term_code=calendar.all.codes))
+        rows = enrolled.groupBy(*STUDENT_TERM, "campus").agg(
+            F.max(or_zero("hours")).alias("billed_hours"), F.lit(None).cast("long").alias("chg_id")
         )
-        deciding.persist()
-        try:
-            # Totals go first and carry the batch number. A replay therefore either finds them
-            # done, or still finds the seats as they were before the batch.
-            if totals.last_label() != str(batch_id):
-                vacated = seats.read().join(deciding, STUDENT_TERM, "left_semi")
-                adjusted = stack(totals.read(), _signed(vacated, -1), _signed(taken, 1))
-                totals.publish(_summed(adjusted), str(batch_id))
-            seats.upsert(taken, cleared=deciding)
-        finally:
-            deciding.unpersist()
+        if seats.exists():
+            rows = with_applied_changes(rows, seats.read(), STUDENT_TERM)
+        seats.publish(rows, seed)
+    if totals.last_label() != seed:
+        totals.publish(_totals(seats.read()), seed)
+
+    def adjust(batch: DataFrame, _: int) -> None:
+        with computed_once(deciding_changes(batch, calendar, STUDENT_TERM)) as deciding:
+            if not (partitions := seats.partitions_of(deciding)):
+                return
+            # A deleted key keeps its position in the log, in a row without hours.
+            hours = F.when(F.col("chg_op") != codes.DELETE, or_zero("hours")).alias("billed_hours")
+            later = later_changes(deciding, seats.read(partitions), STUDENT_TERM)
+            seats.upsert(later.select(*STUDENT_TERM, "campus", hours, "chg_id"), label=seed)
+        untouched = totals.read().where(~seats.partition_number().isin(partitions))
+        totals.publish(untouched.unionByName(_totals(seats.read(partitions))).repartition(1), seed)
 
+    changes = records.stream("enrollment_changes")
     relevant = changes.select(*STUDENT_TERM, "chg_id", "chg_op", "campus", "hours")
-    writer = deciding_changes(relevant, calendar, STUDENT_TERM).writeStream.outputMode("update")
-    return LiveTable(spark, output, writer.foreachBatch(adjust), totals.read)
+    return LiveTable(spark, output, relevant.writeStream.foreachBatch(adjust), totals.read)
 
 
-def _signed(seats: DataFrame, sign: int) -> DataFrame:
-    return seats.withColumns({"students": F.lit(sign), "billed_hours": sign * seats.billed_hours})
-
-
-def _summed(parts: DataFrame) -> DataFrame:
-    totals = parts.groupBy("term_code", "campus").agg(
-        F.sum("students").alias("students"),
-        F.sum("billed_hours").cast(CREDIT_TOTAL).alias("billed_hours"),
+def _totals(seats: DataFrame) -> DataFrame:
+    return (
+        seats.where("billed_hours is not null")
+        .groupBy("term_code", "campus")
+        .agg(
+            F.count("*").alias("students"),
+            F.sum("billed_hours").cast(CREDIT_TOTAL).alias("billed_hours"),
+        )
     )
-    return totals.where("students > 0")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termwise.session import is_single_machine, set_defaults
-from termwise.sources.store import KeyedTable
+from termwise.sources.partitioned import KeyedTable
 
 # Used for a stream whose session has made no choice of its own.
 STATE_SETTINGS = {
@@ -51,17 +52,28 @@ class LiveTable:
         return self.read()
 
 
-def upserting(updates: DataFrame, output: str, key: Sequence[str]) -> LiveTable:
+def upserting(
+    updates: DataFrame, output: str, key: Sequence[str], partition: str | None = None
+) -> LiveTable:
     """Store a streaming aggregate by writing, in each batch, just the keys that it changed.
 
     The rows hold a key's whole new value, so a batch that is replayed after a stop does no harm.
     """
     spark = updates.sparkSession
-    table = KeyedTable(spark, f"{output}/table", key, updates.schema)
+    table = KeyedTable(spark, f"{output}/table", key, partition)
     writer = updates.writeStream.foreachBatch(lambda rows, _: table.upsert(rows))
     return LiveTable(spark, output, writer.outputMode("update"), table.read)
 
 
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch that is used several times. A part lost with its executor is computed again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
     """Adaptive execution cannot merge state partitions, so one machine gets one for each core."""
     cores = str(spark.sparkContext.defaultParallelism)

@@ -12,6 +12,7 @@ from termwise.config import WINTER_2021, ReportConfig
 from termwise.functions.choices import first_match
 from termwise.operators.history import keyed
 from termwise.operators.relational import stack
+from termwise.sources.partitioned import by_student
 from termwise.sources.records import Records
 from termwise.sources.workspace import new_folder
 from termwise.streaming.live import LiveTable, upserting
@@ -38,7 +39,7 @@ def live_thresholds(snapshots: DataFrame, thresholds: Sequence[int], output: str
         .groupBy("pidm", "threshold")
         .agg(first["term_code"].alias("term_code"), first["credits"].alias("credits"))
     )
-    return upserting(reached, output, ["pidm", "threshold"])
+    return upserting(reached, output, ["pidm", "threshold"], by_student())
 
 
 def stream_open_applications(
@@ -73,4 +74,4 @@ def live_applications(applications: DataFrame, awards: DataFrame, output: str) -
         .withColumn("applied_term", F.explode("applied"))
         .select("pidm", applied, awarded.alias("awarded_term"), status.alias("status"))
     )
-    return upserting(matched, output, ["pidm", "applied_term"])
+    return upserting(matched, output, ["pidm", "applied_term"], "applied_term")

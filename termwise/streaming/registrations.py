@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from termwise.operators.history import STUDENT_TERM, keyed
 from termwise.operators.relational import stack, without_keys
 from termwise.session import run_together
 from termwise.sources.calendar import TermCalendar
+from termwise.sources.partitioned import PARTITION_DAYS, KeyedTable, PartitionedTable, by_date
 from termwise.sources.records import Records
-from termwise.sources.store import StoredTable
 from termwise.sources.workspace import new_folder
-from termwise.streaming.live import LiveTable, upserting
+from termwise.streaming.live import LiveTable, computed_once, upserting
 
 STORED = "stored"
 SESSION_GAP_MINUTES = 30
@@ -34,12 +36,15 @@ def stream_registration_ingest(
     return landed.catch_up().groupBy("outcome", "term_code").agg(*totals)
 
 
-def live_registrations(arriving: DataFrame, calendar: TermCalendar, output: str) -> LiveTable:
+def live_registrations(
+    arriving: DataFrame, calendar: TermCalendar, output: str, partition_days: int = PARTITION_DAYS
+) -> LiveTable:
     """Each distinct registration once, however far apart its copies arrive, with its `outcome`.
 
     Good rows are appended to one table and the others to a quarantine. A copy may come at any time,
     so stream state would have to hold every row a second time. The tables serve as that memory
     instead: a batch adds what they do not have yet, and a replayed batch therefore adds nothing.
+    The first is partitioned by date and the second by term, and a batch reads only its own.
     """
     spark = arriving.sparkSession
     faults = [
@@ -49,36 +54,25 @@ def live_registrations(arriving: DataFrame, calendar: TermCalendar, output: str)
         (F.isnull("activity_ts"), "no_time"),
     ]
     rows = arriving.withColumn("outcome", first_match(faults, STORED))
-    stored = StoredTable(spark, f"{output}/table", rows.schema)
-    quarantined = StoredTable(spark, f"{output}/quarantine", rows.schema)
+    stored = PartitionedTable(spark, f"{output}/table", by_date("activity_ts", partition_days))
+    quarantined = PartitionedTable(spark, f"{output}/quarantine", "term_code")
 
-    def store(good: DataFrame) -> None:
-        fresh = good.distinct()
-        if stored.exists():
-            fresh = without_keys(fresh, stored.read().where(_in_time_span(good)))
-        stored.append(fresh)
-
-    def quarantine(bad: DataFrame) -> None:
-        fresh = bad.distinct()
-        if quarantined.exists():
-            fresh = without_keys(fresh, quarantined.read())
-        quarantined.append(fresh)
+    def add_new(table: PartitionedTable, own: DataFrame) -> None:
+        if not table.exists():
+            table.publish(own)
+        elif partitions := table.partitions_of(own):
+            table.append(without_keys(own, table.read(partitions)))
 
     def land(batch: DataFrame, _: int) -> None:
         is_good = F.col("outcome") == STORED
-        good, bad = batch.where(is_good), batch.where(~is_good)
-        run_together(spark, [lambda: store(good), lambda: quarantine(bad)])
+        with computed_once(batch.distinct()) as fresh:
+            shares = {stored: fresh.where(is_good), quarantined: fresh.where(~is_good)}
+            run_together(spark, (partial(add_new, *share) for share in shares.items()))
 
     writer = rows.writeStream.foreachBatch(land)
     return LiveTable(spark, output, writer, lambda: stack(stored.read(), quarantined.read()))
 
 
-def _in_time_span(rows: DataFrame) -> Column:
-    """A filter for the times that `rows` cover, by which Parquet skips all older batches."""
-    span = rows.selectExpr("string(min(activity_ts))", "string(max(activity_ts))").first()
-    return F.col("activity_ts").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-
-
 def stream_course_flag(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021, output: str | None = None
 ) -> DataFrame:
@@ -109,7 +103,7 @@ def live_course_flags(arriving: DataFrame, output: str) -> LiveTable:
             F.max("activity_ts").alias("last_activity"),
         )
     )
-    return upserting(flags, output, STUDENT_TERM)
+    return upserting(flags, output, STUDENT_TERM, "term_code")
 
 
 def stream_registration_daily(
@@ -140,41 +134,53 @@ def stream_registration_sessions(
 
 
 def live_sessions(
-    arriving: DataFrame, output: str, gap_minutes: int = SESSION_GAP_MINUTES
+    arriving: DataFrame,
+    output: str,
+    gap_minutes: int = SESSION_GAP_MINUTES,
+    partition_days: int = PARTITION_DAYS,
 ) -> LiveTable:
     """Sessions that end at a pause of more than `gap_minutes`.
 
-    Each batch stores one summary per student and slot of the day, a slot being as long as the gap.
-    Rows in one slot always share a session, so sessions are runs of summaries and are put together
-    on reading. A late row just adds a summary, which may unite two sessions, and however busy an
-    account is, a batch has no more summaries for it than the clock has slots.
+    Sessions are stored by student and day. A batch is first reduced to one span per slot of the
+    day, a slot being as long as the gap, and then merged with the stored sessions of just the days
+    that it touches; a late row may unite two. However busy an account is, a day has no more spans
+    than slots. Reading passes the sessions through, and joins up only those next to midnight.
     """
     spark = arriving.sparkSession
-    summaries = StoredTable(spark, f"{output}/table")
+    table = KeyedTable(spark, f"{output}/table", ["pidm", "day"], by_date("day", partition_days))
+    gap = F.expr(f"interval {gap_minutes:d} minutes")
     slot = F.expr(f"(hour(activity_ts) * 60 + minute(activity_ts)) div {gap_minutes:d}")
 
-    def summarize(batch: DataFrame, batch_id: int) -> None:
-        if summaries.last_label() != str(batch_id):
-            slots = batch.groupBy("pidm", F.to_date("activity_ts").alias("day"), slot.alias("slot"))
-            spans = slots.agg(
-                F.min("activity_ts").alias("first_activity"),
-                F.max("activity_ts").alias("last_activity"),
-                *_activity_counts(),
-            )
-            summaries.append(spans.drop("day", "slot"), str(batch_id))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.last_label() == str(batch_id):
+            return
+        slots = batch.groupBy("pidm", F.to_date("activity_ts").alias("day"), slot.alias("slot")).agg(
+            F.min("activity_ts").alias("first_activity"),
+            F.max("activity_ts").alias("last_activity"),
+            *_activity_counts(),
+        )
+        with computed_once(slots.drop("slot")) as spans:
+            known = spans.unionByName(table.rows_of(spans)) if table.exists() else spans
+            table.upsert(_joined_up(known, table.key, gap), label=str(batch_id))
+
+    def read() -> DataFrame:
+        sessions = table.read().drop("day")
+        at_edge = F.to_date(F.col("first_activity") - gap) < F.to_date(F.col("last_activity") + gap)
+        overnight = _joined_up(sessions.where(at_edge), ["pidm"], gap)
+        return sessions.where(~at_edge).unionByName(overnight)
 
-    writer = arriving.dropna(subset=["pidm", "activity_ts"]).writeStream.foreachBatch(summarize)
-    return LiveTable(spark, output, writer, lambda: _sessions(summaries.read(), gap_minutes))
+    writer = arriving.dropna(subset=["pidm", "activity_ts"]).writeStream.foreachBatch(merge)
+    return LiveTable(spark, output, writer, read)
 
 
-def _sessions(summaries: DataFrame, gap_minutes: int) -> DataFrame:
-    in_order = Window.partitionBy("pidm").orderBy("first_activity")
+def _joined_up(spans: DataFrame, key: list[str], gap: Column) -> DataFrame:
+    """The spans of each key, with those no more than `gap` apart made into one."""
+    in_order = Window.partitionBy(*key).orderBy("first_activity")
     last_before = F.max("last_activity").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    open_until = last_before + F.expr(f"interval {gap_minutes:d} minutes")
     return (
-        summaries.withColumn("after_pause", F.col("first_activity") > open_until)
+        spans.withColumn("after_pause", F.col("first_activity") > last_before + gap)
         .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy("pidm", "session")
+        .groupBy(*key, "session")
         .agg(
             F.min("first_activity").alias("first_activity"),
             F.max("last_activity").alias("last_activity"),

@@ -10,7 +10,8 @@ import pytest
 from termwise.errors import StoreError
 from termwise.operators.relational import literal_frame
 from termwise.sources.delimited import read_delimited, write_delimited
-from termwise.sources.store import KeyedTable, StoredTable, VersionedFolder, with_readback_check
+from termwise.sources.partitioned import KeyedTable, PartitionedTable
+from termwise.sources.store import StoredTable, VersionedFolder, with_readback_check
 from tests.building import Stopped
 from tests.comparing import assert_rows
 
@@ -68,19 +69,19 @@ def test_a_version_that_reads_back_wrong_is_not_published(spark, output, damage,
     assert not table.exists()
 
 
-@pytest.mark.parametrize("max_changes", [2, 16])
-def test_upserts_replace_whole_keys_with_or_without_folding(spark, output, max_changes):
-    table = KeyedTable(spark, output, ["key"], max_changes=max_changes)
+@pytest.mark.parametrize("max_layers", [2, 16])
+def test_upserts_replace_whole_keys_with_or_without_folding(spark, output, max_layers):
+    table = KeyedTable(spark, output, ["key"], max_layers=max_layers)
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 1), ("c", 1), ("c", 1), (None, 1)))
     table.upsert(pairs(spark, ("a", 3), (None, 2)), cleared=pairs(spark, ("a", 0), ("b", 0)))
     table.upsert(pairs(spark, ("d", 1), ("e", 1)))
     table.upsert(pairs(spark, (None, 3), (None, 4)), cleared=pairs(spark, ("d", 0)))
     expected = [("a", 3), ("c", 1), ("c", 1), ("e", 1), (None, 3), (None, 4)]
     assert_rows(KeyedTable(spark, output, ["key"]).read(), expected)
-    assert len(table.live()) <= max_changes
+    assert len(table.live()) <= max_layers
 
 
-@pytest.mark.parametrize("kind", [StoredTable, partial(KeyedTable, key=["key"])])
+@pytest.mark.parametrize("kind", [PartitionedTable, partial(KeyedTable, key=["key"])])
 def test_appended_rows_and_the_last_label_survive_compaction(spark, output, kind):
     table = kind(spark, output)
     for batch in range(3):
@@ -93,8 +94,32 @@ def test_appended_rows_and_the_last_label_survive_compaction(spark, output, kind
 def test_an_upserted_table_cannot_be_read_without_its_key(spark, output):
     for value in range(2):
         KeyedTable(spark, output, ["key"]).upsert(pairs(spark, ("a", value)))
-    with pytest.raises(StoreError, match="KeyedTable"):
-        StoredTable(spark, output).read()
+    for kind in (StoredTable, PartitionedTable):
+        with pytest.raises(StoreError, match="KeyedTable"):
+            kind(spark, output).read()
+
+
+def test_only_the_partitions_that_change_are_read_and_folded(spark, output):
+    table = KeyedTable(spark, output, ["key"], "length(key)", max_layers=3)
+    table.publish(pairs(spark, ("a", 0), ("b", 0), ("quiet", 0), (None, 0)))
+    untouched = table.folders([0, 5])
+    for value in range(1, 8):
+        table.upsert(pairs(spark, ("a", value)))
+        assert len(table.folders([1])) <= 3
+    assert table.folders([0, 5]) == untouched and len(untouched) == 2
+
+    found = KeyedTable(spark, output, ["key"]).rows_of(pairs(spark, ("a", None)))
+    assert all("/_part=1/" in file for file in found.inputFiles())
+    assert_rows(found, [("a", 7)])
+    assert_rows(table.read(), [("a", 7), ("b", 0), ("quiet", 0), (None, 0)])
+
+
+def test_a_partition_that_is_emptied_stays_empty_when_folded(spark, output):
+    table = KeyedTable(spark, output, ["key"], "length(key)", max_layers=1)
+    table.publish(pairs(spark, ("a", 0), ("bb", 0)))
+    table.upsert(pairs(spark), cleared=pairs(spark, ("a", 0)))
+    assert_rows(table.read(), [("bb", 0)])
+    assert table.read([1]).collect() == [] and not table.folders([1])
 
 
 def test_any_text_survives_delimited_files(spark, output):

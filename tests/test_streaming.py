@@ -1,7 +1,7 @@
 """Streams reach the same table however their rows arrive and wherever they are stopped."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,15 +9,22 @@ from pyspark.errors import StreamingQueryException
 
 from termwise import Records
 from termwise.catalog import all_queries
-from termwise.streaming.enrollments import stream_enrollment_headcount
+from termwise.sources.partitioned import MAX_LAYERS, PartitionedTable
+from termwise.streaming.enrollments import (
+    live_headcount,
+    live_latest_enrollment,
+    stream_enrollment_headcount,
+)
 from termwise.streaming.live import STATE_SETTINGS
 from termwise.streaming.progress import stream_open_applications
 from termwise.streaming.registrations import (
     live_daily_activity,
+    live_registrations,
+    live_sessions,
     stream_registration_daily,
     stream_registration_sessions,
 )
-from tests.building import CURRENT, add_file, change, dated, enrollment, registration
+from tests.building import CURRENT, add_file, change, dated, drop_column, enrollment, registration
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.messy import messy_tables
 
@@ -121,3 +128,100 @@ def test_a_running_stream_picks_up_new_files(spark, source, output):
     finally:
         query.stop()
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_running_stream_stops_at_a_file_that_lacks_a_column(spark, source, output, tmp_path):
+    folder = source(registration_table=[registration(1)])
+    faulty = add_file(tmp_path, "registration_table", [registration(2)])
+    sound = faulty.read_bytes()
+    drop_column(faulty, "reg_activity_ts")
+    live = live_daily_activity(Records(spark, folder).stream("registration_table"), output)
+    query = live.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        arrived = faulty.rename(Path(folder, "registration_table.parquet", faulty.name))
+        with pytest.raises(StreamingQueryException, match="SourceError.*reg_activity_ts is missing"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    arrived.write_bytes(sound)
+    assert rows_of(stream_registration_daily(spark, folder, output=output), "row_count") == [(2,)]
+
+
+def test_headcount_follows_a_changed_enrollment_table(spark, source, output):
+    folder = source(enrollment_table=[enrollment(1)], enrollment_changes=[change(1, "D", 1)])
+    assert_rows(stream_enrollment_headcount(spark, folder, output=output), [])
+    add_file(folder, "enrollment_table", [enrollment(2)])
+    assert_rows(stream_enrollment_headcount(spark, folder, output=output), [(CURRENT, "CH", 1, 12)])
+
+
+@pytest.fixture
+def feed(spark, monkeypatch):
+    """Runs a stream over its history and then over small deliveries, each as a batch of its own.
+
+    Checks that those open no partition but their own, and that its folders stay bounded.
+    """
+    opened, scan = set(), PartitionedTable._scan
+
+    def recording(table, folders, schema):
+        opened.update(folder.rpartition("=")[2] for folder in folders)
+        return scan(table, folders, schema)
+
+    def run(live, stored, folder, table, deliveries):
+        query = live.start(processingTime="50 milliseconds")
+        try:
+            query.processAllAvailable()
+            layout = PartitionedTable(spark, f"{live.output}/{stored}")
+            history = len(layout.folders())
+            monkeypatch.setattr(PartitionedTable, "_scan", recording)
+            for rows in deliveries:
+                add_file(folder, table, rows)
+                query.processAllAvailable()
+                assert len(layout.folders()) <= history + MAX_LAYERS
+        finally:
+            query.stop()
+        assert len(deliveries) >= 20 and history > 2 and len(opened) == 1
+        return live.read()
+
+    return run
+
+
+OLD_REGISTRATIONS = [registration(1, at=f"{year}-05-01 09:00") for year in range(2015, 2020)]
+
+
+def test_sessions_over_many_batches_with_late_rows_and_several_days(spark, source, output, feed):
+    start = datetime(2021, 1, 4, 22, 10)
+    times = [start + timedelta(minutes=30 * step) for step in range(120)]
+    # Each delivery takes every twentieth row, so only the last one closes all the gaps.
+    deliveries = [[registration(1, at=str(time)) for time in times[n::20]] for n in range(20)]
+    folder = source(registration_table=OLD_REGISTRATIONS)
+    live = live_sessions(Records(spark, folder).stream("registration_table"), output)
+    sessions = feed(live, "table", folder, "registration_table", deliveries)
+    assert_rows(sessions.where("row_count > 1"), [(1, times[0], times[-1], 120, 120, 0)])
+    assert_matches_sql(sessions, "stream_registration_sessions", folder)
+
+
+def test_ingest_over_many_batches(spark, source, output, feed):
+    folder = source(registration_table=OLD_REGISTRATIONS)
+    records = Records(spark, folder)
+    live = live_registrations(records.stream("registration_table"), records.calendar, output)
+    deliveries = [[registration(pidm), registration(pidm // 2)] for pidm in range(20)]
+    assert feed(live, "table", folder, "registration_table", deliveries).count() == 25
+    assert len(PartitionedTable(spark, f"{output}/quarantine").versions()) == 1
+
+
+def test_latest_enrollment_over_many_batches(spark, source, output, feed):
+    folder = source(enrollment_table=[enrollment(pidm) for pidm in range(30)])
+    live = live_latest_enrollment(Records(spark, folder).stream("enrollment_table"), output)
+    deliveries = [[enrollment(7, CURRENT + n % 6, coach=f"Coach {n}")] for n in range(20)]
+    latest = feed(live, "table", folder, "enrollment_table", deliveries)
+    assert_matches_sql(latest, "stream_latest_enrollment", folder)
+
+
+def test_headcount_over_many_batches(spark, source, output, feed):
+    terms = (201990, 202010, 202090, CURRENT)
+    folder = source(enrollment_table=[enrollment(pidm, term) for pidm in range(5) for term in terms])
+    deliveries = [[change(n * 7 % 20, "IUD"[n % 3], n % 7, campus="WH")] for n in range(20)]
+    live = live_headcount(Records(spark, folder), output)
+    totals = feed(live, "seats", folder, "enrollment_changes", deliveries)
+    assert_matches_sql(totals, "stream_enrollment_headcount", folder)
