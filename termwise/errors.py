@@ -15,3 +15,7 @@ class StoreError(TermwiseError):
 
 class RosterConflictError(TermwiseError):
     """Strict publishing found students whose graduation or milestone is ambiguous."""
+
+
+class UntrainedWarning(UserWarning):
+    """A model had nothing to learn from, so its predictions do not reflect the given records."""

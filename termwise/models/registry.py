@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Transformer
@@ -10,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termwise.errors import UntrainedWarning
 from termwise.sources.store import VersionedFolder
 
 FITTED, RULE = "fitted", "rule"
@@ -28,14 +30,22 @@ class StoredModel:
         self.model_class = model_class
 
     def train(self, estimator: Estimator, examples: DataFrame, rule: str) -> None:
-        """Fit to `features` and `label`; with no examples yet, store the SQL expression `rule`."""
-        if examples.isEmpty():
+        """Fit to `features` and `label`.
+
+        Without examples this warns, and keeps the model fitted earlier. If there is none, the SQL
+        expression `rule` is stored in its place.
+        """
+        lacking = f"there are no examples to train {self.folder.path} on"
+        if not examples.isEmpty():
+            self.folder.commit(estimator.fit(examples).save, FITTED)
+        elif self.folder.last_label() == FITTED:
+            warnings.warn(f"{lacking}; the earlier model stays", UntrainedWarning, stacklevel=2)
+        else:
+            warnings.warn(f"{lacking}; it will predict {rule}", UntrainedWarning, stacklevel=2)
             statement = f"SELECT *, double({rule}) AS prediction FROM __THIS__"
             self.folder.commit(SQLTransformer(statement=statement).save, RULE)
-        else:
-            self.folder.commit(estimator.fit(examples).save, FITTED)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        version = self.folder.live()[0]
+        version = self.folder.published()
         stored_as = SQLTransformer if version.label == RULE else self.model_class
         return stored_as.load(version.path).transform(rows)

@@ -32,7 +32,7 @@ def student_segments(
 
     scaled = {name: F.col(name).cast("double") / (spreads[name] or 1.0) for name in MEASURES}
     points = students.withColumn("features", feature_vector(scaled))
-    model = KMeans(k=segments, maxIter=100, tol=0.02, seed=0).fit(points)
+    model = KMeans(k=segments, maxIter=100, seed=0).fit(points)
 
     mean_credits = [center[MEASURES.index("credits")] for center in model.clusterCenters()]
     in_order = sorted(range(len(mean_credits)), key=mean_credits.__getitem__)

@@ -34,31 +34,21 @@ def stop_out_risk_model(
 
     A logistic regression, so that risks are calibrated and coaches can be told what is behind them.
     `stopped_out` is what really happened, as far as the records go.
-
-    The predictors take few enough values for the fit to run on their distinct combinations, each
-    with its stop-out rate and weight. The history is thus read once, not once per iteration.
     """
-    examples = stop_out_examples(Records(spark, source, config))
-    predictors = _predictors()
     term = F.col("term_code")
-    cells = (
-        examples.where(term <= scored_term)
-        .withColumns(predictors)
-        .groupBy(F.when(term == scored_term, F.col("pidm")).alias("pidm"), *predictors)
-        .agg(F.avg(F.col("stopped_out").cast("int")).alias("label"), F.count("*").alias("weight"))
+    examples = stop_out_examples(Records(spark, source, config)).select(
+        *STUDENT_TERM,
+        F.col("stopped_out").cast("int").alias("label"),
+        *(value.alias(name) for name, value in risk_predictors().items()),
     )
-    features = feature_vector({name: F.col(name) for name in predictors})
-    cells = materialize(cells, "stop-out-examples").withColumn("features", features)
-
+    features = feature_vector({name: F.col(name) for name in risk_predictors()})
     path = output or new_folder(spark, "stop-out-model")
     model = StoredModel(spark, path, GeneralizedLinearRegressionModel)
-    estimator = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-2
-    )
-    # Only the students to be scored have kept their keys.
     if not score_only:
-        model.train(estimator, cells.where("pidm is null"), rule="0.5")
-    scored = model.score(cells.where("pidm is not null"))
+        examples = materialize(examples.where(term <= scored_term), "stop-out-examples")
+        earlier = examples.where(term < scored_term).withColumn("features", features)
+        model.train(risk_estimator(), earlier, rule="0.5")
+    scored = model.score(examples.where(term == scored_term).withColumn("features", features))
     return scored.selectExpr("pidm", "label = 1 as stopped_out", "prediction as risk")
 
 
@@ -68,17 +58,9 @@ def stop_out_examples(records: Records) -> DataFrame:
     A student stops out if they neither enroll in the next regular term nor graduate before it.
     """
     regular = records.calendar.regular
-    flags = {
-        "new": is_new(),
-        "readmitted": F.col("category") == codes.READMITTED,
-        "non_degree": F.col("status") == codes.NON_DEGREE,
-        "undergraduate": F.col("level_code") == codes.UNDERGRADUATE,
-        "pathways": is_pathways(),
-        "online": F.col("partnership").ilike("%online"),
-    }
-    enrollments = records.enrollments(term_code=regular.codes).select(
-        *STUDENT_TERM, "hours", *(flag.eqNullSafe(True).alias(name) for name, flag in flags.items())
-    )
+    flags = enrollment_flags()
+    enrollments = records.enrollments(term_code=regular.codes)
+    enrollments = enrollments.select(*STUDENT_TERM, "hours", *flags.values())
     grades = records.snapshots(term_code=regular.codes).select(*STUDENT_TERM, "term_gpa")
     awards = records.awards().select(
         "pidm", regular.last_through().alias("term_code"), F.lit(True).alias("graduated")
@@ -100,13 +82,29 @@ def stop_out_examples(records: Records) -> DataFrame:
     ).drop("graduated")
 
 
-def _predictors() -> dict[str, Column]:
-    gpa = F.round(clamped(F.coalesce("term_gpa", "mean_gpa"), 0.0, 4.0, TYPICAL_GPA), 1)
-    flags = ["new", "readmitted", "non_degree", "undergraduate", "pathways", "online"]
+def enrollment_flags() -> dict[str, Column]:
+    """The traits of an enrollment that bear on the risk; none is ever null."""
+    flags = {
+        "new": is_new(),
+        "readmitted": F.col("category") == codes.READMITTED,
+        "non_degree": F.col("status") == codes.NON_DEGREE,
+        "undergraduate": F.col("level_code") == codes.UNDERGRADUATE,
+        "pathways": is_pathways(),
+        "online": F.col("partnership").ilike("%online"),
+    }
+    return {name: flag.eqNullSafe(True).alias(name) for name, flag in flags.items()}
+
+
+def risk_predictors() -> dict[str, Column]:
+    gpa = clamped(F.coalesce("term_gpa", "mean_gpa"), 0.0, 4.0, TYPICAL_GPA)
     return {
         "gpa": gpa,
         "gpa_shortfall": F.greatest(LOW_GPA - gpa, F.lit(0.0)),
-        "hours": F.round(clamped(F.col("hours"), 0.0, 20.0, TYPICAL_HOURS)),
+        "hours": clamped(F.col("hours"), 0.0, 20.0, TYPICAL_HOURS),
         "log_terms_attended": F.log(F.least("terms_attended", F.lit(SETTLED_AFTER))),
-        **{name: F.col(name) for name in flags},
+        **{name: F.col(name) for name in enrollment_flags()},
     }
+
+
+def risk_estimator() -> GeneralizedLinearRegression:
+    return GeneralizedLinearRegression(family="binomial", regParam=1e-3)

@@ -34,14 +34,13 @@ def terms_to_degree_model(
     """
     examples = materialize(degree_examples(Records(spark, source, config)), "degree-examples")
     examples = examples.withColumns(
-        {"features": feature_vector(_predictors(config)), "label": F.col("actual_terms")}
+        {"features": feature_vector(pace_predictors(config)), "label": F.col("actual_terms")}
     )
     path = output or new_folder(spark, "terms-to-degree-model")
     model = StoredModel(spark, path, GeneralizedLinearRegressionModel)
     held_out = F.col("award_term") >= held_out_from
-    estimator = GeneralizedLinearRegression(family="gaussian", regParam=1e-3)
     if not score_only:
-        model.train(estimator, examples.where(~held_out), rule="rule_terms")
+        model.train(pace_estimator(), examples.where(~held_out), rule="rule_terms")
     return model.score(examples.where(held_out)).selectExpr(
         *STUDENT_TERM, "actual_terms", "rule_terms", "greatest(prediction, 1) as predicted_terms"
     )
@@ -77,7 +76,7 @@ def degree_examples(records: Records) -> DataFrame:
     )
 
 
-def _predictors(config: ReportConfig) -> dict[str, Column]:
+def pace_predictors(config: ReportConfig) -> dict[str, Column]:
     degree, load = float(config.degree_credits), float(config.credits_per_term)
     missing = degree - clamped(F.col("credits"), 0.0, degree, 0.0)
     at_own_load = missing / clamped(F.col("mean_hours"), load / 5, load * 1.5, load)
@@ -86,3 +85,7 @@ def _predictors(config: ReportConfig) -> dict[str, Column]:
         "terms_at_own_load": at_own_load,
         "terms_at_own_load_without_summers": at_own_load * F.col("pathways").cast("int"),
     }
+
+
+def pace_estimator() -> GeneralizedLinearRegression:
+    return GeneralizedLinearRegression(family="gaussian", regParam=1e-3)

@@ -21,8 +21,9 @@ HEADCOUNT_PRECISION = 14
 # A quantile is off by at most one part in this many of the group's rows.
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
-# A frequent-items sketch of this size is off by less than 0.05% of the rows it has seen.
-TRACKED_ITEMS = 6000
+# A frequent-items sketch of n items is off by less than this many n-ths of the rows it has seen,
+# and Spark builds none of more items than the second number.
+SKETCH_ERROR, MAX_TRACKED_ITEMS = 3, 1_000_000
 # Frequent-items sketches are merged in this many groups before the final merge.
 MERGE_GROUPS = 256
 
@@ -87,15 +88,19 @@ def approx_heavy_registration_keys(
     """The students and courses that hold an outsized share of all registrations.
 
     Such a student is usually a placeholder account. One pass keeps a frequent-items sketch of each
-    kind. At the default `share`, everything from 0.4% is reported and nothing below 0.2%.
+    kind, sized so that a count is off by less than a sixth of `share`. Everything from 7/6 of the
+    share is therefore reported and nothing below 5/6. A share too small for that is refused.
     """
+    least_share = 6 * SKETCH_ERROR / MAX_TRACKED_ITEMS
+    if not least_share <= share <= 1:
+        raise ValueError(f"share must be from {least_share} to 1, not {share}")
+    tracked = math.ceil(6 * SKETCH_ERROR / share)
     items = Records(spark, source, config).registrations().select(
         F.col("pidm").cast("string").alias("student"), course_name().alias("course")
     )
-    sketch = F.expr(f"approx_top_k_accumulate(item, {TRACKED_ITEMS})")
-    most = min(math.ceil(2 / share), TRACKED_ITEMS)
-    merged = f"approx_top_k_combine(sketch, {TRACKED_ITEMS})"
-    heaviest = F.expr(f"approx_top_k_estimate({merged}, {most})")
+    sketch = F.expr(f"approx_top_k_accumulate(item, {tracked})")
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    heaviest = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / share)})")
     return (
         items.unpivot([], items.columns, "kind", "item")
         .groupBy("kind", F.spark_partition_id() % MERGE_GROUPS)

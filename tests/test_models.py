@@ -6,13 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from termwise import plain_sql
+from termwise import WINTER_2021, Records, ReportConfig, plain_sql
 from termwise.codes import PATHWAYS_YEARS
+from termwise.errors import UntrainedWarning
+from termwise.models.outlook import STANDING_DATES, current_student_outlook
 from termwise.models.pathways_year import pathways_year_model
 from termwise.models.recommendations import course_recommendations
 from termwise.models.segments import MEASURES, student_segments
 from termwise.models.stop_out import stop_out_risk_model
 from termwise.models.time_to_degree import terms_to_degree_model
+from termwise.operators.enrollment import bachelor_enrollments
 from termwise.sources.store import VersionedFolder
 from tests.building import CURRENT, dated, enrollment, registration, snapshot, standing
 from tests.comparing import assert_matches_sql, assert_rows, duck, rows_of
@@ -74,6 +77,57 @@ def test_a_stored_model_scores_other_records(spark, sample, source, output):
     assert len(VersionedFolder(spark, output).versions()) == 1
 
 
+def test_training_on_nothing_warns_and_keeps_a_fitted_model(spark, sample, source, output):
+    newcomers = source(enrollment_table=[enrollment(1, 202090)])
+    with pytest.warns(UntrainedWarning, match="will predict 0.5"):
+        assert stop_out_risk_model(spark, newcomers, output=output).first().risk == 0.5
+    stop_out_risk_model(spark, sample, output=output)
+    with pytest.warns(UntrainedWarning, match="the earlier model stays"):
+        assert stop_out_risk_model(spark, newcomers, output=output).first().risk < 0.5
+
+
+def test_the_outlook_of_three_years_ago_came_true(spark, large):
+    outlook = current_student_outlook(spark, large).toPandas().astype({"credits": float})
+    outcomes = duck(large).sql(plain_sql.statement("winter_2018_outcomes")).df()
+    assert tuple(sorted(set(outlook.as_of))) == STANDING_DATES
+    for _, own in outlook.groupby("as_of"):
+        assert own.pidm.is_unique and own.risk.between(0, 1).all() and (own.terms_left >= 1).all()
+        assert abs(own.risk.mean() - outcomes.stopped_out.mean()) <= 0.04
+        assert own.terms_left.corr(own.credits) < 0
+
+    then = outlook[outlook.as_of == STANDING_DATES[0]]
+    scored = then.merge(outcomes, on=["pidm", "credits"])
+    assert len(scored) == len(then) == len(outcomes)
+    assert area_under_roc(scored.stopped_out, scored.risk) >= 0.61
+    rule_terms = np.ceil((180 - scored.credits) / 15).clip(lower=1)
+    rule_error = (rule_terms - scored.actual_terms).abs().mean()
+    assert (scored.terms_left - scored.actual_terms).abs().mean() <= 0.7 * rule_error
+
+
+def test_the_outlook_knows_nothing_of_later_terms(spark, sample, tmp_path, output):
+    known = {
+        "termcodes": "true",
+        "enrollment_table": "enr_term_code <= 201810",
+        "gpa_term_table": "tgpa_term_code < 201810",
+        "graduation_table": "deg_term_code < 201810",
+    }
+    for table, by_then in known.items():
+        Records(spark, sample).raw(table).where(by_then).write.parquet(f"{tmp_path}/{table}.parquet")
+    config = ReportConfig(as_of=STANDING_DATES[0])
+    expected = current_student_outlook(spark, str(tmp_path), config).collect()
+    assert_rows(current_student_outlook(spark, sample, config, output), expected)
+    assert_rows(current_student_outlook(spark, sample, config, output, score_only=True), expected)
+    for model in ("stop-out", "terms-to-degree"):
+        assert len(VersionedFolder(spark, f"{output}/2018-02-15/{model}").versions()) == 1
+
+
+def test_the_outlook_scores_every_student_of_messy_records(spark, messy):
+    rows = current_student_outlook(spark, messy, WINTER_2021).collect()
+    enrolled = bachelor_enrollments(Records(spark, messy), term_code=CURRENT).select("pidm").dropna()
+    assert_rows(enrolled.distinct(), [(row.pidm,) for row in rows])
+    assert all(0 <= row.risk <= 1 <= row.terms_left for row in rows)
+
+
 def test_terms_to_degree_beats_the_flat_rule(spark, folder):
     scored = terms_to_degree_model(spark, folder).toPandas()
     rule_error = (scored.rule_terms - scored.actual_terms).abs().mean()

@@ -89,6 +89,18 @@ def test_heavy_registration_keys(spark, folder):
         assert abs(estimate - exact[key]) <= 0.001 * len(rows)
 
 
+def test_a_small_share_is_met_within_its_stated_error_or_refused(spark, large):
+    exact = dict(fetch(large, "SELECT reg_pidm::VARCHAR, count(*) FROM registration_table GROUP BY 1"))
+    bar = 0.0001 * sum(exact.values())
+    found = approx_heavy_registration_keys(spark, large, share=0.0001).where("kind = 'student'")
+    reported = dict(found.select("item", "registrations").collect())
+    heavy = {pidm for pidm, count in exact.items() if pidm and count >= bar * 7 / 6}
+    assert len(heavy) > 1 and heavy <= reported.keys()
+    assert all(abs(estimate - exact[pidm]) <= bar / 6 for pidm, estimate in reported.items())
+    with pytest.raises(ValueError, match="share must be from"):
+        approx_heavy_registration_keys(spark, large, share=1e-6)
+
+
 def test_duplicate_students(spark, folder):
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     links = []
