@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
@@ -19,7 +20,10 @@ _JOB_OPTIONS = {
     "strict": "--strict",
     "redo": "--redo",
     "score_only": "--score-only",
+    "scored_term": "--scored-term",
+    "held_out_from": "--held-out-from",
     "dates": "--snapshot",
+    "view": "--view",
 }
 
 
@@ -42,6 +46,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["output"] = arguments.output
 
     spark = build_session(f"termwise {arguments.name}")
+    # Jobs log where their live tables are.
+    log, console = logging.getLogger("termwise"), logging.StreamHandler(sys.stdout)
+    log.setLevel(logging.INFO)
+    log.addHandler(console)
     try:
         result = query(spark, arguments.input, _config(arguments), **options)
         if arguments.output and "output" not in accepted:
@@ -51,6 +59,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except TermwiseError as error:
         print(f"termwise: {error}", file=sys.stderr)
         return 1
+    finally:
+        log.removeHandler(console)
     return 0
 
 
@@ -84,6 +94,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--strict", action="store_true", help="fail while any roster lookup is ambiguous")
     add("--redo", action="store_true", help="do again what an earlier run has finished")
     add("--score-only", action="store_true", help="use the stored model instead of training one")
+    add("--scored-term", type=int, metavar="TERM", help="term whose stop-out risk is scored")
+    add("--held-out-from", type=int, metavar="TERM", help="first award term not to learn from")
+    add("--view", help="catalog name under which reporting tools read the newest roster")
     add(
         "--snapshot",
         dest="dates",

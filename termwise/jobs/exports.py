@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
@@ -16,10 +17,13 @@ from termwise.operators.relational import stack
 from termwise.operators.roster import ROSTER_TABLES, build_roster, dated_roster, undated_roster
 from termwise.session import run_together
 from termwise.sources.delimited import read_delimited, write_delimited
+from termwise.sources.files import Location
 from termwise.sources.records import Records
 from termwise.sources.store import StoredTable, VersionedFolder, stamp_of, with_readback_check
 from termwise.sources.workspace import new_folder
 
+_log = logging.getLogger(__name__)
+
 # The standing series of snapshots: each as-of date with its academic year.
 SNAPSHOT_DATES = (
     (date(2020, 2, 15), 2020),
@@ -49,19 +53,34 @@ def roster_export(
     config: ReportConfig = WINTER_2021,
     output: str | None = None,
     strict: bool = False,
+    view: str | None = None,
 ) -> DataFrame:
     """Publish the roster as the table that the report reads, replacing the last export as a whole.
 
     The new export takes over only after its schema and row count have been read back and checked.
-    With `strict`, nothing is published while any student's graduation or milestone is ambiguous.
+    The catalog `view`, if one is named, is then pointed at it, so a reporting tool always reads the
+    same name. With `strict`, nothing is published while any graduation or milestone is ambiguous.
     """
-    records = Records(spark, source, config)
+    table = StoredTable(spark, output or new_folder(spark, "roster"))
+    publish_roster(Records(spark, source, config), table, strict)
+    go_live(table, view)
+    return table.read()
+
+
+def publish_roster(records: Records, table: StoredTable, strict: bool, label: str = "") -> None:
+    """Store a roster as the table's newest version, provided that it passes its checks."""
     if strict:
         require_no_conflicts(records)
-    table = StoredTable(spark, output or new_folder(spark, "roster"))
     roster, check = with_readback_check(build_roster(records))
-    table.publish(roster, check=check)
-    return table.read()
+    table.publish(roster, label, check=check)
+
+
+def go_live(table: StoredTable, view: str | None) -> None:
+    """Point the view at the table's newest version, and log where the roster is read."""
+    if view:
+        table.show_as(view)
+        _log.info("live view: %s", view)
+    _log.info("live folder: %s", table.published().path)
 
 
 def roster_snapshot_backfill(
@@ -116,15 +135,21 @@ def advisor_worklist_export(
 ) -> DataFrame:
     """Write each career advisor's part of the roster as CSV files, one folder per advisor.
 
-    Each run is a complete delivery of its own, so no advisor or row lingers from an earlier one.
+    Each run is a complete delivery in a folder of its own, in which no advisor or row lingers from
+    an earlier one. Hand out that folder, not `output`: earlier deliveries are never deleted here,
+    and are logged as superseded for whoever retires them.
     """
     worklists = build_roster(Records(spark, source, config), list(WORKLIST_COLUMNS))
     deliveries = VersionedFolder(spark, output or new_folder(spark, "worklists"))
     deliveries.commit(lambda path: write_delimited(worklists, path, folder_per="career_advisor"))
+    _log.info("live folder: %s", deliveries.published().path)
+    for delivery in deliveries.superseded():
+        if Location(spark, delivery.path).exists():
+            _log.warning("superseded, and still holding student details: %s", delivery.path)
     return read_worklists(spark, deliveries.path)
 
 
 def read_worklists(spark: SparkSession, output: str) -> DataFrame:
     """All advisors' rows of the newest delivery."""
     schema = ", ".join(f"{name} {type_}" for name, type_ in WORKLIST_COLUMNS.items())
-    return read_delimited(spark, VersionedFolder(spark, output).live()[0].path, schema)
+    return read_delimited(spark, VersionedFolder(spark, output).published().path, schema)

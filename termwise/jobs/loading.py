@@ -45,19 +45,7 @@ def source_table_load(
     """
     records = Records(spark, source, config)
     output = output or new_folder(spark, "source-load")
-    stored = {name: _stored(spark, output, name) for name in STUDENT_TABLES}
-    checked_against = records.state("student_table"), records.calendar.all.codes
-    stamps = {name: stamp_of(records.state(name), checked_against) for name in STUDENT_TABLES}
-
-    pending = [name for name in stored if redo or stored[name].last_label() != stamps[name]]
-    if pending:
-        unknown = _unknown_students(records, pending)
-
-        def load(name: str) -> None:
-            stored[name].publish(_with_outcome(records, name, unknown), stamps[name], ["outcome"])
-
-        run_together(spark, (partial(load, name) for name in pending))
-
+    stored = load_tables(records, output, redo)
     outcomes = (
         table.read().select(
             F.lit(name).alias("table_name"),
@@ -70,6 +58,23 @@ def source_table_load(
     return stack(*outcomes).groupBy("table_name", "outcome").agg(*counts)
 
 
+def load_tables(records: Records, output: str, redo: bool = False) -> dict[str, StoredTable]:
+    """Load the tables that are not yet stored as they stand, and return all of them by name."""
+    stored = {name: _stored(records.spark, output, name) for name in STUDENT_TABLES}
+    checked_against = records.state("student_table"), records.calendar.all.codes
+    stamps = {name: stamp_of(records.state(name), checked_against) for name in STUDENT_TABLES}
+
+    pending = [name for name in stored if redo or stored[name].last_label() != stamps[name]]
+    if pending:
+        unknown = _unknown_students(records, pending)
+
+        def load(name: str) -> None:
+            stored[name].publish(_with_outcome(records, name, unknown), stamps[name], ["outcome"])
+
+        run_together(records.spark, (partial(load, name) for name in pending))
+    return stored
+
+
 def read_loaded(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The rows of a source table that passed every check."""
     return _stored(spark, output, name).read().where(F.col("outcome") == LOADED).drop("outcome")

@@ -4,6 +4,7 @@ import pytest
 
 from termwise.catalog import all_queries
 from termwise.cli import main
+from termwise.errors import UntrainedWarning
 from termwise.sources.store import StoredTable
 from tests.building import dated, enrollment, student
 from tests.comparing import rows_of
@@ -33,6 +34,21 @@ def test_snapshots_are_named_by_date_and_year(spark, source, output, capsys):
     assert "2022-01-05" in capsys.readouterr().out
 
 
+def test_an_export_prints_where_it_is_read(spark, source, output, capsys):
+    arguments = ["--input", source(**TABLES), "--output", output, "--view", "printed", "--show", "0"]
+    assert main(["run", "roster_export", *arguments]) == 0
+    folder = StoredTable(spark, output).published().path
+    assert capsys.readouterr().out == f"live view: printed\nlive folder: {folder}\n"
+
+
+def test_the_scored_term_can_be_chosen(spark, source, capsys):
+    folder = source(enrollment_table=[enrollment(777, 201990), enrollment(888, 202090)])
+    with pytest.warns(UntrainedWarning):
+        assert main(["run", "stop_out_risk_model", "--input", folder, "--scored-term", "201990"]) == 0
+    printed = capsys.readouterr().out
+    assert "777" in printed and "888" not in printed
+
+
 def test_failures_are_reported_without_a_traceback(spark, source, output, tmp_path, capsys):
     arguments = ["--input", source(**TABLES), "--output", output, "--as-of", "2021-02-15"]
     assert main(["run", "roster_export", *arguments, "--strict"]) == 1

@@ -4,6 +4,7 @@ import csv
 import random
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,11 +18,24 @@ from termwise.jobs.exports import (
     roster_snapshot_backfill,
     snapshot_table,
 )
+from termwise.jobs.facts import student_term_facts
 from termwise.jobs.loading import STUDENT_TABLES, read_loaded, read_quarantined, source_table_load
 from termwise.jobs.maintenance import EnrollmentStore, enrollment_upsert, roster_incremental_refresh
+from termwise.jobs.release import roster_release
 from termwise.plans.roster import roster_change_report
 from termwise.sources.store import StoredTable, VersionedFolder
-from tests.building import CURRENT, Stopped, add_file, change, dated, enrollment, standing, student
+from tests.building import (
+    CURRENT,
+    Stopped,
+    add_file,
+    change,
+    dated,
+    enrollment,
+    registration,
+    same_size_correction,
+    standing,
+    student,
+)
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.messy import messy_tables
 
@@ -78,21 +92,86 @@ def test_backfill_keeps_finished_dates_and_redoes_the_rest(spark, source, output
         run((fall, 2020), (fall, 2021))
 
 
-def test_worklists_hold_one_folder_per_current_advisor(spark, source, output):
-    def advisors_by_folder():
-        delivery = Path(VersionedFolder(spark, output).live()[0].path)
+def test_plain_spark_reads_just_the_newest_export_by_its_name(spark, source, output, stop_at_commit):
+    def exported():
+        return rows_of(spark.newSession().sql("SELECT pidm FROM exported_roster"))
+
+    export = partial(roster_export, spark, source(**TWO_STUDENTS), view="exported_roster")
+    export(output=output)
+    stop_at_commit(output)
+    with pytest.raises(Stopped):
+        export(ONLY_THIS_TERM, output)
+    assert exported() == [(1,), (2,)]
+    export(ONLY_THIS_TERM, output)
+    assert exported() == [(1,)]
+
+
+def test_a_stopped_release_leaves_the_last_one_live(spark, source, output, stop_at_commit):
+    def released():
+        return rows_of(spark.newSession().sql("SELECT pidm, recent_enrolled FROM released_roster"))
+
+    folder = source(**TWO_STUDENTS, enrollment_changes=[change(1, "D", 2, 202060), change(2, "X", 1)])
+    add_file(folder, "enrollment_table", [enrollment(1, 999999)])
+    release = partial(roster_release, spark, folder, output=output, view="released_roster")
+    stop_at_commit("/roster/_commits/00000002")
+    with pytest.raises(Stopped):
+        release()
+    assert released() == [(1, "Winter 2021"), (2, "Summer 2020")]
+    for _ in range(2):
+        assert_matches_sql(release(), "roster_release", folder)
+        assert released() == [(1, "Winter 2021")]
+    assert len(VersionedFolder(spark, f"{output}/roster").versions()) == 2
+    assert read_quarantined(spark, f"{output}/sources", "enrollment_table").count() == 1
+    assert rows_of(EnrollmentStore(spark, output).rejected.read(), "reason") == [("unknown_op",)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        partial(roster_snapshot_backfill, dates=[(WINTER_2021.as_of, 2021)]),
+        roster_incremental_refresh,
+        student_term_facts,
+    ],
+    ids=["backfill", "refresh", "facts"],
+)
+def test_a_rerun_shows_a_same_size_correction_to_a_later_file(spark, source, output, job):
+    folder = source(**TWO_STUDENTS, registration_table=[registration(1, "ART 1")])
+    later = add_file(folder, "registration_table", [registration(1)])
+    correct = same_size_correction(later.rename(later.with_name("z.parquet")), "CAR", "BAR")
+    assert (1, "Yes") in rows_of(job(spark, folder, output=output), "pidm", "car_218")
+    correct()
+    assert rows_of(job(spark, folder, output=output), "pidm", "car_218") == [(1, "No"), (2, "No")]
+
+
+def test_a_reload_shows_a_same_size_correction_to_any_file(spark, source, output):
+    folder = source()
+    files = [add_file(folder, "student_table", [student(pidm)]) for pidm in range(2)]
+    corrections = [same_size_correction(file, "Ada", "Eve") for file in files]
+    source_table_load(spark, folder, output=output)
+    for corrected, correct in enumerate(corrections, 1):
+        correct()
+        source_table_load(spark, folder, output=output)
+        assert read_loaded(spark, output, "student_table").where("stu_first = 'Eve'").count() == corrected
+
+
+def test_every_worklist_on_disk_is_live_or_reported_as_superseded(spark, source, output, caplog):
+    def advisors_by_delivery():
         found = {}
-        for file in delivery.glob("*/*.csv"):
+        for file in Path(output).rglob("*.csv"):
             header, *lines = csv.reader(file.read_text(encoding="utf-8").splitlines())
             assert header == list(WORKLIST_COLUMNS)
-            found.setdefault(file.parent, []).extend(line[0] for line in lines)
-        return sorted(found.values())
+            found.setdefault(str(file.parents[1]), []).append([line[0] for line in lines])
+        return {delivery: sorted(lists) for delivery, lists in found.items()}
 
-    folder = source(**TWO_STUDENTS)
+    folder, deliveries = source(**TWO_STUDENTS), VersionedFolder(spark, output)
     advisor_worklist_export(spark, folder, output=output)
-    assert advisors_by_folder() == [["Graduate/Alumni Advisor"], ["Unassigned"]]
     assert rows_of(advisor_worklist_export(spark, folder, ONLY_THIS_TERM, output), "pidm") == [(1,)]
-    assert advisors_by_folder() == [["Unassigned"]]
+    (earlier,) = deliveries.superseded()
+    assert advisors_by_delivery() == {
+        earlier.path: [["Graduate/Alumni Advisor"], ["Unassigned"]],
+        deliveries.published().path: [["Unassigned"]],
+    }
+    assert f"still holding student details: {earlier.path}" in caplog.text
 
 
 def test_load_sets_bad_rows_aside_and_finishes_after_a_stop(spark, source, output, stop_at_commit):
@@ -130,6 +209,13 @@ def test_upsert_is_the_same_for_any_batches_in_any_order(spark, source, output):
     assert_matches_sql(merged, "enrollment_upsert", source(**tables))
 
 
+def test_a_changed_enrollment_table_is_seeded_again_under_the_changes(spark, source, output):
+    first = source(enrollment_table=[enrollment(1), enrollment(2)], enrollment_changes=[change(5, "D", 1)])
+    assert rows_of(enrollment_upsert(spark, first, output=output), "enr_pidm") == [(2,)]
+    second = source(enrollment_table=[enrollment(1), enrollment(3)])
+    assert rows_of(enrollment_upsert(spark, second, output=output), "enr_pidm") == [(3,)]
+
+
 def test_a_straggler_cannot_revive_a_deleted_key(spark, source, output, stop_at_commit):
     def merge(*changes):
         folder = source(enrollment_table=[enrollment(1)] * 2, enrollment_changes=list(changes))
@@ -195,6 +281,8 @@ def test_refresh_rewrites_only_what_has_changed(spark, source, output, stop_at_c
 
     add_file(folder, "gpa_table", [standing(6)])
     assert_refreshed()
+    add_file(folder, "enrollment_table", [enrollment(6, 202130)])
+    assert_refreshed()
 
 
 def test_change_report_tells_who_enters_leaves_and_changes(spark, source):
