@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from termwise import codes
 from termwise.config import WINTER_2021, ReportConfig
+from termwise.functions.choices import lookup
 from termwise.functions.text import yes_no
 from termwise.operators.enrollment import current_undergraduates, known_students
-from termwise.operators.history import STUDENT_TERM, keyed
+from termwise.operators.history import STUDENT_TERM, keyed, with_opening_credits
 from termwise.operators.pairs import pair_counts
 from termwise.operators.relational import stack
+from termwise.operators.seats import seat_demand
 from termwise.operators.students import (
     career_course_takers,
     career_registrations,
@@ -20,6 +22,10 @@ from termwise.operators.students import (
 )
 from termwise.sources.records import Records
 
+OFFERING = ["term_code", "subject", "course_number"]
+# Students count as alike in standing within bands of this many credits.
+MATCHING_CREDITS = 45
+
 
 def course_flag(spark: SparkSession, source: str, config: ReportConfig = WINTER_2021) -> DataFrame:
     """Whether each student is registered for the career course in the current term."""
@@ -74,6 +80,83 @@ def career_course_uptake(
     )
 
 
+def career_course_outcomes(
+    spark: SparkSession, source: str, config: ReportConfig = WINTER_2021, last_term: int = 202010
+) -> DataFrame:
+    """Per program, how often career-course takers stay on or graduate, against like classmates.
+
+    A taker is matched with the undergraduates of the same term, program and band of opening credits
+    who had not taken the course yet. A student persists if they are enrolled a year later or beyond,
+    or graduate, so `last_term` should lie a year back. Takers and their matches are never paired:
+    each such group is counted once, and its peers' rate is weighted by its takers.
+    """
+    records = Records(spark, source, config)
+    terms, term = records.calendar.all.codes, F.col("term_code")
+    taking = career_registrations(records, term_code=terms, status=codes.REGISTERED)
+    year_before = term - codes.ONE_YEAR
+    students = (
+        stack(
+            taking.select("pidm", term.alias("taken")),
+            records.enrollments(term_code=terms).select("pidm", year_before.alias("reach")),
+            records.awards(term_code=terms).select("pidm", term.alias("reach")),
+        )
+        .groupBy("pidm")
+        .agg(F.min("taken").alias("first_taken"), F.max("reach").alias("persists_through"))
+    )
+    enrolled = records.enrollments(term_code=terms, level_code=codes.UNDERGRADUATE)
+    cases = with_opening_credits(
+        enrolled.where(term <= last_term).select(*STUDENT_TERM, "program"),
+        records.snapshots(level_code=codes.UNDERGRADUATE).where(term < last_term),
+        ["pidm"],
+        F.collect_set("program").alias("programs"),
+    )
+    taker, peer = F.expr("first_taken = term_code"), F.expr("nvl(first_taken > term_code, true)")
+    persists = term <= F.col("persists_through")
+    groups = (
+        cases.join(students, "pidm")
+        .withColumn("program", F.explode("programs"))
+        .groupBy("program", "term_code", F.floor(F.col("credits") / MATCHING_CREDITS))
+        .agg(
+            F.count_if(taker).alias("takers"),
+            F.count_if(taker & persists).alias("persisting"),
+            F.try_divide(F.count_if(peer & persists), F.count_if(peer)).alias("peers_rate"),
+        )
+    )
+    matched = "sum(nvl2(peers_rate, takers, 0))"
+    return (
+        groups.where("takers > 0")
+        .groupBy("program")
+        .agg(
+            F.sum("takers").alias("takers"),
+            F.expr(f"{matched} as matched"),
+            F.expr(f"try_divide(sum(nvl2(peers_rate, persisting, 0)), {matched}) as taker_rate"),
+            F.expr(f"try_divide(sum(takers * peers_rate), {matched}) as peer_rate"),
+        )
+    )
+
+
+def course_seat_demand(
+    spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
+) -> DataFrame:
+    """Each course's peak and final seats per term, and how many waiting students got in.
+
+    Adds, drops and wait-listings are replayed in time. A student is in the state of their newest
+    row, the lowest status winning a tie, and all rows of one moment take effect together.
+    """
+    statuses = (codes.REGISTERED, codes.WAITLISTED, *codes.DROPPED)
+    moment = [*OFFERING, "pidm", "activity_ts"]
+    rows = Records(spark, source, config).registrations(status=statuses).dropna(subset=moment)
+    # The lowest status of a moment, as a bit set, which unlike text aggregates without a sort.
+    bits = {status: 1 << place for place, status in enumerate(sorted(statuses))}
+    seen = F.bit_or(lookup(F.col("status"), bits))
+    lowest = seen.bitwiseAND(-seen)
+    states = rows.groupBy(*moment).agg(
+        (lowest == bits[codes.REGISTERED]).alias("seated"),
+        (lowest == bits[codes.WAITLISTED]).alias("waiting"),
+    )
+    return seat_demand(states, OFFERING)
+
+
 def registration_timing(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:

@@ -4,9 +4,11 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from termwise import plain_sql
 from termwise.catalog import all_queries
+from termwise.sources.workspace import materialize
 from tests.comparing import assert_matches_sql, plan_of
 
 STATED = [name for name in all_queries() if plain_sql.has_statement(name)]
@@ -14,11 +16,14 @@ UNSTATED = [name for name in all_queries() if name not in STATED]
 # Stated queries that store or count something on the way, and so could trip over having no rows.
 STAGED = [
     "roster_export",
+    "roster_release",
+    "student_term_facts",
     "advisor_worklist_export",
     "source_table_load",
     "year_graduates",
     "course_pairs",
     "stream_registration_ingest",
+    "stream_registration_sessions",
     "stream_enrollment_headcount",
 ]
 
@@ -44,7 +49,29 @@ def check_query(spark, name, folder):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def written_plans_checked():
+    """Holds every frame that a query stores on its way to the same rules as its result."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            assert not re.search(UNSCALABLE, plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for kind in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, kind, checked(getattr(DataFrameWriter, kind)))
+        yield
+
+
+def test_unscalable_plans_are_recognized_when_stored(spark, written_plans_checked):
+    with pytest.raises(AssertionError):
+        materialize(spark.sql("SELECT row_number() OVER (ORDER BY id) AS n FROM range(9)"), "test")
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, written_plans_checked):
     """Runs the selected checks side by side, as a small query leaves most cores idle."""
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
@@ -65,6 +92,7 @@ def test_query_matches_its_statement(checks, tables, name):
     checks[name, tables].result()
 
 
+@pytest.mark.filterwarnings("ignore::termwise.errors.UntrainedWarning")
 @pytest.mark.parametrize("name", STAGED + UNSTATED)
 def test_empty_tables_give_no_rows(spark, empty, name):
     assert all_queries()[name](spark, empty).collect() == []
