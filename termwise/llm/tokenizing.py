@@ -14,9 +14,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,8 @@ from tokenizers import Tokenizer
 
 from termwise.llm.texts import Texts, offsets_of, per_text
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 10 << 20
+FRAGMENTS_PER_CALL = 32
 REMEMBERED_FRAGMENTS = 400_000
 LONGEST_REMEMBERED = 48
 
@@ -103,53 +105,74 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         layout = json.loads(vocabulary.definition)
-        added = layout["added_tokens"]
+        added = [token["content"] for token in layout["added_tokens"]]
         self._tokenizer = vocabulary.tokenizer()
         self._known_ids: dict[bytes, bytes] = {}
         self._known_counts: dict[bytes, int] = {}
-        self._added = re.compile("|".join(re.escape(token["content"]) for token in added) or "(?!)")
-        self._added_are_literal = not any(token["normalized"] for token in added)
+        self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
+        self._added_are_literal = not any(token["normalized"] for token in layout["added_tokens"])
         self._opens_fragment = np.full(256, _splits_at_spaces(layout))
-        self._opens_fragment[[*SPACE_LEADS, *(t["content"].encode()[0] for t in added)]] = False
+        self._opens_fragment[[*SPACE_LEADS, *(token.encode()[0] for token in added)]] = False
+        # Byte-level tokens spell out the text, one character to the byte.
+        self._spells_text = _steps(layout) == BYTE_LEVEL_STEPS
+        entries = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(entries.values()) + 1, np.int64)
+        self._token_bytes[list(entries.values())] = [
+            len(entry.encode() if entry in added else entry) for entry in entries
+        ]
 
     def ids(self, texts: Texts) -> pa.Array:
         fragments, firsts = self._fragments(texts)
-        distinct = _recall(fragments.dictionary, self._known_ids, self._ids)
+        distinct = _recall(fragments, self._known_ids, self._encode)
         ids = Texts.of(pa.array(distinct, pa.large_binary()).take(fragments.indices))
         return Texts(ids.data, ids.offsets[firsts]).to_arrow().cast(pa.binary())
 
     def counts(self, texts: Texts, whole: frozenset[str]) -> np.ndarray:
         fragments, firsts = self._fragments(texts)
-        distinct = _recall(fragments.dictionary, self._known_counts, self._counter(whole))
+        distinct = _recall(fragments, self._known_counts, partial(self._count, whole))
         counts = np.array(distinct, np.int64)[fragments.indices.to_numpy()]
         return np.diff(offsets_of(counts)[firsts])
 
     def _fragments(self, texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All fragments in order, and the number of each text's first."""
-        cuts = np.zeros(len(texts.data) + 1, bool)
-        spaces = np.flatnonzero(texts.data[:-1] == 0x20)
-        cuts[spaces] = self._opens_fragment[texts.data[spaces + 1]]
+        cuts = self._cuts(texts)
         cuts[texts.offsets] = True
         starts = np.flatnonzero(cuts)
         fragments = Texts(texts.data, starts).to_arrow().dictionary_encode()
         return fragments, np.searchsorted(starts, texts.offsets)
 
-    def _ids(self, fragment: str) -> bytes:
-        ids = self._tokenizer.encode(fragment, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def _counter(self, whole: frozenset[str]) -> Callable[[str], int]:
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """For each byte, whether it is a space that no token can reach across."""
+        cuts = np.zeros(len(texts.data) + 1, bool)
+        spaces = np.flatnonzero(texts.data[:-1] == 0x20)
+        cuts[spaces] = self._opens_fragment[texts.data[spaces + 1]]
+        cuts[texts.offsets - 1] = False
+        return cuts
+
+    def _encode(self, fragments: list[str]) -> Iterable[bytes]:
+        """The ids of each fragment. Where tokens spell the text, several fragments share a call."""
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        if not self._spells_text:
+            return (np.array(encode(own).ids, "<u4").tobytes() for own in fragments)
+        joined = Texts.of(pa.array(fragments, pa.large_string()))
+        apart = ~self._cuts(joined)[joined.offsets]
+        apart[::FRAGMENTS_PER_CALL] = True
+        calls = Texts(joined.data, joined.offsets[apart])
+        ids = np.fromiter(chain.from_iterable(encode(own.decode()).ids for own in calls), "<u4")
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), joined.offsets)
+        return Texts(ids.view(np.uint8), firsts * ids.itemsize)
+
+    def _count(self, whole: frozenset[str], fragments: list[str]) -> Iterable[int]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         merge = self._tokenizer.model.tokenize
-
-        def count(fragment: str) -> int:
-            if not (splitter and self._added_are_literal) or self._added.search(fragment):
-                return len(self._tokenizer.encode(fragment, add_special_tokens=False))
-            normal = normalizer.normalize_str(fragment) if normalizer else fragment
-            pre_tokens = splitter.pre_tokenize_str(normal)
-            return sum(1 if word in whole else len(merge(word)) for word, _ in pre_tokens)
-
-        return count
+        by_steps = splitter is not None and self._added_are_literal
+        for fragment in fragments:
+            if by_steps and not self._added.search(fragment):
+                normal = fragment if normalizer is None else normalizer.normalize_str(fragment)
+                pre_tokens = splitter.pre_tokenize_str(normal)
+                yield sum([1 if word in whole else len(merge(word)) for word, _ in pre_tokens])
+            else:
+                yield len(self._tokenizer.encode(fragment, add_special_tokens=False))
 
 
 @lru_cache(maxsize=1)
@@ -157,28 +180,40 @@ def _encoder(vocabulary: Vocabulary) -> _Encoder:
     return _Encoder(vocabulary)
 
 
-def _recall(fragments: pa.Array, known: dict, work_out: Callable[[str], object]) -> list:
-    """The value of each fragment. A full memory keeps its older half, where the common ones are."""
-    keys = fragments.to_numpy(zero_copy_only=False).tolist()
+def _recall(
+    fragments: pa.DictionaryArray, known: dict, work_out: Callable[[list[str]], Iterable]
+) -> list:
+    """The value of each distinct fragment. Those that occur more than once are remembered.
+
+    A full memory keeps its older half, where the common fragments are.
+    """
+    keys = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
+    uses = np.bincount(fragments.indices.to_numpy()).tolist()
     values = list(map(known.get, keys))
-    for index in [index for index, value in enumerate(values) if value is None]:
-        values[index] = work_out(keys[index].decode(errors="replace"))
-        if len(keys[index]) <= LONGEST_REMEMBERED:
-            known[keys[index]] = values[index]
+    unknown = [index for index, value in enumerate(values) if value is None]
+    worked_out = work_out([keys[index].decode(errors="replace") for index in unknown])
+    for index, value in zip(unknown, worked_out, strict=True):
+        values[index] = value
+        if uses[index] > 1 and len(keys[index]) <= LONGEST_REMEMBERED:
+            known[keys[index]] = value
     if len(known) > REMEMBERED_FRAGMENTS:
         while len(known) > REMEMBERED_FRAGMENTS // 2:
             known.popitem()
     return values
 
 
-def _splits_at_spaces(layout: dict) -> bool:
-    """Whether texts may be cut into fragments. Under any other layout they are encoded whole."""
+def _steps(layout: dict) -> list[dict]:
+    """What a tokenizer does to a text before merging."""
     steps = []
     for part, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         if layout[part]:
             steps += layout[part].get(members, [layout[part]])
-    steps = [{key: step[key] for key in step if key != "trim_offsets"} for step in steps]
-    return steps in (BYTE_LEVEL_STEPS, WORD_LEVEL_STEPS) and not any(
+    return [{key: step[key] for key in step if key != "trim_offsets"} for step in steps]
+
+
+def _splits_at_spaces(layout: dict) -> bool:
+    """Whether texts may be cut into fragments. Under any other layout they are encoded whole."""
+    return _steps(layout) in (BYTE_LEVEL_STEPS, WORD_LEVEL_STEPS) and not any(
         " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
         for token in layout["added_tokens"]
     )
