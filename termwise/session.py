@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,17 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def borrowed_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`set_defaults` for the length of a block."""
+    borrowed = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

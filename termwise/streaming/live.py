@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from termwise.session import is_single_machine, set_defaults
+from termwise.session import borrowed_defaults, is_single_machine
 from termwise.sources.partitioned import KeyedTable
 
 # Used for a stream whose session has made no choice of its own.
@@ -39,12 +39,8 @@ class LiveTable:
         """Start the stream with a trigger such as `processingTime="1 minute"`."""
         writer = self.writer.option("checkpointLocation", f"{self.output}/checkpoint")
         # A stream copies its session's settings as it starts, so they are needed only until then.
-        borrowed = set_defaults(self.spark, STATE_SETTINGS | _state_partitions(self.spark))
-        try:
+        with borrowed_defaults(self.spark, STATE_SETTINGS | _state_partitions(self.spark)):
             return writer.trigger(**trigger).start()
-        finally:
-            for name in borrowed:
-                self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the table."""
