@@ -53,7 +53,8 @@ class EnrollmentStore:
         if not self.rows.exists():
             self.rows.publish(rows, f"{stamp}-0")
         elif self._seed_stamp() != stamp:
-            self.rows.publish(with_applied_changes(rows, self.rows.read()), f"{stamp}-{self.merges()}")
+            reseeded = with_applied_changes(rows, self.rows.read())
+            self.rows.publish(reseeded, f"{stamp}-{self.merges()}")
 
     def merges(self) -> int:
         """How many batches have been merged."""

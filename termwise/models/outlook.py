@@ -43,13 +43,15 @@ def current_student_outlook(
     output = output or new_folder(spark, "outlook-models")
     dates = [config.as_of] if config else STANDING_DATES
     dated = (records.replace(replace(records.config, as_of=as_of)) for as_of in dates)
-    return stack(*run_together(spark, (partial(_outlook, own, output, score_only) for own in dated)))
+    outlooks = (partial(_outlook, own, output, score_only) for own in dated)
+    return stack(*run_together(spark, outlooks))
 
 
 def _outlook(records: Records, output: str, score_only: bool) -> DataFrame:
     config, calendar = records.config, records.calendar
+    folder = f"{output}/{config.as_of}"
     risk, pace = (
-        StoredModel(records.spark, f"{output}/{config.as_of}/{name}", GeneralizedLinearRegressionModel)
+        StoredModel(records.spark, f"{folder}/{name}", GeneralizedLinearRegressionModel)
         for name in ("stop-out", "terms-to-degree")
     )
     risk_features = feature_vector(risk_predictors() | {"ungraded": F.isnull("term_gpa")})
@@ -59,8 +61,8 @@ def _outlook(records: Records, output: str, score_only: bool) -> DataFrame:
         examples = materialize(examples, "outlook-examples")
 
         def labelled(features: Column, outcome: str) -> DataFrame:
-            known = examples.dropna(subset=outcome)
-            return known.select(features.alias("features"), F.col(outcome).cast("int").alias("label"))
+            label = F.col(outcome).cast("int").alias("label")
+            return examples.dropna(subset=outcome).select(features.alias("features"), label)
 
         risk.train(risk_estimator(), labelled(risk_features, "stopped_out"), rule="0.5")
         pace.train(pace_estimator(), labelled(pace_features, "actual_terms"), rule="rule_terms")
@@ -111,8 +113,9 @@ def _term_openings(records: Records) -> DataFrame:
     }
     due = calendar.regular.code_at(calendar.regular_through() + 1)
     stayed = ((F.col("back_in") == due) | (F.col("award") < due)).eqNullSafe(True)
+    settled = calendar.regular.contains() & (due <= calendar.current_code)
     outcomes = {
-        "stopped_out": F.when(calendar.regular.contains() & (due <= calendar.current_code), ~stayed),
+        "stopped_out": F.when(settled, ~stayed),
         "actual_terms": calendar.all.position("award") - calendar.all.position() + 1,
         "rule_terms": terms_needed("credits", config),
     }

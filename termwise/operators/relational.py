@@ -34,8 +34,11 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti", keys.columns)
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, nullable: Sequence[str]) -> DataFrame:
-    equal = (f"`{name}` {'<=>' if name in nullable else '='} `_key_{name}`" for name in keys.columns)
+def _filter_by_keys(
+    rows: DataFrame, keys: DataFrame, how: str, nullable: Sequence[str]
+) -> DataFrame:
+    signs = {name: "<=>" if name in nullable else "=" for name in keys.columns}
+    equal = (f"`{name}` {sign} `_key_{name}`" for name, sign in signs.items())
     renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
     return rows.join(renamed, F.expr(" and ".join(equal)), how)
 

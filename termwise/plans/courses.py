@@ -86,8 +86,8 @@ def career_course_outcomes(
     """Per program, how often career-course takers stay on or graduate, against like classmates.
 
     A taker is matched with the undergraduates of the same term, program and band of opening credits
-    who had not taken the course yet. A student persists if they are enrolled a year later or beyond,
-    or graduate, so `last_term` should lie a year back. Takers and their matches are never paired:
+    who had not taken the course yet. A student persists by graduating, or by enrolling a year or
+    more later, so `last_term` should lie a year back. Takers and their matches are never paired:
     each such group is counted once, and its peers' rate is weighted by its takers.
     """
     records = Records(spark, source, config)

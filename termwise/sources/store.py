@@ -121,10 +121,11 @@ class StoredTable(VersionedFolder):
         return reader.parquet(version.path)
 
     def show_as(self, name: str) -> None:
-        """Point a catalog view at the newest version, in one step, for readers without this code."""
+        """Point a catalog view at the newest version, in one step, for plain SQL readers."""
         view = ".".join(map(_quoted, name.split(".")))
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.{_quoted(self.published().path)}")
+        folder = _quoted(self.published().path)
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.{folder}")
 
 
 def _quoted(name: str) -> str:

@@ -149,12 +149,13 @@ def live_sessions(
     spark = arriving.sparkSession
     table = KeyedTable(spark, f"{output}/table", ["pidm", "day"], by_date("day", partition_days))
     gap = F.expr(f"interval {gap_minutes:d} minutes")
+    day = F.to_date("activity_ts")
     slot = F.expr(f"(hour(activity_ts) * 60 + minute(activity_ts)) div {gap_minutes:d}")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.last_label() == str(batch_id):
             return
-        slots = batch.groupBy("pidm", F.to_date("activity_ts").alias("day"), slot.alias("slot")).agg(
+        slots = batch.groupBy("pidm", day.alias("day"), slot.alias("slot")).agg(
             F.min("activity_ts").alias("first_activity"),
             F.max("activity_ts").alias("last_activity"),
             *_activity_counts(),

@@ -62,7 +62,12 @@ def test_degree_completion_curve(run):
     )
     assert_rows(
         result,
-        [(False, 1, 4, 0, 0.0), (False, 2, 4, 1, 0.25), (False, 3, 2, 1, 0.625), (True, 1, 1, 1, 1.0)],
+        [
+            (False, 1, 4, 0, 0.0),
+            (False, 2, 4, 1, 0.25),
+            (False, 3, 2, 1, 0.625),
+            (True, 1, 1, 1, 1.0),
+        ],
     )
 
 
@@ -102,10 +107,8 @@ def test_headcount_projection(run):
         ],
     )
     in_a, in_b = [1, 0.5, 0.25, 0.125, 0.0625, 0.03125], [2, 1.5, 1.25, 1.125, 1.0625, 1.03125]
-    assert_rows(
-        result,
-        [(name, year, float(own[year])) for name, own in [("A", in_a), ("B", in_b)] for year in range(6)],
-    )
+    expected = [("A", *y) for y in enumerate(in_a)] + [("B", *y) for y in enumerate(in_b)]
+    assert_rows(result, expected)
 
 
 def test_enrollment_spells(run):
@@ -113,7 +116,11 @@ def test_enrollment_spells(run):
     enrollments = [*attends(1, *terms), *attends(2, 202060), *attends(None, CURRENT)]
     assert_rows(
         run("enrollment_spells", enrollment_table=enrollments),
-        [(1, 1, 201830, 201890, 2, None), (1, 2, 202010, 202010, 1, 3), (1, 3, 202090, 202130, 3, 1)],
+        [
+            (1, 1, 201830, 201890, 2, None),
+            (1, 2, 202010, 202010, 1, 3),
+            (1, 3, 202090, 202130, 3, 1),
+        ],
     )
 
 
@@ -147,7 +154,11 @@ def test_credits_at_term_start(run):
             *attends(1, CURRENT, level_code="GR"),
             *attends(1, CURRENT, level_code=""),
         ],
-        gpa_term_table=[snapshot(1, 202010, 10), snapshot(1, 202010, 15), snapshot(1, 202090, None)],
+        gpa_term_table=[
+            snapshot(1, 202010, 10),
+            snapshot(1, 202010, 15),
+            snapshot(1, 202090, None),
+        ],
     )
     assert_rows(
         result,
@@ -258,7 +269,7 @@ def test_billed_hours_reconciliation(run):
 def test_credit_reconciliation(run):
     result = run(
         "credit_reconciliation",
-        gpa_table=[standing(1, 40), standing(1, 50), standing(2, None), standing(3, 9), standing(None)],
+        gpa_table=[standing(*own) for own in [(1, 40), (1, 50), (2, None), (3, 9), (None, 9)]],
         gpa_term_table=[
             *(snapshot(1, 202090, credits) for credits in (50, 45)),
             snapshot(1, 202060, 4, level_code="GR"),
@@ -286,7 +297,8 @@ def test_first_term_past_year(run):
         *attends(4, 202060, status="DW", degree=None),
         *attends(None, 202060, status="DW"),
     ]
-    assert_rows(run("first_term_past_year", enrollment_table=enrollments), [(1, 202010), (2, 202020)])
+    result = run("first_term_past_year", enrollment_table=enrollments)
+    assert_rows(result, [(1, 202010), (2, 202020)])
 
 
 def test_last_prior_term(run):

@@ -92,7 +92,7 @@ def test_backfill_keeps_finished_dates_and_redoes_the_rest(spark, source, output
         run((fall, 2020), (fall, 2021))
 
 
-def test_plain_spark_reads_just_the_newest_export_by_its_name(spark, source, output, stop_at_commit):
+def test_plain_sql_reads_just_the_newest_export(spark, source, output, stop_at_commit):
     def exported():
         return rows_of(spark.newSession().sql("SELECT pidm FROM exported_roster"))
 
@@ -110,7 +110,8 @@ def test_a_stopped_release_leaves_the_last_one_live(spark, source, output, stop_
     def released():
         return rows_of(spark.newSession().sql("SELECT pidm, recent_enrolled FROM released_roster"))
 
-    folder = source(**TWO_STUDENTS, enrollment_changes=[change(1, "D", 2, 202060), change(2, "X", 1)])
+    changes = [change(1, "D", 2, 202060), change(2, "X", 1)]
+    folder = source(**TWO_STUDENTS, enrollment_changes=changes)
     add_file(folder, "enrollment_table", [enrollment(1, 999999)])
     release = partial(roster_release, spark, folder, output=output, view="released_roster")
     stop_at_commit("/roster/_commits/00000002")
@@ -151,7 +152,8 @@ def test_a_reload_shows_a_same_size_correction_to_any_file(spark, source, output
     for corrected, correct in enumerate(corrections, 1):
         correct()
         source_table_load(spark, folder, output=output)
-        assert read_loaded(spark, output, "student_table").where("stu_first = 'Eve'").count() == corrected
+        loaded = read_loaded(spark, output, "student_table")
+        assert loaded.where("stu_first = 'Eve'").count() == corrected
 
 
 def test_every_worklist_on_disk_is_live_or_reported_as_superseded(spark, source, output, caplog):
@@ -210,7 +212,8 @@ def test_upsert_is_the_same_for_any_batches_in_any_order(spark, source, output):
 
 
 def test_a_changed_enrollment_table_is_seeded_again_under_the_changes(spark, source, output):
-    first = source(enrollment_table=[enrollment(1), enrollment(2)], enrollment_changes=[change(5, "D", 1)])
+    deleted = [change(5, "D", 1)]
+    first = source(enrollment_table=[enrollment(1), enrollment(2)], enrollment_changes=deleted)
     assert rows_of(enrollment_upsert(spark, first, output=output), "enr_pidm") == [(2,)]
     second = source(enrollment_table=[enrollment(1), enrollment(3)])
     assert rows_of(enrollment_upsert(spark, second, output=output), "enr_pidm") == [(3,)]

@@ -112,7 +112,8 @@ def test_the_outlook_knows_nothing_of_later_terms(spark, sample, tmp_path, outpu
         "graduation_table": "deg_term_code < 201810",
     }
     for table, by_then in known.items():
-        Records(spark, sample).raw(table).where(by_then).write.parquet(f"{tmp_path}/{table}.parquet")
+        rows = Records(spark, sample).raw(table)
+        rows.where(by_then).write.parquet(f"{tmp_path}/{table}.parquet")
     config = ReportConfig(as_of=STANDING_DATES[0])
     expected = current_student_outlook(spark, str(tmp_path), config).collect()
     assert_rows(current_student_outlook(spark, sample, config, output), expected)
@@ -123,8 +124,8 @@ def test_the_outlook_knows_nothing_of_later_terms(spark, sample, tmp_path, outpu
 
 def test_the_outlook_scores_every_student_of_messy_records(spark, messy):
     rows = current_student_outlook(spark, messy, WINTER_2021).collect()
-    enrolled = bachelor_enrollments(Records(spark, messy), term_code=CURRENT).select("pidm").dropna()
-    assert_rows(enrolled.distinct(), [(row.pidm,) for row in rows])
+    enrolled = bachelor_enrollments(Records(spark, messy), term_code=CURRENT).select("pidm")
+    assert_rows(enrolled.dropna().distinct(), [(row.pidm,) for row in rows])
     assert all(0 <= row.risk <= 1 <= row.terms_left for row in rows)
 
 
@@ -233,6 +234,7 @@ def test_pathways_year_ignores_the_held_out_codes(spark, source):
     assert with_codes == without
 
 
+@pytest.mark.filterwarnings("ignore::termwise.errors.UntrainedWarning")
 def test_without_any_history_the_plain_rules_stand_in(spark, source):
     folder = source(
         enrollment_table=[enrollment(1, 202090), enrollment(1)],

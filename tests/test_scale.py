@@ -60,7 +60,7 @@ def test_the_rosters_filters_and_columns_reach_the_scans(spark, sample):
         (incomplete_enrollments, r"IsNull\(enr_program_code\),EqualTo\(enr_program_code,\)"),
     ],
 )
-@pytest.mark.parametrize("config", [WINTER_2021, WINTER_2021.corrected()], ids=["as is", "corrected"])
+@pytest.mark.parametrize("config", [WINTER_2021, WINTER_2021.corrected()])
 def test_text_filters_reach_the_scan_and_keep_their_rows(spark, messy, query, pushed, config):
     result = query(spark, messy, config)
     assert re.search(f"PushedFilters: .*{pushed}", plan_of(result))

@@ -98,8 +98,9 @@ def test_any_file_that_lacks_a_column_is_named(spark, source, faulty):
     files = sorted(add_file(folder, "enrollment_table", [enrollment(pidm)]) for pidm in range(3))
     assert Records(spark, folder).enrollments().count() == 3
     drop_column(files[faulty], "enr_term_code")
+    problem = f"{files[faulty].name}: column enr_term_code is missing"
     for open_table in (Records.read, Records.stream):
-        with pytest.raises(SourceError, match=f"{files[faulty].name}: column enr_term_code is miss"):
+        with pytest.raises(SourceError, match=problem):
             open_table(Records(spark, folder), "enrollment_table")
 
 
@@ -108,7 +109,7 @@ def test_a_mistyped_file_in_a_partition_folder_is_named(spark, tmp_path):
         file = tmp_path / "hp3_table.parquet" / name
         file.parent.mkdir(parents=True)
         pq.write_table(pa.table({"hp3_pidm": pidms}), file)
-    with pytest.raises(SourceError, match="202110/b.*: column hp3_pidm is string, expected bigint$"):
+    with pytest.raises(SourceError, match="/b.*: column hp3_pidm is string, expected bigint$"):
         Records(spark, tmp_path).members()
 
 

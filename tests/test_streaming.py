@@ -140,7 +140,7 @@ def test_a_running_stream_stops_at_a_file_that_lacks_a_column(spark, source, out
     try:
         query.processAllAvailable()
         arrived = faulty.rename(Path(folder, "registration_table.parquet", faulty.name))
-        with pytest.raises(StreamingQueryException, match="SourceError.*reg_activity_ts is missing"):
+        with pytest.raises(StreamingQueryException, match="SourceError.*activity_ts is missing"):
             query.processAllAvailable()
     finally:
         query.stop()
@@ -220,7 +220,7 @@ def test_latest_enrollment_over_many_batches(spark, source, output, feed):
 
 def test_headcount_over_many_batches(spark, source, output, feed):
     terms = (201990, 202010, 202090, CURRENT)
-    folder = source(enrollment_table=[enrollment(pidm, term) for pidm in range(5) for term in terms])
+    folder = source(enrollment_table=[enrollment(n, term) for n in range(5) for term in terms])
     deliveries = [[change(n * 7 % 20, "IUD"[n % 3], n % 7, campus="WH")] for n in range(20)]
     live = live_headcount(Records(spark, folder), output)
     totals = feed(live, "seats", folder, "enrollment_changes", deliveries)

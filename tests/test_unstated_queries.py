@@ -90,7 +90,8 @@ def test_heavy_registration_keys(spark, folder):
 
 
 def test_a_small_share_is_met_within_its_stated_error_or_refused(spark, large):
-    exact = dict(fetch(large, "SELECT reg_pidm::VARCHAR, count(*) FROM registration_table GROUP BY 1"))
+    counts = "SELECT reg_pidm::VARCHAR, count(*) FROM registration_table GROUP BY 1"
+    exact = dict(fetch(large, counts))
     bar = 0.0001 * sum(exact.values())
     found = approx_heavy_registration_keys(spark, large, share=0.0001).where("kind = 'student'")
     reported = dict(found.select("item", "registrations").collect())
