@@ -29,6 +29,7 @@ from termwise.operators.numbering import number_rows
 from termwise.sources.workspace import materialize
 
 ID_BYTES = 4
+SEQUENCES_PER_TASK = 1_000_000
 
 
 def cut_pieces(
@@ -67,11 +68,12 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     their columns, so partitioning does not matter, and each repeated row is placed. Columns named
     `sequence_id` or `offset` are replaced, others are kept, and an empty table stays empty.
     """
+    hashable = (F.struct("*")[name] for name, kind in pieces.dtypes if "map<" not in kind)
     stored = materialize(
         pieces.select(
             F.struct("*").alias("row"),
             F.monotonically_increasing_id().alias("id"),
-            F.xxhash64("*").alias("tie"),
+            F.xxhash64(*hashable).alias("tie"),
             F.col("length").cast("long").alias("size"),
             F.lit(True).alias("is_piece"),
         ),
@@ -159,8 +161,8 @@ def _entries(state: DataFrame, step: _Superstep, first_sequence: int) -> DataFra
     usable = state.where(f"not is_piece and size >= {min(step.pieces)}")
     gaps = usable.selectExpr("id", "size as gap", f"{each} as seats")
     for seats, count in step.opened.items():
-        new = state.sparkSession.range(first_sequence, first_sequence + count, 1, count // 10**6 + 1)
-        gaps = gaps.union(new.select("id", F.lit(step.capacity), F.lit(seats)))
+        new = state.sparkSession.range(0, count, numPartitions=count // SEQUENCES_PER_TASK + 1)
+        gaps = gaps.union(new.select(new.id + first_sequence, F.lit(step.capacity), F.lit(seats)))
         first_sequence += count
     seats = gaps.selectExpr(
         "id", "id as tie", "explode(array_repeat(gap div seats, int(seats))) as size", "gap"

@@ -110,7 +110,7 @@ def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def redacted(text: str = "text", found: str = "pii") -> Column:
-    """A text with a tag such as [EMAIL] for each span. Overlapping spans go as one; a null stays."""
+    """A text with a tag like [EMAIL] for each span or group of overlapping ones; a null stays."""
 
     def rewrite(characters: Column, spans: Column) -> Column:
         def kept_and_tag(start: Column, i: Column) -> Column:

@@ -91,7 +91,11 @@ GENERATORS = (
         r"@|[aA][tT][ \])}>]",
         rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}++(?:{_DOT}{_LABEL}++)++",
     ),
-    Finder("ip", "[0-9]", rf"{_NUMBER_START}[0-9]{{1,3}}(?:(?:\[\.]|{_DOT})[0-9]{{1,3}}){{3}}(?!\w)"),
+    Finder(
+        "ip",
+        "[0-9]",
+        rf"{_NUMBER_START}[0-9]{{1,3}}(?:(?:\[\.]|{_DOT})[0-9]{{1,3}}){{3}}(?!\w)",
+    ),
     Finder("ip", ":", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     Finder(
         "card",

@@ -130,7 +130,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    pieces = document_pieces(read_table(spark, folder, "documents"))
+    return packing.pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,12 +175,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """Pack documents, with a checksum of each piece's ids in place of the ids."""
+def document_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' tokens in pieces that fit a sequence, each with a checksum of its ids."""
     vocabulary = tokenizing.Vocabulary.load(PACKING_TOKENIZER)
     pieces = packing.cut_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_best_fit(summed, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def describe(documents: DataFrame) -> DataFrame:

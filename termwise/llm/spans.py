@@ -55,7 +55,7 @@ def merged(spans: Column) -> Column:
 
 
 def total_length(spans: Column) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, own: n + own["end"] - own["start"])
 
 
 def without(content: Column, spans: Column) -> Column:

@@ -34,6 +34,7 @@ BATCH_BYTES = 4 << 20
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
+HTTP_MESSAGE = "application/http;msgtype="
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The punctuation that a URI may hold as it is.
 URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
@@ -48,7 +49,7 @@ def write_archives(
     captured_at: datetime | None = None,
     least_revisit_bytes: int = LEAST_REVISIT_BYTES,
 ) -> None:
-    """Write each row of `page_id`, `url` and `html` as a capture, in a new folder of .warc.gz files.
+    """Write each `page_id`, `url` and `html` as a capture, in a new folder of .warc.gz files.
 
     A capture is a request, a response with the html as its payload, and metadata with the page's
     id. Of equal payloads of at least `least_revisit_bytes`, only the page with the largest id is
@@ -166,7 +167,7 @@ def _owners(stored: DataFrame, captures: DataFrame, companions: DataFrame) -> Da
 
 
 def _with_originals(captures: DataFrame) -> DataFrame:
-    revisits = F.col("response.type").eqNullSafe("revisit") & F.col("response.refers_to").isNotNull()
+    revisits = F.expr("response.type <=> 'revisit' and response.refers_to is not null")
     originals = captures.where(~revisits).toDF("target", "original").dropDuplicates(["target"])
     referring = captures.where(revisits).withColumn("target", F.col("response.refers_to"))
     wanted = originals.join(referring.select("target").distinct(), "target", "left_semi")
@@ -196,7 +197,7 @@ def _capture(
     head = f"{status}Content-Length: {len(payload)}\r\n\r\n".encode()
     fields = {
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
-        "Content-Type": "application/http;msgtype=response",
+        "Content-Type": f"{HTTP_MESSAGE}response",
     }
     if original in (None, identity):
         response = record(0, "response", fields, head + payload)
@@ -211,7 +212,7 @@ def _capture(
     target = uri.partition("#")[0]
     host = target.partition("://")[2].partition("/")[0].partition("?")[0]
     asked = f"GET {target} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
-    request = record(1, "request", link | {"Content-Type": "application/http;msgtype=request"}, asked)
+    request = record(1, "request", link | {"Content-Type": f"{HTTP_MESSAGE}request"}, asked)
     noted = b"" if page_id is None else f"page-id: {page_id}\r\n".encode()
     metadata = record(2, "metadata", link | {"Content-Type": "application/warc-fields"}, noted)
     return request + response + metadata

@@ -19,7 +19,7 @@ _BASE32_SHA1 = re.compile("[A-Za-z2-7]{32}")
 
 
 class Record(NamedTuple):
-    """A record's main fields, its whole `header`, and its block split at the end of any HTTP head."""
+    """A record's main fields, its whole `header`, and its block split after any HTTP head."""
 
     record_id: str | None
     type: str | None

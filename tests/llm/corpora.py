@@ -27,7 +27,7 @@ ODD_TEXTS = [
 ]
 # Names that the operators use inside, for extra columns to clash with.
 CLASHING = (
-    "row key id size rank serial found clues leader bucket start fingerprint statistics tie gap"
+    "row key id size rank serial found clues leader bucket fingerprint statistics tie gap"
 ).split()
 
 
@@ -56,11 +56,12 @@ def documents_of(spark, rows, partitions=3):
 
 
 def with_clashes(rows, *more):
-    return rows.withColumns({name: F.lit("extra") for name in (*CLASHING, "a.b", *more)})
+    return rows.withColumns(dict.fromkeys((*CLASHING, "a.b", *more), F.lit("extra")))
 
 
 def column_of(folder, table, key, column):
-    return dict(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[key, column]).to_pydict().values()))
+    columns = pq.read_table(f"{folder}/{table}.parquet").to_pydict()
+    return dict(zip(columns[key], columns[column]))
 
 
 def stated_rows(name, folder, *tables):

@@ -67,9 +67,10 @@ def test_findings_equal_brute_force_in_any_shards_and_blocks(spark, sizes):
 
 def test_overlapping_occurrences_are_removed_as_one_span(spark):
     documents = documents_of(spark, ["Où? One, two three! four; é one two three.", "clean", None])
-    found = find_contamination(documents, benchmark_of(spark, [(1, "one two three four")]), window=3)
+    benchmark = benchmark_of(spark, [(1, "one two three four")])
+    found = find_contamination(documents, benchmark, window=3)
     expected = [([(5, 25), (30, 43)], "Où? ; é ."), ([], "clean"), ([], None)]
-    assert [tuple(row) for row in found.orderBy("doc_id").select("spans", clean_text()).collect()] == expected
+    assert found.orderBy("doc_id").select("spans", clean_text()).collect() == expected
 
 
 def test_either_table_may_be_empty(spark):

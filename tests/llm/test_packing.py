@@ -71,9 +71,9 @@ def test_sequences_hold_the_ids_of_odd_documents(spark):
     texts = [*enumerate(ODD_TEXTS), (None, "no id"), (1, ""), (99, prose(RANDOM, 3000))]
     documents = with_clashes(documents_of(spark, texts), "ids", "length", "piece")
     pieces = cut_pieces(documents, Vocabulary.load(queries.PACKING_TOKENIZER), 32, end_id=2)
-    packed = pack_best_fit(with_clashes(pieces.withColumnRenamed("start", "at"), "offset"), 32)
+    packed = pack_best_fit(with_clashes(pieces.selectExpr("*", "map(1, 2)"), "offset"), 32)
     rows = packed.collect()
-    assert Counter((*row[:4], bytes(row.ids)) for row in rows) == Counter(expected_pieces(texts, 32))
+    assert Counter(row[:5] for row in rows) == Counter(expected_pieces(texts, 32))
     assert_well_packed(rows, 32)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     for row in rows:
@@ -89,7 +89,7 @@ def test_impossible_lengths_are_refused(spark, length):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert queries.pack_documents(documents_of(spark, [])).collect() == []
+    assert pack_best_fit(queries.document_pieces(documents_of(spark, [])), 1024).collect() == []
 
 
 def test_the_query_packs_every_token(spark, sample):

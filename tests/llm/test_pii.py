@@ -84,7 +84,8 @@ def test_unseen_examples_are_found_with_high_precision(spark):
 
 
 def test_very_long_texts_take_linear_time(spark):
-    texts = ["1" * 300_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "é jo@example.org " * 20_000]
+    texts = ["1" * 300_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000]
+    texts.append("é jo@example.org " * 20_000)
     assert redactions(spark, texts) == [*texts[:2], "[EMAIL]", "é [EMAIL] " * 20_000]
     assert redactions(spark, []) == []
 

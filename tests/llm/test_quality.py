@@ -30,7 +30,7 @@ def test_statistics_of_a_small_text(spark):
 
 def test_scores_are_the_posterior_of_two_gaussians(spark):
     random = np.random.default_rng(0)
-    classes = [random.normal(0, spread, (n, len(STATISTICS))) for spread, n in [(1, 99), (1.3, 199)]]
+    classes = [random.normal(0, sd, (n, len(STATISTICS))) for sd, n in [(1, 99), (1.3, 199)]]
     rows = [(point.tolist(), label) for label in (0, 1) for point in classes[label]]
     examples = spark.createDataFrame([*rows, (rows[0][0], None), (rows[0][0], 7)], EXAMPLES)
     model = fit_quality_model(examples, pooling=0, ridge=0)
@@ -48,7 +48,8 @@ def test_scores_are_the_posterior_of_two_gaussians(spark):
 def test_without_both_classes_all_texts_score_alike(spark):
     with pytest.warns(UserWarning, match="lack a class"):
         model = fit_quality_model(spark.createDataFrame([], EXAMPLES))
-    assert {row.score for row in score_quality(documents_of(spark, ODD_TEXTS), model).collect()} == {0.5}
+    rows = score_quality(documents_of(spark, ODD_TEXTS), model).collect()
+    assert {row.score for row in rows} == {0.5}
     assert score_quality(documents_of(spark, []), model).collect() == []
 
 

@@ -29,7 +29,7 @@ def slow_repeats(texts, length):
 
 
 def assert_exact(spark, texts, length, **options):
-    documents = with_clashes(documents_of(spark, texts), "spans", "copies")
+    documents = with_clashes(documents_of(spark, texts), "spans", "copies", "start")
     rows = sorted(remove_repeats(documents, length, **options).collect(), key=lambda r: r.doc_id)
     found = [([list(span) for span in row.spans], bytes(row.kept)) for row in rows]
     assert found == list(slow_repeats(texts, length))
@@ -43,10 +43,8 @@ def test_suffixes_sort_right_even_when_hashes_collide(text, group_size, base):
     data = np.frombuffer(text.encode(), np.uint8)
     order, shared = Suffixes(data, starts, len(text) - starts, starts // group_size).sort(base)
     assert order.tolist() == sorted(starts, key=lambda at: (at // group_size, text[at:]))
-    assert shared.tolist() == [
-        len(os.path.commonprefix([text[order[n - 1] :], text[order[n] :]])) if n % group_size else -1
-        for n in starts
-    ]
+    common = [os.path.commonprefix([text[order[n - 1] :], text[order[n] :]]) for n in starts]
+    assert shared.tolist() == [len(common[n]) if n % group_size else -1 for n in starts]
 
 
 @pytest.mark.parametrize("crowd", [4096, 3])

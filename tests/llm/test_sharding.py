@@ -5,7 +5,7 @@ import pytest
 from termwise.llm import queries
 from termwise.llm.sharding import assign_shards, write_shards
 from tests.comparing import rows_of
-from tests.llm.corpora import documents_of, with_clashes
+from tests.llm.corpora import column_of, documents_of, with_clashes
 
 MIXTURE = {"huge": 1500, "medium": 400, "small": 45, None: 20, "single": 1}
 
@@ -40,7 +40,7 @@ def test_the_seed_decides_and_partitioning_does_not(mixed):
 
 
 def test_one_row_sources_spread_over_the_shards(spark):
-    rows = spark.range(2000).selectExpr("id as doc_id", "'' as text", "greatest(id, 1599) as source")
+    rows = spark.range(2000).selectExpr("id doc_id", "'' text", "greatest(id, 1599) source")
     rare = Counter(row.shard for row in assign_shards(rows, 4).where("source > 1599").collect())
     assert min(rare[shard] for shard in range(4)) > 60
 
@@ -65,5 +65,5 @@ def test_written_shards_are_in_slot_order(spark, mixed, output):
 
 def test_the_query_shards_every_document(spark, sample):
     rows = queries.stratified_shards(spark, sample).collect()
-    assert len({row.doc_id for row in rows}) == queries.read_table(spark, sample, "documents").count()
+    assert {row.doc_id for row in rows} == column_of(sample, "documents", "doc_id", "text").keys()
     assert_even_and_gapless(rows, queries.SHARDS)

@@ -20,8 +20,8 @@ def awkward_texts():
 
 
 def library_ids(vocabulary, texts):
-    encoded = vocabulary.tokenizer().encode_batch([t or "" for t in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encoded]
+    tokenizer = vocabulary.tokenizer()
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def assert_agrees_with_library(spark, vocabulary, texts):

@@ -40,7 +40,8 @@ def test_odd_pages_come_back_as_they_were_written(spark, tmp_path):
 
 
 def test_archives_have_a_gzip_member_for_each_record(spark, output):
-    write_archives(spark.createDataFrame([(1, "http://a.example/", "hi")], PAGES).coalesce(1), output)
+    pages = spark.createDataFrame([(1, "http://a.example/", "hi")], PAGES)
+    write_archives(pages.coalesce(1), output)
     (archive,) = Path(output).glob("*.warc.gz")
     rest, members = archive.read_bytes(), []
     while rest:
@@ -104,7 +105,8 @@ def test_links_are_followed_in_both_directions_and_along_chains(spark):
 
 
 def test_a_capture_with_very_many_records_continues_in_further_rows(spark):
-    records = [("a", "response", [], None), *((f"m{n}", "metadata", ["a"], None) for n in range(500))]
+    records = [("a", "response", [], None)]
+    records += [(f"m{n}", "metadata", ["a"], None) for n in range(500)]
     rows = assemble_captures(spark.createDataFrame(records, RECORDS), records_per_row=100).collect()
     assert sorted(row.part for row in rows) == list(range(5))
     assert len({own.record_id for row in rows for own in row.metadata}) == 500
