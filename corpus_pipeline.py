@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm import decontamination, pii, quality, queries, simhash
+from termwise.llm import decontamination, packing, pii, quality, queries, simhash
 from termwise.sources.workspace import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -18,8 +18,8 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop all that score below the threshold."""
-    model = queries.learn_quality(queries.describe(docs), queries.read_table(spark, sf_dir, "labels"))
-    scored = quality.score_quality(docs, model)
+    labels = queries.read_table(spark, sf_dir, "labels")
+    scored = quality.score_quality(docs, queries.learn_quality(queries.describe(docs), labels))
     return scored.where(F.col("score") >= queries.QUALITY_THRESHOLD).select(*COLUMNS)
 
 
@@ -42,8 +42,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return the place of each piece in its sequence."""
-    return queries.pack_documents(docs)
+    """Tokenize the documents, and return each piece's ids with its place in a sequence."""
+    return packing.pack_best_fit(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
