@@ -7,10 +7,13 @@ or repeated ids and empty tables are treated as each stage's operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.llm import decontamination, packing, pii, quality, queries, simhash
+from termwise.session import build_session
 from termwise.sources.workspace import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder of the tables")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    arguments = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), arguments.input)
+    packing.assemble_sequences(pieces).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
