@@ -30,7 +30,7 @@ def connected_components(
         rooted = _chunk_roots(edges, len(passes), edges_per_chunk, edge_count)
         best_root = F.min_by("root", _priority("root", len(passes)))
         rooted = rooted.withColumn("component", best_root.over(Window.partitionBy("node")))
-        rooted = materialize(rooted.distinct(), "components")
+        rooted = materialize(rooted.distinct(), "components", edge_count)
         passes.append(rooted.where("root = component").select("node", "component"))
         edges = rooted.where("root != component").select("root", "component")
         if not (edge_count := edges.count()):

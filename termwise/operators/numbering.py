@@ -11,7 +11,9 @@ from termwise.functions.choices import integer_array
 from termwise.sources.workspace import materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, about_rows: int | None = None
+) -> DataFrame:
     """Add a column `name` that counts the rows from 1 in `order`, without gaps.
 
     The rows are sorted into ranges and numbered within each; one count per range then gives every
@@ -19,7 +21,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     and a second evaluation could draw them differently.
     """
     placed = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ordered = materialize(rows.orderBy(*order).withColumns(placed), "numbered")
+    ordered = materialize(rows.orderBy(*order).withColumns(placed), "numbered", about_rows)
     ranges = ordered.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
 
     shifts, next_number = {}, 1

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.errors import StoreError
 from termwise.session import is_single_machine
 
+ROWS_PER_FILE, FEW_FILES = 250_000, 4
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -32,12 +34,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, about_rows: int | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     The result survives the loss of executors, and the planner knows its size: it is broadcast
     when small, and otherwise joined through a plain shuffle whose hot keys Spark can split.
+
+    `about_rows` is the rough size of a narrow table. A small one is then gathered into a few files,
+    as creating one for each shuffle partition would cost more than all its rows.
     """
+    if about_rows is not None and about_rows < FEW_FILES * ROWS_PER_FILE:
+        rows = rows.repartition(about_rows // ROWS_PER_FILE + 1)
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
