@@ -11,9 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from termwise.session import set_defaults
 from termwise.tasks import supply_library
 
 SLICE_BYTES = 1 << 20
+# For a session that has made no choice. A batch is held several times over outside the heap.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 @dataclass(frozen=True)
@@ -108,10 +111,16 @@ def per_text(
 
     Texts are never cut, so a task's memory follows `slice_bytes` or its longest text.
     """
-    supply_library(SparkSession.active())
+    spark = SparkSession.active()
+    supply_library(spark)
+    set_defaults(spark, BATCH_SETTINGS)
 
     def over_slices(column: pa.Array) -> pa.Array:
         slices = bounded_slices(Texts.of(column).offsets, slice_bytes)
-        return pa.concat_arrays([compute(Texts.of(column[rows])) for rows in slices])
+        values = pa.concat_arrays([compute(Texts.of(column[rows])) for rows in slices])
+        # A worker outlives its task, and would otherwise sit on its peak memory while idle.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return values
 
     return F.arrow_udf(over_slices, returns)(utf8(text))
