@@ -61,10 +61,19 @@ def drop_near_duplicates(
     A null id ranks last, a hash of the text settles equal ids, and of rows that agree in both id
     and text any one stays.
     """
-    leaders = _leaders(_fingerprinted(documents, shingle_words), max_distance)
-    rows = documents.select(F.struct("*").alias("row"), _rank().alias("leader"))
-    kept = leaders.select("leader").distinct()
-    return rows.dropDuplicates(["leader"]).join(kept, "leader", "left_semi").select("row.*")
+    prints = _fingerprinted(documents, shingle_words)
+    leading = prints.join(_leaders(prints, max_distance), "fingerprint").where("rank = leader")
+    kept = materialize(leading.groupBy("rank").count(), "kept")
+    rows = documents.select(F.struct("*").alias("row"), _rank().alias("rank"))
+
+    def rows_of(ranks: DataFrame) -> DataFrame:
+        # Hashing the narrow side spares the texts a sort.
+        return rows.join(ranks.hint("shuffle_hash"), "rank", "left_semi")
+
+    found, repeated = rows_of(kept.where("count = 1")), kept.where("count > 1")
+    if not repeated.isEmpty():
+        found = found.union(rows_of(repeated).dropDuplicates(["rank"]))
+    return found.select("row.*")
 
 
 def _rank() -> Column:
