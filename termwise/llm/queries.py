@@ -40,8 +40,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages, and describe each capture as it is assembled from the archives."""
-    archives = new_folder(spark, "archives")
-    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    pages, archives = read_table(spark, folder, "pages"), new_folder(spark, "archives")
+    warc.write_archives(pages, archives)
     noted_id = F.regexp_extract(F.col("payload").cast("string"), r"page-id: (\S+)", 1)
     records = warc.read_records(spark, archives).select(
         "record_id",
@@ -60,10 +60,10 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
         "coalesce(response.refers_to, response.record_id) as stored_as",
         "size(requests) as n_requests",
     )
-    captures = materialize(captures, "captures")
+    captures = materialize(captures, "captures", size := pages.count())
     responses = captures.where("record_type = 'response'")
     stored_pages = responses.groupBy("stored_as").agg(F.max("page_id").alias("stored_page"))
-    return captures.join(materialize(stored_pages, "responses"), "stored_as", "left").selectExpr(
+    return captures.join(materialize(stored_pages, "pages", size), "stored_as", "left").selectExpr(
         "page_id",
         "payload_bytes",
         "payload_digest",

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import base64
 import gzip
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -39,6 +39,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # The punctuation that a URI may hold as it is.
 URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 
+_Store = Callable[[DataFrame, str], DataFrame]
 _RECORD_TYPES = {"concurrent_to": pa.list_(pa.string()), "payload": pa.binary()}
 _RECORDS = pa.schema([(name, _RECORD_TYPES.get(name, pa.string())) for name in Record._fields])
 
@@ -70,7 +71,7 @@ def write_archives(
         .where("n > 1")
         .selectExpr("digest", "best.identity as original", "best.url as original_url")
     )
-    planned = rows.join(materialize(originals, "originals"), "digest", "left")
+    planned = rows.join(materialize(originals, "originals", pages.count()), "digest", "left")
 
     def serialize(batches: Batches) -> Batches:
         for batch in batches:
@@ -123,9 +124,10 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     captures = stored.where(F.col("record.type").isin(*CAPTURE_TYPES)).toDF("capture", "response")
     companions = stored.where(F.col("record.type").isin(*COMPANION_TYPES))
 
-    owners = _owners(stored, captures.select("capture"), companions.select("id"))
+    store = partial(materialize, about_rows=stored.count())
+    owners = _owners(stored, captures.select("capture"), companions.select("id"), store)
     sizes = owners.groupBy("capture").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
-    owners = owners.join(materialize(sizes.where("parts > 1"), "crowded"), "capture", "left")
+    owners = owners.join(store(sizes.where("parts > 1"), "crowded"), "capture", "left")
     listed = (
         companions.join(owners, "id", "left")
         .groupBy(
@@ -135,8 +137,8 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
         )
         .agg(F.array_sort(F.collect_set("record")).alias("companions"))
     )
-    listed = materialize(listed, "companions")
-    joined = _with_originals(captures).join(listed, "capture", "left")
+    listed = store(listed, "companions")
+    joined = _with_originals(captures, store).join(listed, "capture", "left")
     joined = joined.unionByName(listed.where("capture is null"), allowMissingColumns=True)
 
     def of_type(kind: str) -> Column:
@@ -151,27 +153,27 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     )
 
 
-def _owners(stored: DataFrame, captures: DataFrame, companions: DataFrame) -> DataFrame:
+def _owners(stored: DataFrame, captures: DataFrame, others: DataFrame, store: _Store) -> DataFrame:
     """The `id` of each companion with its `capture`, by a search outwards from the captures."""
     named = stored.select("id", F.explode("record.concurrent_to").alias("peer"))
     links = named.union(named.select("peer", "id")).distinct()
-    links = materialize(links.join(companions, "id", "left_semi"), "links")
+    links = store(links.join(others, "id", "left_semi"), "links")
     frontier, found = captures.distinct().withColumn("peer", F.col("capture")), []
     while True:
-        reached = materialize(links.join(frontier, "peer").select("id", "capture"), "owners")
+        reached = store(links.join(frontier, "peer").select("id", "capture"), "owners")
         found.append(reached)
-        links = materialize(links.join(reached, "id", "left_anti"), "links")
+        links = store(links.join(reached, "id", "left_anti"), "links")
         if reached.isEmpty() or links.isEmpty():
             return reduce(DataFrame.union, found)
         frontier = reached.groupBy(F.col("id").alias("peer")).agg(F.min("capture").alias("capture"))
 
 
-def _with_originals(captures: DataFrame) -> DataFrame:
+def _with_originals(captures: DataFrame, store: _Store) -> DataFrame:
     revisits = F.expr("response.type <=> 'revisit' and response.refers_to is not null")
     originals = captures.where(~revisits).toDF("target", "original").dropDuplicates(["target"])
     referring = captures.where(revisits).withColumn("target", F.col("response.refers_to"))
     wanted = originals.join(referring.select("target").distinct(), "target", "left_semi")
-    resolved = referring.join(materialize(wanted, "revisited"), "target", "left").drop("target")
+    resolved = referring.join(store(wanted, "revisited"), "target", "left").drop("target")
     return resolved.unionByName(captures.where(~revisits), allowMissingColumns=True)
 
 
