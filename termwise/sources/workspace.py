@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.errors import StoreError
 from termwise.session import is_single_machine
 
-ROWS_PER_FILE, FEW_FILES = 250_000, 4
+SMALL_TABLE_ROWS = 250_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +40,11 @@ def materialize(rows: DataFrame, purpose: str, about_rows: int | None = None) ->
     The result survives the loss of executors, and the planner knows its size: it is broadcast
     when small, and otherwise joined through a plain shuffle whose hot keys Spark can split.
 
-    `about_rows` is the rough size of a narrow table. A small one is then gathered into a few files,
-    as creating one for each shuffle partition would cost more than all its rows.
+    `about_rows` is the rough size of a narrow table. One of a few megabytes is gathered into a
+    single file, as creating a file for each shuffle partition would cost more than all its rows.
     """
-    if about_rows is not None and about_rows < FEW_FILES * ROWS_PER_FILE:
-        rows = rows.repartition(about_rows // ROWS_PER_FILE + 1)
+    if about_rows is not None and about_rows <= SMALL_TABLE_ROWS:
+        rows = rows.repartition(1)
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)

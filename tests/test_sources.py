@@ -182,6 +182,11 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+@pytest.mark.parametrize(("about_rows", "files"), [(None, 5), (10, 1), (10**6, 5)])
+def test_only_a_table_known_to_be_small_is_gathered(spark, about_rows, files):
+    assert len(materialize(spark.range(0, 10, 1, 5), "numbers", about_rows).inputFiles()) == files
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://example:7077", "k8s://https://example"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
