@@ -122,11 +122,12 @@ def last_snapshots(
 ) -> DataFrame:
     """Each student's most recent credit snapshots at each level, keeping ties."""
     snapshots = keyed(Records(spark, source, config).snapshots()).drop("term_gpa")
-    return latest_rows(snapshots, ["pidm", "level_code"], "term_code", nullable=["level_code"])
+    return latest_rows(snapshots, ["pidm", "level_code"], "term_code", never_null=STUDENT_TERM)
 
 
 def latest_applications(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021
 ) -> DataFrame:
     """Each student's applications for the latest term they have applied for, keeping ties."""
-    return latest_rows(keyed(Records(spark, source, config).applications()), ["pidm"], "term_code")
+    applications = keyed(Records(spark, source, config).applications())
+    return latest_rows(applications, ["pidm"], "term_code", never_null=STUDENT_TERM)

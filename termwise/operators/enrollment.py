@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise import codes
-from termwise.operators.history import keyed
+from termwise.operators.history import STUDENT_TERM, keyed
 from termwise.operators.relational import latest_rows, latest_values
 from termwise.sources.records import Records, Wanted
 
@@ -32,7 +32,7 @@ def profiles(enrollments: DataFrame) -> DataFrame:
 
 def latest_profiles(enrollments: DataFrame) -> DataFrame:
     """All of each student's rows at their highest term, ties and copies included."""
-    return latest_rows(profiles(enrollments), ["pidm"], "term_code")
+    return latest_rows(profiles(enrollments), ["pidm"], "term_code", never_null=STUDENT_TERM)
 
 
 def latest_terms(enrollments: DataFrame) -> DataFrame:

@@ -26,34 +26,34 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` on all of its columns, nulls being equal."""
-    return _filter_by_keys(rows, keys, "left_semi", keys.columns)
+    return _filter_by_keys(rows, keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `with_keys` leaves out."""
-    return _filter_by_keys(rows, keys, "left_anti", keys.columns)
+    return _filter_by_keys(rows, keys, "left_anti")
 
 
 def _filter_by_keys(
-    rows: DataFrame, keys: DataFrame, how: str, nullable: Sequence[str]
+    rows: DataFrame, keys: DataFrame, how: str, never_null: Sequence[str] = ()
 ) -> DataFrame:
-    signs = {name: "<=>" if name in nullable else "=" for name in keys.columns}
+    signs = {name: "=" if name in never_null else "<=>" for name in keys.columns}
     equal = (f"`{name}` {sign} `_key_{name}`" for name, sign in signs.items())
     renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
     return rows.join(renamed, F.expr(" and ".join(equal)), how)
 
 
 def latest_rows(
-    rows: DataFrame, key: Sequence[str], order: str, nullable: Sequence[str] = ()
+    rows: DataFrame, key: Sequence[str], order: str, never_null: Sequence[str] = ()
 ) -> DataFrame:
     """Every row at its key's highest `order`, ties and copies included.
 
     A ranking window would put all of a key's tied rows in one task. Here the maximum is a combined
-    aggregate, and the join back to it is one whose hot partitions Spark can split. Null is a value
-    only in the `nullable` columns, as a null-safe key keeps a bucketed table from joining in place.
+    aggregate, and the join back to it is one whose hot partitions Spark can split. Columns that are
+    `never_null` join by plain equality, which lets a bucketed table be joined in place.
     """
     highest = rows.groupBy(*key).agg(F.max(order).alias(order))
-    return _filter_by_keys(rows, highest, "left_semi", nullable)
+    return _filter_by_keys(rows, highest, "left_semi", never_null)
 
 
 def latest_values(

@@ -171,6 +171,6 @@ class KeyedTable(PartitionedTable):
         changes = self._scan(later, self._schema().add("_cleared", "boolean").add("_after", "long"))
         newest = changes
         if len({folders[folder] for folder in later}) > 1:
-            newest = latest_rows(changes, self.key, "_after", nullable=self.key)
+            newest = latest_rows(changes, self.key, "_after")
         replacements = newest.where("not _cleared").select(*rows.columns)
         return without_keys(rows, changes.select(*self.key).distinct()).unionByName(replacements)

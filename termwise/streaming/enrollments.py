@@ -46,7 +46,7 @@ def live_latest_enrollment(
         with computed_once(batch):
             known = batch.unionByName(table.rows_of(batch)) if table.exists() else batch
             with computed_once(known.distinct()) as merged:
-                table.upsert(latest_rows(merged, ["pidm"], "termcode"))
+                table.upsert(latest_rows(merged, ["pidm"], "termcode", ["pidm", "termcode"]))
 
     return LiveTable(spark, output, rows.writeStream.foreachBatch(merge), table.read)
 
