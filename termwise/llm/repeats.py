@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from termwise.llm import spans
 from termwise.llm.suffix_sort import PrefixHashes, Suffixes
 from termwise.llm.texts import Texts, bounded_slices, utf8
+from termwise.session import borrowed_defaults
 from termwise.sources.workspace import materialize
 from termwise.tasks import Batches, map_batches
 
@@ -34,6 +35,8 @@ CROWD = 4096
 STRIDE = 1 << 15
 ANCHORS_AT_ONCE = 1 << 19
 SORT_BYTES = 1 << 19
+# Once a step is stored its shuffle files can go, instead of waiting for a garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def remove_repeats(
@@ -51,11 +54,12 @@ def remove_repeats(
         raise ValueError("a repeat must be at least one byte long")
     texts = documents.select(utf8("text").alias("text")).where(F.length("text") >= length)
     texts = texts.select(_key(F.col("text")), "text", F.lit(1).cast("long").alias("copies"))
-    found = _repeated_spans(texts, length, max(length // 4, 1), crowd)
     # Stretched by a byte, spans that merely touch overlap too and merge into one run.
     stretched = F.collect_set(F.struct("start", (F.col("end") + 1).alias("end")))
     runs = F.transform(spans.merged(stretched), lambda run: run.withField("end", run["end"] - 1))
-    by_text = materialize(found.groupBy("key").agg(runs.alias("spans")), "repeats")
+    with borrowed_defaults(documents.sparkSession, RELEASE_SHUFFLES):
+        found = _repeated_spans(texts, length, max(length // 4, 1), crowd)
+        by_text = materialize(found.groupBy("key").agg(runs.alias("spans")), "repeats")
 
     rows = documents.select(F.struct("*").alias("row"), _key(utf8("text")))
     own = F.coalesce("spans", F.array())
@@ -127,8 +131,9 @@ def _contexts(texts: DataFrame, length: int, gram: int) -> DataFrame:
             yield _routed(pa.concat_batches(held))
 
     schema = "key binary, start int, size int, lead int, certain int, route long, seen boolean"
+    # The sort gives a retried task the same batches, and so the same routes, as its first attempt.
     repeated = (
-        map_batches(texts, find_anchors, schema)
+        map_batches(texts.sortWithinPartitions("key"), find_anchors, schema)
         .withColumn("seen", F.col("seen") | (F.count("*").over(Window.partitionBy("route")) > 1))
         .where("seen")
         .groupBy("key")
@@ -141,7 +146,8 @@ def _contexts(texts: DataFrame, length: int, gram: int) -> DataFrame:
         )
 
     located = _distinct(texts).join(repeated, "key")
-    return located.select("key", "copies", F.inline_outer(spans.let(F.col("text"), cut))).selectExpr(
+    contexts = located.select("key", "copies", F.inline_outer(spans.let(F.col("text"), cut)))
+    return contexts.selectExpr(
         f"xxhash64(substring(text, lead + 1, {gram})) as bucket",
         "key",
         "start",
@@ -207,7 +213,8 @@ def _periodic_extents(
     again = (digests[1:] == digests[:-1]) & (size[1:] == size[:-1]) & (owner[1:] == owner[:-1])
     extents = np.zeros(len(start), np.int64)
     for first, last in np.flatnonzero(np.diff(again, prepend=False, append=False)).reshape(-1, 2):
-        series, period = data[start[first] : start[last] + size[last]], start[last] - start[last - 1]
+        series = data[start[first] : start[last] + size[last]]
+        period = start[last] - start[last - 1]
         if series[period:].tobytes() == series[:-period].tobytes():
             extents[first], extents[first + 1 : last + 1] = len(series), -1
     return extents
