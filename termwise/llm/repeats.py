@@ -59,7 +59,8 @@ def remove_repeats(
     runs = F.transform(spans.merged(stretched), lambda run: run.withField("end", run["end"] - 1))
     with borrowed_defaults(documents.sparkSession, RELEASE_SHUFFLES):
         found = _repeated_spans(texts, length, max(length // 4, 1), crowd)
-        by_text = materialize(found.groupBy("key").agg(runs.alias("spans")), "repeats")
+        by_text = found.groupBy("key").agg(runs.alias("spans"))
+        by_text = materialize(by_text, "repeats", documents.count())
 
     rows = documents.select(F.struct("*").alias("row"), _key(utf8("text")))
     own = F.coalesce("spans", F.array())
@@ -83,11 +84,11 @@ def _repeated_spans(texts: DataFrame, length: int, gram: int, crowd: int) -> Dat
     """
     contexts = materialize(_contexts(texts, length, gram), "contexts")
     found = contexts.where("certain > 0").selectExpr("key", "start", "start + certain as end")
-    sizes = contexts.groupBy("bucket").count()
-    crowded = materialize(sizes.where(F.col("count") > crowd).select("bucket"), "crowded")
-    if not crowded.isEmpty():
+    crowded = contexts.groupBy("bucket").count().where(F.col("count") > crowd)
+    crowded = materialize(crowded, "crowded", contexts.count() // crowd)
+    if in_crowds := crowded.agg(F.sum("count")).first()[0]:
         heavy = contexts.join(crowded, "bucket", "left_semi")
-        found = found.union(_crowded_spans(heavy, length, gram, crowd))
+        found = found.union(_crowded_spans(heavy, in_crowds, length, gram, crowd))
         contexts = contexts.join(crowded, "bucket", "left_anti")
 
     def sort_buckets(batches: Batches) -> Batches:
@@ -97,17 +98,17 @@ def _repeated_spans(texts: DataFrame, length: int, gram: int, crowd: int) -> Dat
     return found.union(map_batches(buckets, sort_buckets, "key binary, start int, end int"))
 
 
-def _crowded_spans(contexts: DataFrame, length: int, gram: int, crowd: int) -> DataFrame:
+def _crowded_spans(contexts: DataFrame, size: int, length: int, gram: int, crowd: int) -> DataFrame:
     """The spans of crowded buckets, found by treating each context as a text of its own."""
     pieces = contexts.select(
         F.col("key").alias("owner"), F.col("start").alias("origin"), _key(F.col("text")), "text"
     )
-    texts = materialize(_distinct(pieces.withColumn("copies", F.lit(1))), "crowds")
+    texts = materialize(_distinct(pieces.withColumn("copies", F.lit(1))), "crowds", size)
     if gram < length:
         found = _repeated_spans(texts, length, length, crowd).groupBy("key")
         # A context's windows all overlap, so the repeated ones cover a single span.
         found = found.agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        found = materialize(found, "crowd-spans")
+        found = materialize(found, "crowd-spans", size)
     else:
         found = texts.where("copies > 1").selectExpr("key", "0 as start", f"{length} as end")
     return pieces.join(found, "key").selectExpr("owner", "origin + start", "origin + end")
