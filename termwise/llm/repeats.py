@@ -8,8 +8,8 @@ anchors, and only at those anchors that occur twice.
 2. The context of each, being the bytes of all its windows, is shuffled to its anchor's bucket.
 3. A bucket is suffix-sorted forwards and backwards from the anchor. Two windows are equal when they
    agree far enough in both orders.
-4. A bucket too crowded for one task is a corpus in turn: equal contexts collapse, and the rest
-   are spread out by taking each whole window as its own anchor.
+4. A crowded bucket is sorted in slices. The distinct contexts of the slices are then a corpus in
+   turn, which is spread out by taking each whole window as its own anchor.
 
 Anchors only route the work, and the sort is verified on the bytes, so the result is exact.
 """
@@ -31,13 +31,15 @@ from termwise.sources.workspace import materialize
 from termwise.tasks import Batches, map_batches
 
 REPEAT_BYTES = 200
-CROWD = 4096
+CROWD = 1024
 STRIDE = 1 << 15
 ANCHORS_AT_ONCE = 1 << 19
 SORT_BYTES = 1 << 19
 # Once a step is stored its shuffle files can go, instead of waiting for a garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_MATCHES = "key binary, start int, end int, origin int, text binary"
+
 
 def remove_repeats(
     documents: DataFrame, length: int = REPEAT_BYTES, crowd: int = CROWD
@@ -82,33 +84,41 @@ def _repeated_spans(texts: DataFrame, length: int, gram: int, crowd: int) -> Dat
 
     The input has `key`, `text` and `copies`, and anchors are `gram` bytes long.
     """
-    contexts = materialize(_contexts(texts, length, gram), "contexts")
-    found = contexts.where("certain > 0").selectExpr("key", "start", "start + certain as end")
-    crowded = contexts.groupBy("bucket").count().where(F.col("count") > crowd)
-    crowded = materialize(crowded, "crowded", contexts.count() // crowd)
-    if in_crowds := crowded.agg(F.sum("count")).first()[0]:
-        heavy = contexts.join(crowded, "bucket", "left_semi")
-        found = found.union(_crowded_spans(heavy, in_crowds, length, gram, crowd))
-        contexts = contexts.join(crowded, "bucket", "left_anti")
 
     def sort_buckets(batches: Batches) -> Batches:
         return (_matches(buckets, length) for buckets in _whole_buckets(batches))
 
-    buckets = contexts.drop("certain").repartition("bucket").sortWithinPartitions("bucket")
-    return found.union(map_batches(buckets, sort_buckets, "key binary, start int, end int"))
+    contexts = materialize(_contexts(texts, length, gram), "contexts")
+    size = contexts.count()
+    sizes = contexts.groupBy("bucket").agg(F.ceil(F.count("*") / crowd).alias("slices"))
+    crowded = materialize(sizes.where("slices > 1"), "crowded", size // crowd)
+    salted = F.xxhash64("bucket", F.pmod(F.xxhash64("key", "start"), F.col("slices")))
+    buckets = (
+        contexts.join(crowded, "bucket", "left")
+        .withColumns({"bucket": salted, "crowded": F.isnotnull("slices")})
+        .drop("certain", "slices")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+    )
+    matches = map_batches(buckets, sort_buckets, _MATCHES)
+
+    found = contexts.where("certain > 0").selectExpr("key", "start", "start + certain as end")
+    if not crowded.isEmpty():
+        matches = materialize(matches, "matches", size)
+        found = found.union(_across_slices(matches.where("text is not null"), length, gram, crowd))
+    return found.union(matches.where("start < end").select("key", "start", "end"))
 
 
-def _crowded_spans(contexts: DataFrame, size: int, length: int, gram: int, crowd: int) -> DataFrame:
-    """The spans of crowded buckets, found by treating each context as a text of its own."""
-    pieces = contexts.select(
-        F.col("key").alias("owner"), F.col("start").alias("origin"), _key(F.col("text")), "text"
-    )
-    texts = materialize(_distinct(pieces.withColumn("copies", F.lit(1))), "crowds", size)
+def _across_slices(delegates: DataFrame, length: int, gram: int, crowd: int) -> DataFrame:
+    """The repeats among the contexts that stand for their slices, each taken as a text."""
+    size = delegates.count()
+    pieces = delegates.select(F.col("key").alias("owner"), "origin", _key(F.col("text")), "text")
+    texts = materialize(_distinct(pieces.withColumn("copies", F.lit(1))), "delegates", size)
     if gram < length:
         found = _repeated_spans(texts, length, length, crowd).groupBy("key")
         # A context's windows all overlap, so the repeated ones cover a single span.
         found = found.agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        found = materialize(found, "crowd-spans", size)
+        found = materialize(found, "delegate-spans", size)
     else:
         found = texts.where("copies > 1").selectExpr("key", "0 as start", f"{length} as end")
     return pieces.join(found, "key").selectExpr("owner", "origin + start", "origin + end")
@@ -249,7 +259,10 @@ def _whole_buckets(batches: Batches) -> Batches:
 
 
 def _matches(contexts: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """For each context, the span from its first repeated window to its last, if it has any."""
+    """For each context, the span from its first repeated window to its last, or an empty one.
+
+    In a slice of a crowded bucket, one of each set of equal contexts also keeps its `text`.
+    """
     texts, buckets = Texts.of(contexts["text"]), contexts["bucket"].to_numpy()
     behind = contexts["lead"].to_numpy().astype(np.int64)
     anchors = texts.offsets[:-1] + behind
@@ -262,12 +275,23 @@ def _matches(contexts: pa.RecordBatch, length: int) -> pa.RecordBatch:
         first[equal] = behind[equal] - lead
         last[equal] = np.maximum(last[equal], first[equal])
     origins = contexts["start"].to_numpy()
+    delegate = _first_of_equals(buckets, contexts["text"]) & np.asarray(contexts["crowded"])
     matches = {
         "key": contexts["key"],
         "start": (origins + first).astype(np.int32),
-        "end": (origins + last + length).astype(np.int32),
+        "end": (origins + last + length * (last >= 0)).astype(np.int32),
+        "origin": origins,
+        "text": contexts["text"].take(pa.array(np.arange(len(texts)), mask=~delegate)),
     }
-    return pa.record_batch(matches).filter(first >= 0)
+    return pa.record_batch(matches).filter((last >= 0) | delegate)
+
+
+def _first_of_equals(buckets: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """Whether each text is the first of its kind in its bucket."""
+    kinds = np.searchsorted(buckets, buckets) << 32 | texts.dictionary_encode().indices.to_numpy()
+    first = np.zeros(len(texts), bool)
+    first[np.unique(kinds, return_index=True)[1]] = True
+    return first
 
 
 def _equal_windows(
