@@ -11,6 +11,8 @@ from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termwise.operators.relational import literal_frame
+
 # Forms that are personal data wherever they stand.
 PERSONAL = {
     "email": (
@@ -123,7 +125,7 @@ SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 def annotated_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """`count` rows of `text`, each with one value, and its `spans` if that is personal data."""
     random = Random(seed)
-    return spark.createDataFrame([_example(random) for _ in range(count)], SCHEMA)
+    return literal_frame(spark, (_example(random) for _ in range(count)), SCHEMA)
 
 
 def _example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:

@@ -167,7 +167,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by a model that never saw the labels of the held-out fifth."""
-    described = materialize(describe(read_table(spark, folder, "documents")), "statistics")
+    described = describe(read_table(spark, folder, "documents"))
     model = learn_quality(described, read_table(spark, folder, "labels"))
     scored = described.select(
         "doc_id", _held_out().alias("held_out"), model.score(F.col("statistics")).alias("score")
@@ -183,7 +183,9 @@ def document_pieces(documents: DataFrame) -> DataFrame:
 
 
 def describe(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", quality.text_statistics("text").alias("statistics"))
+    """Each document's statistics, stored so that a task that reads them needs only one worker."""
+    statistics = quality.text_statistics("text").alias("statistics")
+    return materialize(documents.select("doc_id", statistics), "statistics")
 
 
 def learn_quality(described: DataFrame, labels: DataFrame) -> quality.QualityModel:
