@@ -4,7 +4,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from termwise.llm.queries import benchmark_contamination
 from termwise.sources.workspace import materialize
+from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, column_of, documents_of, with_clashes
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -15,10 +17,11 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, sample):
     labels = column_of(sample, "labels", "doc_id", "quality")
     item = max(column_of(sample, "benchmark", "item_id", "text").values(), key=len)
     openings = Counter(text[300:400] for text in texts.values())
+    clean = benchmark_contamination(spark, sample).where("n_words > 800 and not contaminated")
     copied, leaky, private = [
         doc_id
-        for doc_id, text in texts.items()
-        if labels.get(doc_id) and len(text) > 5000 and openings[text[300:400]] == 1
+        for (doc_id,) in rows_of(clean, "doc_id")
+        if labels.get(doc_id) and openings[texts[doc_id][300:400]] == 1
     ][:3]
     # Planted for the test: junk, a copy, a near copy, a quotation and a made-up address.
     texts |= {-1: "BUY!! NOW!! " * 200, 10**6: texts[copied], 10**6 + 1: f"{texts[copied]} End."}
