@@ -44,10 +44,11 @@ def hamming_links(
     buckets as there are fingerprints. A bucket with more than `tile` members or probes is split
     into tiles that go to different tasks.
     """
+    size = fingerprints.count()
     if partitions is None:
-        partitions = round(BITS / math.log2(fingerprints.count() + 2))
+        partitions = round(BITS / math.log2(size + 2))
         partitions = min(max(partitions, 2), distance + 1)
-    layout = _partition_bits(fingerprints, distance, partitions)
+    layout = partition_bits(fingerprints, distance, partitions)
     shared = fingerprints.sparkSession.sparkContext.broadcast(layout)
 
     def index_and_probe(batches: Batches) -> Batches:
@@ -60,7 +61,7 @@ def hamming_links(
 
     schema = "bucket long, fingerprint long, is_probe boolean"
     entries = materialize(map_batches(fingerprints, index_and_probe, schema), "probes")
-    return map_batches(_tiles(entries, tile), verify, "a long, b long")
+    return map_batches(_tiles(entries, tile, size), verify, "a long, b long")
 
 
 def group_correlated_bits(agreement: np.ndarray, partitions: int) -> list[list[int]]:
@@ -102,7 +103,7 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Partition:
+class Partition:
     """Some bits, cut into segments that are narrow enough to count exactly.
 
     `nearby[segment][d, value]` is the share of all fingerprints that differ from `value` in `d` of
@@ -137,7 +138,7 @@ class _Partition:
         return np.insert(at.cumsum(axis=0), 0, 0, axis=0)
 
 
-def _partition_bits(fingerprints: DataFrame, distance: int, partitions: int) -> list[_Partition]:
+def partition_bits(fingerprints: DataFrame, distance: int, partitions: int) -> list[Partition]:
     """The partitions and their histograms, from two passes over all fingerprints."""
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
@@ -159,7 +160,7 @@ def _partition_bits(fingerprints: DataFrame, distance: int, partitions: int) ->
 
     counts = sum_arrays(fingerprints, histograms, (len(segments), 1 << SEGMENT_BITS))
     tables = (_by_distance(own / population, distance) for own in counts)
-    return [_Partition(own, [next(tables) for _ in own], population) for own in layout]
+    return [Partition(own, [next(tables) for _ in own], population) for own in layout]
 
 
 def _by_distance(shares: np.ndarray, distance: int) -> np.ndarray:
@@ -170,7 +171,7 @@ def _by_distance(shares: np.ndarray, distance: int) -> np.ndarray:
     return table
 
 
-def _entries(values: np.ndarray, layout: list[_Partition], distance: int) -> Batches:
+def _entries(values: np.ndarray, layout: list[Partition], distance: int) -> Batches:
     """Each fingerprint as a member of one bucket per partition, and as a probe of others."""
 
     def rows(buckets: np.ndarray, owners: np.ndarray, is_probe: bool) -> pa.RecordBatch:
@@ -187,14 +188,14 @@ def _entries(values: np.ndarray, layout: list[_Partition], distance: int) -> Bat
                 yield rows(buckets.ravel(), own.repeat(len(flips)), True)
 
 
-def _tiles(entries: DataFrame, tile: int) -> DataFrame:
+def _tiles(entries: DataFrame, tile: int, size: int) -> DataFrame:
     """Lists of about `tile` `members` and `probes` at most, in which a bucket's pairs all meet."""
     grids = entries.groupBy("bucket").agg(
         F.ceil(F.count_if(~F.col("is_probe")) / tile).alias("height"),
         F.ceil(F.count_if("is_probe") / tile).alias("width"),
         (F.min("fingerprint") != F.max("fingerprint")).alias("mixed"),
     )
-    grids = materialize(grids.where("height > 0 and width > 0 and mixed"), "buckets")
+    grids = materialize(grids.where("height > 0 and width > 0 and mixed"), "buckets", size)
     row, column = (f"pmod(xxhash64(fingerprint), {side})" for side in ("height", "width"))
     tiles = f"""if(is_probe, sequence({column}, height * width - 1, width),
                              sequence({row} * width, {row} * width + width - 1))"""

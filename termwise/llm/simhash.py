@@ -63,7 +63,7 @@ def drop_near_duplicates(
     """
     prints = _fingerprinted(documents, shingle_words)
     leading = prints.join(_leaders(prints, max_distance), "fingerprint").where("rank = leader")
-    kept = materialize(leading.groupBy("rank").count(), "kept")
+    kept = materialize(leading.groupBy("rank").count(), "kept", prints.count())
     rows = documents.select(F.struct("*").alias("row"), _rank().alias("rank"))
 
     def rows_of(ranks: DataFrame) -> DataFrame:
@@ -88,16 +88,17 @@ def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct `fingerprint` with its `leader`, the best rank in its component."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("rank").alias("rank")), "prints")
-    links = materialize(hamming_links(distinct.select("fingerprint"), max_distance), "links")
+    size = prints.count()
+    distinct = prints.groupBy("fingerprint").agg(F.min("rank").alias("rank"))
+    distinct = materialize(distinct, "prints", size)
+    links = materialize(hamming_links(distinct.select("fingerprint"), max_distance), "links", size)
     components = connected_components(links, edge_count=links.count())
     placed = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    placed = materialize(placed, "placed")
+    placed = materialize(placed, "placed", size)
     linked = placed.where("component is not null")
-    best = materialize(linked.groupBy("component").agg(F.min("rank").alias("leader")), "leaders")
+    best = materialize(linked.groupBy("component").agg(F.min("rank").alias("leader")), "best", size)
     alone = placed.where("component is null").select("fingerprint", "rank")
-    led = linked.join(best, "component").select("fingerprint", "leader")
-    return materialize(led.union(alone), "leaders")
+    return linked.join(best, "component").select("fingerprint", "leader").union(alone)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -7,7 +7,12 @@ import pytest
 import xxhash
 
 from termwise.llm import queries
-from termwise.llm.pigeonhole import allocate_thresholds, group_correlated_bits, hamming_links
+from termwise.llm.pigeonhole import (
+    allocate_thresholds,
+    group_correlated_bits,
+    hamming_links,
+    partition_bits,
+)
 from termwise.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.comparing import assert_rows, groups_of
 from tests.llm.corpora import ODD_TEXTS, column_of, documents_of, prose, with_clashes
@@ -66,6 +71,16 @@ def test_allocation_is_the_cheapest_that_keeps_the_pigeonhole_sum():
     assert np.allclose(chosen, cheapest)
 
 
+def test_a_partition_on_which_all_agree_is_never_probed(spark):
+    values = np.random.default_rng(0).integers(0, 2**48, 5000)
+    stored = spark.createDataFrame([(value,) for value in values.tolist()], "fingerprint long")
+    layout = partition_bits(stored, distance=3, partitions=4)
+    assert sorted(layout[0].bits) == list(range(48, 64))
+    thresholds = allocate_thresholds(np.array([own.costs(values, 3) for own in layout]))
+    assert (thresholds[0] == -1).all()
+    assert (np.sort(thresholds[1:], axis=0).T == [0, 0, 1]).all()
+
+
 def test_correlated_bits_share_a_partition():
     agreement = np.equal.outer(np.arange(64) % 4, np.arange(64) % 4) * -0.8
     groups = {frozenset(group) for group in group_correlated_bits(agreement, 4)}
