@@ -58,8 +58,8 @@ def roster_export(
     """Publish the roster as the table that the report reads, replacing the last export as a whole.
 
     The new export takes over only after its schema and row count have been read back and checked.
-    The catalog `view`, if one is named, is then pointed at it, so a reporting tool always reads the
-    same name. With `strict`, nothing is published while any graduation or milestone is ambiguous.
+    The catalog `view` is then pointed at it, so a reporting tool always reads the same name. With
+    `strict`, nothing is published while any student's graduation or milestone is ambiguous.
     """
     table = StoredTable(spark, output or new_folder(spark, "roster"))
     publish_roster(Records(spark, source, config), table, strict)
@@ -75,12 +75,16 @@ def publish_roster(records: Records, table: StoredTable, strict: bool, label: st
     table.publish(roster, label, check=check)
 
 
-def go_live(table: StoredTable, view: str | None) -> None:
-    """Point the view at the table's newest version, and log where the roster is read."""
-    if view:
-        table.show_as(view)
-        _log.info("live view: %s", view)
+def go_live(table: StoredTable, view: str | None) -> str:
+    """Point a view at the table's newest version, log where that is read, and return its name.
+
+    The default name follows from the table's path, and so stays the same from run to run.
+    """
+    view = view or f"roster_{stamp_of(table.path)}"
+    table.show_as(view)
+    _log.info("live view: %s", view)
     _log.info("live folder: %s", table.published().path)
+    return view
 
 
 def roster_snapshot_backfill(

@@ -34,7 +34,6 @@ def roster_release(
     records = Records(spark, source, config)
     output = output or new_folder(spark, "release")
     releases = StoredTable(spark, f"{output}/roster")
-    view = view or f"roster_{stamp_of(releases.path)}"
     basis = stamp_of([records.state(table) for table in ROSTER_TABLES], config)
     final = f"{basis}-{stamp_of(records.state('enrollment_changes'))}"
 
@@ -54,5 +53,4 @@ def roster_release(
 
         run_together(spark, [release_as_loaded, apply_changes])
         publish_roster(loaded.replace(enrollment_table=store.read()), releases, strict, final)
-    go_live(releases, view)
-    return spark.table(view)
+    return spark.table(go_live(releases, view))

@@ -24,6 +24,8 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Listing the few dozen partitions of a stored table is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     # The JVM only interprets longer methods, which a long list of advisor rules could produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -20,6 +20,10 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def qualified(self) -> str:
+        """The full path, which means the same from any working folder and default file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -124,7 +124,7 @@ class StoredTable(VersionedFolder):
         """Point a catalog view at the newest version, in one step, for plain SQL readers."""
         view = ".".join(map(_quoted, name.split(".")))
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
-        folder = _quoted(self.published().path)
+        folder = _quoted(Location(self.spark, self.published().path).qualified())
         self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.{folder}")
 
 
