@@ -45,8 +45,9 @@ def assign_shards(
         ),
         "shard-rows",
     )
-    woven = number_rows(_fractional_ranks(stored.drop("row"), seed), ["fraction", "rank"], "place")
     total = max(stored.count(), 1)
+    ranked = number_rows(stored.drop("row"), ["stratum", "draw", "serial"], "rank", total)
+    woven = number_rows(_fractional_ranks(ranked, seed), ["fraction", "rank"], "place", total)
     cut = woven.withColumn("shard", F.expr(f"(place - 1) * {shards} div {total}")).select(
         "serial",
         F.col("shard").cast("int"),
@@ -61,9 +62,8 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _fractional_ranks(drawn: DataFrame, seed: int) -> DataFrame:
+def _fractional_ranks(ranked: DataFrame, seed: int) -> DataFrame:
     """`serial`, `rank` and `fraction`: how far through its shuffled stratum each row lies."""
-    ranked = number_rows(drawn, ["stratum", "draw", "serial"], "rank")
     ranked = ranked.withColumn("block", F.expr(f"rank div {ROWS_PER_BLOCK}"))
     # A stratum's summary is repeated for each of its blocks, so that the join has no hot key.
     strata = ranked.groupBy("stratum").agg(
