@@ -84,7 +84,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     sequences = 0
     while (step := _plan_superstep(state, capacity)) is not None:
         matched = _sweep(_entries(state, step, sequences), step)
-        settled = materialize(_settle(matched, capacity), "packing")
+        settled = materialize(_settle(matched, capacity), "packing", step.entries)
         placements.append(settled.where("offset >= 0").select("id", "sequence_id", "offset"))
         state = settled.where("offset is null").drop("sequence_id", "offset")
         sequences += sum(step.opened.values())
@@ -123,6 +123,10 @@ class _Superstep:
     opened: Mapping[int, int]
     most_seats: int
 
+    @property
+    def entries(self) -> int:
+        return sum(self.pieces.values()) + sum(self.seats.values())
+
 
 def _plan_superstep(state: DataFrame, capacity: int) -> _Superstep | None:
     """The next superstep, or None when no piece is waiting."""
@@ -178,7 +182,7 @@ def _sweep(entries: DataFrame, step: _Superstep) -> DataFrame:
         totals = accumulate(counts.get(n, 0) for n in range(step.capacity + 1, 0, -1))
         return F.get(integer_array(totals), (step.capacity + 1 - size).cast("int"))
 
-    ranked = number_rows(entries, [F.desc("size"), "is_piece", "tie", "id"], "rank")
+    ranked = number_rows(entries, [F.desc("size"), "is_piece", "tie", "id"], "rank", step.entries)
     is_piece, size, rank = F.col("is_piece"), F.col("size"), F.col("rank")
     depth = F.when(is_piece, 2 * at_least(step.seats, size) - rank + 1)
     depth = depth.otherwise(rank - 2 * at_least(step.pieces, size + 1))
