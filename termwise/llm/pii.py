@@ -6,6 +6,7 @@ redacting are then built-in functions over one row, so nothing is shuffled and n
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from termwise.llm.boosting import BoostedTrees, platt_scaling, sigmoid
 from termwise.llm.pii_candidates import KINDS, candidates, clues_in, rule_spans
 from termwise.llm.pii_examples import annotated_examples
-from termwise.llm.spans import let, merged, running
+from termwise.llm.spans import let, merged, running, without
 
 TRAINING_CANDIDATES = 100_000
 TARGET_PRECISION = 0.99
@@ -112,20 +113,16 @@ def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
 def redacted(text: str = "text", found: str = "pii") -> Column:
     """A text with a tag like [EMAIL] for each span or group of overlapping ones; a null stays."""
 
-    def rewrite(characters: Column, spans: Column) -> Column:
-        def kept_and_tag(start: Column, i: Column) -> Column:
-            span = F.get(spans, i)
-            count = F.coalesce(span["start"], F.size(characters)) - start
-            tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            kept = F.transform(F.array_repeat(start, count), lambda at, n: characters[at + n])
-            return F.concat_ws("", kept, tag)
+    def in_bytes(span: Column) -> Column:
+        return span.withField("start", 4 * span["start"]).withField("end", 4 * span["end"])
 
-        starts = F.concat(F.array(F.lit(0)), spans["end"])
-        return F.array_join(F.transform(starts, kept_and_tag), "")
+    def tag(span: Column) -> Column:
+        return F.encode(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")), "UTF-32")
 
-    rewritten = let(
-        F.split(text, ""), lambda own: let(merged(F.col(found)), lambda spans: rewrite(own, spans))
-    )
+    # At four bytes to the code point, a span is reached without scanning the text before it.
+    spans = F.transform(merged(F.col(found)), in_bytes)
+    cut = without(F.encode(text, "UTF-32"), spans, tag)
+    rewritten = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
     return F.when(F.size(found) > 0, rewritten).otherwise(F.col(text))
 
 

@@ -58,13 +58,17 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, own: n + own["end"] - own["start"])
 
 
-def without(content: Column, spans: Column) -> Column:
-    """The bytes of `content` that lie outside ordered, disjoint spans."""
+def without(
+    content: Column, spans: Column, filler: Callable[[Column], Column] = lambda span: F.lit(b"")
+) -> Column:
+    """The bytes of `content`, with each of some ordered, disjoint spans replaced by its filler."""
 
     def cut(given: Column) -> Column:
         def kept(start: Column, i: Column) -> Column:
-            end = F.coalesce(F.get(given["spans"], i)["start"], F.length(given["content"]))
-            return given["content"].substr(start + 1, end - start).cast("string")
+            span = F.get(given["spans"], i)
+            end = F.coalesce(span["start"], F.length(given["content"]))
+            filled = F.when(span.isNotNull(), filler(span)).otherwise(F.lit(b""))
+            return F.concat(given["content"].substr(start + 1, end - start), filled).cast("string")
 
         starts = F.concat(F.array(F.lit(0)), given["spans"]["end"])
         # Spark's casts between bytes and strings change nothing, even within a character.

@@ -55,7 +55,7 @@ def test_rule_spans_are_those_of_the_plain_patterns(spark):
 
 def test_the_model_adds_what_the_rules_miss(spark):
     cases = {
-        "😀 Write to jo.doe@mail.example.org.": "😀 Write to [EMAIL].",
+        "\ufeff😀 Write to jo.doe@mail.example.org.\x00": "\ufeff😀 Write to [EMAIL].\x00",
         "I am jo [at] example [dot] org, hello": "I am [EMAIL], hello",
         "Ring (312) 555-0142 or +44 20 7946 0958": "Ring [PHONE] or [PHONE]",
         "my phone is 3125550142": "my phone is [PHONE]",
