@@ -12,6 +12,8 @@ import gzip
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from termwise.errors import SourceError
-from termwise.llm.texts import utf8
-from termwise.llm.warc_format import Record, gzipped_record, parse_archive
+from termwise.llm.texts import BATCH_SETTINGS, utf8
+from termwise.llm.warc_format import RECORD_START, Record, gzipped_record, parse_archive
+from termwise.session import set_defaults
 from termwise.sources.files import Location
 from termwise.sources.workspace import materialize
 from termwise.tasks import Batches, map_batches
@@ -89,20 +92,16 @@ def write_archives(
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row with the fields of `Record` for every record of the .warc and .warc.gz files here.
 
-    A task holds one archive as it is stored, and inflates it record by record. A damaged archive
-    stops the job with its name.
+    Spark inflates a .warc.gz file as a stream and cuts it wherever a record could start, so a task
+    holds a batch or the longest record, however large the archive. A .warc file is held whole,
+    since a split of it could begin inside a payload. A damaged archive stops the job with its name.
     """
-
-    def parse(batches: Batches) -> Batches:
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"]):
-                try:
-                    yield from _batched(parse_archive(memoryview(content.as_buffer()).cast("B")))
-                except ValueError as error:
-                    raise SourceError(f"{name} is damaged: {error}") from error
-
-    archives = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
-    return map_batches(archives.select("path", "content"), parse, from_arrow_schema(_RECORDS))
+    set_defaults(spark, BATCH_SETTINGS)
+    gzipped = spark.read.text(path, lineSep=RECORD_START, pathGlobFilter="*.warc.gz")
+    plain = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc")
+    pieces = gzipped.select("_metadata.file_path", F.col("value").cast("binary"))
+    pieces = pieces.union(plain.select("path", "content"))
+    return map_batches(pieces, lambda own: _batched(_parsed(own)), from_arrow_schema(_RECORDS))
 
 
 def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
@@ -239,6 +238,18 @@ def _as_line(members: bytes) -> bytes:
     return (members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1]
 
 
+def _parsed(batches: Batches) -> Iterator[Record]:
+    """The records in rows of an archive's name and a piece of it, with the cuts mended."""
+    separator = RECORD_START.encode()
+    columns = ([own.to_numpy(zero_copy_only=False) for own in batch.columns] for batch in batches)
+    for name, rows in groupby((row for own in columns for row in zip(*own)), itemgetter(0)):
+        pieces = (separator + piece if n else piece for n, (_, piece) in enumerate(rows))
+        try:
+            yield from parse_archive(pieces)
+        except ValueError as error:
+            raise SourceError(f"{name} is damaged: {error}") from error
+
+
 def _batched(records: Iterator[Record]) -> Batches:
     held, size = [], 0
     for record in records:

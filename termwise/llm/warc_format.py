@@ -5,13 +5,13 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
-GZIP_MAGIC = b"\x1f\x8b"
+RECORD_START = "WARC/"
 GZIP = 16 + zlib.MAX_WBITS
-READ_BYTES = 1 << 13
+READ_BYTES = 1 << 20
 
 _FIELD = re.compile(r"^([^:\r\n]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _FOLD = re.compile(r"\r\n[ \t]+")
@@ -40,12 +40,9 @@ def gzipped_record(fields: Mapping[str, str], block: bytes, level: int) -> bytes
     return zlib.compress(header.encode() + block + BLANK_LINE, level, GZIP)
 
 
-def parse_archive(content: memoryview) -> Iterator[Record]:
-    """The records of a plain or gzipped archive, one at a time. Damage raises `ValueError`."""
-    if content[:2] == GZIP_MAGIC:
-        chunks = _inflated(content)
-    else:
-        chunks = (content[at : at + READ_BYTES] for at in range(0, len(content), READ_BYTES))
+def parse_archive(pieces: Iterable[bytes]) -> Iterator[Record]:
+    """The records of an archive whose bytes come in pieces cut anywhere. Damage is a ValueError."""
+    chunks = (own[at : at + READ_BYTES] for own in pieces for at in range(0, len(own), READ_BYTES))
     buffer, header, size = bytearray(), None, 0
     for chunk in chunks:
         buffer += chunk
@@ -68,25 +65,11 @@ def parse_archive(content: memoryview) -> Iterator[Record]:
         raise ValueError("the last record is cut short")
 
 
-def _inflated(content: memoryview) -> Iterator[bytes]:
-    at = 0
-    while at < len(content):
-        member = zlib.decompressobj(GZIP)
-        while not member.eof:
-            if not (chunk := content[at : at + READ_BYTES]):
-                raise ValueError("the last gzip member is cut short")
-            try:
-                yield member.decompress(chunk)
-            except zlib.error as error:
-                raise ValueError(f"bad gzip data: {error}") from error
-            at += len(chunk) - len(member.unused_data)
-
-
 def _fields(header: str) -> dict[str, list[str]]:
     fields: dict[str, list[str]] = {}
     for name, value in _FIELD.findall(_FOLD.sub(" ", header)):
         fields.setdefault(name.lower(), []).append(value.rstrip())
-    if not (header.startswith("WARC/") and fields.get("content-length", [""])[0].isdecimal()):
+    if not (header.startswith(RECORD_START) and fields.get("content-length", [""])[0].isdecimal()):
         raise ValueError(f"not a record header: {header[:60]!r}")
     return fields
 

@@ -4,14 +4,16 @@ import gzip
 import hashlib
 import zlib
 from pathlib import Path
+from random import Random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from termwise.llm import queries
 from termwise.llm.warc import assemble_captures, read_records, write_archives
-from termwise.llm.warc_format import parse_archive
-from tests.comparing import assert_rows
+from termwise.llm.warc_format import gzipped_record, parse_archive
+from tests.comparing import assert_rows, settings_of
 from tests.llm.corpora import stated_rows, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -58,13 +60,44 @@ def test_archives_have_a_gzip_member_for_each_record(spark, output):
     assert capture.requests[0].http_head.endswith("Host: a.example")
 
 
-@pytest.mark.parametrize("content", [FOREIGN, gzip.compress(FOREIGN)], ids=["plain", "gzipped"])
-def test_archives_of_other_writers_are_read(content):
-    noted, info = parse_archive(memoryview(content))
+@pytest.mark.parametrize(("name", "stored"), [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_archives_of_other_writers_are_read(spark, tmp_path, name, stored):
+    (tmp_path / name).write_bytes(stored(FOREIGN))
+    noted, info = read_records(spark, str(tmp_path)).collect()
     assert (noted.type, noted.concurrent_to) == ("metadata", ["<a>", "<b>"])
     assert (noted.payload, info.payload, info.record_id) == (b"\r\n\r\n\xff\x00", b"", None)
 
 
+def test_records_do_not_depend_on_where_an_archive_is_cut():
+    whole = list(parse_archive([FOREIGN]))
+    for cut in range(len(FOREIGN)):
+        assert list(parse_archive([FOREIGN[:cut], FOREIGN[cut:]])) == whole
+
+
+def test_payloads_that_look_like_records_survive_batches_and_splits(spark, tmp_path):
+    random, expected = Random(0), []
+    parts = [b"WARC/", b"WAR", b"W", b"\r\n\r\n", b"\xef\xbb\xbf", b"\xff\x00", FOREIGN]
+    for name in ("a.warc.gz", "b.warc.gz", "c.warc"):
+        sizes = [0, 5000, *random.choices(range(40), k=100)]
+        payloads = [b"".join(random.choices(parts, k=size)) for size in sizes]
+        own = [(f"<{name}-{number}>", payload) for number, payload in enumerate(payloads)]
+        content = b"".join(gzipped_record({"WARC-Record-ID": id_}, block, 1) for id_, block in own)
+        (tmp_path / name).write_bytes(content if name.endswith(".gz") else gzip.decompress(content))
+        expected += own
+    small = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+        "spark.sql.files.maxPartitionBytes": "4096",
+    }
+    with settings_of(spark, small):
+        assert_rows(read_records(spark, str(tmp_path)).select("record_id", "payload"), expected)
+
+
+def test_a_gzipped_archive_that_is_cut_short_is_named(spark, tmp_path):
+    (tmp_path / "broken.warc.gz").write_bytes((gzip.compress(FOREIGN) * 2)[:-9])
+    with pytest.raises(Py4JJavaError, match="broken.warc.gz"):
+        read_records(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("content", [FOREIGN[:127], gzip.compress(FOREIGN)[:-9], b"text\r\n\r\n"])
 def test_a_damaged_archive_is_named(spark, tmp_path, content):
     (tmp_path / "broken.warc").write_bytes(content)
