@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from termwise.errors import SourceError
 from termwise.llm.texts import BATCH_SETTINGS, utf8
 from termwise.llm.warc_format import RECORD_START, Record, gzipped_record, parse_archive
-from termwise.session import set_defaults
+from termwise.session import run_together, set_defaults
 from termwise.sources.files import Location
 from termwise.sources.workspace import materialize
 from termwise.tasks import Batches, map_batches
@@ -33,6 +33,7 @@ LEAST_REVISIT_BYTES = 1000
 PAGES_PER_ARCHIVE = 20_000
 RECORDS_PER_ROW = 1000
 GZIP_LEVEL = 1
+RENAMES_AT_ONCE = 16
 BATCH_BYTES = 4 << 20
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
@@ -82,12 +83,15 @@ def write_archives(
                 some = batch.slice(start, 256).to_pylist()
                 yield pa.record_batch({"line": [_as_line(_capture(date, **page)) for page in some]})
 
-    lines = map_batches(planned, serialize, "line binary").select(F.col("line").cast("string"))
-    lines.write.option("maxRecordsPerFile", PAGES_PER_ARCHIVE).text(path, "none", lineSep="\0")
-    for name in Location(spark, f"{path}/part-*.txt").matches_last_first():
+    def name_as_archive(name: str) -> None:
         archive = Location(spark, f"{path}/{name.removesuffix('.txt')}.warc.gz")
         Location(spark, f"{path}/{name}").rename(archive)
 
+    lines = map_batches(planned, serialize, "line binary").select(F.col("line").cast("string"))
+    lines.write.option("maxRecordsPerFile", PAGES_PER_ARCHIVE).text(path, "none", lineSep="\0")
+    written = Location(spark, f"{path}/part-*.txt").matches_last_first()
+    run_together(spark, (partial(name_as_archive, name) for name in written), RENAMES_AT_ONCE)
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row with the fields of `Record` for every record of the .warc and .warc.gz files here.
@@ -169,10 +173,11 @@ def _owners(stored: DataFrame, captures: DataFrame, others: DataFrame, store: _S
 
 def _with_originals(captures: DataFrame, store: _Store) -> DataFrame:
     revisits = F.expr("response.type <=> 'revisit' and response.refers_to is not null")
-    originals = captures.where(~revisits).toDF("target", "original").dropDuplicates(["target"])
+    originals = captures.where(~revisits).toDF("target", "original")
     referring = captures.where(revisits).withColumn("target", F.col("response.refers_to"))
     wanted = originals.join(referring.select("target").distinct(), "target", "left_semi")
-    resolved = referring.join(store(wanted, "revisited"), "target", "left").drop("target")
+    wanted = store(wanted.dropDuplicates(["target"]), "revisited")
+    resolved = referring.join(wanted, "target", "left").drop("target")
     return resolved.unionByName(captures.where(~revisits), allowMissingColumns=True)
 
 
