@@ -12,6 +12,7 @@ QUERIES = (
     queries.archived_captures,
     queries.stratified_shards,
     queries.simhash_groups,
+    queries.chunk_fingerprints,
     queries.repeated_passages,
     queries.benchmark_contamination,
     queries.packed_pieces,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.llm import (
+    chunking,
     decontamination,
     packing,
     pii,
@@ -100,6 +101,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def chunk_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's set of content-defined chunks, to compare with `chunking.containment`."""
+    fingerprint = chunking.fingerprint("text").alias("fingerprint")
+    return read_table(spark, folder, "documents").select("doc_id", fingerprint)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What goes from each document, and what stays, when every repeated 200 bytes are removed."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -7,3 +7,11 @@ def test_a_query_is_stored_in_the_output_folder(spark, tmp_path, output):
     documents_of(spark, ["hello world", None]).write.parquet(f"{tmp_path}/documents.parquet")
     main(["token_counts", "--input", str(tmp_path), "--output", output])
     assert rows_of(spark.read.parquet(output), "doc_id", "n_tokens") == [(0, 2), (1, 0)]
+
+
+def test_stored_fingerprints_are_equal_for_equal_texts(spark, tmp_path, output):
+    texts = ["one text", "one text", "another", None]
+    documents_of(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["chunk_fingerprints", "--input", str(tmp_path), "--output", output])
+    stored = dict(spark.read.parquet(output).collect())
+    assert stored[0] == stored[1] != stored[2] and stored[3] == []
