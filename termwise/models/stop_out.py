@@ -12,7 +12,7 @@ from termwise.functions.choices import clamped
 from termwise.functions.standing import is_new, is_pathways
 from termwise.models.registry import StoredModel, feature_vector
 from termwise.operators.history import STUDENT_TERM, keyed, term_order
-from termwise.operators.relational import stack
+from termwise.operators.relational import counted, stack
 from termwise.sources.records import Records
 from termwise.sources.workspace import materialize, new_folder
 
@@ -33,6 +33,7 @@ def stop_out_risk_model(
     """The risk that each student of `scored_term` stops out, learned from the terms before it.
 
     A logistic regression, so that risks are calibrated and coaches can be told what is behind them.
+    Exactly equal examples become one weighted row, which gives the same fit in smaller passes.
     `stopped_out` is what really happened, as far as the records go.
     """
     term = F.col("term_code")
@@ -46,8 +47,9 @@ def stop_out_risk_model(
     model = StoredModel(spark, path, GeneralizedLinearRegressionModel)
     if not score_only:
         examples = materialize(examples.where(term <= scored_term), "stop-out-examples")
-        earlier = examples.where(term < scored_term).withColumn("features", features)
-        model.train(risk_estimator(), earlier, rule="0.5")
+        earlier = counted(examples.where(term < scored_term).drop(*STUDENT_TERM), "copies")
+        earlier = materialize(earlier, "stop-out-training").withColumn("features", features)
+        model.train(risk_estimator().setWeightCol("copies"), earlier, rule="0.5")
     scored = model.score(examples.where(term == scored_term).withColumn("features", features))
     return scored.selectExpr("pidm", "label = 1 as stopped_out", "prediction as risk")
 
