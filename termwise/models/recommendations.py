@@ -10,6 +10,7 @@ from termwise.operators.history import STUDENT_TERM
 from termwise.operators.numbering import number_rows
 from termwise.operators.students import registered_courses
 from termwise.session import run_together
+from termwise.sources.bounded import require_bounded_sets
 from termwise.sources.records import Records
 from termwise.sources.workspace import materialize
 
@@ -55,12 +56,12 @@ def _course_paths(records: Records) -> DataFrame:
 
     However many registrations an account has, this is at most the catalogue once for each term.
     """
+    earlier = registered_courses(records).where(F.col("term_code") < records.calendar.current_code)
+    require_bounded_sets(earlier, ["pidm"], ["term_code", "course"])
     main_subject = F.mode("subject", deterministic=True)
     path = F.sort_array(F.collect_list(F.struct("term_code", "stage", "courses")))
     return (
-        registered_courses(records)
-        .where(F.col("term_code") < records.calendar.current_code)
-        .groupBy(*STUDENT_TERM)
+        earlier.groupBy(*STUDENT_TERM)
         .agg(
             main_subject.alias("subject"),
             F.max("course_number").alias("stage"),
@@ -76,14 +77,11 @@ def _peer_rankings(paths: DataFrame) -> DataFrame:
     """Per field and stage, the `ranking` of the courses that were taken in the following term."""
     steps = F.arrays_zip("stages", F.slice("courses", 2, F.size("courses")))
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("rarity"), "course")))
-    return (
-        paths.select("field", F.inline(steps).alias("stage", "following"))
-        .withColumn("course", F.explode("following"))
-        .groupBy(*PEER_GROUP, "course")
-        .count()
-        .groupBy(*PEER_GROUP)
-        .agg(ranked["course"].alias("ranking"))
-    )
+    taken_next = paths.select("field", F.inline(steps).alias("stage", "following"))
+    taken_next = taken_next.withColumn("course", F.explode("following"))
+    require_bounded_sets(taken_next, PEER_GROUP, ["course"])
+    counts = taken_next.groupBy(*PEER_GROUP, "course").count()
+    return counts.groupBy(*PEER_GROUP).agg(ranked["course"].alias("ranking"))
 
 
 def _peer_offers(students: DataFrame, rankings: DataFrame, places: int) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwise.sources.bounded import require_bounded_sets
 from termwise.sources.workspace import materialize
 
 STRIP_WIDTH = 32
@@ -17,12 +18,13 @@ def pair_counts(
 ) -> DataFrame:
     """`item_a` < `item_b`, the number of baskets they are in `together`, and the `lift` of that.
 
-    Rows are never joined to each other. A basket becomes one sorted array, no longer than the
-    catalogue of items, and is cut into strips: `strip_width` items with all that follows them.
+    Rows are never joined to each other. A basket becomes one sorted array, whose size is
+    checked beforehand, and is cut into strips: `strip_width` items with all that follows them.
     Grouping the strips merges equal baskets into one weighted row and spreads a large basket over
     many tasks. Each task then adds its strips straight into the counts, so only counts are
     shuffled. An item paired with itself gives its own number of baskets.
     """
+    require_bounded_sets(rows, basket, [item])
     baskets = rows.groupBy(*basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
     strips = (
         baskets.selectExpr("items", f"explode(sequence(1, size(items), {strip_width})) as start")

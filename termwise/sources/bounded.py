@@ -1,11 +1,15 @@
-"""Fetching the few frames that are configuration rather than data, such as calendar and rules."""
+"""Size checks on what is held in one place: fetched configuration, and the sets inside a row."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
 
 from termwise.errors import SourceError
 
+MAX_SET_ITEMS = 1_000_000
+
 
 def bounded_rows(frame: DataFrame, what: str, most: int) -> list[Row]:
     """All rows of a frame that must be small. A longer one is refused, never cut short."""
@@ -13,3 +17,17 @@ def bounded_rows(frame: DataFrame, what: str, most: int) -> list[Row]:
     if len(rows) > most:
         raise SourceError(f"the source has more than {most} {what}")
     return rows
+
+
+def require_bounded_sets(
+    rows: DataFrame, key: Sequence[str], item: Sequence[str], most: int = MAX_SET_ITEMS
+) -> None:
+    """Refuse rows in which one `key` has too many distinct items to gather into an array.
+
+    The number of items overall usually settles this, and takes no shuffle by the key.
+    """
+    if rows.select(*item).distinct().count() <= most:
+        return
+    sizes = rows.select(*key, *item).distinct().groupBy(*key).count()
+    if crowded := sizes.where(sizes["count"] > most).drop("count").first():
+        raise SourceError(f"{crowded.asDict()} has more than {most} values of {', '.join(item)}")

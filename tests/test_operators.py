@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from termwise.errors import SourceError
 from termwise.operators.balancing import Pool, even_quotas
 from termwise.operators.comparison import changed_keys
 from termwise.operators.components import connected_components
@@ -21,6 +22,7 @@ from termwise.operators.relational import (
     literal_frame,
     repeated,
 )
+from termwise.sources.bounded import require_bounded_sets
 from tests.comparing import assert_rows, groups_of, settings_of
 
 
@@ -80,6 +82,15 @@ def test_pair_counts_do_not_depend_on_how_baskets_are_cut(spark, strip_width):
     )
 
 
+def test_only_a_set_that_is_itself_too_large_is_refused(spark):
+    rows = [(1, 1), (1, 1), (1, 2), (2, 3), (2, 4), (None, 5), (None, 6), (None, 7)]
+    frame = literal_frame(spark, rows, "basket int, item int")
+    for most in (7, 3):
+        require_bounded_sets(frame, ["basket"], ["item"], most)
+    with pytest.raises(SourceError, match="'basket': None.* more than 2 values of item"):
+        require_bounded_sets(frame, ["basket"], ["item"], 2)
+
+
 @pytest.mark.parametrize("edges_per_chunk", [25, 1_000_000])
 def test_components_of_chains_hubs_and_tangles(spark, edges_per_chunk):
     draw = random.Random(2)
