@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from termwise.sources.workspace import materialize
 
+ROWS_PER_TASK = 500_000
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Union frames by column name, with nulls for the columns that a frame lacks.
@@ -24,6 +27,17 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, key: Sequence[str], about_rows: int) -> DataFrame:
+    """`rows` dealt out by `key`, over enough tasks that each gets about `ROWS_PER_TASK` at most.
+
+    Spark sizes tasks by compressed bytes, so one can get millions of narrow rows, and a grouping
+    that merges few of them holds them all. After this, groupings and windows whose keys include
+    `key` need no further shuffle. All rows of a key pass through one task, copies included.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(about_rows / ROWS_PER_TASK)), *key)
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` on all of its columns, nulls being equal."""
     return _filter_by_keys(rows, keys, "left_semi")

@@ -12,7 +12,7 @@ from termwise.config import WINTER_2021, ReportConfig
 from termwise.functions.choices import first_match
 from termwise.functions.standing import is_pathways, or_zero
 from termwise.operators.history import STUDENT_TERM, keyed, snapshot_entry
-from termwise.operators.relational import stack
+from termwise.operators.relational import spread, stack
 from termwise.session import run_together
 from termwise.sources.records import Records
 from termwise.sources.workspace import materialize
@@ -95,13 +95,13 @@ def billed_hours_reconciliation(
     """Student terms whose billed hours are not the hours of the courses registered for."""
     records = Records(spark, source, config)
     bills = keyed(records.enrollments()).select(*STUDENT_TERM, or_zero("hours").alias("billed"))
-    courses = (
-        keyed(records.registrations(status=codes.REGISTERED))
-        .groupBy(*STUDENT_TERM, "subject", "course_number")
-        .agg(F.max(or_zero("hours")).alias("registered"))
-    )
+    course = [*STUDENT_TERM, "subject", "course_number"]
+    in_force = keyed(records.registrations(status=codes.REGISTERED))
+    entries = stack(bills, in_force.select(*course, or_zero("hours").alias("registered")))
     sides = (
-        stack(bills, courses)
+        spread(entries, STUDENT_TERM, records.row_count("enrollment_table", "registration_table"))
+        .groupBy(*course)
+        .agg(F.max("billed").alias("billed"), F.max("registered").alias("registered"))
         .groupBy(*STUDENT_TERM)
         .agg(F.max("billed").alias("billed_hours"), F.sum("registered").alias("registered_hours"))
     )

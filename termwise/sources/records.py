@@ -116,6 +116,10 @@ class Records:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def row_count(self, *tables: str) -> int:
+        """How many rows these tables have together, which Parquet tells without reading columns."""
+        return reduce(DataFrame.union, (self.raw(table).select() for table in tables)).count()
+
     def stream(self, table: str, files_per_batch: int = 1000, **wanted: Wanted) -> DataFrame:
         """A table's present and future files as a stream, under the working names."""
         # By default, Spark silently skips a file dated a week before the newest that it has seen.
