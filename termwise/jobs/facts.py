@@ -10,11 +10,20 @@ from termwise.config import WINTER_2021, ReportConfig
 from termwise.functions.standing import or_zero
 from termwise.functions.text import yes_no
 from termwise.operators.history import STUDENT_TERM, keyed, term_order
-from termwise.operators.relational import stack
+from termwise.operators.relational import spread, stack
 from termwise.sources.records import Records
 from termwise.sources.store import StoredTable
 from termwise.sources.workspace import new_folder
 
+SOURCE_TABLES = (
+    "enrollment_table",
+    "registration_table",
+    "gpa_term_table",
+    "hp3_table",
+    "degree_apps",
+    "graduation_table",
+)
+
 
 def student_term_facts(
     spark: SparkSession, source: str, config: ReportConfig = WINTER_2021, output: str | None = None
@@ -46,42 +55,40 @@ def _term_facts(records: Records) -> DataFrame:
         _courses(records),
         *(rows.selectExpr(*STUDENT_TERM, f"true as {name}") for name, rows in listings.items()),
     )
-    return (
-        keyed(facts)
+    config, subject, number = records.config, F.col("subject"), F.col("course_number")
+    is_career = (subject == config.career_subject) & (number == config.career_course_number)
+    source_rows = records.row_count(*SOURCE_TABLES)
+    by_term = (
+        spread(keyed(facts), STUDENT_TERM, source_rows)
+        .distinct()
         .groupBy(*STUDENT_TERM)
         .agg(
             F.min("enrollment").alias("enrollment"),
             F.max("closing").alias("closing"),
-            F.count("is_career_course").alias("courses"),
-            F.max("is_career_course").alias("in_career_course"),
+            F.count(subject).alias("courses"),
+            F.max(is_career).alias("in_career_course"),
             *((F.count(name) > 0).alias(name) for name in listings),
         )
-        .select(
-            *STUDENT_TERM,
-            F.isnotnull("enrollment").alias("enrolled"),
-            "enrollment.program",
-            "enrollment.campus",
-            F.col("enrollment.hours").alias("billed_hours"),
-            "courses",
-            yes_no(F.col("in_career_course")).alias("car_218"),
-            F.last("closing", ignorenulls=True).over(term_order()).alias("credits"),
-            *listings,
-        )
+    )
+    return spread(by_term, ["pidm"], source_rows).select(
+        *STUDENT_TERM,
+        F.isnotnull("enrollment").alias("enrolled"),
+        "enrollment.program",
+        "enrollment.campus",
+        F.col("enrollment.hours").alias("billed_hours"),
+        "courses",
+        yes_no(F.col("in_career_course")).alias("car_218"),
+        F.last("closing", ignorenulls=True).over(term_order()).alias("credits"),
+        *listings,
     )
 
 
 def _courses(records: Records) -> DataFrame:
-    """A row per student, term and course in force, and one with a null for any other entries."""
-    config, subject, number = records.config, F.col("subject"), F.col("course_number")
+    """The student, term and course of each registration; the course is null unless in force."""
+    subject, number = F.col("subject"), F.col("course_number")
     in_force = (F.col("status") == codes.REGISTERED) & subject.isNotNull() & number.isNotNull()
-    is_career = (subject == config.career_subject) & (number == config.career_course_number)
-    return (
-        records.registrations(term_code=records.calendar.all.codes)
-        .select(
-            *STUDENT_TERM,
-            F.when(in_force, subject).alias("subject"),
-            F.when(in_force, number).alias("course_number"),
-        )
-        .distinct()
-        .select(*STUDENT_TERM, is_career.alias("is_career_course"))
+    return records.registrations(term_code=records.calendar.all.codes).select(
+        *STUDENT_TERM,
+        F.when(in_force, subject).alias("subject"),
+        F.when(in_force, number).alias("course_number"),
     )

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from termwise import WINTER_2021, Records
 from termwise.extracts.selections import (
@@ -11,6 +12,9 @@ from termwise.extracts.selections import (
     transfer_enrollments,
 )
 from termwise.functions.standing import is_transfer
+from termwise.jobs.facts import student_term_facts
+from termwise.operators import relational
+from termwise.plans.audits import billed_hours_reconciliation
 from termwise.plans.enrollment import latest_enrollment
 from termwise.plans.graduation import on_track_completers
 from termwise.plans.roster import graduation_forecast, roster_lookup_conflicts, student_roster
@@ -119,3 +123,38 @@ def test_pairs_that_fall_short_of_a_degree_are_never_formed(spark, source):
         gpa_term_table=[snapshot(1, 202090, 100)] * copies + [snapshot(1, 202090, 170)] * 3,
     )
     assert_rows(on_track_completers(spark, folder), [(1, 202090, 185, "Winter 2021")] * 6)
+
+
+def largest_share(rows, task):
+    return rows.groupBy(task.alias("task")).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("students", [200, 1000])
+def test_more_students_are_reconciled_in_more_tasks(spark, source, monkeypatch, students):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 200)
+    pidms, courses = range(students), ("CAR 218", "CAR 218", " ")
+    folder = source(
+        enrollment_table=[enrollment(pidm) for pidm in pidms],
+        registration_table=[registration(pidm, course) for pidm in pidms for course in courses],
+    )
+    result = billed_hours_reconciliation(spark, folder)
+    assert_rows(result, [(pidm, CURRENT, 12, 10, "overbilled") for pidm in pidms])
+    assert largest_share(result, F.spark_partition_id()) <= 100
+
+
+@pytest.mark.parametrize("students", [200, 1000])
+def test_more_histories_are_built_in_more_tasks(spark, source, monkeypatch, students):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 200)
+    pidms, courses = range(students), ("CAR 218", "CAR 218", "ART 1", "ART 2")
+    folder = source(
+        enrollment_table=[enrollment(pidm) for pidm in pidms],
+        registration_table=[registration(pidm, course) for pidm in pidms for course in courses],
+        gpa_term_table=[snapshot(pidm, 202090, 30) for pidm in pidms],
+    )
+    terms = [
+        (202090, False, None, None, None, 0, "No", 30, False, False, False),
+        (CURRENT, True, "BA OTHER", "CH", 12, 3, "Yes", 30, False, False, False),
+    ]
+    result = student_term_facts(spark, folder)
+    assert_rows(result, [(pidm, *term) for pidm in pidms for term in terms])
+    assert largest_share(result, F.input_file_name()) <= 200
