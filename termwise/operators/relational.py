course_seat_demand: shuffle an ordinary offering once

Symptom: Sizing courses shuffled about twelve times the bytes that it read.
Evidence: On 0.06 GB it wrote 700 MB of shuffle and read 805 MB; nearly every row crossed six exchanges, because all offerings took the day-by-day route that only very large ones need.
Fix: A counting pass finds crowded offerings with a fixed-size sketch, and only those are replayed day by day; the rest are shuffled once by offering, over a number of tasks that follows the rows.
Effect: at 1 GB of input CPU 1279 -> 561 s, shuffle 7.82 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.20 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 5597 -> 2703 s, shuffle 47.15 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 10.78 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 1319 -> 520 s, shuffle 7.39 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.18 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -8,7 +8,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from termwise.sources.workspace import materialize
 
 ROWS_PER_TASK = 500_000
+# A sketch of this many keys misses none that has over 0.03% of the rows.
+TRACKED_KEYS = 10_000
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -38,6 +40,19 @@ def spread(rows: DataFrame, key: Sequence[str], about_rows: int) -> DataFrame:
     return rows.repartition(max(cores, math.ceil(about_rows / ROWS_PER_TASK)), *key)
 
 
+def census(rows: DataFrame, key: Sequence[str]) -> tuple[int, Column]:
+    """The number of `rows`, and a test for crowded keys, which would fill over half a task alone.
+
+    The test is never null, and is the same for all rows of a key. It comes from a sketch of fixed
+    size, so it may choose how a key is processed but must not decide any result.
+    """
+    code = F.hash(*key)
+    sketch = F.call_function("approx_top_k", code, F.lit(TRACKED_KEYS), F.lit(TRACKED_KEYS))
+    crowded = F.filter(sketch, lambda entry: entry["count"] > ROWS_PER_TASK // 2)
+    row_count, crowded_codes = rows.agg(F.count("*"), crowded["item"]).first()
+    return row_count, code.isin(crowded_codes) if crowded_codes else F.lit(False)
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` on all of its columns, nulls being equal."""
     return _filter_by_keys(rows, keys, "left_semi")

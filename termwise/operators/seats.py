@@ -5,21 +5,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwise.operators.relational import stack
+from termwise.operators.relational import census, spread, stack
 
 
-def seat_demand(states: DataFrame, offering: list[str]) -> DataFrame:
+def seat_demand(states: DataFrame, offering: list[str], seated: int, waiting: int) -> DataFrame:
     """Per offering: `peak_seats` and its first `peak_time`, `final_seats`, and the wait list.
 
-    `states` has one row per offering, `pidm` and `activity_ts`, saying whether the student is then
-    `seated` or `waiting`. `waitlisted` counts those who ever waited, and `admitted` those of them
-    who were seated afterwards.
+    Each row of `states` puts a `pidm` into a numbered `state` from `activity_ts` on, the lowest
+    winning a tie. `waitlisted` counts those who were ever in the state `waiting`, and `admitted`
+    those of them who were `seated` afterwards.
+
+    An offering is shuffled once and replayed in one task. One with too many rows for that is
+    replayed day by day, which takes several shuffles.
+    """
+    is_seated, is_waiting = F.col("state") == seated, F.col("state") == waiting
+    row_count, crowded = census(states, offering)
+    # A task holds its rows twice: sorted by student, and sorted by time.
+    ordinary = spread(states.where(~crowded), offering, 2 * row_count)
+    replays = (
+        _replay_whole(ordinary, offering, is_seated, is_waiting),
+        _replay_by_day(states.where(crowded), offering, is_seated, is_waiting),
+    )
+    return stack(*(_summary(replay, offering) for replay in replays)).selectExpr(
+        *offering,
+        "-peak.fewer as peak_seats",
+        "if(peak.fewer < 0, peak.activity_ts, null) as peak_time",
+        "change as final_seats",
+        "waitlisted",
+        "coalesce(admitted, 0) as admitted",
+    )
+
+
+def _replay_whole(
+    states: DataFrame, offering: list[str], seated: Column, waiting: Column
+) -> DataFrame:
+    """Each student's moves, with the `seats` held once all moves of that moment are made."""
+    time, seat = F.col("activity_ts"), seated.cast("int")
+    history = Window.partitionBy(*offering, "pidm").orderBy(time, "state")
+    outranked = time.eqNullSafe(F.lag(time).over(history))
+    deciding = states.withColumn("outranked", outranked).where("not outranked")
+
+    is_last = F.lead(time).over(history).isNull()
+    waited_from = F.when(is_last, F.min(F.when(waiting, time)).over(history))
+    moves = deciding.select(
+        *offering,
+        time,
+        (seat - F.lag(seat, 1, 0).over(history)).alias("change"),
+        waited_from.isNotNull().cast("int").alias("waitlisted"),
+        (F.max(F.when(seated, time)).over(history) > waited_from).cast("int").alias("admitted"),
+    )
+    in_time = Window.partitionBy(*offering).orderBy(time)
+    return moves.withColumn("seats", F.sum("change").over(in_time))
+
+
+def _replay_by_day(
+    states: DataFrame, offering: list[str], seated: Column, waiting: Column
+) -> DataFrame:
+    """Each day's totals, with the most `seats` held in it and the first time that they were.
 
     No window holds all moments of an account or of an offering. Each runs within one day, and a
     second one over the days' summaries carries the state from day to day.
     """
     time, student = F.col("activity_ts"), [*offering, "pidm"]
-    states = states.withColumns({"day": F.to_date(time), "seat": F.col("seated").cast("int")})
+    states = states.groupBy(*student, time).agg(F.min("state").alias("state"))
+    states = states.withColumns({"day": F.to_date(time), "seat": seated.cast("int")})
 
     in_day = Window.partitionBy(*student, "day").orderBy(time)
     so_far = states.withColumns(
@@ -27,8 +76,8 @@ def seat_demand(states: DataFrame, offering: list[str]) -> DataFrame:
             "change": F.col("seat") - F.lag("seat").over(in_day),
             "opened": F.first(time).over(in_day),
             "first_seat": F.first("seat").over(in_day),
-            "first_waiting": F.min(F.when(F.col("waiting"), time)).over(in_day),
-            "last_seated": F.max(F.when(F.col("seated"), time)).over(in_day),
+            "first_waiting": F.min(F.when(waiting, time)).over(in_day),
+            "last_seated": F.max(F.when(seated, time)).over(in_day),
             "closes": F.lead(time).over(in_day).isNull(),
         }
     )
@@ -43,31 +92,21 @@ def seat_demand(states: DataFrame, offering: list[str]) -> DataFrame:
         (F.max("last_seated").over(by_day) > waited_from).cast("int").alias("admitted"),
     )
     later = so_far.where("change != 0").select(*offering, "day", time, "change")
-    totals = [F.sum(name).alias(name) for name in ("change", "waitlisted", "admitted")]
-    moments = stack(overnight, later).groupBy(*offering, "day", time).agg(*totals)
+    moments = stack(overnight, later).groupBy(*offering, "day", time).agg(*_totals())
 
-    # The least of these is the most seats, at the earliest time.
-    peak = F.min(F.struct((-F.col("seats")).alias("fewer"), time)).alias("peak")
-    days = (
-        moments.withColumn(
-            "seats", F.sum("change").over(Window.partitionBy(*offering, "day").orderBy(time))
-        )
-        .groupBy(*offering, "day")
-        .agg(peak, *totals)
-    )
+    gained = F.sum("change").over(Window.partitionBy(*offering, "day").orderBy(time))
+    days = _summary(moments.withColumn("seats", gained), [*offering, "day"])
     carried = F.sum("change").over(Window.partitionBy(*offering).orderBy("day")) - F.col("change")
-    return (
-        days.withColumns(
-            {"seats": carried - F.col("peak.fewer"), "activity_ts": F.col("peak.activity_ts")}
-        )
-        .groupBy(*offering)
-        .agg(peak, *totals)
-        .selectExpr(
-            *offering,
-            "-peak.fewer as peak_seats",
-            "if(peak.fewer < 0, peak.activity_ts, null) as peak_time",
-            "change as final_seats",
-            "waitlisted",
-            "coalesce(admitted, 0) as admitted",
-        )
+    return days.withColumns(
+        {"seats": carried - F.col("peak.fewer"), "activity_ts": F.col("peak.activity_ts")}
     )
+
+
+def _summary(moments: DataFrame, key: list[str]) -> DataFrame:
+    # The least of these is the most seats, at the earliest time.
+    peak = F.min(F.struct((-F.col("seats")).alias("fewer"), "activity_ts")).alias("peak")
+    return moments.groupBy(*key).agg(peak, *_totals())
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("change", "waitlisted", "admitted")]

@@ -146,15 +146,10 @@ def course_seat_demand(
     statuses = (codes.REGISTERED, codes.WAITLISTED, *codes.DROPPED)
     moment = [*OFFERING, "pidm", "activity_ts"]
     rows = Records(spark, source, config).registrations(status=statuses).dropna(subset=moment)
-    # The lowest status of a moment, as a bit set, which unlike text aggregates without a sort.
-    bits = {status: 1 << place for place, status in enumerate(sorted(statuses))}
-    seen = F.bit_or(lookup(F.col("status"), bits))
-    lowest = seen.bitwiseAND(-seen)
-    states = rows.groupBy(*moment).agg(
-        (lowest == bits[codes.REGISTERED]).alias("seated"),
-        (lowest == bits[codes.WAITLISTED]).alias("waiting"),
-    )
-    return seat_demand(states, OFFERING)
+    # Statuses are numbered in their order, as numbers unlike text aggregate without a sort.
+    numbers = {status: place for place, status in enumerate(sorted(statuses))}
+    states = rows.select(*moment, lookup(F.col("status"), numbers).alias("state"))
+    return seat_demand(states, OFFERING, numbers[codes.REGISTERED], numbers[codes.WAITLISTED])
 
 
 def registration_timing(

@@ -1,5 +1,6 @@
 """What the plans must look like to hold on large and skewed tables."""
 
+import random
 import re
 
 import pytest
@@ -15,6 +16,7 @@ from termwise.functions.standing import is_transfer
 from termwise.jobs.facts import student_term_facts
 from termwise.operators import relational
 from termwise.plans.audits import billed_hours_reconciliation
+from termwise.plans.courses import course_seat_demand
 from termwise.plans.enrollment import latest_enrollment
 from termwise.plans.graduation import on_track_completers
 from termwise.plans.roster import graduation_forecast, roster_lookup_conflicts, student_roster
@@ -28,7 +30,7 @@ from tests.building import (
     standing,
     student,
 )
-from tests.comparing import assert_rows, plan_of, rows_of, settings_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_of, settings_of
 
 # How a large cluster plans and reacts, scaled down to small tables.
 AS_IF_LARGE = {
@@ -158,3 +160,52 @@ def test_more_histories_are_built_in_more_tasks(spark, source, monkeypatch, stud
     result = student_term_facts(spark, folder)
     assert_rows(result, [(pidm, *term) for pidm in pidms for term in terms])
     assert largest_share(result, F.input_file_name()) <= 200
+
+
+def shuffle_keys(frame):
+    """The columns by which each of a plan's shuffles deals out its rows."""
+    keys = re.findall(r"Arguments: (?:hash|range)partitioning\((.*)\)", plan_of(frame))
+    return [re.findall(r"(\w+)#", key) for key in keys]
+
+
+def test_a_census_counts_all_rows_and_finds_the_crowded_keys(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    keys = [(None,)] * 6 + [(1,)] * 6 + [(2,)] * 5 + [(3,)]
+    rows = relational.literal_frame(spark, keys, "key bigint")
+    row_count, crowded = relational.census(rows, ["key"])
+    assert row_count == 18
+    assert_rows(rows.where(crowded), keys[:12])
+    assert_rows(rows.where(~crowded), keys[12:])
+
+
+def test_ordinary_offerings_are_shuffled_once(spark, sample):
+    result = course_seat_demand(spark, sample)
+    assert shuffle_keys(result) == [["term_code", "subject", "course_number"]]
+
+
+@pytest.mark.parametrize(("rows_per_task", "by_day"), [(2000, False), (200, True), (20, True)])
+def test_seats_are_the_same_whether_no_some_or_all_offerings_are_crowded(
+    spark, source, monkeypatch, rows_per_task, by_day
+):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", rows_per_task)
+    # Made-up moves with many ties, copies and missing values.
+    pick = random.Random(1).choice
+    times = [f"2021-01-0{day} {time}" for day in (4, 5, 7) for time in ("00:00", "09:00", "23:59")]
+    rows = [
+        registration(
+            pick([None, *range(12)]),
+            pick(["CAR 218"] * 5 + ["ART 1", "ART 2", "ART "]),
+            pick([CURRENT] * 9 + [None]),
+            pick(["RE", "RE", "WL", "WL", "DD", "WD", "", None]),
+            pick([None, *times]),
+        )
+        for _ in range(600)
+    ]
+    folder = source(registration_table=rows + rows[:100])
+    result = course_seat_demand(spark, folder)
+    assert any("day" in key for key in shuffle_keys(result)) == by_day
+    assert_matches_sql(result, "course_seat_demand", folder)
+
+
+def test_no_registrations_need_no_seats(spark, empty):
+    assert_rows(course_seat_demand(spark, empty), [])
